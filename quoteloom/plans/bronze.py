@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from quoteloom import tables
 from quoteloom.errors import ConcurrentWriteError, QualityError, RejectedResponseError
 from quoteloom.operators import ingestion, provider_files
 from quoteloom.sources.inputs import require_rows
-from quoteloom.sources.lake import Lake, Write, append, replace
+from quoteloom.sources.lake import Lake, Notes, Write, append, replace
 from quoteloom.sources.legacy_bronze import count_legacy_rows, read_legacy_bronze
 from quoteloom.sources.scratch import materialize
 
@@ -91,9 +90,7 @@ def prepare_load(
     return Load(runs, verdicts, accepted, writes)
 
 
-def publish_load(
-    lake: Lake, load: Load, *also: Write, notes: Mapping[str, Any] | None = None
-) -> None:
+def publish_load(lake: Lake, load: Load, *also: Write, notes: Notes | None = None) -> None:
     """Store a load and mark its runs finished, in one step with any other writes and notes."""
     if load.runs:
         finished = sorted([*finished_runs(lake), *(run.isoformat() for run in load.runs)])

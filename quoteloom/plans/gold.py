@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from quoteloom.operators.ranking import DELTA_HORIZONS, rank_history, with_delta
 from quoteloom.quality import suites
 from quoteloom.reports.inventory import monthly_summary
 from quoteloom.session import run_together
-from quoteloom.sources.lake import Lake, Write, replace, replace_months
+from quoteloom.sources.lake import Lake, Notes, Write, replace, replace_months
 from quoteloom.sources.scratch import cached, materialize
 from quoteloom.tables import (
     ASSET_DAILY_STATUS,
@@ -56,7 +55,7 @@ def build_ranking(features: DataFrame, status: DataFrame, universe: int | None =
     return ranking
 
 
-def refresh_gold(lake: Lake, *, notes: Mapping[str, Any] | None = None) -> None:
+def refresh_gold(lake: Lake, *, notes: Notes | None = None) -> None:
     """Replace both Gold tables and their quarantine, from the stored Silver tables."""
     prices, status = _read_silver(lake)
     _validate_and_publish(
@@ -69,7 +68,9 @@ def refresh_gold(lake: Lake, *, notes: Mapping[str, Any] | None = None) -> None:
     )
 
 
-def update_gold(lake: Lake, first_month: int | None = None) -> DataFrame:
+def update_gold(
+    lake: Lake, first_month: int | None = None, *, notes: Notes | None = None
+) -> DataFrame:
     """Recompute Gold from a ``yyyymm`` month on, by default Silver's newest; return its ranking.
 
     Earlier months are neither recomputed nor rewritten. They lend each asset its last year of
@@ -106,6 +107,7 @@ def update_gold(lake: Lake, first_month: int | None = None) -> DataFrame:
         rank=rank,
         store=partial(replace_months, months=months),
         unpriced=still_unpriced.unionByName(unpriced_rows(prices)),
+        notes=notes,
     )
     return lake.read(RANKING_SNAPSHOT, months)
 
@@ -134,7 +136,7 @@ def _validate_and_publish(
     rank: Callable[[DataFrame], DataFrame],
     store: Callable[[Table, DataFrame], Write],
     unpriced: DataFrame,
-    notes: Mapping[str, Any] | None = None,
+    notes: Notes | None = None,
 ) -> None:
     features = materialize(features)
     with cached(rank(features).select(RANKING_SNAPSHOT.columns)) as ranking:

@@ -21,6 +21,9 @@ from quoteloom.sources.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
+# The lake note that says what Silver was last built from, if that is known.
+SILVER_INPUTS = "silver_inputs"
+
 
 def build_prices(
     lake: Lake, bronze: DataFrame, catalog: DataFrame, *, strict: bool = False
@@ -49,9 +52,12 @@ def refresh_silver(
     catalog: DataFrame,
     *,
     strict: bool = False,
-    notes: Mapping[str, Any] | None = None,
+    inputs: Mapping[str, Any] | None = None,
 ) -> None:
-    """Replace both Silver tables, their quarantine and the catalog that they were built with."""
+    """Replace both Silver tables, their quarantine and the catalog that they were built with.
+
+    ``inputs`` identifies ``bronze`` and ``catalog``, so that a later run can tell what is new.
+    """
     prices, quarantine = _clean(bronze, catalog, strict)
     with cached(with_status(prices)) as panel:
         run_together(
@@ -64,7 +70,7 @@ def refresh_silver(
             replace(tables.ASSET_DAILY_STATUS, panel),
             replace(tables.ASSET_CATALOG, catalog),
             quarantine,
-            notes=notes,
+            notes={SILVER_INPUTS: inputs},
         )
 
 

@@ -138,6 +138,11 @@ RANKING_SNAPSHOT = Suite(
     ),
 )
 
+SUITES = {
+    suite.table.name: suite
+    for suite in (BRONZE_PRICES, PRICES_CLEAN, ASSET_DAILY_STATUS, ASSET_FEATURES, RANKING_SNAPSHOT)
+}
+
 
 def key_only(table: Table) -> Suite:
     """The one rule that an input of a one-to-one join must meet."""

@@ -5,12 +5,14 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteloom.functions.times import month_number
 from quoteloom.operators import scoring
 from quoteloom.operators.ranking import with_signals
 from quoteloom.operators.status import with_status
 from quoteloom.plans import gold
+from quoteloom.plans.bronze import run_dates
 from quoteloom.plans.daily import run_daily
 from quoteloom.plans.drills import daily_drill
 from quoteloom.plans.market import GOLD_TABLES, StoredMarket, open_market
@@ -88,6 +90,17 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.recommendations(StoredMarket(lake).latest)
 
 
+def daily_run_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``daily_run``, but the last run is added to the stored layers without a rebuild."""
+    market = open_market(spark, folder)
+    lake = lake_with_history(market)
+    bars = market.read(PROVIDER_BARS)
+    earlier_runs = bars.filter(F.col("run_date") < max(run_dates(bars), default=None))
+    for landed in (earlier_runs, bars):
+        run_daily(lake, landed, market.catalog, incremental=True)
+    return rankings.recommendations(StoredMarket(lake).latest)
+
+
 def daily_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Interrupt the daily job between its Gold writes and restart it; summarise all five tables."""
     market = open_market(spark, folder)

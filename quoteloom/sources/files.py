@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def is_partitioned(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has ``column=value`` folders in it."""
+    system, pattern = _locate(spark, f"{folder}/*=*")
+    return system.isDirectory(pattern.getParent()) and len(system.globStatus(pattern)) > 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

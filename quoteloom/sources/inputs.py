@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from quoteloom.errors import MissingInputError, SchemaError
 from quoteloom.functions.times import utc_time
+from quoteloom.sources import files
 from quoteloom.tables import INSTANT, UTC_TIME, Table
 
 
@@ -33,12 +34,14 @@ def check_schema(found: T.StructType, table: Table, *, exact: bool = False) -> N
 
 
 def read_parquet(spark: SparkSession, path: str, table: Table, *, exact: bool = False) -> DataFrame:
-    """Read a file or folder as ``table``: exactly its declared columns, with their types.
+    """Read a file, or all files below a folder, as exactly the declared columns and types.
 
     The stored schema is checked first, because Spark would fill a missing column with nulls.
     """
+    nested = not files.is_partitioned(spark, path)
+    reader = spark.read.option("recursiveFileLookup", nested)
     try:
-        found = spark.read.parquet(path).schema
+        found = reader.parquet(path).schema
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingInputError(f"{table.name}: no Parquet files at {path}") from error
@@ -46,12 +49,9 @@ def read_parquet(spark: SparkSession, path: str, table: Table, *, exact: bool =
     stored = T.StructType([field for field in found if field.name not in table.folders])
     check_schema(stored, table, exact=exact)
     if all(stored[name].dataType == kind for name, kind in table.types.items()):
-        return spark.read.schema(table.schema).parquet(path).select(table.columns)
-    return (
-        spark.read.schema(stored)
-        .parquet(path)
-        .select([_convert(stored[name], kind) for name, kind in table.types.items()])
-    )
+        return reader.schema(table.schema).parquet(path).select(table.columns)
+    converted = [_convert(stored[name], kind) for name, kind in table.types.items()]
+    return reader.schema(stored).parquet(path).select(converted)
 
 
 def require_rows(rows: DataFrame, table: Table) -> DataFrame:

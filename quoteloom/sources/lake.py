@@ -12,7 +12,6 @@ clear away.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
@@ -30,6 +29,8 @@ from quoteloom.sources import files
 from quoteloom.sources.inputs import no_rows, read_parquet
 from quoteloom.tables import INT, STRING, Table
 
+Notes = Mapping[str, Any]
+
 # The month number of rows without a date.
 UNDATED = 0
 
@@ -98,15 +99,18 @@ class Lake:
         """Where the table's current rows lie."""
         return [self._folder(table, part) for part in self._parts(table)]
 
-    def edition(self, *tables: Table) -> str:
-        """A token that changes whenever one of the tables is written."""
-        parts = json.dumps([self._parts(table) for table in tables])
-        return hashlib.sha256(parts.encode()).hexdigest()
-
     def months(self, table: Table) -> list[int]:
         """The ``yyyymm`` months for which rows were written and are still current."""
         return sorted({month for part in self._parts(table) for month in part.get("months", ())})
 
+    def month_editions(self, *tables: Table) -> dict[str, str]:
+        """For each month, a token that changes whenever it is written in one of the tables."""
+        editions: dict[str, str] = {}
+        for part in (part for table in tables for part in self._parts(table)):
+            for month in map(str, part["months"]):
+                editions[month] = editions.get(month, "") + part["batch"]
+        return editions
+
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         """The table's current rows. With ``months``, the folders of other months are not read."""
         self.require(table)
@@ -122,9 +126,9 @@ class Lake:
     def read_or_empty(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         return self.read(table, months) if self.has(table) else no_rows(self.spark, table)
 
-    def read_appended(self, table: Table) -> DataFrame:
-        """The rows that were written here, without those that the table was adopted with."""
-        batches = [part for part in self._parts(table) if "batch" in part]
+    def read_appended(self, table: Table, after: int = 0) -> DataFrame:
+        """The rows that were written here, not adopted, since the table had ``after`` folders."""
+        batches = [part for part in self._parts(table)[after:] if "batch" in part]
         return self._read_batches(table, batches, None) if batches else no_rows(self.spark, table)
 
     def adopt(self, table: Table, *paths: str) -> None:
@@ -136,7 +140,7 @@ class Lake:
         parts = [{"path": files.qualified(self.spark, path)} for path in paths]
         self._commit({table.name: parts}, {})
 
-    def publish(self, *writes: Write, notes: Mapping[str, Any] | None = None) -> None:
+    def publish(self, *writes: Write, notes: Notes | None = None) -> None:
         """Write the tables side by side, then make them and the notes visible in one step."""
         batch = f"{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         parts = run_together(self.spark, *(partial(self._write, each, batch) for each in writes))
@@ -238,7 +242,7 @@ class Lake:
         newest = max(names, key=lambda name: (len(name), name))
         return json.loads(files.read_text(self.spark, f"{self.root}/_manifests/{newest}"))
 
-    def _commit(self, tables: Mapping[str, list[dict]], notes: Mapping[str, Any]) -> None:
+    def _commit(self, tables: Mapping[str, list[dict]], notes: Notes) -> None:
         """Add a manifest on top of the newest, unless another job changed the same tables."""
         newest = self._newest_manifest()
         seen = self._manifest["tables"]
