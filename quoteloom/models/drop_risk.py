@@ -17,11 +17,12 @@ from quoteloom.sources.scratch import materialize
 from quoteloom.tables import BIGINT, DATE, DOUBLE, Table
 
 # The model's inputs: how much the price has been moving, over a quarter and a month. Daily moves
-# are limited in size, so that one unadjusted split does not pass for lasting risk.
+# are limited in size, so that one unadjusted split does not pass for lasting risk. Where
+# a window is not full yet, the next shorter one stands in.
 _MOVE = "least(abs(daily_return), 0.1D)"
 _PREDICTORS = {
-    "quarter_movement": "ln(move_90 + 0.0005D)",
-    "month_movement": "ln(move_20 + 0.0005D)",
+    "quarter_movement": "ln(coalesce(move_90, move_20, move) + 0.0005D)",
+    "month_movement": "ln(coalesce(move_20, move) + 0.0005D)",
 }
 
 DROP_RISK_MODEL = Table(
