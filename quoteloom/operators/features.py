@@ -33,10 +33,25 @@ _FEATURE_STATUS = f"""
 """
 
 
-def join_status(prices: DataFrame, status: DataFrame) -> DataFrame:
-    """Put stored prices and statuses back together, as ``asset_features`` needs them."""
-    eligibility = status.select("asset", "date", "eligibility_status")
-    return prices.join(eligibility, ["asset", "date"])
+def join_status(rows: DataFrame, status: DataFrame, date: str = "date") -> DataFrame:
+    """Add ``eligibility_status`` by a one-to-one inner join. A key repeated on either side fails.
+
+    Both tables are sorted into one sequence per asset, each status just before its row. Unlike a
+    join on asset and date, this needs only the shuffle that the feature windows need anyway.
+    """
+    statuses = status.selectExpr("asset", f"date AS {date}", "eligibility_status", "1 AS side")
+    own = rows.drop("eligibility_status")
+    sequence = own.withColumn("side", F.lit(2)).unionByName(statuses, allowMissingColumns=True)
+    order = f"OVER (PARTITION BY asset ORDER BY {date}, side)"
+    paired = sequence.withColumns(
+        {
+            "side_before": F.expr(f"if(lag({date}) {order} = {date}, lag(side) {order}, NULL)"),
+            "eligibility_status": F.expr(f"lag(eligibility_status) {order}"),
+        }
+    )
+    repeated = f"raise_error(concat('repeated key in a one-to-one join: ', asset, ' ', {date}))"
+    matched = paired.filter(f"if(side_before = side, {repeated}, side_before < side)")
+    return matched.select(*own.columns, "eligibility_status")
 
 
 def unpriced_rows(prices: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ The functions return the feature columns along with the ranking's, so that repor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.choices import first_match
@@ -17,13 +17,13 @@ from quoteloom.operators.scoring import IS_SCORED, V1, ScoreModel, with_scores
 # How far back ranks and scores are compared, in calendar days.
 DELTA_HORIZONS = (7, 30)
 
-IS_TOP_FIVE = "ranking_bucket IN ('top_3', 'top_5')"
-
+# The last rank of each leading bucket. Other scored rows are the middle, unscored ones the tail.
+_LEADING_BUCKETS = {"top_3": 3, "top_5": 5}
 _BUCKETS = {
     "tail": "NOT has_complete_features",
-    "top_3": "rank_position <= 3",
-    "top_5": "rank_position <= 5",
+    **{bucket: f"rank_position <= {last}" for bucket, last in _LEADING_BUCKETS.items()},
 }
+IS_TOP_FIVE = "ranking_bucket IN ('top_3', 'top_5')"
 
 # The signal thresholds. The first signal that applies is named.
 _PRIMARY_SIGNALS = {
@@ -38,6 +38,15 @@ _SECONDARY_SIGNALS = {
 }
 
 
+def bucket_sizes(scored: Column) -> dict[str, Column]:
+    """How a date's number of scored rows divides into buckets."""
+    sizes, taken = {}, F.lit(0)
+    for bucket, last in _LEADING_BUCKETS.items():
+        through = F.least(scored, F.lit(last))
+        sizes[bucket], taken = through - taken, through
+    return {**sizes, "middle": scored - taken}
+
+
 def with_signals(features: DataFrame) -> DataFrame:
     """Name the main and the supporting reason to look at each row, scored or not."""
     return features.withColumns(

@@ -1,21 +1,20 @@
 """Statistics over the last N rows of a series, at a fraction of the cost of N-row frames.
 
 Spark evaluates a sliding frame from scratch for every row, so a 252-row maximum reads 252 rows each
-time. Here one short frame summarises the block of ten rows ending at each row, and a long statistic
-is combined from a few lagged blocks. Unlike running totals, this keeps every value a function of
-its own window alone: errors do not build up, and a series gives the same bits wherever it starts.
+time. Here only short windows are frames. A longer one is put together from two or three lagged
+shorter ones: 90 rows from three times 30, and 30 from three times 10. Unlike running totals, this
+keeps every value a function of its own window alone: errors do not build up, and a series gives the
+same bits wherever it starts.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-_BLOCK = 10
-_LONG_BLOCK = 90
+_LONGEST_FRAME = 10
 
 
 class TrailingStats:
@@ -27,26 +26,24 @@ class TrailingStats:
 
     def __init__(self, series: Sequence[str], order: str):
         self._window = f"PARTITION BY {', '.join(series)} ORDER BY {order}"
-        self._steps: dict[int, dict[str, str]] = defaultdict(dict)
+        self._helpers: dict[str, str] = {}
         self._step_of: dict[str, int] = {}
 
     def row_number(self) -> str:
-        return self._define("row", f"row_number() OVER ({self._window})")
+        return self._over("row_number()")
 
     def earlier(self, column: str, rows: int) -> str:
         """The value ``rows`` rows back."""
-        if not rows:
-            return column
-        return self._define(f"{column}_{rows}", f"lag({column}, {rows}) OVER ({self._window})", column)
+        return self._over(f"lag({column}, {rows})", column) if rows else column
 
     def mean(self, column: str, rows: int) -> str:
-        return f"(({' + '.join(self._block_sums(column, rows))}) / {rows})"
+        return f"({self._total(column, rows)} / {rows})"
 
     def level(self, column: str, rows: int) -> str:
         """The mean, but exactly the value itself where all are equal, which a sum may miss."""
         mean = self.mean(column, rows)
         flat = f"{self.lowest(column, rows)} = {self.highest(column, rows)}"
-        return f"CASE WHEN {flat} AND {mean} IS NOT NULL THEN {column} ELSE {mean} END"
+        return f"if({flat} AND {mean} IS NOT NULL, {column}, {mean})"
 
     def lowest(self, column: str, rows: int) -> str:
         return self._extreme("min", "least", column, rows)
@@ -60,58 +57,73 @@ class TrailingStats:
 
     def covariance(self, x: str, y: str, rows: int) -> str:
         """The population covariance: the mean within the blocks plus that between their means."""
-        size = math.gcd(rows, _BLOCK)
-        aggregate = f"var_pop({x})" if x == y else f"covar_pop({x}, {y})"
-        block = self._define(f"cov_{x}_{y}_{size}", f"{aggregate} OVER ({self._frame(size)})")
-        x_gaps, y_gaps = self._mean_gaps(x, rows), self._mean_gaps(y, rows)
-        products = [f"{x_gap} * {y_gap}" for x_gap, y_gap in zip(x_gaps, y_gaps)]
+        size = _block_size(rows)
+        if size == rows:
+            frame = self._over(f"var_pop({x})" if x == y else f"covar_pop({x}, {y})", rows=rows)
+            is_full = f"{self._total(x, rows)} + {self._total(y, rows)} IS NOT NULL"
+            return self._derive(f"if({is_full}, {frame}, NULL)", frame)
+
+        def mean_gaps(column: str) -> list[str]:
+            newest, *older = self._blocks(self._total(column, size), size, rows)
+            return [f"({total} - {newest})" for total in older]
 
         def average(terms: list[str]) -> str:
-            return f"(({' + '.join(terms)}) / {rows // size})"
+            return f"({' + '.join(terms)}) / {rows // size}"
 
-        between = f"{average(products)} - {average(x_gaps)} * {average(y_gaps)}"
-        return f"({average(self._cover(block, size, rows))} + ({between}))"
+        within = self._blocks(self.covariance(x, y, size), size, rows)
+        x_gaps, y_gaps = mean_gaps(x), mean_gaps(y)
+        products = [f"{x_gap} * {y_gap}" for x_gap, y_gap in zip(x_gaps, y_gaps)]
+        between = f"({average(products)} - {average(x_gaps)} * {average(y_gaps)}) / {size**2}"
+        return self._derive(f"{average(within)} + {between}", *within)
 
     def attach(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add the named expressions, which may use any statistic of this builder."""
+        steps = defaultdict(list)
+        for sql, name in self._helpers.items():
+            steps[self._step_of[name]].append(f"{sql} AS {name}")
         kept = rows.columns
-        for _, helpers in sorted(self._steps.items()):
-            rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in helpers.items()))
+        for _, helpers in sorted(steps.items()):
+            rows = rows.selectExpr("*", *helpers)
         return rows.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in columns.items()))
 
-    def _define(self, label: str, sql: str, *inputs: str) -> str:
-        """Name a helper column, computed once, in the first step that has its inputs."""
-        name = f"_{label}"
-        step = 1 + max((self._step_of.get(each, 0) for each in inputs), default=0)
-        self._steps[step][name] = sql
-        self._step_of[name] = step
-        return name
-
-    def _frame(self, size: int) -> str:
-        return f"{self._window} ROWS {size - 1} PRECEDING"
+    def _total(self, column: str, rows: int) -> str:
+        size = _block_size(rows)
+        if size == rows:
+            count, total = (self._over(f"{kind}({column})", rows=rows) for kind in ("count", "sum"))
+            return self._derive(f"if({count} = {rows}, {total}, NULL)", total)
+        blocks = self._blocks(self._total(column, size), size, rows)
+        return self._derive(" + ".join(blocks), *blocks)
 
-    def _cover(self, block: str, size: int, rows: int) -> list[str]:
-        """Blocks that together span the window. The oldest overlaps if they do not divide it."""
+    def _extreme(self, aggregate: str, combine: str, column: str, rows: int) -> str:
+        if rows <= _LONGEST_FRAME:
+            return self._over(f"{aggregate}({column})", rows=rows)
+        size = _LONGEST_FRAME
+        while 3 * size < rows:
+            size *= 3
+        blocks = self._blocks(self._extreme(aggregate, combine, column, size), size, rows)
+        return self._derive(f"{combine}({', '.join(blocks)})", *blocks)
+
+    def _blocks(self, block: str, size: int, rows: int) -> list[str]:
+        """Blocks that span the window, newest first. The oldest overlaps if they do not fit."""
         return [self.earlier(block, min(back, rows - size)) for back in range(0, rows, size)]
 
-    def _block_sums(self, column: str, rows: int) -> list[str]:
-        size = math.gcd(rows, _BLOCK)
-        over = f"OVER ({self._frame(size)})"
-        total = f"CASE WHEN count({column}) {over} = {size} THEN sum({column}) {over} END"
-        return self._cover(self._define(f"sum_{column}_{size}", total), size, rows)
+    def _over(self, function: str, *inputs: str, rows: int | None = None) -> str:
+        frame = f" ROWS {rows - 1} PRECEDING" if rows else ""
+        return self._name(f"{function} OVER ({self._window}{frame})", inputs, is_window=True)
 
-    def _mean_gaps(self, column: str, rows: int) -> list[str]:
-        """How far each block's mean lies from the newest block's."""
-        sums = self._block_sums(column, rows)
-        return [f"(({total} - {sums[0]}) / {rows // len(sums)})" for total in sums]
+    def _derive(self, sql: str, *inputs: str) -> str:
+        return self._name(sql, inputs, is_window=False)
 
-    def _extreme(self, aggregate: str, combine: str, column: str, rows: int) -> str:
-        size = min(rows, _BLOCK)
-        label = f"{aggregate}_{column}"
-        block = self._define(f"{label}_{size}", f"{aggregate}({column}) OVER ({self._frame(size)})")
-        if rows > _LONG_BLOCK:
-            parts = self._cover(block, size, _LONG_BLOCK)
-            size = _LONG_BLOCK
-            block = self._define(f"{label}_{size}", f"{combine}({', '.join(parts)})", *parts)
-        parts = self._cover(block, size, rows)
-        return f"{combine}({', '.join(parts)})" if len(parts) > 1 else block
+    def _name(self, sql: str, inputs: Sequence[str], is_window: bool) -> str:
+        """Name a helper column, computed once. Windows go in odd steps, so that they share passes."""
+        name = self._helpers.setdefault(sql, f"_trailing_{len(self._helpers)}")
+        step = 1 + max((self._step_of.get(each, 0) for each in inputs), default=0)
+        self._step_of[name] = step if step % 2 == is_window else step + 1
+        return name
+
+
+def _block_size(rows: int) -> int:
+    """The size of the equal blocks that make up a window; all of it if it is to be one frame."""
+    if rows <= _LONGEST_FRAME:
+        return rows
+    return next((rows // blocks for blocks in (3, 2, 5) if rows % blocks == 0), rows)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -38,7 +38,6 @@ SILVER_TABLES = (PRICES_CLEAN, ASSET_DAILY_STATUS)
 
 def build_features(lake: Lake, prices: DataFrame, status: DataFrame) -> DataFrame:
     """The validated feature table. Rows without a usable price go to the lake's quarantine."""
-    _require_unique_keys({PRICES_CLEAN: prices, ASSET_DAILY_STATUS: status})
     features = asset_features(join_status(prices, status))
     features = materialize(features.select(ASSET_FEATURES.columns))
     suites.ASSET_FEATURES.enforce(features)
@@ -46,11 +45,12 @@ def build_features(lake: Lake, prices: DataFrame, status: DataFrame) -> DataFram
     return features
 
 
-def build_ranking(features: DataFrame, status: DataFrame, universe: int | None = None) -> DataFrame:
-    """The validated ranking table."""
-    _require_unique_keys({ASSET_FEATURES: features, ASSET_DAILY_STATUS: status})
-    rows = join_status(features.withColumn("date", F.col("reference_date")), status)
-    ranking = materialize(rank_history(rows, universe).select(RANKING_SNAPSHOT.columns))
+def build_ranking(features: DataFrame, universe: int | None = None) -> DataFrame:
+    """The validated ranking table, from features with their ``eligibility_status``.
+
+    Every input row is ranked, so a key that the features or their status repeat fails here too.
+    """
+    ranking = materialize(rank_history(features, universe).select(RANKING_SNAPSHOT.columns))
     suites.RANKING_SNAPSHOT.enforce(ranking)
     return ranking
 
@@ -156,15 +156,7 @@ def _validate_and_publish(
 def _read_silver(lake: Lake, months: set[int] | None = None) -> tuple[DataFrame, DataFrame]:
     if lacking := [table.name for table in SILVER_TABLES if not lake.months(table)]:
         raise NotReadyError(lacking)
-    silver = {table: lake.read(table, months) for table in SILVER_TABLES}
-    _require_unique_keys(silver)
-    return silver[PRICES_CLEAN], silver[ASSET_DAILY_STATUS]
-
-
-def _require_unique_keys(inputs: Mapping[Table, DataFrame]) -> None:
-    spark = next(iter(inputs.values())).sparkSession
-    checks = (partial(suites.key_only(table).enforce, rows) for table, rows in inputs.items())
-    run_together(spark, *checks)
+    return lake.read(PRICES_CLEAN, months), lake.read(ASSET_DAILY_STATUS, months)
 
 
 def _largest_cross_section(prices: DataFrame) -> int:

@@ -20,10 +20,10 @@ from quoteloom.tables import Table
 GOLD_TABLES = (tables.ASSET_FEATURES, tables.RANKING_SNAPSHOT)
 
 
-def open_market(spark: SparkSession, folder: str) -> Market:
+def open_market(spark: SparkSession, folder: str, *, require_gold: bool = True) -> Market:
     """Open a lake, or a folder of input tables named ``<table>.parquet``."""
     lake = Lake(spark, folder)
-    return StoredMarket(lake) if lake.version else Market(spark, folder)
+    return StoredMarket(lake, require_gold) if lake.version else Market(spark, folder)
 
 
 class Market:
@@ -44,6 +44,10 @@ class Market:
         """The Parquet files or folders that hold the Bronze table."""
         return [self.path(tables.BRONZE_PRICES)]
 
+    @property
+    def has_gold(self) -> bool:
+        return True
+
     @cached_property
     def bronze(self) -> DataFrame:
         return self.read(tables.BRONZE_PRICES)
@@ -67,26 +71,21 @@ class Market:
 
     @cached_property
     def features(self) -> DataFrame:
-        return asset_features(self._panel).select(tables.ASSET_FEATURES.columns)
-
-    @cached_property
-    def adjusted_prices(self) -> DataFrame:
-        """The ``asset``, ``reference_date`` and ``adj_close`` of the feature table."""
-        priced = self.prices.filter(IS_PRICED)
-        return priced.selectExpr("asset", "date AS reference_date", "adj_close")
+        return self.features_with_status.select(tables.ASSET_FEATURES.columns)
 
     @cached_property
-    def ranked(self) -> DataFrame:
-        """The ranking with each row's features beside it."""
-        return rank_history(asset_features(self._panel), self.universe)
+    def features_with_status(self) -> DataFrame:
+        """The feature table with each row's ``eligibility_status``."""
+        return asset_features(self._panel)
 
     @cached_property
     def ranking(self) -> DataFrame:
-        return self.ranked.select(tables.RANKING_SNAPSHOT.columns)
+        ranked = rank_history(self.features_with_status, self.universe)
+        return ranked.select(tables.RANKING_SNAPSHOT.columns)
 
     @cached_property
     def latest(self) -> DataFrame:
-        """The rows of ``ranked`` on the latest date."""
+        """The ranking of the latest date, with each row's features beside it."""
         return materialize(rank_latest(self._panel, self.universe))
 
     @cached_property
@@ -96,10 +95,14 @@ class Market:
 
     def recent_features(self, sessions: int) -> DataFrame:
         """The feature rows of the table's last ``sessions`` dates."""
-        first_date = _nth_last_date(self.adjusted_prices, sessions)
+        first_date = _nth_last_date(self.prices.filter(IS_PRICED), sessions, "date")
         recent = asset_features(self._panel, wanted=F.col("date") >= first_date)
         return recent.select(tables.ASSET_FEATURES.columns)
 
+    def for_sorting(self, rows: DataFrame) -> DataFrame:
+        """A global sort reads its input twice, so derived rows are computed beforehand."""
+        return materialize(rows)
+
     @cached_property
     def _panel(self) -> DataFrame:
         return with_status(self.prices)
@@ -108,12 +111,14 @@ class Market:
 class StoredMarket(Market):
     """The layers that jobs have published. A missing one raises ``NotReadyError``.
 
-    Inputs that the lake does not hold, such as labels, are read from its root folder.
+    Without ``require_gold``, missing Gold tables read as empty instead. Inputs that the lake does
+    not hold, such as labels, are read from its root folder.
     """
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, require_gold: bool = True):
         super().__init__(lake.spark, lake.root)
         self.lake = lake
+        self._require_gold = require_gold
 
     def path(self, table: Table) -> str:
         return self.folder if self.lake.has(table) else super().path(table)
@@ -125,6 +130,10 @@ class StoredMarket(Market):
     def bronze_paths(self) -> list[str]:
         return self.lake.folders(tables.BRONZE_PRICES)
 
+    @property
+    def has_gold(self) -> bool:
+        return all(map(self.lake.has, GOLD_TABLES))
+
     @cached_property
     def prices(self) -> DataFrame:
         return self.lake.read(tables.PRICES_CLEAN)
@@ -138,12 +147,9 @@ class StoredMarket(Market):
         return self._gold(tables.ASSET_FEATURES)
 
     @cached_property
-    def adjusted_prices(self) -> DataFrame:
-        return self.features.select("asset", "reference_date", "adj_close")
-
-    @cached_property
-    def ranked(self) -> DataFrame:
-        return beside(self.ranking, self.features)
+    def features_with_status(self) -> DataFrame:
+        status = self.ranking.select("reference_date", "asset", "eligibility_status")
+        return self.features.join(status.hint("merge"), ["reference_date", "asset"])
 
     @cached_property
     def ranking(self) -> DataFrame:
@@ -154,7 +160,8 @@ class StoredMarket(Market):
         newest_month = self.lake.months(tables.RANKING_SNAPSHOT)[-1:]
         features, ranking = (self._gold(table, newest_month) for table in GOLD_TABLES)
         is_latest = F.col("reference_date") == _nth_last_date(ranking, 1)
-        return materialize(beside(ranking.filter(is_latest), features.filter(is_latest)))
+        figures = features.filter(is_latest).drop("reference_date", "ticker", "asset_type")
+        return materialize(ranking.filter(is_latest).join(figures, "asset"))
 
     @cached_property
     def latest_moves(self) -> DataFrame:
@@ -166,16 +173,15 @@ class StoredMarket(Market):
         features = self._gold(tables.ASSET_FEATURES, months)
         return features.filter(F.col("reference_date") >= _nth_last_date(features, sessions))
 
+    def for_sorting(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _gold(self, table: Table, months: list[int] | None = None) -> DataFrame:
-        self.lake.require(*GOLD_TABLES)
-        return self.lake.read(table, months)
+        if self._require_gold:
+            self.lake.require(*GOLD_TABLES)
+        return self.lake.read_or_empty(table, months)
 
 
-def _nth_last_date(rows: DataFrame, count: int) -> Column:
-    dates = f"slice(sort_array(collect_set(reference_date), false), 1, {count})"
+def _nth_last_date(rows: DataFrame, count: int, date: str = "reference_date") -> Column:
+    dates = f"slice(sort_array(collect_set({date}), false), 1, {count})"
     return rows.selectExpr(f"array_min({dates})").scalar()
-
-
-def beside(ranking: DataFrame, features: DataFrame) -> DataFrame:
-    """The stored ranking with each row's stored features."""
-    return ranking.join(features.drop("ticker", "asset_type"), ["reference_date", "asset"])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,12 +142,6 @@ SUITES = {
 }
 
 
-def key_only(table: Table) -> Suite:
-    """The one rule that an input of a one-to-one join must meet."""
-    key_types = {name: table.types[name] for name in table.key}
-    return Suite(replace(table, types=key_types), (unique_key(table.key),))
-
-
 def strict_gate(catalog: DataFrame) -> Suite:
     """The rules under which Bronze becomes Silver with nothing withheld.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.times import month_number
 from quoteloom.operators import scoring
-from quoteloom.operators.ranking import with_signals
+from quoteloom.operators.ranking import rank_history, with_signals
 from quoteloom.operators.status import with_status
 from quoteloom.plans import gold
 from quoteloom.plans.bronze import run_dates
@@ -35,10 +35,7 @@ def asset_features(spark: SparkSession, folder: str) -> DataFrame:
 def ranking_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The validated score, rank, signals and deltas of every asset on every date."""
     market = open_market(spark, folder)
-    features, status = run_together(
-        spark, lambda: materialize(market.features), lambda: materialize(market.status)
-    )
-    return gold.build_ranking(features, status, market.universe)
+    return gold.build_ranking(market.features_with_status, market.universe)
 
 
 def score_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +71,7 @@ def gold_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
     _, ranked = run_together(
         spark,
         lambda: refresh_silver(lake, market.bronze, market.catalog),
-        lambda: materialize(market.ranked),
+        lambda: materialize(rank_history(market.features_with_status, market.universe)),
     )
     newest_month = max(lake.months(PRICES_CLEAN), default=0)
     earlier = ranked.filter(month_number("reference_date") < newest_month)
@@ -117,18 +114,22 @@ def latest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_history_panel(spark: SparkSession, folder: str, asset: str | None = None) -> DataFrame:
     """The price, trend and risk history of every asset, or of one."""
-    return rankings.price_history(open_market(spark, folder).features, asset)
+    market = open_market(spark, folder)
+    history = rankings.price_history(market.features, asset)
+    return market.for_sorting(history).orderBy("asset", "reference_date")
 
 
 def ranking_history(spark: SparkSession, folder: str, asset: str | None = None) -> DataFrame:
     """The rank and score over time of every asset, or of one."""
-    return rankings.rank_history(open_market(spark, folder).ranking, asset)
+    market = open_market(spark, folder)
+    history = rankings.standing_history(market.ranking, asset)
+    return market.for_sorting(history).orderBy("asset", "reference_date")
 
 
 def market_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Eligibility, buckets, typical return and risk, and breadth of the market on every date."""
     market = open_market(spark, folder)
-    return rankings.market_overview(market.ranked, market.universe)
+    return rankings.market_overview(market.features_with_status, market.universe)
 
 
 def market_overview_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def trend_crossovers(spark: SparkSession, folder: str) -> DataFrame:
 
 def drawdown_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Every fall of a fifth or more, from peak to trough to recovery."""
-    return series.drawdown_episodes(open_market(spark, folder).adjusted_prices)
+    return series.drawdown_episodes(open_market(spark, folder).features)
 
 
 def market_beta(spark: SparkSession, folder: str) -> DataFrame:

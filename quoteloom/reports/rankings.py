@@ -1,4 +1,4 @@
-"""Reports on the Gold tables. ``ranked`` is the ranking with each row's features beside it."""
+"""Reports on the Gold tables."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.ordering import medians, top_rows
-from quoteloom.operators.ranking import DELTA_HORIZONS
-from quoteloom.tables import RANKING_BUCKETS
+from quoteloom.operators.ranking import DELTA_HORIZONS, bucket_sizes
+from quoteloom.operators.scoring import IS_SCORED
+from quoteloom.sources.scratch import materialize
 
 IDENTITY = ("reference_date", "asset", "ticker", "asset_type")
 DELTAS = ("rank_delta_7d", "rank_delta_30d", "score_delta_7d", "score_delta_30d")
@@ -33,7 +34,8 @@ RECOMMENDATION = (
 _MARKET_METRICS = ("return_90d", "volatility_30d")
 _STANDING_COUNTS = {
     "eligible_asset_count": "eligibility_status = 'eligible'",
-    **{f"{bucket}_count": f"ranking_bucket = '{bucket}'" for bucket in RANKING_BUCKETS},
+    "scored_count": IS_SCORED,
+    "tail_count": f"NOT {IS_SCORED}",
 }
 _BREADTH_COUNTS = {
     "positive_trend_count": "trend_ratio > 1",
@@ -49,23 +51,26 @@ def recommendations(latest: DataFrame) -> DataFrame:
 
 def price_history(features: DataFrame, asset: str | None = None) -> DataFrame:
     levels = ("close", "adj_close", "ma_20", "ma_90", "drawdown_252d", "volatility_30d")
-    return _history(features.select(*IDENTITY, *levels, *RETURNS, *DISTANCES, *BUCKETS), asset)
+    return _of_asset(features.select(*IDENTITY, *levels, *RETURNS, *DISTANCES, *BUCKETS), asset)
 
 
-def rank_history(ranking: DataFrame, asset: str | None = None) -> DataFrame:
+def standing_history(ranking: DataFrame, asset: str | None = None) -> DataFrame:
     standing = ("ranking_bucket", "eligibility_status", "is_top_pick")
-    return _history(ranking.select(*IDENTITY, "rank_position", "score", *DELTAS, *standing), asset)
+    return _of_asset(ranking.select(*IDENTITY, "rank_position", "score", *DELTAS, *standing), asset)
 
 
-def market_overview(ranked: DataFrame, universe: int | None = None) -> DataFrame:
-    """Per date, over all assets: eligibility, buckets, typical return and risk, and breadth."""
+def market_overview(features: DataFrame, universe: int | None = None) -> DataFrame:
+    """Per date, over all assets: eligibility, buckets, typical return and risk, and breadth.
+
+    ``features`` must have ``eligibility_status``. No ranks are needed to count the buckets.
+    """
     counts = [
         F.expr(f"count_if({condition}) AS {name}")
         for name, condition in {**_STANDING_COUNTS, **_BREADTH_COUNTS}.items()
     ]
     means = [F.avg(metric).alias(f"avg_{metric}") for metric in _MARKET_METRICS]
     overview = medians(
-        ranked.select("reference_date", "asset", "eligibility_status", "ranking_bucket", *EVIDENCE),
+        features.select(*IDENTITY[:2], "eligibility_status", "feature_status", *EVIDENCE),
         {f"median_{metric}": F.col(metric) for metric in _MARKET_METRICS},
         group=["reference_date"],
         member=["asset"],
@@ -73,8 +78,18 @@ def market_overview(ranked: DataFrame, universe: int | None = None) -> DataFrame
         group_rows=universe,
     )
     typical = (f"{kind}_{metric}" for metric in _MARKET_METRICS for kind in ("avg", "median"))
-    return overview.select("reference_date", *_STANDING_COUNTS, *typical, *_BREADTH_COUNTS).orderBy(
-        "reference_date"
+    sizes = bucket_sizes(F.col("scored_count"))
+    return (
+        materialize(overview)
+        .select(
+            "reference_date",
+            "eligible_asset_count",
+            *(size.alias(f"{bucket}_count") for bucket, size in sizes.items()),
+            "tail_count",
+            *typical,
+            *_BREADTH_COUNTS,
+        )
+        .orderBy("reference_date")
     )
 
 
@@ -117,7 +132,5 @@ def rank_movers(latest: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def _history(rows: DataFrame, asset: str | None) -> DataFrame:
-    if asset is not None:
-        rows = rows.filter(F.col("asset") == asset)
-    return rows.orderBy("asset", "reference_date")
+def _of_asset(rows: DataFrame, asset: str | None) -> DataFrame:
+    return rows if asset is None else rows.filter(F.col("asset") == asset)

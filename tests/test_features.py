@@ -1,10 +1,11 @@
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from quoteloom.errors import QualityError
-from quoteloom.operators.features import asset_features
+from quoteloom.operators.features import asset_features, join_status
 from quoteloom.operators.status import daily_status
-from quoteloom.plans.gold import build_features
+from quoteloom.plans.gold import build_features, build_ranking
 from quoteloom.tables import ASSET_FEATURES, GOLD_QUARANTINE
 from tests.builders import INF, bar, clean, history, multiset, panel, random_walk, session, values
 
@@ -70,10 +71,24 @@ def test_rows_without_a_usable_price_are_quarantined_and_skipped_by_the_windows(
 def test_a_repeated_key_in_either_input_is_an_error(lake):
     prices = clean([bar("A", 0)])
     status = daily_status(prices)
-    with pytest.raises(QualityError, match="prices_clean breaks rule duplicate_key"):
-        build_features(lake, prices.union(prices), status)
-    with pytest.raises(QualityError, match="asset_daily_status breaks rule duplicate_key"):
-        build_features(lake, prices, status.union(status))
+    unmatched = daily_status(clean([bar("B", 0)]))
+    for inputs in (
+        (prices.union(prices), status),
+        (prices, status.union(status)),
+        (prices, status.union(unmatched).union(unmatched)),
+    ):
+        with pytest.raises(SparkRuntimeException, match="repeated key .* 2024-01-01"):
+            build_features(lake, *inputs)
+    features = asset_features(panel([bar("A", 0)]))
+    with pytest.raises(QualityError, match="duplicate_key"):
+        build_ranking(features.union(features), 2)
+
+
+def test_only_rows_with_a_status_of_the_same_day_are_joined():
+    prices = clean([bar("A", 0), bar("A", 9), bar("A", 11), bar("B", 9)])
+    status = daily_status(clean([bar("A", 1), bar("A", 9), bar("A", 10), bar("C", 9)]))
+    joined = values(join_status(prices, status), "asset", "date", "eligibility_status")
+    assert joined == [("A", session(9), "calendar_gap_anomaly")]
 
 
 def test_asking_for_some_rows_gives_exactly_their_values_in_the_whole_table():

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from quoteloom.plans.export import export_recommendations, json_records, read_export
 from quoteloom.plans.market import open_market
 from quoteloom.queries import gold
-from quoteloom.reports import dashboard, inventory, periods, rankings, requests
+from quoteloom.reports import dashboard, inventory, periods, rankings
+from quoteloom.reports.requests import Desk
 from quoteloom.tables import ASSET_CATALOG, ASSET_REQUESTS, BRONZE_PRICES, SAVED_SCREENS
 from tests.builders import INF, NAN, entry, frame, history, multiset, session, values, write_input
 
@@ -29,15 +30,10 @@ def market(spark, tmp_path_factory):
     return open_market(spark, str(folder))
 
 
-@pytest.fixture
-def directory(market):
-    return requests.Directory(market.catalog, market.latest, market.universe)
-
-
-def ask(tool, *arguments):
-    """Made-up requests, each logged twice."""
+def ask(market, tool, *arguments):
+    """A desk with made-up requests, each logged twice."""
     rows = [(number, None, tool, *each) for number, each in enumerate(arguments)]
-    return frame(ASSET_REQUESTS, rows + rows)
+    return Desk(frame(ASSET_REQUESTS, rows + rows), market.catalog, market.universe)
 
 
 def test_recommendations_cover_the_latest_date_in_rank_order(market):
@@ -76,9 +72,9 @@ def test_monitored_assets_include_those_without_a_current_rank(market):
     assert values(unlisted, "asset", "in_config") == [(a, None) for a in ("FELL", "LOW", "QUIET", "UP")]
 
 
-def test_codes_resolve_to_their_best_ranked_match_or_an_error(directory, either_size):
-    asked = ask("snapshot", [" up\t"], ["stale"], ["UP.X"], [None], ["UP,FELL"])
-    answers = requests.answer_lookups(asked, directory, "snapshot").orderBy("request_id")
+def test_codes_resolve_to_their_best_ranked_match_or_an_error(market, either_size):
+    desk = ask(market, "snapshot", [" up\t"], ["stale"], ["UP.X"], [None], ["UP,FELL"])
+    answers = desk.look_up("snapshot", market.latest).orderBy("request_id")
     assert values(answers, "code", "asset", "error_code") == [
         ("UP", "UP", None),
         ("STALE", None, "asset_without_gold_data"),
@@ -86,10 +82,9 @@ def test_codes_resolve_to_their_best_ranked_match_or_an_error(directory, either_
     ]
 
 
-def test_each_history_request_gets_its_own_period(market, directory, either_size):
-    asked = ask("history", ["up", None], ["UP", -5], ["UP", 2**31 - 1], ["low", 30], ["who", 30])
-    answers = requests.answer_histories(asked, directory, market.adjusted_prices)
-    answers = answers.orderBy("request_id")
+def test_each_history_request_gets_its_own_period(market, either_size):
+    asked = (["up", None], ["UP", -5], ["UP", 2**31 - 1], ["low", 30], ["who", 30])
+    answers = ask(market, "history", *asked).histories(market.features).orderBy("request_id")
     assert values(answers, "window_days", "observations", "error_code") == [
         (365, 262, None),
         (1, 2, None),
@@ -100,9 +95,19 @@ def test_each_history_request_gets_its_own_period(market, directory, either_size
     assert answers.first().period_return == pytest.approx(2.298434, abs=1e-6)
 
 
-def test_a_drop_threshold_may_be_a_fraction_or_a_percentage(market, directory):
-    asked = ask("drop", *(["FELL", None, limit] for limit in (None, NAN, 10, 1, -10, 0.28)), ["UP", 9, 0])
-    answers = requests.answer_drops(asked, directory, market.adjusted_prices).orderBy("request_id")
+def test_a_period_ends_where_the_history_under_the_exact_code_ends(market):
+    only_lower_case_is_current = (F.col("asset") != "UP") | (F.col("reference_date") <= session(99))
+    prices = market.features.filter(only_lower_case_is_current)
+    answers = ask(market, "history", ["up", 7]).histories(prices)
+    assert values(answers, "reference_start_date", "reference_end_date") == [
+        (session(94), session(99))
+    ]
+
+
+def test_a_drop_threshold_may_be_a_fraction_or_a_percentage(market):
+    thresholds = (None, NAN, 10, 1, -10, 0.28)
+    desk = ask(market, "drop", *(["FELL", None, each] for each in thresholds), ["UP", 9, 0])
+    answers = desk.drops(market.features).orderBy("request_id")
     assert values(answers, "threshold", "period_return_breached", "drop_detected") == [
         *3 * [(0.1, True, True)],
         (1, False, False),
@@ -114,9 +119,9 @@ def test_a_drop_threshold_may_be_a_fraction_or_a_percentage(market, directory):
     assert figures == pytest.approx((0.7 * 67.42 / 63.46 - 1, 0.7 * 66.70 / 66.52 - 1))
 
 
-def test_comparisons_keep_repeats_and_order_by_rank(directory):
-    asked = ask("compare", ["quiet, ,who,UP,up"], [" , "], [None], ["who"])
-    answers = requests.answer_comparisons(asked, directory).orderBy("request_id", "item_no")
+def test_comparisons_keep_repeats_and_order_by_rank(market):
+    desk = ask(market, "compare", ["quiet, ,who,UP,up"], [" , "], [None], ["who"])
+    answers = desk.comparisons(market.latest).orderBy("request_id", "item_no")
     assert values(answers, "item_no", "request_status", "error_code", "comparison_order") == [
         (1, "ok", None, 3),
         (2, "ok", "asset_not_monitored", None),
@@ -129,9 +134,9 @@ def test_comparisons_keep_repeats_and_order_by_rank(directory):
 
 def test_past_alerts_end_with_todays_detections(market):
     figures = ("asset", "period_return", "max_drawdown_in_window")
-    alerts = periods.drop_history(market.adjusted_prices)
+    alerts = periods.drop_history(market.features)
     today = alerts.filter(F.col("reference_date") == session(319)).select(*figures)
-    detected = periods.recent_drops(market.adjusted_prices).filter("drop_detected").select(*figures)
+    detected = periods.recent_drops(market.features).filter("drop_detected").select(*figures)
     assert multiset(today) == multiset(detected)
     assert values(alerts.filter("asset = 'FELL' AND is_new"), "reference_date") == [session(315)]
 
