@@ -138,7 +138,9 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver from Bronze."""
     bars = read_location(spark, args.bronze or args.lake, tables.BRONZE_PRICES)
-    silver.refresh_silver(Lake(spark, args.lake), bars, _catalog(spark, args), strict=args.strict)
+    lake = Lake(spark, args.lake)
+    silver.refresh_silver(lake, bars, _catalog(spark, args), strict=args.strict)
+    silver.silver_summary(lake).filter("period = 'all'").show()
 
 
 @_command("restate", "--lake", "--landing", "--catalog")
@@ -151,7 +153,9 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
 @_command("gold", "--lake")
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Gold from Silver."""
-    gold.refresh_gold(Lake(spark, args.lake))
+    lake = Lake(spark, args.lake)
+    gold.refresh_gold(lake)
+    gold.gold_summary(lake).filter("period = 'all'").show()
 
 
 @_command("update-gold", "--lake", "--from-month")

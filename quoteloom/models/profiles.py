@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -26,7 +27,7 @@ PROFILE_CENTRES = Table(
 )
 PROFILE_SCALING = Table(
     "profile_scaling",
-    {f"{feature}_{figure}": DOUBLE for feature in AXES.values() for figure in ("mean", "deviation")},
+    {f"{name}_{figure}": DOUBLE for name in AXES.values() for figure in ("mean", "deviation")},
 )
 
 _SEEDS = (1, 2, 3)
@@ -35,7 +36,7 @@ _MAX_PASSES = 100
 
 
 def learn_profiles(lake: Lake, current_features: DataFrame, clusters: int = 4) -> DataFrame:
-    """Put each scored asset into a cluster, numbered from the calmest; store centres and scaling."""
+    """Put each scored asset into a cluster, numbered from the calmest, and store the model."""
     assets = materialize(current_features.filter(IS_SCORED).select("asset", *AXES.values()))
     scaling = assets.selectExpr(
         *(f"avg({name}) AS {name}_mean" for name in AXES.values()),
@@ -58,10 +59,8 @@ def _best_start(points: DataFrame, clusters: int) -> list[Point]:
     if points.isEmpty():
         return [(0.0,) * len(AXES)]
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
-    fits = run_together(
-        points.sparkSession,
-        *(lambda seed=seed: KMeans(k=clusters, seed=seed, maxIter=100).fit(vectors) for seed in _SEEDS),
-    )
+    attempts = (KMeans(k=clusters, seed=seed, maxIter=_MAX_PASSES) for seed in _SEEDS)
+    fits = run_together(points.sparkSession, *(partial(each.fit, vectors) for each in attempts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return [tuple(centre.tolist()) for centre in best.clusterCenters()]
 
@@ -75,24 +74,28 @@ def _settle(points: DataFrame, centres: list[Point], clusters: int) -> list[Poin
     for _ in range(_MAX_PASSES):
         centres = sorted(centres, key=lambda centre: (centre[1], centre))
         profiled = _assign(points, centres)
-        means = [tuple(row) for row in _means(profiled).orderBy("cluster").select(*AXES).take(clusters)]
+        means = _first_points(_means(profiled).orderBy("cluster"), clusters)
         if len(means) < clusters:
-            outlier = profiled.filter(F.col("distance") > _SETTLED).orderBy(F.desc("distance"), *AXES)
-            means += [tuple(row) for row in outlier.select(*AXES).take(1)]
+            off_centre = profiled.filter(F.col("distance") > _SETTLED)
+            means += _first_points(off_centre.orderBy(F.desc("distance"), *AXES), 1)
         moves = (abs(a - b) for old, new in zip(centres, means) for a, b in zip(old, new))
-        if not means or len(means) == len(centres) and max(moves) < _SETTLED:
+        if not means or (len(means) == len(centres) and max(moves) < _SETTLED):
             break
         centres = means
     return centres
 
 
+def _first_points(rows: DataFrame, count: int) -> list[Point]:
+    return [tuple(row) for row in rows.select(*AXES).take(count)]
+
+
 def _assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     choices = []
     for cluster, centre in enumerate(centres, start=1):
         squares = " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, centre))
         choices.append(f"struct(sqrt({squares}) AS distance, {cluster} AS cluster)")
     nearest = F.expr(f"array_min(array({', '.join(choices)}))")
-    return points.select("*", nearest["cluster"].alias("cluster"), nearest["distance"].alias("distance"))
+    return points.withColumns({"cluster": nearest["cluster"], "distance": nearest["distance"]})
 
 
 def _means(profiled: DataFrame) -> DataFrame:

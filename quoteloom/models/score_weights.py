@@ -52,7 +52,10 @@ def learn_score_weights(lake: Lake, features: DataFrame, universe: int | None =
         term: F.lit(solution.get(term)).cast("double") for term in ("intercept", *V1.percentiles)
     }
     predicted = sum((weights[name] * F.col(name) for name in V1.percentiles), weights["intercept"])
-    terms = (F.struct(F.lit(term).alias("term"), w.alias("coefficient")) for term, w in weights.items())
+    terms = (
+        F.struct(F.lit(term).alias("term"), weight.alias("coefficient"))
+        for term, weight in weights.items()
+    )
     model = (
         examples.filter(holdout.is_test)
         .agg(
@@ -74,7 +77,9 @@ def least_squares(rows: DataFrame, inputs: list[str], target: str) -> tuple[int,
     columns = [*inputs, target]
     pairs = combinations_with_replacement(columns, 2)
     count, means, covariances = rows.agg(
-        F.count("*"), F.array(*map(F.avg, columns)), F.array(*(F.covar_pop(*pair) for pair in pairs))
+        F.count("*"),
+        F.array(*map(F.avg, columns)),
+        F.array(*(F.covar_pop(*pair) for pair in pairs)),
     ).first()
     if count <= len(inputs):
         return count, {}

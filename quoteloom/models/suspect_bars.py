@@ -52,7 +52,9 @@ def measure_bars(prices: DataFrame) -> DataFrame:
     history = Window.partitionBy("asset").orderBy("date")
     quote = F.struct("open", "high", "low", "close")
     # A move after a pause covers several sessions, and may be larger by the root of their number.
-    sessions = F.greatest(F.floor(F.datediff("date", F.lag("date").over(history)) * 5 / 7) - 1, F.lit(1))
+    pause = F.datediff("date", F.lag("date").over(history))
+    sessions = F.greatest(F.floor(pause * 5 / 7) - 1, F.lit(1))
+    last_new_quote = F.expr("max(if(is_new_quote, bar_no, 0))").over(history)
     return (
         prices.filter(all_positive_finite("low", "high", "adj_close"))
         .withColumns(
@@ -76,7 +78,7 @@ def measure_bars(prices: DataFrame) -> DataFrame:
             F.expr("jump / sqrt(sessions) AS move"),
             F.expr("ln(high / low) AS spread"),
             F.expr("ln(nullif(volume, 0)) AS traded"),
-            (F.col("bar_no") - F.expr("max(if(is_new_quote, bar_no, 0))").over(history)).alias("repeats"),
+            (F.col("bar_no") - last_new_quote).alias("repeats"),
         )
     )
 
@@ -102,7 +104,7 @@ def learn_habits(measured: DataFrame) -> DataFrame:
 
 
 def flag_bars(measured: DataFrame, habits: DataFrame) -> DataFrame:
-    """The bars that break their asset's habit. ``severity`` is 1 at the limit and grows from there."""
+    """The bars that break their asset's habit. ``severity`` is 1 at the limit, and more beyond."""
     ratios = ", ".join(f"abs(abs(jump) - ln({ratio}))" for ratio in SPLIT_RATIOS)
     undoes = "(abs({0} + {1}) < 0.25 * abs({0})) IS TRUE"
     excess = {

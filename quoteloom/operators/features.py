@@ -103,9 +103,8 @@ def _within_reach(rows: DataFrame, series: Sequence[str]) -> DataFrame:
 def _with_returns(rows: DataFrame, series: Sequence[str]) -> DataFrame:
     last = TrailingStats(series, "reference_date")
     horizons = {"daily_return": 1, "return_30d": 30, "return_90d": 90, "return_252d": YEAR_BARS}
-    columns = {
-        name: f"adj_close / {last.earlier('adj_close', bars)} - 1" for name, bars in horizons.items()
-    }
+    earlier = {name: last.earlier("adj_close", bars) for name, bars in horizons.items()}
+    columns = {name: f"adj_close / {price} - 1" for name, price in earlier.items()}
     columns["data_points_252d"] = f"least({last.row_number()}, {YEAR_BARS})"
     return last.attach(rows, columns)
 

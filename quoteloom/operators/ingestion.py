@@ -45,9 +45,8 @@ RESPONSE = ("run_date", "ticker")
 
 def normalise_bars(provider_bars: DataFrame) -> DataFrame:
     """Zoneless UTC dates, null for NaN, and the close where no adjusted close was sent."""
-    bars = provider_bars.withColumns(
-        {"date": utc_time(F.col("date")), "adj_close": F.expr("if(has_adj_close, adj_close, close)")}
-    )
+    adjusted = F.expr("if(has_adj_close, adj_close, close)")
+    bars = provider_bars.withColumns({"date": utc_time(F.col("date")), "adj_close": adjusted})
     return nan_prices_to_null(bars).drop("has_adj_close")
 
 

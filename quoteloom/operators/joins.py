@@ -22,7 +22,7 @@ def join_lookup(
     *,
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Inner, left, semi or anti join with a table that has at most one row per key.
+    """Inner, left, semi or anti join with a table that has one row per key, or only a few.
 
     The look-up is broadcast if it is small enough. ``lookup_rows`` is an upper bound on its size;
     without one it is counted. A larger look-up is shuffled, with the hot keys of ``rows`` salted.

@@ -117,9 +117,10 @@ def _fits_one_task(rows: DataFrame, group_rows: int | None) -> bool:
 
 def _window_percentile(column: str, group: Sequence[str]) -> Column:
     order = f"PARTITION BY {', '.join(group)} ORDER BY {column} NULLS LAST"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     first = f"rank() OVER ({order})"
     last = f"count({column}) OVER ({order})"
-    size = f"count({column}) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    size = f"count({column}) OVER ({order} {whole})"
     return F.expr(f"CASE WHEN {column} IS NOT NULL THEN ({first} + {last}) / 2 / {size} END")
 
 

@@ -115,7 +115,7 @@ class TrailingStats:
         return self._name(sql, inputs, is_window=False)
 
     def _name(self, sql: str, inputs: Sequence[str], is_window: bool) -> str:
-        """Name a helper column, computed once. Windows go in odd steps, so that they share passes."""
+        """Name a helper column, computed once. Windows go in odd steps, to share their passes."""
         name = self._helpers.setdefault(sql, f"_trailing_{len(self._helpers)}")
         step = 1 + max((self._step_of.get(each, 0) for each in inputs), default=0)
         self._step_of[name] = step if step % 2 == is_window else step + 1

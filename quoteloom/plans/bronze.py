@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom import tables
-from quoteloom.errors import ConcurrentWriteError, QualityError, RejectedResponseError
+from quoteloom.errors import ConcurrentWriteError, MissingInputError, RejectedResponseError
 from quoteloom.operators import ingestion, provider_files
 from quoteloom.sources.inputs import require_rows
 from quoteloom.sources.lake import Lake, Notes, Write, append, replace
@@ -99,7 +99,7 @@ def publish_load(lake: Lake, load: Load, *also: Write, notes: Notes | None = Non
 
 def load_files(lake: Lake, files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Store downloaded files as bars, and list those that are refused; return the stored bars."""
-    opened = provider_files.open_files(files, catalog, catalog.count())
+    opened = materialize(provider_files.open_files(files, catalog, catalog.count()))
     lake.publish(
         replace(tables.FILE_BARS, provider_files.file_bars(opened)),
         replace(tables.REFUSED_FILES, provider_files.refused_files(opened)),
@@ -108,11 +108,14 @@ def load_files(lake: Lake, files: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def migrate(lake: Lake, old_store: str) -> None:
-    """Rewrite a store of small, mixed-type files as the lake's Bronze. Nothing is cleaned."""
+    """Rewrite a store of small, mixed-type files as the lake's Bronze.
+
+    Nothing is cleaned and the old store is only read. The new one is published only if its files
+    hold as many rows as the old one's.
+    """
     if lake.has(tables.BRONZE_PRICES):
         raise ConcurrentWriteError(f"{lake.root} already has a Bronze store")
-    expected = count_legacy_rows(lake.spark, old_store)
-    rows = materialize(read_legacy_bronze(lake.spark, old_store))
-    if difference := abs(require_rows(rows, tables.BRONZE_PRICES).count() - expected):
-        raise QualityError(tables.BRONZE_PRICES.name, "same_row_count", difference)
-    lake.publish(append(tables.BRONZE_PRICES, rows))
+    if not (old_rows := count_legacy_rows(lake.spark, old_store)):
+        raise MissingInputError(f"the store at {old_store} is empty")
+    rows = read_legacy_bronze(lake.spark, old_store)
+    lake.publish(append(tables.BRONZE_PRICES, rows, expected_rows=old_rows))

@@ -12,6 +12,7 @@ from quoteloom.operators.cleaning import clean_prices
 from quoteloom.operators.features import IS_PRICED, asset_features
 from quoteloom.operators.ranking import rank_history, rank_latest, with_deltas
 from quoteloom.operators.status import with_status
+from quoteloom.sources import files
 from quoteloom.sources.inputs import read_parquet
 from quoteloom.sources.lake import Lake
 from quoteloom.sources.scratch import materialize
@@ -21,9 +22,12 @@ GOLD_TABLES = (tables.ASSET_FEATURES, tables.RANKING_SNAPSHOT)
 
 
 def open_market(spark: SparkSession, folder: str, *, require_gold: bool = True) -> Market:
-    """Open a lake, or a folder of input tables named ``<table>.parquet``."""
+    """Open a folder of input tables named ``<table>.parquet``, or a lake, even an empty one."""
     lake = Lake(spark, folder)
-    return StoredMarket(lake, require_gold) if lake.version else Market(spark, folder)
+    has_inputs = any(name.endswith(".parquet") for name in files.list_names(spark, folder))
+    if has_inputs and not lake.version:
+        return Market(spark, folder)
+    return StoredMarket(lake, require_gold)
 
 
 class Market:

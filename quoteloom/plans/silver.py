@@ -79,7 +79,8 @@ def refresh_if_sound(lake: Lake, bronze: DataFrame, catalog: DataFrame) -> DataF
     gate = suites.strict_gate(catalog)
     report = materialize(gate.report(bronze))
     if first := report.filter("is_first_failure").first():
-        log.warning("Silver is left as it is: %s", gate.failure(bronze, first.rule, first.violations))
+        failure = gate.failure(bronze, first.rule, first.violations)
+        log.warning("Silver is left as it is: %s", failure)
     else:
         refresh_silver(lake, bronze, catalog)
     return report

@@ -48,7 +48,7 @@ class Domain:
 
 @dataclass(frozen=True)
 class GroupRule:
-    """A rule about several rows. ``offenders`` gives the groups at fault with their ``violations``."""
+    """A rule about several rows. ``offenders`` gives each faulty group's ``violations``."""
 
     name: str
     offenders: Callable[[DataFrame], DataFrame]

@@ -9,27 +9,30 @@ WITH priced AS (
     FROM prices_clean p JOIN asset_daily_status USING (asset, date)
     WHERE close > 0 AND adj_close > 0 AND isfinite(close) AND isfinite(adj_close)
     WINDOW history AS (PARTITION BY asset ORDER BY date)
-), rolled AS (
-    SELECT *,
-           CASE WHEN bars < 20 THEN NULL
-                WHEN min(adj_close) OVER w20 = max(adj_close) OVER w20 THEN adj_close
-                ELSE sum(adj_close) OVER w20 / 20 END AS ma_20,
-           CASE WHEN bars < 90 THEN NULL
-                WHEN min(adj_close) OVER w90 = max(adj_close) OVER w90 THEN adj_close
-                ELSE sum(adj_close) OVER w90 / 90 END AS ma_90,
-           CASE WHEN bars <= 30 THEN NULL
-                WHEN min(daily_return) OVER w30 = max(daily_return) OVER w30 THEN 0
-                ELSE stddev_pop(daily_return) OVER w30 * sqrt(252) END AS volatility_30d,
-           CASE WHEN bars > 90 AND min(daily_return) OVER w90 < max(daily_return) OVER w90
-                THEN avg(daily_return) OVER w90 / stddev_pop(daily_return) OVER w90 * sqrt(252)
-                END AS sharpe_like_90d,
+), windows AS (
+    -- Lists, because a windowed sum's last bit depends on the row's place in the table, and
+    -- equal histories must tie.
+    SELECT *, list(adj_close) OVER w90 AS prices, list(daily_return) OVER w90 AS returns,
            adj_close / max(adj_close) OVER w252 - 1 AS drawdown_252d,
            adj_close / min(adj_close) OVER w252 - 1 AS price_vs_52w_low
     FROM priced
-    WINDOW w20 AS (PARTITION BY asset ORDER BY date ROWS 19 PRECEDING),
-           w30 AS (PARTITION BY asset ORDER BY date ROWS 29 PRECEDING),
-           w90 AS (PARTITION BY asset ORDER BY date ROWS 89 PRECEDING),
+    WINDOW w90 AS (PARTITION BY asset ORDER BY date ROWS 89 PRECEDING),
            w252 AS (PARTITION BY asset ORDER BY date ROWS 251 PRECEDING)
+), rolled AS (
+    SELECT * EXCLUDE (prices, returns),
+           CASE WHEN bars < 20 THEN NULL
+                WHEN list_min(prices[-20:]) = list_max(prices[-20:]) THEN adj_close
+                ELSE list_sum(prices[-20:]) / 20 END AS ma_20,
+           CASE WHEN bars < 90 THEN NULL
+                WHEN list_min(prices) = list_max(prices) THEN adj_close
+                ELSE list_sum(prices) / 90 END AS ma_90,
+           CASE WHEN bars <= 30 THEN NULL
+                WHEN list_min(returns[-30:]) = list_max(returns[-30:]) THEN 0
+                ELSE list_stddev_pop(returns[-30:]) * sqrt(252) END AS volatility_30d,
+           CASE WHEN bars > 90 AND list_min(returns) < list_max(returns)
+                THEN list_avg(returns) / list_stddev_pop(returns) * sqrt(252)
+                END AS sharpe_like_90d
+    FROM windows
 )
 SELECT date AS reference_date, asset, ticker, asset_type, close, adj_close,
        daily_return, return_30d, return_90d, return_252d, volatility_30d, drawdown_252d,

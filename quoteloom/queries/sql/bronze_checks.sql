@@ -7,7 +7,8 @@ WITH checked AS (
            coalesce(isnan(low), true) AS null_low,
            coalesce(isnan(close), true) AS null_close,
            coalesce(isnan(adj_close), true) AS null_adj_close,
-           volume IS NULL AS null_volume, asset IS NULL AS null_asset, ticker IS NULL AS null_ticker,
+           volume IS NULL AS null_volume,
+           asset IS NULL AS null_asset, ticker IS NULL AS null_ticker,
            count(*) OVER (PARTITION BY asset, date) > 1 AS duplicate_key,
            coalesce(least(open, high, low, close, adj_close) < 0, false) AS negative_price,
            coalesce(volume < 0, false) AS negative_volume,

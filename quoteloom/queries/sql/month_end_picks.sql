@@ -14,7 +14,8 @@ WITH month_ends AS (
     SELECT s.reference_date, rank_position, s.asset, score,
            later.adj_close / s.adj_close - 1 AS next_month_return
     FROM scored s
-    ASOF LEFT JOIN asset_features later ON later.asset = s.asset AND next_end >= later.reference_date
+    ASOF LEFT JOIN asset_features later
+        ON later.asset = s.asset AND next_end >= later.reference_date
 )
 SELECT *, avg(next_month_return) OVER (PARTITION BY reference_date) AS benchmark_return
 FROM outcomes

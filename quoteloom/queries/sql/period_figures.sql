@@ -2,8 +2,10 @@
 WITH period_rows AS (
     SELECT asset, window_days, reference_date, adj_close,
            max(adj_close) OVER (PARTITION BY asset, window_days ORDER BY reference_date) AS peak
-    FROM wanted_periods JOIN asset_features USING (asset)
-    WHERE (SELECT max(reference_date) FROM asset_features) - reference_date <= window_days
+    FROM wanted_periods
+    JOIN (SELECT *, max(reference_date) OVER (PARTITION BY asset) AS last_date FROM asset_features)
+        USING (asset)
+    WHERE last_date - reference_date <= window_days
 )
 SELECT asset, window_days,
        min(reference_date) AS reference_start_date, max(reference_date) AS reference_end_date,

@@ -6,8 +6,8 @@ WITH lines AS (
     WHERE asset IS NOT NULL AND has_columns
 ), parsed AS (
     SELECT *, fields[list_position(names, 'Date')] AS moment,
-           [if(regexp_full_match(field, '[+-]?[0-9.]+(e[+-]?\d+)?'), try_cast(field AS DOUBLE), NULL)
-            FOR field IN fields] AS numbers
+           [if(regexp_full_match(x, '[+-]?[0-9.]+(e[+-]?\d+)?'), try_cast(x AS DOUBLE), NULL)
+            FOR x IN fields] AS numbers
     FROM lines
 )
 SELECT file_id, row_no,

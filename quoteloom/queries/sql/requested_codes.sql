@@ -9,7 +9,7 @@ WITH listed AS (
 ), items AS (
     SELECT * EXCLUDE (typed, codes), generate_subscripts(codes, 1)::INT AS item_no,
            unnest(codes) AS code
-    FROM (SELECT *, [item FOR item IN typed IF item <> '' OR tool <> 'compare'] AS codes FROM listed)
+    FROM (SELECT *, [x FOR x IN typed IF x <> '' OR tool <> 'compare'] AS codes FROM listed)
 ), best AS (
     SELECT upper(asset) AS code, arg_min(asset, rank_position) AS asset
     FROM latest_recommendations

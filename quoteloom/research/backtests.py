@@ -44,13 +44,11 @@ def month_end_picks(features: DataFrame, universe: int | None = None, count: int
     history = Window.partitionBy("asset").orderBy("reference_date")
     # Each asset's last row of each month; the next of these holds its price a month later.
     closing = materialize(
-        features.withColumn("month", F.trunc("reference_date", "month"))
+        features.select("asset", "reference_date", "adj_close", "feature_status", *V1.features)
+        .withColumn("month", F.trunc("reference_date", "month"))
         .withColumn("next_month", F.lead("month").over(history))
         .filter("NOT next_month <=> month")
         .withColumn("change", F.lead("adj_close").over(history) / F.col("adj_close") - 1)
-        .select(
-            "asset", "reference_date", "month", "next_month", "change", "feature_status", *V1.features
-        )
     )
     month_ends = (
         closing.groupBy("month")
@@ -59,8 +57,8 @@ def month_end_picks(features: DataFrame, universe: int | None = None, count: int
         .select("days", F.posexplode("days").alias("index", "reference_date"))
         .selectExpr("reference_date", "trunc(get(days, index + 1), 'month') AS following_month")
     )
-    outcome = "CASE WHEN next_month = following_month THEN change "
-    outcome += "WHEN following_month IS NOT NULL THEN 0D END"
+    # An asset that did not trade in the following month is still at its price.
+    outcome = "if(next_month = following_month, change, if(following_month IS NULL, NULL, 0D))"
     candidates = join_calendar(closing, month_ends, "reference_date").withColumn(
         "next_month_return", F.expr(outcome)
     )
@@ -124,14 +122,17 @@ def quintile_returns(features: DataFrame, universe: int | None = None) -> DataFr
         "mean_forward_return": F.avg("forward_return"),
         "positive_share": F.avg((F.col("forward_return") > 0).cast("double")),
     }
-    return medians(
+    summary = medians(
         outcomes,
         {"median_forward_return": F.col("forward_return")},
         group,
         member=["reference_date", "asset"],
         others=[figure.alias(name) for name, figure in figures.items()],
         group_rows=None if universe is None else (universe // 5 + 1) * 366,
-    ).select(*group, "observations", "mean_forward_return", "median_forward_return", "positive_share")
+    )
+    return summary.select(
+        *group, "observations", "mean_forward_return", "median_forward_return", "positive_share"
+    )
 
 
 def predictive_power(features: DataFrame, universe: int | None = None) -> DataFrame:

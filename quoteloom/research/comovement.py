@@ -47,9 +47,10 @@ def return_vectors(recent_features: DataFrame) -> DataFrame:
 
     def standardise(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            sessions, values = (column.to_numpy() for column in batch["entries"].flatten().flatten())
+            entries = batch["entries"]
+            sessions, values = (column.to_numpy() for column in entries.flatten().flatten())
             series = np.zeros((len(batch), batch["length"][0].as_py()))
-            series[batch["entries"].value_parent_indices().to_numpy(), sessions - 1] = values
+            series[entries.value_parent_indices().to_numpy(), sessions - 1] = values
             varies = np.ptp(series, axis=1) > 0
             centred = series[varies] - series[varies].mean(axis=1, keepdims=True)
             units = centred / np.linalg.norm(centred, axis=1, keepdims=True)
@@ -94,9 +95,10 @@ def correlated_pairs(
             "vector",
         )
     )
+    pair = [F.least("one", "other").alias("asset_a"), F.greatest("one", "other").alias("asset_b")]
     return (
         _close_pairs(tiled, min_correlation)
-        .groupBy(F.least("one", "other").alias("asset_a"), F.greatest("one", "other").alias("asset_b"))
+        .groupBy(pair)
         .agg(F.least(F.max("correlation"), F.lit(1.0)).alias("correlation"))
     )
 
@@ -177,5 +179,6 @@ def _close_pairs(tiled: DataFrame, min_correlation: float) -> DataFrame:
                         }
                     )
 
-    tiles = tiled.groupBy("tile").agg(F.expr("collect_list(struct(side, asset, vector)) AS members"))
+    member = F.struct("side", "asset", "vector")
+    tiles = tiled.groupBy("tile").agg(F.collect_list(member).alias("members"))
     return tiles.mapInArrow(compare, "one string, other string, correlation double")

@@ -27,7 +27,8 @@ def instrument_groups(prices: DataFrame, min_shared_bars: int = 5) -> DataFrame:
         F.count("*").alias("own_days"), (-F.unix_date(F.max("date"))).alias("staleness")
     )
     sizes = members.groupBy("group_asset").agg(
-        F.count("*").alias("group_size"), F.expr("min(struct(staleness, asset)).asset current_asset")
+        F.count("*").alias("group_size"),
+        F.min_by("asset", F.struct("staleness", "asset")).alias("current_asset"),
     )
     spans = days.groupBy("group_asset").agg(F.count_distinct("date").alias("combined_days"))
     return join_lookup(members, sizes.join(spans, "group_asset"), ["group_asset"]).select(
@@ -36,7 +37,7 @@ def instrument_groups(prices: DataFrame, min_shared_bars: int = 5) -> DataFrame:
 
 
 def _shared_bars(prices: DataFrame, minimum: int) -> DataFrame:
-    """Per asset that has enough of them, the ids of its ``bars`` that others have too, rarest first."""
+    """The ids of the ``bars`` that an asset shares with others, rarest first, if it has enough."""
     traded = prices.filter("volume > 0")
     shared = (
         traded.groupBy(_BAR)

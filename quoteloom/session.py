@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -14,13 +15,16 @@ T = TypeVar("T")
 MAX_GROUP_ROWS = "spark.quoteloom.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.quoteloom.maxBroadcastRows"
 
-# Tuning only: results are the same under any session settings, the time zone included.
+# Tuning only: results are the same under any session settings, the time zone included. The jobs
+# generate several hundred classes, and run much faster if these are compiled once and shared.
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -37,6 +41,19 @@ def build_session(
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def local_session(cores: int | None = None, memory: str = "4g") -> SparkSession:
+    """A session for one machine, with partitions and buffers sized for small data."""
+    cores = cores or os.cpu_count() or 1
+    settings = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "4m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "1m",
+    }
+    return build_session(f"local[{cores}]", settings)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may sort. Larger groups are split."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))

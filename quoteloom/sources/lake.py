@@ -22,8 +22,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.errors import ConcurrentWriteError, NotReadyError
-from quoteloom.functions.times import day_text, month_number
+from quoteloom.errors import ConcurrentWriteError, NotReadyError, QualityError
+from quoteloom.functions.times import month_number
 from quoteloom.session import run_together
 from quoteloom.sources import files
 from quoteloom.sources.inputs import no_rows, read_parquet
@@ -43,10 +43,12 @@ class Write:
     rows: DataFrame
     whole: bool = False
     months: Collection[int] = ()
+    expected_rows: int | None = None
 
 
-def append(table: Table, rows: DataFrame) -> Write:
-    return Write(table, rows)
+def append(table: Table, rows: DataFrame, expected_rows: int | None = None) -> Write:
+    """With ``expected_rows``, the written files are counted before they become visible."""
+    return Write(table, rows, expected_rows=expected_rows)
 
 
 def replace(table: Table, rows: DataFrame) -> Write:
@@ -200,16 +202,16 @@ class Lake:
             self._before_write(table)
         rows = write.rows.select(table.columns).to(table.schema)
         folder = self._folder(table, {"batch": batch})
+        if table.dated_by:
+            _by_month(rows, table).write.save(folder, table.file_format, partitionBy=table.folders)
+        else:
+            rows.write.save(folder, table.file_format)
+        if write.expected_rows is not None:
+            written = self._read_batches(table, [{"batch": batch}], None).count()
+            if written != write.expected_rows:
+                raise QualityError(table.name, "row_count", abs(written - write.expected_rows))
         if not table.dated_by:
-            rows.write.save(folder, format=table.file_format)
             return [{"batch": batch}]
-        year, month = table.folders
-        # Rebalancing gathers a small month into one file, and spreads a large one over many tasks.
-        rows.withColumns(
-            {year: day_text(table.dated_by, "yyyy"), month: day_text(table.dated_by, "MM")}
-        ).hint("rebalance", year, month).sortWithinPartitions(year, month, *table.key).write.save(
-            folder, format=table.file_format, partitionBy=[year, month]
-        )
         months = self._months_in(folder)
         return [{"batch": batch, "months": months}] if months else []
 
@@ -264,3 +266,11 @@ def read_location(
     """Read ``table`` from a lake, or from plain Parquet if ``location`` is not one."""
     lake = Lake(spark, location)
     return lake.read(table) if lake.version else read_parquet(spark, location, table, exact=exact)
+
+
+def _by_month(rows: DataFrame, table: Table) -> DataFrame:
+    """Rebalancing gathers a small month into one file, and spreads a large one over many tasks."""
+    year, month = table.folders
+    folders = {year: F.year(table.dated_by), month: F.lpad(F.month(table.dated_by), 2, "0")}
+    balanced = rows.withColumns(folders).hint("rebalance", year, month)
+    return balanced.sortWithinPartitions(year, month, *table.key)

@@ -72,7 +72,8 @@ class LiveView(ABC):
 
     def advance(self, lake: Lake, load: Load, catalog: DataFrame) -> list[Write]:
         """The writes that take the view past the runs of ``load``."""
-        return [append(self.memory, self.from_bars(load.accepted)), self.update(lake, load, catalog)]
+        remembered = append(self.memory, self.from_bars(load.accepted))
+        return [remembered, self.update(lake, load, catalog)]
 
     def opening_writes(self, memory: DataFrame, catalog: DataFrame) -> list[Write]:
         """What the output holds before any run."""

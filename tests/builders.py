@@ -103,7 +103,8 @@ def bar(asset: str, number: int, price: float = 10.0, hour: int = 0, **changes)
 
 def offer(run: int, asset: str, number: int, price: float = 10.0, hour: int = 0, **changes) -> dict:
     """The same bar as the provider sends it in the run of session ``run``."""
-    return {"run_date": session(run), "has_adj_close": True} | bar(asset, number, price, hour, **changes)
+    sent = {"run_date": session(run), "has_adj_close": True}
+    return sent | bar(asset, number, price, hour, **changes)
 
 
 def history(asset: str, prices: Iterable[float], start: int = 0) -> list[dict]:

@@ -7,16 +7,14 @@ from pathlib import Path
 
 import pytest
 
-from quoteloom.session import build_session
+from quoteloom.session import local_session
 from quoteloom.sources.lake import Lake
 from tests.builders import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    session = local_session(cores=8, memory="6g")
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from quoteloom.errors import MissingInputError, NotReadyError, QualityError
 from quoteloom.operators.features import asset_features
@@ -65,6 +64,11 @@ def test_gold_names_each_missing_or_empty_silver_table(lake):
         refresh_gold(lake)
 
 
+def test_a_lake_that_was_never_written_is_not_ready(spark, lake):
+    with pytest.raises(NotReadyError, match="asset_features, ranking_snapshot"):
+        gold.latest_recommendations(spark, lake.root)
+
+
 def test_neither_gold_table_is_written_if_one_is_unsound(lake):
     # The second bar's return is too large for a double.
     refresh_silver(lake, bronze([bar("A", 0, 1e-200), bar("A", 1, 1e200)]), watched())
@@ -77,7 +81,8 @@ def test_an_update_reaches_back_across_any_pause_and_spares_earlier_months(lake)
     refresh_silver(lake, bronze(HISTORY), watched())
     refresh_gold(lake)
     earlier = lake.month_editions(*GOLD_TABLES)
-    assert Path(lake.folders(RANKING_SNAPSHOT)[0], "reference_year=2024/reference_month=01").is_dir()
+    (folder,) = lake.folders(RANKING_SNAPSHOT)
+    assert Path(folder, "reference_year=2024/reference_month=01").is_dir()
 
     grown = [*HISTORY, bar("A", 601), bar("B", 601, 0.0), bar("BACK", 601), bar("NEW", 601)]
     refresh_silver(lake, bronze(grown), watched())
@@ -117,7 +122,8 @@ def test_a_stop_between_the_gold_writes_shows_no_gold_until_the_restart(spark, l
     write_input(Path(lake.root), ASSET_REQUESTS, asked)
     snapshots = dashboard.snapshot_requests(spark, lake.root).orderBy("request_id")
     assert values(snapshots, "error_code") == ["gold_data_not_ready", "asset_not_monitored"]
-    assert values(dashboard.drop_requests(spark, lake.root), "error_code") == ["gold_data_not_ready"]
+    drops = dashboard.drop_requests(spark, lake.root)
+    assert values(drops, "error_code") == ["gold_data_not_ready"]
 
     lake.catch_up()
     for _ in ("restart", "repeat"):

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.errors import QualityError
 from quoteloom.operators.features import asset_features, join_status
-from quoteloom.operators.status import daily_status
+from quoteloom.operators.status import daily_status, with_status
 from quoteloom.plans.gold import build_features, build_ranking
 from quoteloom.tables import ASSET_FEATURES, GOLD_QUARANTINE
 from tests.builders import INF, bar, clean, history, multiset, panel, random_walk, session, values
@@ -89,6 +89,8 @@ def test_only_rows_with_a_status_of_the_same_day_are_joined():
     status = daily_status(clean([bar("A", 1), bar("A", 9), bar("A", 10), bar("C", 9)]))
     joined = values(join_status(prices, status), "asset", "date", "eligibility_status")
     assert joined == [("A", session(9), "calendar_gap_anomaly")]
+    features = join_status(asset_features(with_status(prices)), status, date="reference_date")
+    assert values(features, "asset", "reference_date", "eligibility_status") == joined
 
 
 def test_asking_for_some_rows_gives_exactly_their_values_in_the_whole_table():

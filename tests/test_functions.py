@@ -41,7 +41,7 @@ def test_rank_moves_and_unlabelled_codes_read_as_words():
 
 
 def test_typed_codes_lose_any_outer_white_space():
-    typed = [" ab3\t", "　 a b\r\n", None, " ", "ação"]
+    typed = ["\u00a0ab3\t", "\u3000 a b\r\n", None, "\u2003", "ação"]
     assert apply(text.asset_code, "string", typed) == ["AB3", "A B", "", "", "AÇÃO"]
 
 
@@ -53,7 +53,7 @@ def test_only_decimal_numbers_are_read():
 
 
 def test_volumes_go_to_the_even_neighbour_and_keep_all_64_bits():
-    expected = {"2.5": 2, "3.5": 4, "-2.5": -2, "2.7": 3, "9007199254740993": 2**53 + 1, "1e30": None}
+    expected = {"2.5": 2, "3.5": 4, "-2.5": -2, "2.7": 3, str(2**53 + 1): 2**53 + 1, "1e30": None}
     assert apply(text.parse_whole, "string", expected) == list(expected.values())
 
 

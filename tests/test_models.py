@@ -27,13 +27,15 @@ def cutoff(features):
 def test_learned_weights_equal_a_direct_least_squares_fit(lake, small, features, cutoff):
     both = f"FROM ({definition('score_factors')}) NATURAL JOIN ({definition('forward_returns')})"
     examples = run_sql(small, both).to_pandas().assign(intercept=1.0)
-    train, test = examples[examples.forward_date <= cutoff], examples[examples.reference_date > cutoff]
+    train = examples[examples.forward_date <= cutoff]
+    test = examples[examples.reference_date > cutoff]
     model = score_weights.learn_score_weights(lake, features, 1000).toPandas()
     weights = np.linalg.lstsq(train[model.term], train.forward_return)[0]
     np.testing.assert_allclose(model.coefficient, weights, atol=1e-9)
     errors = test[model.term] @ weights - test.forward_return
     np.testing.assert_allclose(model.test_rmse, np.sqrt(np.mean(errors**2)))
-    assert set(zip(model.train_rows, model.test_rows, model.cutoff)) == {(len(train), len(test), cutoff)}
+    splits = set(zip(model.train_rows, model.test_rows, model.cutoff))
+    assert splits == {(len(train), len(test), cutoff)}
 
 
 def test_a_fit_that_is_not_unique_has_no_weights(lake, features):
@@ -49,7 +51,7 @@ def test_drop_risk_beats_the_base_rate_on_unseen_dates(lake, features, cutoff):
     table["fall"] = low_ahead / table.adj_close - 1
     unseen = table[(table.feature_status == "complete") & (table.reference_date > cutoff)]
 
-    forecast = drop_risk.forecast_drops(lake, features).orderBy("asset", "reference_date").toPandas()
+    forecast = drop_risk.forecast_drops(lake, features).orderBy(*ASSET_FEATURES.key).toPandas()
 
     assert forecast.dropped.tolist() == [None if np.isnan(f) else f <= -0.1 for f in unseen.fall]
     assert forecast.probability.between(0, 1).all()
@@ -67,7 +69,8 @@ def test_drop_risk_learns_nothing_from_after_the_cutoff(lake, features, cutoff):
         return lake.read(drop_risk.DROP_RISK_MODEL).first()[1:]
 
     is_later = F.col("reference_date") > cutoff
-    crash = {name: F.when(is_later, 0.01).otherwise(F.col(name)) for name in ("adj_close", "daily_return")}
+    inputs = ("adj_close", "daily_return")
+    crash = {name: F.when(is_later, 0.01).otherwise(F.col(name)) for name in inputs}
     assert trained_on(features.withColumns(crash)) == pytest.approx(trained_on(features), rel=1e-6)
 
 
@@ -119,11 +122,11 @@ def test_planted_faults_are_found_and_ordinary_bars_are_not(lake):
     walks.loc[200, "A1"] *= 1.6
     walks.loc[200:, "A2"] *= 0.7
     walks.loc[197:200, "A3"] = walks.A3[196]
-    bars = {(asset, row["date"].date()): row for asset in walks for row in history(asset, walks[asset])}
-    bars["A4", session(200)]["high"] *= 3
-    bars["A5", session(200)]["volume"] = 10**7
+    bars = {asset: history(asset, walks[asset]) for asset in walks}
+    bars["A4"][200]["high"] *= 3
+    bars["A5"][200]["volume"] = 10**7
 
-    flagged = suspect_bars.find_suspect_bars(lake, clean(list(bars.values())))
+    flagged = suspect_bars.find_suspect_bars(lake, clean(sum(bars.values(), [])))
 
     assert sorted(values(flagged.filter(F.col("date") == session(200)), "asset", "reason")) == [
         ("A0", "unadjusted_split"),

@@ -17,12 +17,13 @@ SIZE = 3000
 def skewed() -> pd.DataFrame:
     """One group holds most rows, and in ``x`` half of all rows tie at 0. Some values are null."""
     random = np.random.default_rng(1)
+    is_null = random.random(SIZE - 1) < 0.2
     return pd.DataFrame(
         {
             "team": [*random.choice(4, SIZE - 1, p=[0.85, 0.1, 0.04, 0.01]), 9],
             "id": np.arange(SIZE),
             "x": np.minimum(random.normal(size=SIZE).round(1), 0),
-            "y": [*np.where(random.random(SIZE - 1) < 0.2, np.nan, random.normal(size=SIZE - 1)), np.nan],
+            "y": [*np.where(is_null, np.nan, random.normal(size=SIZE - 1)), np.nan],
         }
     )
 
@@ -66,7 +67,8 @@ def test_a_large_group_is_spread_over_tasks(skewed):
 def test_a_lookup_join_equals_a_plain_join(skewed, either_size, how):
     rows = as_rows(skewed).select(F.nullif("team", F.lit(3)).alias("team"), "x")
     names = frame("team long, name string", [(0, "hot"), (1, "warm"), (7, "unused")])
-    assert multiset(join_lookup(rows, names, ["team"], how)) == multiset(rows.join(names, "team", how))
+    expected = rows.join(names, "team", how)
+    assert multiset(join_lookup(rows, names, ["team"], how)) == multiset(expected)
 
 
 def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark):

@@ -83,7 +83,8 @@ def test_every_row_of_a_repeated_key_counts(sound, name):
 
 
 def test_a_rank_of_zero_is_not_positive_and_leaves_a_hole(sound):
-    found = violations(suites.RANKING_SNAPSHOT, [sound["ranking_snapshot"][0] | {"rank_position": 0}])
+    row = sound["ranking_snapshot"][0] | {"rank_position": 0}
+    found = violations(suites.RANKING_SNAPSHOT, [row])
     assert found == {"rank_not_positive": 1, "ranks_not_contiguous": 1}
 
 
@@ -115,7 +116,8 @@ def test_enforcing_names_the_first_broken_rule_with_five_samples():
     with pytest.raises(QualityError) as failure:
         suites.BRONZE_PRICES.enforce(bronze(rows))
     assert (failure.value.rule, failure.value.violations) == ("null_volume", 8)
-    assert [sample["date"] for sample in failure.value.samples] == [at(session(n)) for n in range(5)]
+    sampled = [sample["date"] for sample in failure.value.samples]
+    assert sampled == [at(session(n)) for n in range(5)]
 
 
 def test_unexpected_codes_are_listed_once_and_in_order(sound):

@@ -14,6 +14,7 @@ from quoteloom.sources.lake import replace
 from quoteloom.tables import ASSET_REQUESTS, PROVIDER_BARS
 from tests.builders import AS_IF_HUGE, settings, values
 from tests.compare import assert_same_rows, run_sql
+from tests.odd_market import write_odd_market
 
 # Queries whose definition is named for what it computes rather than for the job.
 DEFINED_AS = {
@@ -26,6 +27,7 @@ DEFINED_AS = {
     "stream_silver_upsert": "prices_clean",
 }
 DEFINED = [name for name in QUERIES if (SQL_FOLDER / f"{DEFINED_AS.get(name, name)}.sql").exists()]
+ON_PRICES = [name for name in DEFINED if not name.startswith(("catalog_", "provider_file_"))]
 
 # The order that a query promises, as in SQL.
 ORDERS = {
@@ -61,8 +63,18 @@ def check(spark, name, folder, inputs=None):
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_a_query_returns_what_its_sql_states(spark, small, name):
+    assert check(spark, name, small).num_rows > 0
+
+
+@pytest.fixture(scope="module")
+def odd(tmp_path_factory) -> str:
+    return write_odd_market(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.mark.parametrize("name", ON_PRICES)
+def test_odd_rows_and_a_foreign_time_zone_are_handled_as_the_sql_states(spark, odd, name):
     with settings({"spark.sql.session.timeZone": "America/Sao_Paulo"}):
-        assert check(spark, name, small).num_rows > 0
+        check(spark, name, odd)
 
 
 @pytest.mark.parametrize(
@@ -78,9 +90,9 @@ def test_a_query_returns_what_its_sql_states(spark, small, name):
         "score_variant_ranking",
     ],
 )
-def test_splitting_and_salting_change_no_result(spark, tiny, name):
+def test_splitting_and_salting_change_no_result(spark, odd, name):
     with settings(AS_IF_HUGE):
-        check(spark, name, tiny)
+        check(spark, name, odd)
 
 
 @pytest.fixture(scope="module")

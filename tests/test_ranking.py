@@ -51,7 +51,8 @@ def test_scored_rows_lead_then_eligible_ones_and_ties_go_by_code_point(either_si
     rows += [scored("A", **unscored, reference_date=session(1))]
     ranked = ranking.with_ranks(frame(FEATURES, rows), 9).orderBy("reference_date", "rank_position")
     assert "".join(values(ranked, "asset")) == "CDEFGHbBAA"
-    assert values(ranked, "ranking_bucket") == 3 * ["top_3"] + 2 * ["top_5"] + 2 * ["middle"] + 3 * ["tail"]
+    buckets = 3 * ["top_3"] + 2 * ["top_5"] + 2 * ["middle"] + 3 * ["tail"]
+    assert values(ranked, "ranking_bucket") == buckets
     assert values(ranked, "is_top_pick") == [True] + 9 * [False]
     assert values(ranked, "score")[-3:] == [0, 0, 0]
 
@@ -72,10 +73,11 @@ def test_deltas_look_back_to_the_latest_row_that_is_old_enough():
 
 
 def test_the_first_signal_that_applies_is_named():
+    trending = {"trend_ratio": 1.02, "sharpe_like_90d": 1}
     above = {"distance_to_ma20": 0.1, "distance_to_ma90": 0.1, "drawdown_252d": -0.2}
     rows = [
-        scored("A", trend_ratio=1.02, return_90d=0.05, sharpe_like_90d=2, risk_bucket="low", **above),
-        scored("B", trend_ratio=1.02, return_90d=None, sharpe_like_90d=1, **above),
+        scored("A", return_90d=0.05, risk_bucket="low", **trending, **above),
+        scored("B", return_90d=None, **trending, **above),
         scored("C", price_vs_52w_high=-0.15, return_30d=0.01, drawdown_252d=-0.2),
         {"asset": "D"},
     ]

@@ -17,7 +17,7 @@ from tests.builders import INF, NAN, entry, frame, history, multiset, session, v
 
 @pytest.fixture(scope="module")
 def market(spark, tmp_path_factory):
-    """A climber, its lower-case namesake, one that just fell, one without volume, and a stale one."""
+    """A climber, its lower-case namesake, a faller, one without volume, and a stale one."""
     climb = 10 + 0.18 * np.arange(320)
     bars = history("UP", climb) + history("up", climb[::-1]) + history("low", climb / 2 + 50)
     bars += history("FELL", [*climb[:-5], *climb[-5:] * 0.7]) + history("STALE", climb[:180])
@@ -47,16 +47,18 @@ def test_recommendations_cover_the_latest_date_in_rank_order(market):
 
 def test_one_assets_history_is_still_ranked_against_all(spark, market):
     for query in (gold.ranking_history, gold.price_history_panel):
-        everything = query(spark, market.folder)
-        assert values(query(spark, market.folder, "up")) == values(everything.filter("asset = 'up'"))
+        expected = query(spark, market.folder).filter("asset = 'up'")
+        assert values(query(spark, market.folder, "up")) == values(expected)
 
 
 def test_screens_match_types_exactly_and_keep_the_market_wide_rank(market):
-    screens = [(1, None, None), (2, [], True), (3, ["fii", "fii", None], True), (4, ["Stock"], True)]
+    screens = [(1, None, None), (2, [], True), (3, ["fii", "fii", None], True)]
+    screens += [(4, ["Stock"], True)]
     passing = dashboard.apply_screens(market.latest, frame(SAVED_SCREENS, screens))
     assert dict(values(passing.groupBy("screen_id").count())) == {1: 4, 3: 2}
     cards = dashboard.screen_cards(market.latest, frame(SAVED_SCREENS, screens), count=2)
-    assert values(cards.filter("asset = 'QUIET'"), "screen_id", "card_no", "rank_position") == [(3, 2, 5)]
+    quiet = cards.filter("asset = 'QUIET'")
+    assert values(quiet, "screen_id", "card_no", "rank_position") == [(3, 2, 5)]
 
 
 def test_monitored_assets_include_those_without_a_current_rank(market):
@@ -69,7 +71,8 @@ def test_monitored_assets_include_those_without_a_current_rank(market):
         ("UP", "up.X", True, 6),
     ]
     unlisted = dashboard.monitored_assets(None, market.latest)
-    assert values(unlisted, "asset", "in_config") == [(a, None) for a in ("FELL", "LOW", "QUIET", "UP")]
+    assert values(unlisted, "asset") == ["FELL", "LOW", "QUIET", "UP"]
+    assert set(values(unlisted, "in_config")) == {None}
 
 
 def test_codes_resolve_to_their_best_ranked_match_or_an_error(market, either_size):
@@ -145,7 +148,7 @@ def test_the_export_reads_back_exactly_and_replaces_the_one_before(lake, market)
     export_recommendations(lake, market.latest.withColumn("asset", F.lit("EARLIER")))
     latest = market.latest.withColumn("return_90d", F.expr("if(asset = 'UP', NULL, return_90d)"))
     folder = Path(export_recommendations(lake, latest))
-    lines = [line for path in folder.glob("part-*") for line in path.read_text("utf-8").splitlines()]
+    lines = [line for path in folder.glob("part-*") for line in path.read_bytes().splitlines()]
     records = sorted(map(json.loads, lines), key=lambda record: record["rank_position"])
     expected = rankings.recommendations(latest).collect()
     assert records == [row.asDict() | {"reference_date": "2025-03-21"} for row in expected]
@@ -169,7 +172,8 @@ def test_approximate_quantiles_lie_within_a_hundredth_of_their_rank(spark):
     )
     table = features.toPandas()
     for row in rankings.market_spread(features).collect():
-        ordered = np.sort(table.loc[table.reference_date == row.reference_date, row.metric].dropna())
+        that_day = table[table.reference_date == row.reference_date]
+        ordered = np.sort(that_day[row.metric].dropna())
         size = len(ordered)
         assert (row.value_count, row.mean_value) == (size, pytest.approx(ordered.mean()))
         for share, found in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):

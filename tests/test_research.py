@@ -31,7 +31,8 @@ def returns():
     random = np.random.default_rng(7)
     table = random.normal(size=(400, 90)) + 0.6 * random.normal(size=90)
     table[1:40] = table[0]
-    table[100:160] = table[40:100] + random.normal(size=(60, 90)) * np.linspace(0.4, 0.65, 60)[:, None]
+    noise = random.normal(size=(60, 90)) * np.linspace(0.4, 0.65, 60)[:, None]
+    table[100:160] = table[40:100] + noise
     table[200:, 10:80:9] = np.nan
     return table / 100
 
@@ -85,7 +86,7 @@ def test_groups_among_widely_shared_bars_equal_those_from_all_pairs(either_size)
         if (quotes[a] == quotes[b]).sum() >= 5:
             group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
     expected = {f"A{n:02d}": f"A{g:02d}" for n, g in enumerate(group) if group.count(g) > 1}
-    bars = [row for number, prices in enumerate(quotes) for row in history(f"A{number:02d}", prices)]
+    bars = [row for n, prices in enumerate(quotes) for row in history(f"A{n:02d}", prices)]
     assert dict(values(instrument_groups(clean(bars)), "asset", "group_asset")) == expected
     assert len(set(expected.values())) > 3
 
@@ -93,8 +94,8 @@ def test_groups_among_widely_shared_bars_equal_those_from_all_pairs(either_size)
 def test_an_episode_runs_from_a_peak_to_the_next():
     levels = [10, 10, 7, 9, 7, 10, 9, 12, 6]
     rows = [("A", session(day), level) for day, level in enumerate(levels)]
-    episodes = series.drawdown_episodes(frame("asset string, reference_date date, adj_close double", rows))
-    assert sorted(values(episodes)) == [
+    prices = frame("asset string, reference_date date, adj_close double", rows)
+    assert sorted(values(series.drawdown_episodes(prices))) == [
         ("A", session(1), session(2), session(5), 7 / 10 - 1, 3),
         ("A", session(7), session(8), None, -0.5, 1),
     ]

@@ -37,9 +37,8 @@ def test_columns_and_types_are_checked_before_reading(spark, tmp_path):
         read("text", rows.withColumn("close", F.lit("10")))
     with pytest.raises(SchemaError, match="unexpected columns: note"):
         read("exact", rows.withColumn("note", F.lit(1)), exact=True)
-    loose = rows.withColumns(
-        {"note": F.lit(1), "volume": F.lit(999.5), "date": F.expr("TIMESTAMP '2024-01-01 00:00:00Z'")}
-    )
+    instant = F.expr("TIMESTAMP '2024-01-01 00:00:00Z'")
+    loose = rows.withColumns({"note": F.lit(1), "volume": F.lit(999.5), "date": instant})
     assert multiset(read("loose", loose)) == multiset(rows)
 
 

@@ -34,10 +34,14 @@ from tests.builders import (
     write_input,
 )
 
-HISTORY = [row for seed, asset in enumerate("ABC") for row in history(asset, 99 + random_walk(seed, 300) / 99)]
-HISTORY += history("IDLE", random_walk(9, 280))
+HISTORY = [
+    *history("A", 99 + random_walk(0, 300) / 99),
+    *history("B", 99 + random_walk(1, 300) / 99),
+    *history("C", 99 + random_walk(2, 300) / 99),
+    *history("IDLE", random_walk(9, 280)),
+]
 
-# In the second run, A's evening bar conflicts with its newest day, and C's with its last stored one.
+# In the second run, evening bars conflict with A's newest day and with C's last stored one.
 ACCEPTED = [
     [offer(301, "A", 300, 100.0), offer(301, "B", 300, 85.0)],
     [offer(302, "A", 300, 120.0, hour=20), offer(302, "C", 299, 99.0, hour=20)],
@@ -132,9 +136,10 @@ def test_a_running_stream_picks_up_runs_as_they_land(lake, tmp_path):
 
 
 def test_clean_prices_equal_a_rebuild_after_every_batch(lake, tmp_path):
+    placeholder = bar("A", 50, open=0.0, high=0.0, low=0.0, volume=0)
     batches = [
         [bar("A", 50), bar("A", 0, volume=None), bar("A", 1, close=NAN), bar("A", 0, date=None)],
-        [bar("A", 50, open=0.0, high=0.0, low=0.0, volume=0), bar("A", 0, volume=None), bar("A", 1)],
+        [placeholder, bar("A", 0, volume=None), bar("A", 1)],
         [bar("A", 50), bar("A", 1), bar("A", 2)],
     ]
     for number, batch in enumerate(batches):
