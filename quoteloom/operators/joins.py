@@ -21,18 +21,22 @@ def join_lookup(
     how: str = "inner",
     *,
     lookup_rows: int | None = None,
+    may_be_skewed: bool = True,
 ) -> DataFrame:
     """Inner, left, semi or anti join with a table that has one row per key, or only a few.
 
     The look-up is broadcast if it is small enough. ``lookup_rows`` is an upper bound on its size;
-    without one it is counted. A larger look-up is shuffled, with the hot keys of ``rows`` salted.
+    without one it is counted. A larger look-up is shuffled, and if ``rows`` may be skewed, their
+    hot keys are found and salted first.
     """
     if lookup_rows is None:
         lookup = materialize(lookup)
         lookup_rows = lookup.count()
     if lookup_rows <= max_broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how)
+    if may_be_skewed:
+        return _salted_join(rows, lookup, list(on), how)
+    return rows.join(lookup, list(on), how)
 
 
 def join_calendar(rows: DataFrame, by_date: DataFrame, on: str, how: str = "inner") -> DataFrame:

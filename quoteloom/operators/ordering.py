@@ -9,7 +9,7 @@ ways give the same values. Group columns must not be null.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,18 +54,21 @@ def with_percentiles(
     numbered = _number_values(measured, list(values), group, member)
     tie = [*group, "_measure", "_value"]
     # A value shared by very many rows spans several slices; joining by slice keeps it spread out.
-    whole_tie = Window.partitionBy(*tie)
     shared_ranks = (
-        numbered.groupBy(*tie, "_slice")
-        .agg(F.min("_position").alias("_from"), F.max("_position").alias("_to"))
-        .withColumns({"_from": F.min("_from").over(whole_tie), "_to": F.max("_to").over(whole_tie)})
+        numbered.groupBy(*tie)
+        .agg(
+            F.min("_position").alias("_from"),
+            F.max("_position").alias("_to"),
+            F.sequence(F.min("_slice"), F.max("_slice")).alias("_slice"),
+        )
         .filter("_from < _to")
+        .withColumn("_slice", F.explode("_slice"))
     )
     percentile = F.expr("coalesce((_from + _to) / 2, _position) / _size")
     percentiles = (
-        numbered.join(shared_ranks, [*tie, "_slice"], "left")
+        join_lookup(numbered, shared_ranks, [*tie, "_slice"], "left", may_be_skewed=False)
         .groupBy(*group, *member)
-        .agg(*(F.max(F.when(F.col("_measure") == name, percentile)).alias(name) for name in values))
+        .agg(*_per_measure(F.max, percentile, values))
     )
     joined = measured.drop(*values).join(percentiles, [*group, *member], "left")
     return joined.select(measured.columns)
@@ -85,12 +88,11 @@ def medians(
         return rows.groupBy(*group).agg(*others, *exact)
 
     measured = materialize(rows.withColumns(dict(values)))
-    value_of = {name: F.when(F.col("_measure") == name, F.col("_value")) for name in values}
     middles = (
         _number_values(measured, list(values), group, member)
         .filter("2 * _position BETWEEN _size AND _size + 2")
         .groupBy(*group)
-        .agg(*(F.avg(value).alias(name) for name, value in value_of.items()))
+        .agg(*_per_measure(F.avg, F.col("_value"), values))
     )
     return measured.groupBy(*group).agg(*others).join(middles, list(group), "left")
 
@@ -127,11 +129,22 @@ def _window_percentile(column: str, group: Sequence[str]) -> Column:
 def _number_values(
     rows: DataFrame, columns: list[str], group: Sequence[str], member: Sequence[str]
 ) -> DataFrame:
-    """Stack several columns, so that a single range shuffle sorts them all."""
-    stacked = rows.unpivot([*group, *member], columns, "_measure", "_value").dropna(subset="_value")
+    """Stack several columns, numbered by ``_measure``, so that one range shuffle sorts them all."""
+    measures = F.posexplode(F.array(*columns)).alias("_measure", "_value")
+    stacked = rows.select(*group, *member, measures).dropna(subset="_value")
     return _number_in_slices(stacked, [*group, "_measure"], ["_value", *member])
 
 
+def _per_measure(
+    aggregate: Callable[[Column], Column], value: Column, names: Iterable[str]
+) -> list[Column]:
+    """Aggregates that turn stacked rows back into one column per name."""
+    return [
+        aggregate(F.when(F.col("_measure") == index, value)).alias(name)
+        for index, name in enumerate(names)
+    ]
+
+
 def _number_in_slices(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
@@ -154,7 +167,7 @@ def _number_in_slices(
         )
     )
     return (
-        join_lookup(sliced, shifts, [*group, "_slice"])
+        join_lookup(sliced, shifts, [*group, "_slice"], may_be_skewed=False)
         .withColumn("_position", F.col("_serial") + F.col("_shift"))
         .drop("_serial", "_shift")
     )

@@ -1,11 +1,13 @@
 """Ranking the assets of each date, and how their ranks and scores have moved.
 
-The functions return the feature columns along with the ranking's, so that reports need no join.
-``universe`` is an upper bound on the number of assets, such as the size of the catalog.
+``universe`` is an upper bound on the number of assets, such as the size of the catalog. ``keep``
+names feature columns to carry along, which spares a report the join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,17 @@ _BUCKETS = {
 }
 IS_TOP_FIVE = "ranking_bucket IN ('top_3', 'top_5')"
 
+_CARRIED = (
+    "reference_date",
+    "asset",
+    "ticker",
+    "asset_type",
+    "eligibility_status",
+    "feature_status",
+    "primary_signal",
+    "secondary_signal",
+)
+
 # The signal thresholds. The first signal that applies is named.
 _PRIMARY_SIGNALS = {
     "trend_strength": "trend_ratio >= 1.02 AND return_90d >= 0.05",
@@ -58,7 +71,10 @@ def with_signals(features: DataFrame) -> DataFrame:
 
 
 def with_ranks(
-    features: DataFrame, universe: int | None = None, model: ScoreModel = V1
+    features: DataFrame,
+    universe: int | None = None,
+    model: ScoreModel = V1,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Number all rows of each date: scored ones by score, then other eligible ones, then the rest.
 
@@ -68,8 +84,10 @@ def with_ranks(
         f"CASE WHEN {IS_SCORED} THEN 1 WHEN eligibility_status = 'eligible' THEN 2 ELSE 3 END"
     )
     order = [standing, F.desc("score"), "asset"]
-    scored = with_scores(features, universe, model).drop(*model.percentiles)
-    ranked = (
+    carried = dict.fromkeys([*_CARRIED, *model.peers, *keep])
+    inputs = with_signals(features).select(*dict.fromkeys([*carried, *model.features]))
+    scored = with_scores(inputs, universe, model).select(*carried, "score")
+    return (
         with_position(scored, "rank_position", model.peers, order, universe)
         .withColumn("has_complete_features", F.expr(IS_SCORED))
         .withColumns(
@@ -80,7 +98,6 @@ def with_ranks(
             }
         )
     )
-    return with_signals(ranked)
 
 
 def with_deltas(ranked: DataFrame) -> DataFrame:
@@ -111,20 +128,24 @@ def with_deltas(ranked: DataFrame) -> DataFrame:
 
 
 def rank_history(
-    features: DataFrame, universe: int | None = None, model: ScoreModel = V1
+    features: DataFrame,
+    universe: int | None = None,
+    model: ScoreModel = V1,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Every feature row with all columns of the ranking table."""
-    return with_deltas(with_ranks(features, universe, model))
+    return with_deltas(with_ranks(features, universe, model, keep))
 
 
 def rank_latest(panel: DataFrame, universe: int | None = None) -> DataFrame:
-    """The rows of ``rank_history`` for the latest date, from clean prices with their status.
+    """The ranking and features of the latest date, from clean prices with their status.
 
     Only the few dates that matter are ranked: the latest, and those its deltas look back to.
     """
     dates = _dates_behind_latest(panel).scalar()
     features = asset_features(panel, wanted=F.array_contains(dates, F.col("date")))
-    return rank_history(features, universe).filter(F.col("reference_date") == F.array_max(dates))
+    ranked = rank_history(features, universe, keep=features.columns)
+    return ranked.filter(F.col("reference_date") == F.array_max(dates))
 
 
 def _dates_behind_latest(panel: DataFrame) -> DataFrame:

@@ -68,10 +68,11 @@ def gold_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
     """Store Gold as it stood before the newest month, then add that month; list its ranking."""
     market = open_market(spark, folder)
     lake = empty_lake(market)
+    features = market.features_with_status
     _, ranked = run_together(
         spark,
         lambda: refresh_silver(lake, market.bronze, market.catalog),
-        lambda: materialize(rank_history(market.features_with_status, market.universe)),
+        lambda: materialize(rank_history(features, market.universe, keep=features.columns)),
     )
     newest_month = max(lake.months(PRICES_CLEAN), default=0)
     earlier = ranked.filter(month_number("reference_date") < newest_month)

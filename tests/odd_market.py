@@ -79,7 +79,7 @@ def _provider_bars(chance: random.Random, walks: dict) -> list[dict]:
 
 
 def _requests(chance: random.Random) -> list[tuple]:
-    codes = [*TYPES, " one\t", "éclair ", "ONE.X", "", " "]
+    codes = [*TYPES, " one\t", "éclair\u00a0", "ONE.X", "", " "]
     asked = [
         (
             number,

@@ -15,6 +15,7 @@ from quoteloom.plans.silver import refresh_silver
 from quoteloom.queries import dashboard, gold
 from quoteloom.sources.lake import append, replace
 from quoteloom.tables import (
+    ASSET_FEATURES,
     ASSET_REQUESTS,
     BRONZE_PRICES,
     GOLD_QUARANTINE,
@@ -49,7 +50,7 @@ def watched():
 
 
 def assert_gold_equals_a_rebuild(lake, bars):
-    rebuilt = rank_history(asset_features(panel(bars)), 4)
+    rebuilt = rank_history(asset_features(panel(bars)), 4, keep=ASSET_FEATURES.columns)
     for table in GOLD_TABLES:
         assert multiset(lake.read(table)) == multiset(rebuilt.select(table.columns))
 

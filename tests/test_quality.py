@@ -58,7 +58,8 @@ FLAWS = {
 def sound():
     bars = [bar("A", number) for number in range(12)]
     silver = [row.asDict() for row in panel(bars).collect()]
-    gold = [row.asDict() for row in rank_history(asset_features(panel(bars)), 1).collect()]
+    ranked = rank_history(asset_features(panel(bars)), 1, keep=tables.ASSET_FEATURES.columns)
+    gold = [row.asDict() for row in ranked.collect()]
     return dict(zip(FLAWS, (bars, silver, silver, gold, gold)))
 
 

@@ -104,7 +104,7 @@ def uneven_market():
 
 def test_ranking_only_the_latest_date_equals_the_end_of_the_whole_history(uneven_market):
     rows = panel(uneven_market)
-    whole = ranking.rank_history(asset_features(rows), 4)
+    whole = ranking.rank_history(asset_features(rows), 4, keep=ASSET_FEATURES.columns)
     last_day = whole.filter(F.col("reference_date") == session(699))
     assert multiset(ranking.rank_latest(rows, 4).select(whole.columns)) == multiset(last_day)
 
