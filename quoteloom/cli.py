@@ -134,6 +134,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     bronze.ingest(Lake(spark, args.lake), bars, _catalog(spark, args), strict=args.strict)
 
 
+@_command("ingest-files", "--lake", "--landing", "--catalog", "--strict")
+def _ingest_files(spark: SparkSession, args: Namespace) -> None:
+    """Append a table of downloaded price files to Bronze."""
+    files = read_parquet(spark, args.landing, tables.PROVIDER_FILES)
+    bronze.ingest_files(Lake(spark, args.lake), files, _catalog(spark, args), strict=args.strict)
+
+
 @_command("silver", "--lake", "--bronze", "--catalog", "--strict")
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver from Bronze."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _DAY = r"\d{4}-\d{2}-\d{2}"
 _CLOCK = r"[ T]\d{2}:\d{2}:\d{2}"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
@@ -12,8 +13,12 @@ _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
 
 def utc_time(instant: Column) -> Column:
     """The UTC wall-clock time of an instant, as a zoneless timestamp."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+
+
+def instant_at(utc: Column) -> Column:
+    """The instant at which UTC clocks show a zoneless timestamp."""
+    return F.timestamp_seconds((utc - F.expr(_EPOCH)).cast("decimal(18,6)"))
 
 
 def parse_utc_time(text: Column) -> Column:

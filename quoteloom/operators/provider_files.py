@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from quoteloom.functions.bars import any_of
 from quoteloom.functions.choices import first_match
 from quoteloom.functions.text import parse_double, parse_whole
-from quoteloom.functions.times import parse_utc_time
-from quoteloom.operators.ingestion import DELIVERY_FAULTS, faults_by_timestamp
+from quoteloom.functions.times import instant_at, parse_utc_time
+from quoteloom.operators.ingestion import DELIVERY_FAULTS, RESPONSE, faults_by_timestamp
 from quoteloom.operators.joins import join_lookup
-from quoteloom.tables import FILE_BARS, PRICES
+from quoteloom.operators.ordering import first_row
+from quoteloom.tables import FILE_BARS, PRICES, PROVIDER_BARS
 
 # The provider's heading for each Bronze column.
 HEADINGS = {
@@ -56,6 +57,7 @@ def open_files(files: DataFrame, catalog: DataFrame, catalog_rows: int | None =
         .select(
             "file_id",
             "ticker",
+            "fetched_at",
             "asset",
             F.slice("text_lines", first_data_line, F.size("text_lines")).alias("lines"),
             *(place.alias(f"{column}_at") for column, place in places.items()),
@@ -68,7 +70,7 @@ def refused_files(opened: DataFrame) -> DataFrame:
     return opened.dropna(subset="refusal").selectExpr("file_id", "ticker", "refusal AS reason")
 
 
-def file_bars(opened: DataFrame) -> DataFrame:
+def file_bars(opened: DataFrame, *keep: str) -> DataFrame:
     """One bar per data line of each usable file. Absent or unreadable fields are null."""
 
     def field(column: str) -> Column:
@@ -86,7 +88,22 @@ def file_bars(opened: DataFrame) -> DataFrame:
                 "volume": parse_whole(field("volume")),
             }
         )
-        .select(FILE_BARS.columns)
+        .select(*FILE_BARS.columns, *keep)
+    )
+
+
+def as_provider_bars(opened: DataFrame) -> DataFrame:
+    """The downloads as collection runs, ready for ingestion.
+
+    Each day of downloads is a run. A ticker that was fetched again on the same day is answered by
+    its newest usable file.
+    """
+    usable = opened.filter("refusal IS NULL").withColumn("run_date", F.expr("date(fetched_at)"))
+    responses = first_row(usable, RESPONSE, [F.desc("fetched_at"), F.desc("file_id")])
+    return (
+        file_bars(responses, "run_date")
+        .withColumns({"date": instant_at(F.col("date")), "has_adj_close": F.lit(True)})
+        .select(PROVIDER_BARS.columns)
     )
 
 

@@ -35,9 +35,11 @@ def ingest(
 ) -> DataFrame:
     """Apply the landed runs that are not finished yet, in date order; return the appended bars.
 
-    Bars, quarantine, audit and marks become visible together, so a job that dies at any point can
-    simply be started again. With ``strict``, only the runs before the first rejected response are
-    stored, and that response is raised as an error.
+    A run is applied once, so it must have landed whole. Bars, quarantine, audit and marks become
+    visible together, so a job that dies at any point can simply be started again.
+
+    With ``strict``, only the runs before the first rejected response are stored, and that response
+    is raised as an error.
     """
     load = prepare_load(lake, provider_bars, catalog, pending_runs(lake, provider_bars))
     rejected = load.verdicts.filter("outcome = 'rejected'")
@@ -107,6 +109,16 @@ def load_files(lake: Lake, files: DataFrame, catalog: DataFrame) -> DataFrame:
     return lake.read(tables.FILE_BARS)
 
 
+def ingest_files(
+    lake: Lake, files: DataFrame, catalog: DataFrame, *, strict: bool = False
+) -> DataFrame:
+    """Like ``ingest``, from downloaded files. Those that are refused are listed in the lake."""
+    opened = materialize(provider_files.open_files(files, catalog, catalog.count()))
+    lake.publish(replace(tables.REFUSED_FILES, provider_files.refused_files(opened)))
+    bars = materialize(provider_files.as_provider_bars(opened))
+    return ingest(lake, bars, catalog, strict=strict)
+
+
 def migrate(lake: Lake, old_store: str) -> None:
     """Rewrite a store of small, mixed-type files as the lake's Bronze.
 

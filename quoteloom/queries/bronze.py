@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators import ingestion, provider_files
 from quoteloom.plans.adhoc import run_sql_file
-from quoteloom.plans.bronze import ingest, load_files
+from quoteloom.plans.bronze import ingest, ingest_files, load_files
 from quoteloom.plans.drills import ingestion_drill
 from quoteloom.plans.market import open_market
 from quoteloom.quality import suites
@@ -61,6 +61,12 @@ def provider_file_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_files(empty_lake(market), market.read(PROVIDER_FILES), market.catalog)
 
 
+def provider_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the downloaded files on top of the stored history; list the bars appended."""
+    market = open_market(spark, folder)
+    return ingest_files(lake_with_history(market), market.read(PROVIDER_FILES), market.catalog)
+
+
 def provider_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of the Bronze checks on each downloaded file."""
     market = open_market(spark, folder)

@@ -39,14 +39,14 @@ def instrument_groups(prices: DataFrame, min_shared_bars: int = 5) -> DataFrame:
 def _shared_bars(prices: DataFrame, minimum: int) -> DataFrame:
     """The ids of the ``bars`` that an asset shares with others, rarest first, if it has enough."""
     traded = prices.filter("volume > 0")
-    shared = (
+    shared = materialize(
         traded.groupBy(_BAR)
         .agg(F.count("*").alias("holders"))
         .filter("holders > 1")
         .withColumn("bar", F.monotonically_increasing_id())
     )
     return materialize(
-        join_lookup(traded, materialize(shared), _BAR)
+        join_lookup(traded, shared, _BAR, lookup_rows=shared.count())
         .groupBy("asset")
         .agg(F.expr("sort_array(collect_list(struct(holders, bar))).bar AS bars"))
         .filter(F.size("bars") >= minimum)

@@ -134,7 +134,7 @@ class Lake:
         return self._read_batches(table, batches, None) if batches else no_rows(self.spark, table)
 
     def adopt(self, table: Table, *paths: str) -> None:
-        """Start an append-only table from existing Parquet, which stays where it is."""
+        """Start an append-only table from existing Parquet, which must stay where and as it is."""
         if self.has(table):
             raise ConcurrentWriteError(f"{table.name} already exists in {self.root}")
         for path in paths:

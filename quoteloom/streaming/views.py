@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.bars import all_positive_finite
 from quoteloom.operators import cleaning
 from quoteloom.operators.features import IS_PRICED, YEAR_BARS, asset_features
-from quoteloom.operators.joins import join_calendar
+from quoteloom.operators.joins import join_calendar, join_lookup
 from quoteloom.operators.ranking import IS_TOP_FIVE, with_ranks
 from quoteloom.operators.scoring import V1
 from quoteloom.operators.status import with_status
@@ -224,7 +224,7 @@ class DropAlerts(LiveView):
                 "peak_adj_close", F.max("highest").over(days_before.rangeBetween(-self.days, -1))
             )
         )
-        falls = arrived.join(peaks, ["asset", "day"]).withColumn(
+        falls = join_lookup(arrived, peaks, ["asset", "day"]).withColumn(
             "fall", F.expr("adj_close / peak_adj_close - 1")
         )
         return append(self.output, falls.filter(F.col("fall") <= -self.threshold))

@@ -69,4 +69,6 @@ def test_dates_are_read_as_utc_in_any_session_zone(zone):
         **dict.fromkeys(["2025-02-30", "24/11/2025", "2025", "2025-11-24 25:00:00", "today", ""]),
     }
     with settings({"spark.sql.session.timeZone": zone}):
-        assert apply(times.parse_utc_time, "string", expected) == list(expected.values())
+        moments = apply(times.parse_utc_time, "string", expected)
+        returned = apply(lambda x: times.utc_time(times.instant_at(x)), "timestamp_ntz", moments)
+    assert moments == returned == list(expected.values())
