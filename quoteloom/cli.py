@@ -21,6 +21,7 @@ from quoteloom.queries.index import QUERIES
 from quoteloom.session import build_session
 from quoteloom.sources.inputs import read_parquet
 from quoteloom.sources.lake import Lake, read_location
+from quoteloom.sources.scratch import new_workspace
 from quoteloom.sources.watch_list import read_lines
 from quoteloom.streaming.clean_prices import follow_bronze
 from quoteloom.streaming.feed_quality import follow_feed_quality
@@ -53,6 +54,8 @@ _OPTIONS = {
     "--view": {"action": "append", "choices": _VIEWS, "help": "keep this table current as well"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '5 minutes'"},
     "--asset": {"help": "the asset, for a query about one"},
+    "--days": {"type": positive, "help": "calendar days, for a query about a trailing period"},
+    "--threshold": {"type": float, "help": "the fall that counts as a drop, as a fraction"},
     "--limit": {"type": positive, "default": 20, "help": "rows to print (default: 20)"},
     "--output": {"help": "write the whole result to this new Parquet folder instead"},
     "table": {"choices": SUITES},
@@ -74,13 +77,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quoteloom").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        args.run(SparkSession.getActiveSession() or _start_session(), args)
     except (QuoteloomError, PySparkException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _start_session() -> SparkSession:
+    """A session whose checkpoints go to a folder of its own, and so do not outlive the command."""
+    spark = build_session()
+    spark.sparkContext.setCheckpointDir(new_workspace(spark, "checkpoints"))
+    return spark
+
+
 def _command(name: str, *options: str) -> Callable[[Command], Command]:
     def register(run: Command) -> Command:
         _COMMANDS[name] = (run, options)
@@ -204,16 +214,16 @@ def _check(spark: SparkSession, args: Namespace) -> None:
         suite.report(rows).show(len(suite.rules), truncate=False)
 
 
-@_command("query", "query", "--data", "--asset", "--limit", "--output")
+@_command("query", "query", "--data", "--asset", "--days", "--threshold", "--limit", "--output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
     query = QUERIES[args.query]
-    if args.asset is None:
-        _deliver(query(spark, args.data), args)
-    elif "asset" in inspect.signature(query).parameters:
-        _deliver(query(spark, args.data, asset=args.asset), args)
-    else:
-        raise QuoteloomError(f"{args.query} takes no --asset")
+    options = {"asset": args.asset, "days": args.days, "threshold": args.threshold}
+    given = {name: value for name, value in options.items() if value is not None}
+    for name in given:
+        if name not in inspect.signature(query).parameters:
+            raise QuoteloomError(f"{args.query} takes no --{name}")
+    _deliver(query(spark, args.data, **given), args)
 
 
 @_command("sql", "--file", "--store", "--limit", "--output")

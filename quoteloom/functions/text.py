@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,11 +46,11 @@ def two_decimals(value: Column) -> Column:
     fraction = F.abs(value) % 1
     scaled = fraction * 100
     lost = fraction * 128 - scaled - fraction * 32 + fraction * 4
-    cents = F.rint(F.when(scaled % 1 == 0.5, scaled + F.signum(lost) / 4).otherwise(scaled))
-    whole = F.abs(value) - fraction + F.floor(cents / 100)
+    cents = F.rint(scaled + F.when(scaled % 1 == 0.5, F.signum(lost) / 4).otherwise(0))
+    whole = (F.abs(value) - fraction).try_cast("decimal(35,0)")
+    amount = whole + cents.try_cast("decimal(3,0)") * Decimal("0.01")
     sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
-    text = F.format_string("%s%.0f.%02.0f", sign, whole, cents % 100)
-    return F.when(F.abs(value) < float("inf"), text)
+    return F.concat(sign, amount.cast("string"))
 
 
 def number_text(value: Column) -> Column:

@@ -8,8 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.operators.joins import join_calendar
 from quoteloom.operators.ordering import with_percentiles
+from quoteloom.operators.sketches import with_approximate_percentiles
 from quoteloom.sources.scratch import materialize
 
 IS_SCORED = "feature_status = 'complete'"
@@ -94,32 +94,12 @@ def score_factors(
     return scored.select("reference_date", "asset", *model.percentiles, "score", *keep)
 
 
-def approximate_score_factors(
-    features: DataFrame, model: ScoreModel = V1, cuts: int = 32
-) -> DataFrame:
-    """Like ``score_factors``, from one quantile sketch per date and factor instead of sorts.
-
-    A value is placed among ``cuts`` evenly spaced quantiles, those equal to it counting half, which
-    mirrors how ties share their ranks. The error is at most ``1 / (2 * cuts) + 0.002``.
-    """
+def approximate_score_factors(features: DataFrame, model: ScoreModel = V1) -> DataFrame:
+    """Like ``score_factors`` to within about 0.01, without sorting or shuffling the rows."""
     scored = materialize(
         features.filter(IS_SCORED).select("reference_date", "asset", *model.features)
     )
-    grid = ", ".join(f"{(index + 0.5) / cuts}D" for index in range(cuts))
-    quantiles = scored.groupBy("reference_date").agg(
-        F.count("*").alias("assets"),
-        *(
-            F.expr(f"percentile_approx({feature}, array({grid}), 1000) AS {feature}_cuts")
-            for feature in model.features
-        ),
-    )
-
-    def estimate(feature: str) -> Column:
-        balance = f"aggregate({feature}_cuts, 0D, (total, cut) -> total + sign({feature} - cut))"
-        return F.expr(f"least(1D, 0.5D + {balance} / {2 * cuts} + 0.5D / assets)")
-
-    return (
-        join_calendar(scored, quantiles, "reference_date")
-        .withColumns({factor.percentile: estimate(factor.feature) for factor in model.factors})
-        .select("reference_date", "asset", *model.percentiles, model.score().alias("score"))
+    columns = dict(zip(model.percentiles, model.features))
+    return with_approximate_percentiles(scored, columns, "reference_date").select(
+        "reference_date", "asset", *model.percentiles, model.score().alias("score")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import tables
+from quoteloom.functions.times import month_number
 from quoteloom.operators.cleaning import clean_prices
 from quoteloom.operators.features import IS_PRICED, asset_features
 from quoteloom.operators.ranking import rank_history, rank_latest, with_deltas
@@ -103,8 +104,12 @@ class Market:
         recent = asset_features(self._panel, wanted=F.col("date") >= first_date)
         return recent.select(tables.ASSET_FEATURES.columns)
 
-    def for_sorting(self, rows: DataFrame) -> DataFrame:
-        """A global sort reads its input twice, so derived rows are computed beforehand."""
+    def features_covering(self, days: int) -> DataFrame:
+        """The feature rows of at least the table's last ``days`` calendar days."""
+        return self.features
+
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Rows of this market, made cheap to read more than once, as a global sort does."""
         return materialize(rows)
 
     @cached_property
@@ -173,11 +178,18 @@ class StoredMarket(Market):
         return with_deltas(self.ranking).filter(is_latest)
 
     def recent_features(self, sessions: int) -> DataFrame:
+        # Every stored month has a session, so the last N months hold the last N sessions.
         months = self.lake.months(tables.ASSET_FEATURES)[-sessions:]
-        features = self._gold(tables.ASSET_FEATURES, months)
-        return features.filter(F.col("reference_date") >= _nth_last_date(features, sessions))
+        start = _nth_last_date(self._gold(tables.ASSET_FEATURES, months), sessions)
+        first_date, first_month = self.spark.range(1).select(start, month_number(start)).first()
+        features = self._gold(tables.ASSET_FEATURES, [m for m in months if m >= first_month])
+        return features.filter(F.col("reference_date") >= first_date)
+
+    def features_covering(self, days: int) -> DataFrame:
+        months = self.lake.months(tables.ASSET_FEATURES)
+        return self._gold(tables.ASSET_FEATURES, months[-(days // 28 + 2) :])
 
-    def for_sorting(self, rows: DataFrame) -> DataFrame:
+    def reusable(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def _gold(self, table: Table, months: list[int] | None = None) -> DataFrame:

@@ -76,10 +76,10 @@ def refresh_silver(
 
 def refresh_if_sound(lake: Lake, bronze: DataFrame, catalog: DataFrame) -> DataFrame:
     """Refresh Silver only if Bronze passes the strict gate; return the gate's report either way."""
-    gate = suites.strict_gate(catalog)
-    report = materialize(gate.report(bronze))
+    bars = suites.gate_bars(bronze, catalog)
+    report = materialize(suites.STRICT_GATE.report(bars))
     if first := report.filter("is_first_failure").first():
-        failure = gate.failure(bronze, first.rule, first.violations)
+        failure = suites.STRICT_GATE.failure(bars, first.rule, first.violations)
         log.warning("Silver is left as it is: %s", failure)
     else:
         refresh_silver(lake, bronze, catalog)
@@ -103,7 +103,7 @@ def _clean(bronze: DataFrame, catalog: DataFrame, strict: bool) -> tuple[DataFra
     require_rows(bronze, tables.BRONZE_PRICES)
     require_rows(catalog, tables.ASSET_CATALOG)
     if strict:
-        suites.strict_gate(catalog).enforce(bronze)
+        suites.STRICT_GATE.enforce(suites.gate_bars(bronze, catalog))
     bars = cleaning.typed_bars(bronze)
     days = materialize(cleaning.judge_days(bars, catalog))
     quarantine = replace(tables.SILVER_QUARANTINE, cleaning.withheld_bars(bars, days))

@@ -15,8 +15,10 @@ from quoteloom.functions.bars import (
     nan_prices_to_null,
 )
 from quoteloom.operators.cleaning import DAY, conflicting_days, distinct_bars, typed_bars
+from quoteloom.operators.joins import join_lookup
 from quoteloom.quality.rules import Domain, GroupRule, NotEmpty, RowRule, Suite, unique_key
-from quoteloom.tables import BAR_VALUES, DOUBLE, PRICES, Table
+from quoteloom.sources.scratch import materialize
+from quoteloom.tables import BAR_VALUES, DATE, DOUBLE, PRICES, Table
 
 # How many consecutive ranks of one date are compared in one task.
 RANKS_PER_BLOCK = 50_000
@@ -142,36 +144,38 @@ SUITES = {
 }
 
 
-def strict_gate(catalog: DataFrame) -> Suite:
-    """The rules under which Bronze becomes Silver with nothing withheld.
+def gate_bars(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What ``STRICT_GATE`` judges: the distinct bars, with their ``asset_type`` if they have one.
 
-    Exact copies, placeholders and blank bars may be dropped; all other bars are *candidates*.
+    Placeholders and blank bars may be dropped. Any other bar ``is_candidate`` for Silver.
     """
     is_blank = """
         coalesce(open, 0) = 0 AND coalesce(high, 0) = 0 AND coalesce(low, 0) = 0
         AND coalesce(close, 1) > 0 AND coalesce(volume, 0) = 0
     """
+    bars = distinct_bars(typed_bars(bronze)).withColumn("is_candidate", ~F.expr(is_blank))
+    types = catalog.select("asset", "asset_type")
+    return materialize(join_lookup(bars, types, ["asset"], "left", lookup_rows=catalog.count()))
 
-    def prepare(bronze: DataFrame) -> DataFrame:
-        return (
-            distinct_bars(typed_bars(bronze))
-            .join(catalog.select("asset", "asset_type"), "asset", "left")
-            .withColumn("is_candidate", ~F.expr(is_blank))
-        )
 
-    def conflicts(bars: DataFrame) -> DataFrame:
-        return conflicting_days(bars).selectExpr("*", "1L AS violations")
-
-    faults = {
-        "missing_metadata": any_null("ticker", "asset_type"),
-        "null_date": any_null("date"),
-        "null_price": any_null(*PRICES),
-        "negative_value": any_negative(*BAR_VALUES),
-        "price_range": BREAKS_RANGE,
-    }
-    rules = (
-        GroupRule("conflicting_keys", conflicts),
+def _conflicts(bars: DataFrame) -> DataFrame:
+    return conflicting_days(bars).selectExpr("*", "1L AS violations")
+
+
+def _of_candidates(name: str, broken: str) -> RowRule:
+    return RowRule(name, f"is_candidate AND {broken}")
+
+
+# The rules under which Bronze becomes Silver with nothing withheld.
+STRICT_GATE = Suite(
+    Table(tables.BRONZE_PRICES.name, {**tables.BRONZE_PRICES.types, "date": DATE}, key=DAY),
+    (
+        GroupRule("conflicting_keys", _conflicts),
         unique_key(DAY, among="is_candidate"),
-        *(RowRule(name, f"is_candidate AND {broken}") for name, broken in faults.items()),
-    )
-    return Suite(tables.BRONZE_PRICES, rules, prepare)
+        _of_candidates("missing_metadata", any_null("ticker", "asset_type")),
+        _of_candidates("null_date", any_null("date")),
+        _of_candidates("null_price", any_null(*PRICES)),
+        _of_candidates("negative_value", any_negative(*BAR_VALUES)),
+        _of_candidates("price_range", BREAKS_RANGE),
+    ),
+)

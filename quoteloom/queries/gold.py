@@ -117,14 +117,14 @@ def price_history_panel(spark: SparkSession, folder: str, asset: str | None = No
     """The price, trend and risk history of every asset, or of one."""
     market = open_market(spark, folder)
     history = rankings.price_history(market.features, asset)
-    return market.for_sorting(history).orderBy("asset", "reference_date")
+    return market.reusable(history).orderBy("asset", "reference_date")
 
 
 def ranking_history(spark: SparkSession, folder: str, asset: str | None = None) -> DataFrame:
     """The rank and score over time of every asset, or of one."""
     market = open_market(spark, folder)
     history = rankings.standing_history(market.ranking, asset)
-    return market.for_sorting(history).orderBy("asset", "reference_date")
+    return market.reusable(history).orderBy("asset", "reference_date")
 
 
 def market_overview(spark: SparkSession, folder: str) -> DataFrame:

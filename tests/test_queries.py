@@ -12,7 +12,7 @@ from quoteloom.queries.index import QUERIES
 from quoteloom.queries.trial import lake_with_history
 from quoteloom.sources.lake import replace
 from quoteloom.tables import ASSET_REQUESTS, PROVIDER_BARS
-from tests.builders import AS_IF_HUGE, settings, values
+from tests.builders import AS_IF_HUGE, multiset, settings, values
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_market import write_odd_market
 
@@ -115,6 +115,7 @@ def stored(spark, tiny) -> str:
         "market_overview",
         "rank_movers",
         "asset_history_summary",
+        "recent_drops",
         "drop_requests",
         "month_end_picks",
     ],
@@ -123,6 +124,13 @@ def test_a_lake_gives_the_same_answers_as_its_inputs(spark, tiny, stored, name):
     check(spark, name, stored, inputs=tiny)
 
 
+@pytest.mark.parametrize("sessions", [1, 90])
+def test_a_lake_finds_its_last_sessions_in_its_last_months(spark, tiny, stored, sessions):
+    derived, read = (open_market(spark, each).recent_features(sessions) for each in (tiny, stored))
+    assert multiset(read) == multiset(derived)
+    assert len(set(values(read, "reference_date"))) == sessions
+
+
 def test_each_published_top_five_is_that_of_a_rebuild_at_the_time(spark, tiny):
     picks = "rank_position, reference_date, asset, score, ranking_bucket, primary_signal"
     expected = Counter()

@@ -136,7 +136,7 @@ def test_approximate_percentiles_are_close_and_keep_the_order(sizes):
     exact = scoring.score_factors(features, max(sizes)).toPandas().set_index(key).sort_index()
     rough = scoring.approximate_score_factors(features).toPandas().set_index(key).sort_index()
     assert rough.index.equals(exact.index)
-    assert (rough - exact).abs().max().max() <= 0.018
+    assert (rough - exact).abs().max().max() <= 0.01
     assert 0 <= rough.min().min() and rough.max().max() <= 1
     for name in scoring.V1.percentiles:
         by_value = rough[name].groupby([rough.index.get_level_values(0), exact[name]])
