@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.errors import NotReadyError
+from quoteloom.functions.times import month_number
 from quoteloom.operators.features import (
     IS_PRICED,
     YEAR_BARS,
@@ -17,7 +20,7 @@ from quoteloom.operators.features import (
     join_status,
     unpriced_rows,
 )
-from quoteloom.operators.ordering import top_rows
+from quoteloom.operators.joins import join_lookup
 from quoteloom.operators.ranking import DELTA_HORIZONS, rank_history, with_deltas, with_ranks
 from quoteloom.quality import suites
 from quoteloom.reports.inventory import monthly_summary
@@ -28,12 +31,14 @@ from quoteloom.tables import (
     ASSET_DAILY_STATUS,
     ASSET_FEATURES,
     GOLD_QUARANTINE,
+    GOLD_TABLES,
     PRICES_CLEAN,
     RANKING_SNAPSHOT,
+    SILVER_TABLES,
     Table,
 )
 
-SILVER_TABLES = (PRICES_CLEAN, ASSET_DAILY_STATUS)
+_BARS_IN_A_SHORT_MONTH = 18
 
 
 def build_features(lake: Lake, prices: DataFrame, status: DataFrame) -> DataFrame:
@@ -71,29 +76,26 @@ def refresh_gold(lake: Lake, *, notes: Notes | None = None) -> None:
 def update_gold(
     lake: Lake, first_month: int | None = None, *, notes: Notes | None = None
 ) -> DataFrame:
-    """Recompute Gold from a ``yyyymm`` month on, by default Silver's newest; return its ranking.
+    """Recompute Gold from a ``yyyymm`` month on; return the ranking of the recomputed months.
 
-    Earlier months are neither recomputed nor rewritten. They lend each asset its last year of
+    By default that is Silver's newest month, or an earlier one if Gold has fallen further behind.
+    The months before it are neither recomputed nor rewritten. They lend each asset its last year of
     prices to the windows and its last rows of the ranking to the deltas, however old these are.
     """
-    lake.require(*SILVER_TABLES, ASSET_FEATURES, RANKING_SNAPSHOT)
-    first_month = first_month or max(lake.months(PRICES_CLEAN), default=0)
+    lake.require(*SILVER_TABLES, *GOLD_TABLES)
+    first_month = first_month or _first_unranked_month(lake)
     known = {*lake.months(PRICES_CLEAN), *lake.months(RANKING_SNAPSHOT)}
     months = {month for month in known if month >= first_month}
     prices, status = _read_silver(lake, months)
     cutoff = dt.date(*divmod(first_month, 100), 1)
-    universe = _largest_cross_section(prices)
-
-    def last_rows(rows: DataFrame, date: str, count: int) -> DataFrame:
-        return top_rows(rows, "age", ["asset"], [F.desc(date)], count).drop("age")
-
-    lent_prices = last_rows(
-        lake.read(PRICES_CLEAN, known - months).filter(IS_PRICED), "date", YEAR_BARS
-    ).select("asset", "date", "close", "adj_close")
-    # N days hold at most N rows, so the last N reach any row that a delta can look back to.
-    lent_ranks = last_rows(
-        lake.read(RANKING_SNAPSHOT, known - months), "reference_date", max(DELTA_HORIZONS)
-    ).select("asset", "reference_date", "rank_position", "score")
+    past = _Past(lake, sorted(known - months), status)
+    universe, lent_prices, lent_ranks = run_together(
+        lake.spark,
+        lambda: _largest_cross_section(prices),
+        lambda: past.last_rows(PRICES_CLEAN, YEAR_BARS, ["close", "adj_close"], IS_PRICED),
+        # N days hold at most N rows, so the last N reach any row that a delta can look back to.
+        lambda: past.last_rows(RANKING_SNAPSHOT, max(DELTA_HORIZONS), ["rank_position", "score"]),
+    )
 
     def rank(features: DataFrame) -> DataFrame:
         rows = with_ranks(features, universe).unionByName(lent_ranks, allowMissingColumns=True)
@@ -130,6 +132,46 @@ def gold_summary(lake: Lake) -> DataFrame:
     return features.union(ranking)
 
 
+@dataclass(frozen=True)
+class _Past:
+    """The stored ``months`` that precede the rows of ``status``."""
+
+    lake: Lake
+    months: list[int]
+    status: DataFrame
+
+    def last_rows(
+        self, table: Table, count: int, columns: list[str], condition: str = "true"
+    ) -> DataFrame:
+        """At least the last ``count`` rows of each asset in ``status``, as far as it has them.
+
+        For most assets the newest months hold enough. Older ones are searched only for the few
+        that fall short there although their history goes further back.
+        """
+
+        def read(months: list[int]) -> DataFrame:
+            return self.lake.read(table, months).filter(condition).select(*table.key, *columns)
+
+        enough_months = math.ceil(count / _BARS_IN_A_SHORT_MONTH)
+        recent = read(self.months[-enough_months:])
+        falling_short = (
+            self.status.groupBy("asset")
+            .agg((F.min("history_length_days") - 1).alias("past_rows"))
+            .join(recent.groupBy("asset").count(), "asset", "left")
+            .filter(f"coalesce(count, 0) < least(past_rows, {count})")
+        )
+        older = read(self.months[:-enough_months])
+        return recent.unionByName(join_lookup(older, falling_short, ["asset"], "left_semi"))
+
+
+def _first_unranked_month(lake: Lake) -> int:
+    ranked_month = max(lake.months(RANKING_SNAPSHOT), default=0)
+    last_ranked = lake.read(RANKING_SNAPSHOT, [ranked_month]).agg(F.max("reference_date")).scalar()
+    prices, _ = _read_silver(lake, {m for m in lake.months(PRICES_CLEAN) if m >= ranked_month})
+    unranked = prices.filter(IS_PRICED).filter(F.coalesce(F.col("date") > last_ranked, F.lit(True)))
+    return unranked.agg(F.min(month_number("date"))).first()[0] or lake.months(PRICES_CLEAN)[-1]
+
+
 def _validate_and_publish(
     lake: Lake,
     features: DataFrame,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +18,7 @@ from quoteloom.sources import files
 from quoteloom.sources.inputs import read_parquet
 from quoteloom.sources.lake import Lake
 from quoteloom.sources.scratch import materialize
-from quoteloom.tables import Table
-
-GOLD_TABLES = (tables.ASSET_FEATURES, tables.RANKING_SNAPSHOT)
+from quoteloom.tables import GOLD_TABLES, Table
 
 
 def open_market(spark: SparkSession, folder: str, *, require_gold: bool = True) -> Market:
@@ -27,12 +26,28 @@ def open_market(spark: SparkSession, folder: str, *, require_gold: bool = True)
     lake = Lake(spark, folder)
     has_inputs = any(name.endswith(".parquet") for name in files.list_names(spark, folder))
     if has_inputs and not lake.version:
-        return Market(spark, folder)
+        return DerivedMarket(spark, folder)
     return StoredMarket(lake, require_gold)
 
 
-class Market:
-    """The layers as lazy plans over raw inputs. A report computes only the columns it uses."""
+class Market(ABC):
+    """The tables that reports read. Each is a DataFrame attribute, opened on first use.
+
+    ``bronze``, ``catalog``    the raw store and the watch list
+    ``prices``, ``status``     the Silver tables
+    ``features``, ``ranking``  the Gold tables
+    ``features_with_status``   the features with each row's ``eligibility_status``
+    ``latest``                 the ranking of the latest date, with each row's features
+    ``latest_moves``           that ranking with the ``prior_`` columns behind its deltas
+    """
+
+    prices: DataFrame
+    status: DataFrame
+    features: DataFrame
+    ranking: DataFrame
+    features_with_status: DataFrame
+    latest: DataFrame
+    latest_moves: DataFrame
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -44,15 +59,6 @@ class Market:
     def read(self, table: Table, *, exact: bool = False) -> DataFrame:
         return read_parquet(self.spark, self.path(table), table, exact=exact)
 
-    @property
-    def bronze_paths(self) -> list[str]:
-        """The Parquet files or folders that hold the Bronze table."""
-        return [self.path(tables.BRONZE_PRICES)]
-
-    @property
-    def has_gold(self) -> bool:
-        return True
-
     @cached_property
     def bronze(self) -> DataFrame:
         return self.read(tables.BRONZE_PRICES)
@@ -66,6 +72,30 @@ class Market:
         """The number of watched assets, which no date's cross-section can exceed."""
         return self.catalog.count()
 
+    @abstractmethod
+    def bronze_paths(self) -> list[str]:
+        """The Parquet files or folders that hold the Bronze table."""
+
+    @abstractmethod
+    def has_gold(self) -> bool:
+        """Whether the Gold tables can be read."""
+
+    @abstractmethod
+    def recent_features(self, sessions: int) -> DataFrame:
+        """The feature rows of the table's last ``sessions`` dates."""
+
+    @abstractmethod
+    def features_covering(self, days: int) -> DataFrame:
+        """The feature rows of at least the table's last ``days`` calendar days."""
+
+    @abstractmethod
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Rows of this market, made cheap to read more than once, as a global sort does."""
+
+
+class DerivedMarket(Market):
+    """The layers as lazy plans over raw inputs. A report computes only the columns it uses."""
+
     @cached_property
     def prices(self) -> DataFrame:
         return clean_prices(self.bronze, self.catalog)
@@ -80,7 +110,6 @@ class Market:
 
     @cached_property
     def features_with_status(self) -> DataFrame:
-        """The feature table with each row's ``eligibility_status``."""
         return asset_features(self._panel)
 
     @cached_property
@@ -90,26 +119,27 @@ class Market:
 
     @cached_property
     def latest(self) -> DataFrame:
-        """The ranking of the latest date, with each row's features beside it."""
         return materialize(rank_latest(self._panel, self.universe))
 
     @cached_property
     def latest_moves(self) -> DataFrame:
-        """The latest ranking rows with the ``prior_`` columns that lie behind their deltas."""
         return self.latest
 
+    def bronze_paths(self) -> list[str]:
+        return [self.path(tables.BRONZE_PRICES)]
+
+    def has_gold(self) -> bool:
+        return True
+
     def recent_features(self, sessions: int) -> DataFrame:
-        """The feature rows of the table's last ``sessions`` dates."""
         first_date = _nth_last_date(self.prices.filter(IS_PRICED), sessions, "date")
         recent = asset_features(self._panel, wanted=F.col("date") >= first_date)
         return recent.select(tables.ASSET_FEATURES.columns)
 
     def features_covering(self, days: int) -> DataFrame:
-        """The feature rows of at least the table's last ``days`` calendar days."""
         return self.features
 
     def reusable(self, rows: DataFrame) -> DataFrame:
-        """Rows of this market, made cheap to read more than once, as a global sort does."""
         return materialize(rows)
 
     @cached_property
@@ -135,11 +165,9 @@ class StoredMarket(Market):
     def read(self, table: Table, *, exact: bool = False) -> DataFrame:
         return self.lake.read(table) if self.lake.has(table) else super().read(table, exact=exact)
 
-    @property
     def bronze_paths(self) -> list[str]:
         return self.lake.folders(tables.BRONZE_PRICES)
 
-    @property
     def has_gold(self) -> bool:
         return all(map(self.lake.has, GOLD_TABLES))
 

@@ -15,14 +15,14 @@ from quoteloom.plans import gold
 from quoteloom.plans.bronze import run_dates
 from quoteloom.plans.daily import run_daily
 from quoteloom.plans.drills import daily_drill
-from quoteloom.plans.market import GOLD_TABLES, StoredMarket, open_market
+from quoteloom.plans.market import StoredMarket, open_market
 from quoteloom.plans.silver import refresh_silver
 from quoteloom.queries.trial import empty_lake, lake_with_history
 from quoteloom.reports import inventory, rankings
 from quoteloom.session import run_together
 from quoteloom.sources.lake import replace
 from quoteloom.sources.scratch import materialize
-from quoteloom.tables import BRONZE_PRICES, PRICES_CLEAN, PROVIDER_BARS
+from quoteloom.tables import BRONZE_PRICES, GOLD_TABLES, PRICES_CLEAN, PROVIDER_BARS, SILVER_TABLES
 
 
 def asset_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def daily_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Interrupt the daily job between its Gold writes and restart it; summarise all five tables."""
     market = open_market(spark, folder)
     lake = daily_drill(lake_with_history(market), market.read(PROVIDER_BARS), market.catalog)
-    tables = (BRONZE_PRICES, *gold.SILVER_TABLES, *GOLD_TABLES)
+    tables = (BRONZE_PRICES, *SILVER_TABLES, *GOLD_TABLES)
     summaries = (inventory.table_summary(lake.read(table), table) for table in tables)
     return reduce(DataFrame.union, summaries)
 

@@ -15,5 +15,5 @@ def empty_lake(market: Market) -> Lake:
 def lake_with_history(market: Market) -> Lake:
     """A lake whose Bronze store starts as the market's. The files are adopted, not copied."""
     lake = empty_lake(market)
-    lake.adopt(BRONZE_PRICES, *market.bronze_paths)
+    lake.adopt(BRONZE_PRICES, *market.bronze_paths())
     return lake

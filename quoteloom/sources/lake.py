@@ -153,15 +153,18 @@ class Lake:
         self._commit(tables, notes or {})
 
     def unused_folders(self) -> list[str]:
-        """Batch folders that no current table uses: earlier editions and unfinished writes."""
+        """The folders of earlier editions, of replaced months and of unfinished writes."""
         unused = []
         for name in files.list_names(self.spark, self.root):
-            used = {f"batch={part.get('batch')}" for part in self._manifest["tables"].get(name, ())}
-            unused += [
-                f"{self.root}/{name}/{folder}"
-                for folder in files.list_names(self.spark, f"{self.root}/{name}")
-                if folder.startswith("batch=") and folder not in used
-            ]
+            parts = self._manifest["tables"].get(name, ())
+            used = {f"batch={part['batch']}": part for part in parts if "batch" in part}
+            for batch in files.list_names(self.spark, f"{self.root}/{name}"):
+                folder = f"{self.root}/{name}/{batch}"
+                if replaced := used.get(batch, {}).get("replaced"):
+                    stored = self._month_folders(folder)
+                    unused += [stored[month] for month in sorted(replaced) if month in stored]
+                elif batch.startswith("batch=") and batch not in used:
+                    unused.append(folder)
         return unused
 
     def _parts(self, table: Table) -> list[dict]:
@@ -212,16 +215,16 @@ class Lake:
                 raise QualityError(table.name, "row_count", abs(written - write.expected_rows))
         if not table.dated_by:
             return [{"batch": batch}]
-        months = self._months_in(folder)
+        months = sorted(self._month_folders(folder))
         return [{"batch": batch, "months": months}] if months else []
 
-    def _months_in(self, folder: str) -> list[int]:
-        values = [
-            year.partition("=")[2] + month.partition("=")[2]
-            for year in files.list_names(self.spark, folder)
-            for month in files.list_names(self.spark, f"{folder}/{year}")
-        ]
-        return [int(value) if value.isdigit() else UNDATED for value in values]
+    def _month_folders(self, folder: str) -> dict[int, str]:
+        found = {}
+        for year in files.list_names(self.spark, folder):
+            for month in files.list_names(self.spark, f"{folder}/{year}"):
+                number = year.partition("=")[2] + month.partition("=")[2]
+                found[int(number) if number.isdigit() else UNDATED] = f"{folder}/{year}/{month}"
+        return found
 
     def _surviving_parts(self, write: Write) -> list[dict]:
         if write.whole:

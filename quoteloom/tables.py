@@ -162,6 +162,7 @@ ASSET_DAILY_STATUS = Table(
     key=("asset", "date"),
     dated_by="date",
 )
+SILVER_TABLES = (PRICES_CLEAN, ASSET_DAILY_STATUS)
 SILVER_QUARANTINE = Table(
     "silver_quarantine",
     {"asset": STRING, "date": DATE, "ticker": STRING, **_BAR, "reason": STRING},
@@ -205,6 +206,7 @@ RANKING_SNAPSHOT = Table(
     dated_by="reference_date",
     folders=_GOLD_FOLDERS,
 )
+GOLD_TABLES = (ASSET_FEATURES, RANKING_SNAPSHOT)
 GOLD_QUARANTINE = Table(
     "gold_quarantine", {**PRICES_CLEAN.types, "reason": STRING}, key=("asset", "date")
 )

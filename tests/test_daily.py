@@ -10,7 +10,6 @@ from quoteloom.operators.ranking import rank_history
 from quoteloom.plans.daily import run_daily, run_log
 from quoteloom.plans.drills import PlannedStop, stopping_before
 from quoteloom.plans.gold import refresh_gold, update_gold
-from quoteloom.plans.market import GOLD_TABLES
 from quoteloom.plans.silver import refresh_silver
 from quoteloom.queries import dashboard, gold
 from quoteloom.sources.lake import append, replace
@@ -19,6 +18,7 @@ from quoteloom.tables import (
     ASSET_REQUESTS,
     BRONZE_PRICES,
     GOLD_QUARANTINE,
+    GOLD_TABLES,
     PRICES_CLEAN,
     RANKING_SNAPSHOT,
 )
@@ -94,6 +94,14 @@ def test_an_update_reaches_back_across_any_pause_and_spares_earlier_months(lake)
     assert dict(lake.month_editions(*GOLD_TABLES).items() - earlier.items()).keys() == {"202604"}
 
 
+def test_an_update_leaves_no_hole_when_gold_is_months_behind(lake):
+    refresh_silver(lake, bronze(HISTORY[:550]), watched())
+    refresh_gold(lake)
+    refresh_silver(lake, bronze(HISTORY[:601]), watched())
+    update_gold(lake)
+    assert_gold_equals_a_rebuild(lake, HISTORY[:601])
+
+
 def test_incremental_runs_equal_a_rebuild_even_when_the_past_changes(lake):
     lake.publish(append(BRONZE_PRICES, bronze(HISTORY)))
     first = [offer(602, "A", 601), offer(602, "BACK", 601)]

@@ -74,6 +74,8 @@ def test_replacing_months_can_empty_one_and_spares_the_others(lake):
     lake.publish(replace_months(BRONZE_PRICES, bronze([bar("B", 26)]), [202402, 202403]))
     assert multiset(lake.read(BRONZE_PRICES)) == multiset(bronze([JANUARY, bar("B", 26)]))
     assert lake.months(BRONZE_PRICES) == [202401, 202402]
+    first_batch = lake.folders(BRONZE_PRICES)[0]
+    assert lake.unused_folders() == [f"{first_batch}/year=2024/month={n}" for n in ("02", "03")]
 
 
 def test_tables_are_published_together_or_not_at_all(lake):
@@ -128,6 +130,8 @@ def test_migration_reads_each_file_by_its_own_types(lake, tmp_path):
     write("other", [MARCH, undated], date=lambda times: nanoseconds(times).cast(pa.int64()))
     before = {path: path.read_bytes() for path in old.rglob("*.parquet")}
 
+    with pytest.raises(SchemaError, match="NANOS"):
+        lake.adopt(BRONZE_PRICES, str(old / "asset=A"))
     migrate(lake, str(old))
 
     expected = bronze([JANUARY, JANUARY, evening, *gaps, MARCH, undated])
