@@ -17,7 +17,9 @@ from quoteloom.errors import QuoteloomError
 from quoteloom.plans import adhoc, bronze, catalog, daily, export, gold, silver, silver_updates
 from quoteloom.plans.market import StoredMarket
 from quoteloom.quality.suites import SUITES
+from quoteloom.queries.answers import BY_TOOL
 from quoteloom.queries.index import QUERIES
+from quoteloom.reports.requests import one_request
 from quoteloom.session import build_session
 from quoteloom.sources.inputs import read_parquet
 from quoteloom.sources.lake import Lake, read_location
@@ -58,6 +60,8 @@ _OPTIONS = {
     "--threshold": {"type": float, "help": "the fall that counts as a drop, as a fraction"},
     "--limit": {"type": positive, "default": 20, "help": "rows to print (default: 20)"},
     "--output": {"help": "write the whole result to this new Parquet folder instead"},
+    "tool": {"choices": BY_TOOL},
+    "assets": {"help": "an asset code, or for compare a comma list"},
     "table": {"choices": SUITES},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
@@ -226,6 +230,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(query(spark, args.data, **given), args)
 
 
+@_command("ask", "tool", "assets", "--data", "--days", "--threshold")
+def _ask(spark: SparkSession, args: Namespace) -> None:
+    """Answer one request about an asset, as JSON lines."""
+    request = one_request(spark, args.tool, args.assets, args.days, args.threshold)
+    answer = BY_TOOL[args.tool](spark, args.data, request).drop("request_id")
+    for row in export.json_records(answer).take(args.assets.count(",") + 1):
+        print(row.record)
+
+
 @_command("sql", "--file", "--store", "--limit", "--output")
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL file against Bronze, or against all tables of a lake."""

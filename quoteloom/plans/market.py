@@ -15,7 +15,7 @@ from quoteloom.operators.features import IS_PRICED, asset_features
 from quoteloom.operators.ranking import rank_history, rank_latest, with_deltas
 from quoteloom.operators.status import with_status
 from quoteloom.sources import files
-from quoteloom.sources.inputs import read_parquet
+from quoteloom.sources.inputs import no_rows, read_parquet
 from quoteloom.sources.lake import Lake
 from quoteloom.sources.scratch import materialize
 from quoteloom.tables import GOLD_TABLES, Table
@@ -67,6 +67,13 @@ class Market(ABC):
     def catalog(self) -> DataFrame:
         return self.read(tables.ASSET_CATALOG)
 
+    @cached_property
+    def labels(self) -> DataFrame:
+        """Display text for codes. It is optional: without it, codes are shown as they are spelt."""
+        if files.exists(self.spark, self.path(tables.CODE_LABELS)):
+            return self.read(tables.CODE_LABELS)
+        return no_rows(self.spark, tables.CODE_LABELS)
+
     @cached_property
     def universe(self) -> int:
         """The number of watched assets, which no date's cross-section can exceed."""

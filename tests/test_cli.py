@@ -1,5 +1,6 @@
 """The commands, from an empty folder to a ranking."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -35,6 +36,19 @@ def test_a_query_prints_or_writes_its_result(built, tmp_path, capsys):
     assert pq.read_table(output)["rank_position"].to_pylist() == [2]
 
 
+def test_one_request_is_answered_as_json(built, capsys):
+    def ask(*request):
+        assert run("ask", *request, "--data", built) == 0
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    (drop,) = ask("drop", "a", "--days", 5, "--threshold", 25)
+    assert (drop["window_days"], drop["threshold"], drop["drop_detected"]) == (5, 0.25, True)
+    (explained,) = ask("explain", "B")
+    assert (explained["primary_signal_label"], explained["return_90d"]) == ("balanced_setup", None)
+    order = {row["code"]: row["comparison_order"] for row in ask("compare", "b,nobody,a")}
+    assert order == {"A": 1, "B": 2, "NOBODY": None}
+
+
 def test_each_layer_can_be_run_and_checked_on_its_own(built, capsys):
     for command in ("silver", "gold", "update-gold", "export", "log"):
         assert run(command, "--lake", built) == 0

@@ -11,7 +11,7 @@ from quoteloom.plans.daily import run_daily, run_log
 from quoteloom.plans.drills import PlannedStop, stopping_before
 from quoteloom.plans.gold import refresh_gold, update_gold
 from quoteloom.plans.silver import refresh_silver
-from quoteloom.queries import dashboard, gold
+from quoteloom.queries import answers, dashboard, gold
 from quoteloom.sources.lake import append, replace
 from quoteloom.tables import (
     ASSET_FEATURES,
@@ -129,9 +129,9 @@ def test_a_stop_between_the_gold_writes_shows_no_gold_until_the_restart(spark, l
             reader(spark, lake.root)
     asked = [(1, None, "snapshot", "a"), (2, None, "snapshot", "nobody"), (3, None, "drop", "A")]
     write_input(Path(lake.root), ASSET_REQUESTS, asked)
-    snapshots = dashboard.snapshot_requests(spark, lake.root).orderBy("request_id")
+    snapshots = answers.snapshot_requests(spark, lake.root).orderBy("request_id")
     assert values(snapshots, "error_code") == ["gold_data_not_ready", "asset_not_monitored"]
-    drops = dashboard.drop_requests(spark, lake.root)
+    drops = answers.drop_requests(spark, lake.root)
     assert values(drops, "error_code") == ["gold_data_not_ready"]
 
     lake.catch_up()
