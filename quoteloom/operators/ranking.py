@@ -144,8 +144,8 @@ def rank_latest(panel: DataFrame, universe: int | None = None) -> DataFrame:
     """
     dates = _dates_behind_latest(panel).scalar()
     features = asset_features(panel, wanted=F.array_contains(dates, F.col("date")))
-    ranked = rank_history(features, universe, keep=features.columns)
-    return ranked.filter(F.col("reference_date") == F.array_max(dates))
+    features = features.withColumn("is_latest", F.col("reference_date") == F.array_max(dates))
+    return rank_history(features, universe, keep=features.columns).filter("is_latest")
 
 
 def _dates_behind_latest(panel: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise MissingInputError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = files.create_transient_folder(spark, tempfile.gettempdir(), "quoteloom")
-    if not in_use:
+    if not in_use or not in_use.startswith(files.qualified(spark, folder)):
         context.setCheckpointDir(folder)
     return folder
 

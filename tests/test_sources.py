@@ -12,9 +12,9 @@ from quoteloom.plans.bronze import migrate
 from quoteloom.plans.drills import PlannedStop, stopping_before
 from quoteloom.sources.inputs import read_parquet
 from quoteloom.sources.lake import Lake, append, replace, replace_months
-from quoteloom.sources.scratch import shared_folder
+from quoteloom.sources.scratch import materialize, shared_folder
 from quoteloom.tables import ASSET_CATALOG, BRONZE_PRICES
-from tests.builders import NAN, arrow, bar, bronze, catalog, multiset, values
+from tests.builders import NAN, arrow, bar, bronze, catalog, multiset, settings, values
 
 JANUARY, FEBRUARY, MARCH = bar("A", 0), bar("A", 25), bar("A", 50)
 
@@ -110,6 +110,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert [shared_folder(cluster("hdfs:///scratch"))] == used == ["hdfs:///scratch"]
 
 
+def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    with settings({"spark.checkpoint.dir": str(tmp_path)}):
+        assert materialize(spark.range(3)).count() == 3
+    assert list(tmp_path.rglob("part-*"))
+
+
 def test_migration_reads_each_file_by_its_own_types(lake, tmp_path):
     def write(name, bars, **columns):
         table = arrow(BRONZE_PRICES, bars)
