@@ -111,7 +111,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings({"spark.checkpoint.dir": str(tmp_path)}):
+    changeable = settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    with changeable, settings({"spark.checkpoint.dir": str(tmp_path)}):
         assert materialize(spark.range(3)).count() == 3
     assert list(tmp_path.rglob("part-*"))
 
