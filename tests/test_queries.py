@@ -1,6 +1,7 @@
 """Every ready-made query that SQL can state, against DuckDB over the same files."""
 
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -50,20 +51,41 @@ ORDERS = {
 }
 
 
-def check(spark, name, folder, inputs=None):
-    result = QUERIES[name](spark, folder).toArrow()
-    assert_same_rows(result, run_sql(inputs or folder, definition(DEFINED_AS.get(name, name))))
+def compare(name, result, inputs):
+    assert_same_rows(result, run_sql(inputs, definition(DEFINED_AS.get(name, name))))
     if name in ORDERS:
         terms = [term.split() for term in ORDERS[name].split(", ")]
         order = [(column, "descending" if down else "ascending") for column, *down in terms]
         keys = result.select([column for column, _ in order])
         assert keys.equals(keys.sort_by(order))
-    return result
+
+
+def check(spark, name, folder, inputs=None):
+    compare(name, QUERIES[name](spark, folder).toArrow(), inputs or folder)
+
+
+def run_selected(request, spark, folder) -> dict[str, Future]:
+    """Run the queries of all selected tests that use a fixture, several at a time."""
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small):
+    return run_selected(request, spark, small)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_a_query_returns_what_its_sql_states(spark, small, name):
-    assert check(spark, name, small).num_rows > 0
+def test_a_query_returns_what_its_sql_states(sample_results, small, name):
+    result = sample_results[name].result()
+    compare(name, result, small)
+    assert result.num_rows > 0
 
 
 @pytest.fixture(scope="module")
@@ -71,10 +93,15 @@ def odd(tmp_path_factory) -> str:
     return write_odd_market(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.mark.parametrize("name", ON_PRICES)
-def test_odd_rows_and_a_foreign_time_zone_are_handled_as_the_sql_states(spark, odd, name):
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd):
     with settings({"spark.sql.session.timeZone": "America/Sao_Paulo"}):
-        check(spark, name, odd)
+        return run_selected(request, spark, odd)
+
+
+@pytest.mark.parametrize("name", ON_PRICES)
+def test_odd_rows_and_a_foreign_time_zone_are_handled_as_the_sql_states(odd_results, odd, name):
+    compare(name, odd_results[name].result(), odd)
 
 
 @pytest.mark.parametrize(
