@@ -36,6 +36,7 @@ _VIEWS = {view.output.name: view for view in (LatestFeatures(), DailyTopFive(),
 
 
 def positive(text: str) -> int:
+    """An option value that must be a whole number above 0."""
     if int(text) <= 0:
         raise ValueError(text)
     return int(text)
@@ -69,6 +70,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     parser = argparse.ArgumentParser(prog="quoteloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():

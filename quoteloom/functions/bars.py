@@ -33,10 +33,12 @@ def any_of(condition: str, *columns: str) -> str:
 
 
 def any_null(*columns: str) -> str:
+    """At least one of the columns is missing."""
     return any_of("{} IS NULL", *columns)
 
 
 def any_negative(*columns: str) -> str:
+    """At least one of the columns is below 0. Null is not negative."""
     return any_of("{} < 0", *columns)
 
 
@@ -46,6 +48,7 @@ def any_not_finite(*columns: str) -> str:
 
 
 def all_positive_finite(*columns: str) -> str:
+    """Every column holds a number that a ratio can be taken with."""
     tests = (f"{column} > 0 AND {column} < double('inf')" for column in columns)
     return f"({' AND '.join(tests)}) IS TRUE"
 

@@ -54,10 +54,12 @@ def two_decimals(value: Column) -> Column:
 
 
 def number_text(value: Column) -> Column:
+    """Two decimals, or a dash for a missing number."""
     return F.coalesce(two_decimals(value), F.lit(MISSING))
 
 
 def percent_text(fraction: Column) -> Column:
+    """A fraction as a percentage with two decimals, or a dash."""
     return F.coalesce(F.concat(two_decimals(fraction * 100), F.lit("%")), F.lit(MISSING))
 
 
@@ -67,6 +69,7 @@ def code_as_words(code: Column) -> Column:
 
 
 def rank_move_text(delta: Column) -> Column:
+    """A rank delta in words, such as ``Improved 3``."""
     places = F.abs(delta).cast("bigint").cast("string")
     return (
         F.when(delta > 0, F.concat(F.lit("Improved "), places))

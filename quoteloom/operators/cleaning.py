@@ -83,6 +83,7 @@ def accepted_days(days: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def clean_prices(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The clean price table, without the quarantine and validation that a job adds."""
     return accepted_days(judge_days(typed_bars(bronze), catalog))
 
 

@@ -51,6 +51,7 @@ def normalise_bars(provider_bars: DataFrame) -> DataFrame:
 
 
 def high_water_marks(bronze: DataFrame) -> DataFrame:
+    """The ``mark`` of each asset code, exactly as stored."""
     return bronze.groupBy("asset").agg(F.max("date").alias("mark"))
 
 
@@ -130,6 +131,7 @@ def with_fates(bars: DataFrame, verdicts: DataFrame, verdict_rows: int | None =
 
 
 def advance_marks(marks: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The marks once the accepted responses are stored."""
     written = verdicts.filter("outcome = 'written'").select("asset", F.col("newest").alias("mark"))
     return marks.unionByName(written).groupBy("asset").agg(F.max("mark").alias("mark"))
 

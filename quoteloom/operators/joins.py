@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.bars import any_null
 from quoteloom.session import max_broadcast_rows, max_group_rows
 from quoteloom.sources.scratch import materialize
 
@@ -55,10 +56,11 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     )
     pieces = F.coalesce("_pieces", F.lit(1))
     # The input partition is the salt. Unlike a hash of the row it spreads exact copies, and
-    # unlike a random number it is the same when a lost task runs again.
-    salted_rows = rows.join(F.broadcast(hot_keys), on, "left").select(
-        *rows.columns, (F.spark_partition_id() % pieces).alias("_salt")
-    )
+    # unlike a random number it is the same when a lost task runs again. A null key matches
+    # nothing, so its rows may go anywhere.
+    origin = F.spark_partition_id()
+    salt = F.when(F.expr(any_null(*on)), origin).otherwise(origin % pieces).alias("_salt")
+    salted_rows = rows.join(F.broadcast(hot_keys), on, "left").select(*rows.columns, salt)
     salted_lookup = lookup.join(F.broadcast(hot_keys), on, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
     )

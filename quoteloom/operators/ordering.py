@@ -110,6 +110,7 @@ def top_rows(
 
 
 def first_row(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group; see ``top_rows``."""
     return top_rows(rows, "_number", group, order, 1).drop("_number")
 
 

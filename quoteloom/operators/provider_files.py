@@ -67,6 +67,7 @@ def open_files(files: DataFrame, catalog: DataFrame, catalog_rows: int | None =
 
 
 def refused_files(opened: DataFrame) -> DataFrame:
+    """The files that give no bars, with the reason."""
     return opened.dropna(subset="refusal").selectExpr("file_id", "ticker", "refusal AS reason")
 
 

@@ -54,14 +54,17 @@ def ingest(
 
 
 def run_dates(provider_bars: DataFrame) -> list[dt.date]:
+    """The runs that have landed, oldest first."""
     return sorted(provider_bars.agg(F.collect_set("run_date")).first()[0])
 
 
 def finished_runs(lake: Lake) -> list[str]:
+    """The runs that the lake has applied, as ``yyyy-mm-dd``."""
     return lake.note(FINISHED_RUNS, [])
 
 
 def pending_runs(lake: Lake, provider_bars: DataFrame) -> list[dt.date]:
+    """The runs that have landed but are not applied yet."""
     finished = set(finished_runs(lake))
     return [run for run in run_dates(provider_bars) if run.isoformat() not in finished]
 

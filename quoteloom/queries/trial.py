@@ -9,6 +9,7 @@ from quoteloom.tables import BRONZE_PRICES
 
 
 def empty_lake(market: Market) -> Lake:
+    """A new lake in the scratch folder. It lasts until the application ends."""
     return Lake(market.spark, new_workspace(market.spark, "lake"))
 
 

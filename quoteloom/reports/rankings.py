@@ -50,11 +50,13 @@ def recommendations(latest: DataFrame) -> DataFrame:
 
 
 def price_history(features: DataFrame, asset: str | None = None) -> DataFrame:
+    """The columns for price and risk charts, of all assets or of exactly one code."""
     levels = ("close", "adj_close", "ma_20", "ma_90", "drawdown_252d", "volatility_30d")
     return _of_asset(features.select(*IDENTITY, *levels, *RETURNS, *DISTANCES, *BUCKETS), asset)
 
 
 def standing_history(ranking: DataFrame, asset: str | None = None) -> DataFrame:
+    """The columns for rank and score charts, of all assets or of exactly one code."""
     standing = ("ranking_bucket", "eligibility_status", "is_top_pick")
     return _of_asset(ranking.select(*IDENTITY, "rank_position", "score", *DELTAS, *standing), asset)
 

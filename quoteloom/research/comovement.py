@@ -7,7 +7,7 @@ two such vectors is the assets' Pearson correlation.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from quoteloom.operators.sessions import session_calendar
 from quoteloom.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
+Hasher = Callable[[np.ndarray], np.ndarray]
 
 # Ordinary assets correlate at about 0.3, and so agree on six hash bits in ten.
 _ORDINARY_AGREEMENT = 0.6
@@ -74,9 +75,10 @@ def correlated_pairs(
     bits = math.ceil(math.log(crowding) / -math.log(_ORDINARY_AGREEMENT))
     collision = (1 - math.acos(min_correlation) / math.pi) ** bits
     hashes = math.ceil(-math.log(miss_rate) / collision)
+    buckets_of = _hyperplane_hasher(hashes, bits)
 
-    members = materialize(_with_buckets(vectors, hashes, bits)).select(
-        "asset", "vector", F.explode("buckets").alias("bucket")
+    members = materialize(_with_buckets(vectors, buckets_of)).select(
+        "asset", "vector", F.posexplode("buckets").alias("hash_no", "bucket")
     )
     shared = (
         members.groupBy("bucket")
@@ -84,20 +86,19 @@ def correlated_pairs(
         .filter("count > 1")
         .selectExpr("bucket", f"ceil(count / {tile}) AS pieces")
     )
-    tiled = (
+    # A tile holds two pieces of a bucket, on opposite sides, or one piece to compare with itself.
+    member = F.expr("struct(int(sign(piece - other)) AS side, asset, vector)")
+    tiles = (
         join_lookup(members, shared, ["bucket"])
         .withColumn("piece", F.pmod(F.xxhash64("asset"), "pieces"))
         .withColumn("other", F.explode(F.expr("sequence(0, pieces - 1)")))
-        .selectExpr(
-            "concat_ws('/', bucket, least(piece, other), greatest(piece, other)) AS tile",
-            "int(sign(piece - other)) AS side",
-            "asset",
-            "vector",
-        )
+        .groupBy("hash_no", "bucket", F.least("piece", "other"), F.greatest("piece", "other"))
+        .agg(F.collect_list(member).alias("members"))
+        .select("hash_no", "members")
     )
     pair = [F.least("one", "other").alias("asset_a"), F.greatest("one", "other").alias("asset_b")]
     return (
-        _close_pairs(tiled, min_correlation)
+        _close_pairs(tiles, buckets_of, min_correlation)
         .groupBy(pair)
         .agg(F.least(F.max("correlation"), F.lit(1.0)).alias("correlation"))
     )
@@ -143,42 +144,50 @@ def factor_loadings(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _with_buckets(vectors: DataFrame, hashes: int, bits: int) -> DataFrame:
+def _hyperplane_hasher(hashes: int, bits: int) -> Hasher:
+    """A function that gives each vector its bucket under every hash, the same in every task."""
+    planes: list[np.ndarray] = []
+
+    def buckets_of(units: np.ndarray) -> np.ndarray:
+        if not planes:
+            planes.extend(np.random.default_rng(0).standard_normal((hashes, units.shape[1], bits)))
+        codes = np.column_stack([(units @ each > 0) @ (1 << np.arange(bits)) for each in planes])
+        return codes | np.arange(hashes) << bits
+
+    return buckets_of
+
+
+def _with_buckets(vectors: DataFrame, buckets_of: Hasher) -> DataFrame:
     def add_buckets(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            units = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
-            buckets = np.empty((len(batch), hashes), dtype=np.int64)
-            for number in range(hashes):
-                planes = np.random.default_rng(number).standard_normal((units.shape[1], bits))
-                buckets[:, number] = (units @ planes > 0) @ (1 << np.arange(bits)) | number << bits
+            buckets = buckets_of(batch["vector"].flatten().to_numpy().reshape(len(batch), -1))
             yield batch.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
 
     schema = "asset string, vector array<double>, buckets array<bigint>"
     return vectors.mapInArrow(add_buckets, schema)
 
 
-def _close_pairs(tiled: DataFrame, min_correlation: float) -> DataFrame:
-    """One matrix product per tile, of which only the qualifying pairs leave the task."""
+def _close_pairs(tiles: DataFrame, buckets_of: Hasher, min_correlation: float) -> DataFrame:
+    """One matrix product per tile. A pair leaves it only if it is close, and new to this hash."""
 
     def compare(batches: Batches) -> Batches:
         for batch in batches:
-            for members in batch["members"]:
+            for hash_no, members in zip(batch["hash_no"].to_pylist(), batch["members"]):
                 sides, assets, vectors = members.values.flatten()
                 units = vectors.flatten().to_numpy().reshape(len(assets), -1)
                 sides = sides.to_numpy()
                 left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
                 products = units[left] @ units[right].T
                 close = products >= min_correlation
-                rows, columns = np.nonzero(close if sides.any() else np.triu(close, 1))
+                if not sides.any():
+                    close = np.triu(close, 1)
+                if not close.any():
+                    continue
+                for earlier in buckets_of(units).T[:hash_no]:
+                    close &= earlier[left, None] != earlier[right]
+                rows, columns = np.nonzero(close)
                 if len(rows):
-                    yield pa.record_batch(
-                        {
-                            "one": assets.take(left[rows]),
-                            "other": assets.take(right[columns]),
-                            "correlation": products[rows, columns],
-                        }
-                    )
-
-    member = F.struct("side", "asset", "vector")
-    tiles = tiled.groupBy("tile").agg(F.collect_list(member).alias("members"))
+                    pair = {"one": assets.take(left[rows]), "other": assets.take(right[columns])}
+                    yield pa.record_batch({**pair, "correlation": products[rows, columns]})
+
     return tiles.mapInArrow(compare, "one string, other string, correlation double")

@@ -13,6 +13,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -39,6 +40,7 @@ def is_partitioned(spark: SparkSession, folder: str) -> bool:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

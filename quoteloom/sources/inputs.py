@@ -55,6 +55,7 @@ def read_parquet(spark: SparkSession, path: str, table: Table, *, exact: bool =
 
 
 def require_rows(rows: DataFrame, table: Table) -> DataFrame:
+    """Pass the rows on, or fail if there are none."""
     if rows.isEmpty():
         raise MissingInputError(f"{table.name} is empty")
     return rows

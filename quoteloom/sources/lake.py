@@ -52,6 +52,7 @@ def append(table: Table, rows: DataFrame, expected_rows: int | None = None) -> W
 
 
 def replace(table: Table, rows: DataFrame) -> Write:
+    """``rows`` become the whole table."""
     return Write(table, rows, whole=True)
 
 

@@ -7,8 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from quoteloom.cli import main
-from quoteloom.tables import BRONZE_PRICES, PROVIDER_BARS
-from tests.builders import bar, history, offer, random_walk, write_input
+from quoteloom.sources.lake import Lake
+from quoteloom.streaming.feed_quality import FEED_QUALITY
+from quoteloom.streaming.views import DropAlerts
+from quoteloom.tables import BRONZE_PRICES, PRICES_CLEAN, PROVIDER_BARS, PROVIDER_FILES
+from tests.builders import at, bar, history, offer, random_walk, session, values, write_input
 
 
 def run(*arguments) -> int:
@@ -58,6 +61,36 @@ def test_each_layer_can_be_run_and_checked_on_its_own(built, capsys):
     assert "prices_clean/batch=" in capsys.readouterr().out
 
 
+def test_a_migrated_lake_takes_in_downloads_streams_and_corrections(spark, tmp_path):
+    def on_lake(command, *arguments):
+        assert run(command, "--lake", tmp_path / "lake", *arguments) == 0
+
+    def land(name, table, rows):
+        write_input(tmp_path / name, table, rows)
+        return tmp_path / name
+
+    watch_list = tmp_path / "assets.txt"
+    watch_list.write_text("A|stock|feed|A.X\n")
+    download = (1, "A.X", at(session(2)), "Date,Open,High,Low,Close,Volume\n2024-01-02,9,9,9,9,5")
+    downloads = land("downloads", PROVIDER_FILES, [download])
+    runs = land("runs", PROVIDER_BARS, [offer(3, "A", 0, 11.0), offer(3, "A", 2, 5.0)])
+
+    on_lake("catalog", "--file", watch_list, "--merge")
+    on_lake("migrate", "--store", land("old", BRONZE_PRICES, [bar("A", 0)]))
+    on_lake("load-files", "--landing", downloads)
+    on_lake("ingest-files", "--landing", downloads)
+    on_lake("stream-runs", "--landing", runs, "--view", "drop_alerts")
+    on_lake("stream-quality", "--landing", runs)
+    on_lake("silver")
+    on_lake("restate", "--landing", runs)
+    on_lake("stream-prices", "--landing", land("late", BRONZE_PRICES, [bar("A", 3, 6.0)]))
+
+    lake = Lake(spark, str(tmp_path / "lake"))
+    assert values(lake.read(PRICES_CLEAN).orderBy("date"), "close") == [11, 9, 5, 6]
+    assert values(lake.read(DropAlerts.output), "fall") == [-0.5]
+    assert values(lake.read(FEED_QUALITY), "total_rows") == [2]
+
+
 def test_sql_sees_all_tables_of_a_lake(built, tmp_path, capsys):
     statement = tmp_path / "count.sql"
     statement.write_text("SELECT count(*) FROM bronze_prices JOIN asset_catalog USING (asset);\n")

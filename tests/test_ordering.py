@@ -71,10 +71,12 @@ def test_a_lookup_join_equals_a_plain_join(skewed, either_size, how):
     assert multiset(join_lookup(rows, names, ["team"], how)) == multiset(expected)
 
 
-def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark):
-    copies = spark.range(0, 8000, numPartitions=32).selectExpr("id div 8000 AS team")
+@pytest.mark.parametrize("key", ["id div 8000", "nullif(id div 8000, 0)"], ids=["zero", "null"])
+def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, key):
+    copies = spark.range(0, 8000, numPartitions=32).selectExpr(f"{key} AS team")
+    names = frame("team long, name string", [(0, "hot")])
     with settings(AS_IF_HUGE):
-        joined = join_lookup(copies, frame("team long, name string", [(0, "hot")]), ["team"])
+        joined = join_lookup(copies, names, ["team"], "left")
         sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(sizes) == 8000 and max(sizes) <= 8000 / 3
 

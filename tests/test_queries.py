@@ -122,6 +122,26 @@ def test_splitting_and_salting_change_no_result(spark, odd, name):
         check(spark, name, odd)
 
 
+@pytest.mark.parametrize(
+    ("name", "key"),
+    {
+        "bronze_profile_approx": "period",
+        "score_approx": "reference_date asset",
+        "market_overview_approx": "reference_date metric",
+        "recommendations_json_export": "asset",
+        "correlated_pairs_approx": "asset_a asset_b",
+        "market_factor_loadings": "asset",
+        "learned_score_weights": "term",
+        "drop_risk_model": "asset reference_date",
+        "risk_return_clusters": "asset",
+        "suspect_bar_model": "asset date",
+    }.items(),
+)
+def test_a_query_without_sql_gives_one_row_per_key_from_odd_rows(spark, odd, name, key):
+    keys = values(QUERIES[name](spark, odd), *key.split())
+    assert len(set(keys)) == len(keys) > 0
+
+
 @pytest.fixture(scope="module")
 def stored(spark, tiny) -> str:
     market = open_market(spark, tiny)
