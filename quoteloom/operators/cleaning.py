@@ -89,15 +89,23 @@ def clean_prices(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def withheld_bars(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Every distinct bar that did not become a clean row, with its reason."""
-    # A struct as the key lets undated bars meet their day too.
-    day = F.struct(*DAY).alias("day")
-    conflicts = days.filter("reason = 'conflict'").select(day, "reason")
-    rivals = join_lookup(bars.select("*", day), conflicts, ["day"])
+    conflicts = days.filter("reason = 'conflict'")
+    rivals = bars_on_days(bars, conflicts, conflicts.count())
+    rivals = rivals.withColumn("reason", F.lit("conflict"))
     others = days.filter("reason <> 'conflict'")
     columns = SILVER_QUARANTINE.columns
     return rivals.select(columns).distinct().union(others.select(columns))
 
 
+def bars_on_days(bars: DataFrame, days: DataFrame, day_count: int) -> DataFrame:
+    """The typed bars that fall on the given distinct asset-days."""
+    # A struct as the key lets undated bars meet their day too.
+    day = F.struct(*DAY).alias("day")
+    keyed = bars.select("*", day)
+    found = join_lookup(keyed, days.select(day), ["day"], "left_semi", lookup_rows=day_count)
+    return found.drop("day")
+
+
 def distinct_bars(bars: DataFrame) -> DataFrame:
     """Each different typed bar once, with the number of its ``copies``."""
     return bars.groupBy(*DAY, *PAYLOAD).agg(F.count("*").alias("copies"))

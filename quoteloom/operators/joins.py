@@ -22,22 +22,29 @@ def join_lookup(
     how: str = "inner",
     *,
     lookup_rows: int | None = None,
-    may_be_skewed: bool = True,
 ) -> DataFrame:
     """Inner, left, semi or anti join with a table that has one row per key, or only a few.
 
     The look-up is broadcast if it is small enough. ``lookup_rows`` is an upper bound on its size;
-    without one it is counted. A larger look-up is shuffled, and if ``rows`` may be skewed, their
-    hot keys are found and salted first.
+    without one it is counted. A larger look-up is shuffled, with the hot keys of ``rows`` salted.
     """
-    if lookup_rows is None:
-        lookup = materialize(lookup)
-        lookup_rows = lookup.count()
-    if lookup_rows <= max_broadcast_rows(rows.sparkSession):
+    lookup, is_small = _measure(lookup, lookup_rows)
+    if is_small:
         return rows.join(F.broadcast(lookup), list(on), how)
-    if may_be_skewed:
-        return _salted_join(rows, lookup, list(on), how)
-    return rows.join(lookup, list(on), how)
+    return _salted_join(rows, lookup, list(on), how)
+
+
+def join_even(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    lookup_rows: int | None = None,
+) -> DataFrame:
+    """Like ``join_lookup`` for rows that cannot have a hot key, which saves looking for one."""
+    lookup, is_small = _measure(lookup, lookup_rows)
+    return rows.join(lookup.hint("broadcast" if is_small else "merge"), list(on), how)
 
 
 def join_calendar(rows: DataFrame, by_date: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -45,6 +52,14 @@ def join_calendar(rows: DataFrame, by_date: DataFrame, on: str, how: str = "inne
     return rows.join(F.broadcast(by_date), on, how)
 
 
+def _measure(lookup: DataFrame, bound: int | None) -> tuple[DataFrame, bool]:
+    """The look-up, stored if it had to be counted, and whether it may be broadcast."""
+    if bound is None:
+        lookup = materialize(lookup)
+        bound = lookup.count()
+    return lookup, bound <= max_broadcast_rows(lookup.sparkSession)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     task_rows = max(max_group_rows(rows.sparkSession), 1)
     hot_keys = materialize(

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.operators.joins import join_lookup
+from quoteloom.operators.joins import join_even
 from quoteloom.session import max_group_rows
 from quoteloom.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def with_percentiles(
     )
     percentile = F.expr("coalesce((_from + _to) / 2, _position) / _size")
     percentiles = (
-        join_lookup(numbered, shared_ranks, [*tie, "_slice"], "left", may_be_skewed=False)
+        join_even(numbered, shared_ranks, [*tie, "_slice"], "left")
         .groupBy(*group, *member)
         .agg(*_per_measure(F.max, percentile, values))
     )
@@ -168,7 +168,7 @@ def _number_in_slices(
         )
     )
     return (
-        join_lookup(sliced, shifts, [*group, "_slice"], may_be_skewed=False)
+        join_even(sliced, shifts, [*group, "_slice"])
         .withColumn("_position", F.col("_serial") + F.col("_shift"))
         .drop("_serial", "_shift")
     )

@@ -20,7 +20,7 @@ from quoteloom.operators.features import (
     join_status,
     unpriced_rows,
 )
-from quoteloom.operators.joins import join_lookup
+from quoteloom.operators.joins import join_even
 from quoteloom.operators.ranking import DELTA_HORIZONS, rank_history, with_deltas, with_ranks
 from quoteloom.quality import suites
 from quoteloom.reports.inventory import monthly_summary
@@ -161,7 +161,7 @@ class _Past:
             .filter(f"coalesce(count, 0) < least(past_rows, {count})")
         )
         older = read(self.months[:-enough_months])
-        return recent.unionByName(join_lookup(older, falling_short, ["asset"], "left_semi"))
+        return recent.unionByName(join_even(older, falling_short, ["asset"], "left_semi"))
 
 
 def _first_unranked_month(lake: Lake) -> int:

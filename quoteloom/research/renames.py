@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.graph import connected_components
-from quoteloom.operators.joins import join_lookup
+from quoteloom.operators.joins import join_even, join_lookup
 from quoteloom.operators.ordering import top_rows
 from quoteloom.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def instrument_groups(prices: DataFrame, min_shared_bars: int = 5) -> DataFrame:
     """One row per linked asset: its group, the group's current code, and their days of history."""
     prices = materialize(prices.select("asset", *_BAR))
     groups = _linked_groups(_shared_bars(prices, min_shared_bars), min_shared_bars)
-    days = materialize(join_lookup(prices.select("asset", "date"), groups, ["asset"]))
+    days = materialize(join_even(prices.select("asset", "date"), groups, ["asset"]))
     members = days.groupBy("group_asset", "asset").agg(
         F.count("*").alias("own_days"), (-F.unix_date(F.max("date"))).alias("staleness")
     )
