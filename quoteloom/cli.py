@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import logging
 import sys
@@ -42,6 +43,11 @@ def positive(text: str) -> int:
     return int(text)
 
 
+def month(text: str) -> int:
+    """An option value that must be a month written as ``yyyymm``."""
+    return int(dt.datetime.strptime(text, "%Y%m").strftime("%Y%m"))
+
+
 _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the stored tables"},
     "--landing": {"required": True, "help": "Parquet file or folder with the new rows"},
@@ -53,7 +59,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail instead of setting faulty rows aside"},
     "--merge": {"action": "store_true", "help": "upsert instead of replacing"},
     "--incremental": {"action": "store_true", "help": "rewrite only the months that need it"},
-    "--from-month": {"type": int, "metavar": "YYYYMM", "help": "default: the newest"},
+    "--from-month": {"type": month, "metavar": "YYYYMM", "help": "default: where Gold ends"},
     "--view": {"action": "append", "choices": _VIEWS, "help": "keep this table current as well"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '5 minutes'"},
     "--asset": {"help": "the asset, for a query about one"},

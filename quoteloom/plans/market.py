@@ -12,7 +12,9 @@ from quoteloom import tables
 from quoteloom.functions.times import month_number
 from quoteloom.operators.cleaning import clean_prices
 from quoteloom.operators.features import IS_PRICED, asset_features
-from quoteloom.operators.ranking import rank_history, rank_latest, with_deltas
+from quoteloom.operators.ingestion import high_water_marks
+from quoteloom.operators.joins import join_even
+from quoteloom.operators.ranking import DELTA_HORIZONS, rank_history, rank_latest, with_deltas
 from quoteloom.operators.status import with_status
 from quoteloom.sources import files
 from quoteloom.sources.inputs import no_rows, read_parquet
@@ -79,6 +81,10 @@ class Market(ABC):
         """The number of watched assets, which no date's cross-section can exceed."""
         return self.catalog.count()
 
+    def marks(self) -> DataFrame:
+        """The newest stored timestamp of each asset."""
+        return high_water_marks(self.bronze)
+
     @abstractmethod
     def bronze_paths(self) -> list[str]:
         """The Parquet files or folders that hold the Bronze table."""
@@ -172,6 +178,10 @@ class StoredMarket(Market):
     def read(self, table: Table, *, exact: bool = False) -> DataFrame:
         return self.lake.read(table) if self.lake.has(table) else super().read(table, exact=exact)
 
+    def marks(self) -> DataFrame:
+        is_stored = self.lake.has(tables.BRONZE_MARKS)
+        return self.lake.read(tables.BRONZE_MARKS) if is_stored else super().marks()
+
     def bronze_paths(self) -> list[str]:
         return self.lake.folders(tables.BRONZE_PRICES)
 
@@ -209,8 +219,17 @@ class StoredMarket(Market):
 
     @cached_property
     def latest_moves(self) -> DataFrame:
-        is_latest = F.col("reference_date") == _nth_last_date(self.latest, 1)
-        return with_deltas(self.ranking).filter(is_latest)
+        horizon, latest_date = max(DELTA_HORIZONS), _nth_last_date(self.latest, 1)
+        recent_months = self._months_covering(horizon)
+        older_months = self.lake.months(tables.RANKING_SNAPSHOT)[: -len(recent_months)]
+        recent = self._gold(tables.RANKING_SNAPSHOT, recent_months)
+        # Older months matter only for the few assets that come back from a long pause.
+        old_enough = recent.filter(F.datediff(latest_date, "reference_date") >= horizon)
+        moved = self.latest.dropna(subset="rank_delta_7d").select("asset")
+        paused = moved.join(old_enough, "asset", "left_anti")
+        older = self._gold(tables.RANKING_SNAPSHOT, older_months)
+        rows = recent.unionByName(join_even(older, paused, ["asset"], "left_semi"))
+        return with_deltas(rows).filter(F.col("reference_date") == latest_date)
 
     def recent_features(self, sessions: int) -> DataFrame:
         # Every stored month has a session, so the last N months hold the last N sessions.
@@ -221,12 +240,15 @@ class StoredMarket(Market):
         return features.filter(F.col("reference_date") >= first_date)
 
     def features_covering(self, days: int) -> DataFrame:
-        months = self.lake.months(tables.ASSET_FEATURES)
-        return self._gold(tables.ASSET_FEATURES, months[-(days // 28 + 2) :])
+        return self._gold(tables.ASSET_FEATURES, self._months_covering(days))
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _months_covering(self, days: int) -> list[int]:
+        """The newest months: enough short ones for ``days``, and a part of one at either end."""
+        return self.lake.months(tables.ASSET_FEATURES)[-(days // 28 + 2) :]
+
     def _gold(self, table: Table, months: list[int] | None = None) -> DataFrame:
         if self._require_gold:
             self.lake.require(*GOLD_TABLES)

@@ -22,7 +22,7 @@ from quoteloom.tables import BRONZE_PRICES, LOAD_AUDIT, PROVIDER_BARS, PROVIDER_
 def next_load_range(spark: SparkSession, folder: str) -> DataFrame:
     """The day from which each watched asset must be fetched next."""
     market = open_market(spark, folder)
-    return ingestion.next_load_range(market.catalog, ingestion.high_water_marks(market.bronze))
+    return ingestion.next_load_range(market.catalog, market.marks())
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.operators.joins import join_calendar
-from quoteloom.operators.ordering import medians, with_percentiles, with_position
+from quoteloom.operators.ordering import first_row, medians, with_percentiles, with_position
 from quoteloom.operators.ranking import IS_TOP_FIVE
 from quoteloom.operators.scoring import (
     IS_SCORED,
@@ -21,6 +21,7 @@ from quoteloom.operators.scoring import (
 )
 from quoteloom.operators.sessions import session_calendar
 from quoteloom.sources.scratch import materialize
+from quoteloom.tables import ASSET_FEATURES
 
 # How many of an asset's own bars ahead an outcome is measured.
 FORWARD_BARS = 30
@@ -42,13 +43,16 @@ def with_forward_return(features: DataFrame, bars: int = FORWARD_BARS) -> DataFr
 def month_end_picks(features: DataFrame, universe: int | None = None, count: int = 5) -> DataFrame:
     """Each month's best assets, with their return over the next month against all scored ones."""
     history = Window.partitionBy("asset").orderBy("reference_date")
+    month = F.trunc("reference_date", "month").alias("month")
+    rows = features.select(*ASSET_FEATURES.key, month, "adj_close", "feature_status", *V1.features)
     # Each asset's last row of each month; the next of these holds its price a month later.
     closing = materialize(
-        features.select("asset", "reference_date", "adj_close", "feature_status", *V1.features)
-        .withColumn("month", F.trunc("reference_date", "month"))
-        .withColumn("next_month", F.lead("month").over(history))
-        .filter("NOT next_month <=> month")
-        .withColumn("change", F.lead("adj_close").over(history) / F.col("adj_close") - 1)
+        first_row(rows, ["asset", "month"], [F.desc("reference_date")]).withColumns(
+            {
+                "next_month": F.lead("month").over(history),
+                "change": F.lead("adj_close").over(history) / F.col("adj_close") - 1,
+            }
+        )
     )
     month_ends = (
         closing.groupBy("month")

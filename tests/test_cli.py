@@ -39,6 +39,11 @@ def test_a_query_prints_or_writes_its_result(built, tmp_path, capsys):
     assert pq.read_table(output)["rank_position"].to_pylist() == [2]
 
 
+def test_the_next_load_follows_the_bars_just_ingested(built, capsys):
+    assert run("query", "next_load_range", "--data", built) == 0
+    assert capsys.readouterr().out.count("2024-12-31") == 2
+
+
 def test_one_request_is_answered_as_json(built, capsys):
     def ask(*request):
         assert run("ask", *request, "--data", built) == 0
@@ -134,6 +139,8 @@ def test_failing_jobs_end_with_a_failure_status(built, tmp_path, capsys):
         assert message in capsys.readouterr().err
 
 
-def test_the_number_of_rows_shown_must_be_positive(built):
+def test_impossible_option_values_are_refused(built):
+    with pytest.raises(SystemExit):
+        run("update-gold", "--lake", built, "--from-month", 202413)
     with pytest.raises(SystemExit):
         run("query", "market_overview", "--data", built, "--limit", 0)

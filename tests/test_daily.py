@@ -10,6 +10,7 @@ from quoteloom.operators.ranking import rank_history
 from quoteloom.plans.daily import run_daily, run_log
 from quoteloom.plans.drills import PlannedStop, stopping_before
 from quoteloom.plans.gold import refresh_gold, update_gold
+from quoteloom.plans.market import StoredMarket
 from quoteloom.plans.silver import refresh_silver
 from quoteloom.queries import answers, dashboard, gold
 from quoteloom.sources.lake import append, replace
@@ -33,6 +34,7 @@ from tests.builders import (
     offer,
     panel,
     random_walk,
+    session,
     values,
     write_input,
 )
@@ -92,6 +94,8 @@ def test_an_update_reaches_back_across_any_pause_and_spares_earlier_months(lake)
         assert_gold_equals_a_rebuild(lake, grown)
         assert sorted(values(lake.read(GOLD_QUARANTINE), "asset")) == ["B", "BACK"]
     assert dict(lake.month_editions(*GOLD_TABLES).items() - earlier.items()).keys() == {"202604"}
+    priors = dict(values(StoredMarket(lake).latest_moves, "asset", "prior_date_7d"))
+    assert priors == {"A": session(596), "BACK": session(299), "NEW": None}
 
 
 def test_an_update_leaves_no_hole_when_gold_is_months_behind(lake):
