@@ -6,6 +6,7 @@ any other, and a pause in trading resets nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -91,13 +92,12 @@ def asset_features(
 
 
 def _within_reach(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Each series from a year of bars before its first wanted row on; nothing if it has none."""
     history = Window.partitionBy(*series).orderBy("date")
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        rows.withColumn("bar_no", F.row_number().over(history))
-        .withColumn("first_wanted", F.expr("min(if(is_wanted, bar_no, NULL))").over(whole))
-        .filter(f"bar_no >= first_wanted - {YEAR_BARS}")
-    )
+    first_wanted = F.expr("min(if(is_wanted, date, NULL))").over(whole)
+    a_year_later = F.coalesce(F.lead("date", YEAR_BARS).over(history), F.lit(dt.date.max))
+    return rows.withColumn("in_reach", a_year_later >= first_wanted).filter("in_reach")
 
 
 def _with_returns(rows: DataFrame, series: Sequence[str]) -> DataFrame:

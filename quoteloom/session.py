@@ -50,6 +50,7 @@ def local_session(cores: int | None = None, memory: str = "4g") -> SparkSession:
         "spark.buffer.pageSize": "4m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     }
     return build_session(f"local[{cores}]", settings)
 

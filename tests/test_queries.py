@@ -1,7 +1,9 @@
 """Every ready-made query that SQL can state, against DuckDB over the same files."""
 
+import re
 from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -178,6 +180,11 @@ def test_a_lake_finds_its_last_sessions_in_its_last_months(spark, tiny, stored,
     assert len(set(values(read, "reference_date"))) == sessions
 
 
+def test_the_documentation_lists_exactly_the_queries():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == QUERIES.keys()
+
+
 def test_each_published_top_five_is_that_of_a_rebuild_at_the_time(spark, tiny):
     picks = "rank_position, reference_date, asset, score, ranking_bucket, primary_signal"
     expected = Counter()
