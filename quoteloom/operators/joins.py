@@ -11,9 +11,6 @@ from quoteloom.functions.bars import any_null
 from quoteloom.session import max_broadcast_rows, max_group_rows
 from quoteloom.sources.scratch import materialize
 
-# A key beyond this many of the hottest holds under 0.01% of the rows, and is joined unsalted.
-_SALTED_KEYS = 10_000
-
 
 def join_lookup(
     rows: DataFrame,
@@ -31,7 +28,7 @@ def join_lookup(
     lookup, is_small = _measure(lookup, lookup_rows)
     if is_small:
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how)
+    return join_salted(rows, lookup, on, how)
 
 
 def join_even(
@@ -52,31 +49,51 @@ def join_calendar(rows: DataFrame, by_date: DataFrame, on: str, how: str = "inne
     return rows.join(F.broadcast(by_date), on, how)
 
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join with a look-up of any size, splitting every key whose rows are too many for one task.
+
+    ``key_counts`` holds the keys of ``rows`` with their ``count``, if the caller has it already.
+    """
+    on = list(on)
+    spark = rows.sparkSession
+    task_rows = max(max_group_rows(spark), 1)
+    counts = rows.groupBy(on).count() if key_counts is None else key_counts
+    hot_keys = counts.filter(F.col("count") > task_rows).select(
+        *on, F.ceil(F.col("count") / task_rows).alias("_pieces")
+    )
+    hot_key_count = hot_keys.count()
+    if not hot_key_count:
+        return rows.join(lookup.hint("merge"), on, how)
+
+    # The input partition is the salt. Unlike a hash of the row it spreads exact copies, and
+    # unlike a random number it is the same when a lost task runs again.
+    origin = F.spark_partition_id()
+    if hot_key_count <= max_broadcast_rows(spark):
+        hot_keys = F.broadcast(materialize(hot_keys))
+        pieces = F.coalesce("_pieces", F.lit(1))
+        # A null key matches nothing, so its rows may go anywhere.
+        salt = F.when(F.expr(any_null(*on)), origin).otherwise(origin % pieces).alias("_salt")
+        rows = rows.join(hot_keys, on, "left").select(*rows.columns, salt)
+        lookup = lookup.join(hot_keys, on, "left").select(
+            *lookup.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
+        )
+    else:
+        # Too many hot keys to list: each partition asks once for every key that it holds.
+        rows = materialize(rows.withColumn("_salt", origin))
+        lookup = rows.select(*on, "_salt").distinct().join(lookup.hint("merge"), on)
+    return rows.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 def _measure(lookup: DataFrame, bound: int | None) -> tuple[DataFrame, bool]:
     """The look-up, stored if it had to be counted, and whether it may be broadcast."""
     if bound is None:
         lookup = materialize(lookup)
         bound = lookup.count()
     return lookup, bound <= max_broadcast_rows(lookup.sparkSession)
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    task_rows = max(max_group_rows(rows.sparkSession), 1)
-    hot_keys = materialize(
-        rows.groupBy(on)
-        .agg(F.ceil(F.count("*") / task_rows).alias("_pieces"))
-        .filter("_pieces > 1")
-        .orderBy(F.desc("_pieces"))
-        .limit(_SALTED_KEYS)
-    )
-    pieces = F.coalesce("_pieces", F.lit(1))
-    # The input partition is the salt. Unlike a hash of the row it spreads exact copies, and
-    # unlike a random number it is the same when a lost task runs again. A null key matches
-    # nothing, so its rows may go anywhere.
-    origin = F.spark_partition_id()
-    salt = F.when(F.expr(any_null(*on)), origin).otherwise(origin % pieces).alias("_salt")
-    salted_rows = rows.join(F.broadcast(hot_keys), on, "left").select(*rows.columns, salt)
-    salted_lookup = lookup.join(F.broadcast(hot_keys), on, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
-    )
-    return salted_rows.join(salted_lookup, [*on, "_salt"], how).drop("_salt")

@@ -44,6 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and later reads take only their columns."""
+    spark = rows.sparkSession
+    folder = f"{new_workspace(spark, 'stage')}/rows"
+    rows.write.parquet(folder, compression=compression)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. They keep their partitioning and their lineage."""
