@@ -19,6 +19,7 @@ def join_lookup(
     how: str = "inner",
     *,
     lookup_rows: int | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join with a table that has one row per key, or only a few.
 
@@ -28,7 +29,7 @@ def join_lookup(
     lookup, is_small = _measure(lookup, lookup_rows)
     if is_small:
         return rows.join(F.broadcast(lookup), list(on), how)
-    return join_salted(rows, lookup, on, how)
+    return join_salted(rows, lookup, on, how, key_counts=key_counts)
 
 
 def join_even(
