@@ -44,7 +44,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def sizes_of(column: pa.Array) -> np.ndarray:
-    """The number of bytes, or of list elements, in each row. A null has none."""
+    """The bytes or list elements in each row, or in its first field. A null has none."""
+    if pa.types.is_struct(column.type):
+        return sizes_of(column.field(0))
     measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
     return measure(column).fill_null(0).to_numpy()
 
