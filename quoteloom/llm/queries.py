@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.llm.byte_bpe import with_token_ids
+from quoteloom.llm.embedding_dedup import near_duplicate_vectors
+from quoteloom.llm.minhash import near_duplicate_groups
 from quoteloom.llm.mixing import plan_mix, prose_weight, word_count
+from quoteloom.llm.neighbours import build_index, search
+from quoteloom.llm.pieces import encode_pieces
+from quoteloom.llm.pii import find_pii, train_on_corpus
+from quoteloom.llm.pii_patterns import BASE_PATTERNS
+from quoteloom.llm.quality import classify
 from quoteloom.llm.secret_scan import BASE_RULES, scan_secrets
 from quoteloom.llm.sharding import assign_shards, write_shards
 from quoteloom.llm.spans import span_text
@@ -18,6 +25,7 @@ from quoteloom.sources.scratch import new_workspace, stage
 SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 SHARDS = 64
+PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_BPE = "byte_bpe_50k.json"
 END_ID = 2
 
@@ -27,6 +35,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether decoding them gives its text back."""
+    coded = encode_pieces(read_table(spark, folder, "documents"), PIECE_MODEL)
+    return coded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "is_lossless")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
     text = F.col("text")
@@ -49,6 +63,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def text_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document, linking those that share 85% of their five-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), threshold=0.85)
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each embedding and its number of links, which need a cosine of 0.95."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good and to be toxic, and whether to keep it."""
+    scored = classify(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return scored.select("doc_id", "quality_score", "toxic_score", "kept")
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Tokenize the documents into a Huffman-coded store, and describe each as it is read back."""
     store = f"{new_workspace(spark, 'tokens')}/store"
@@ -75,6 +105,20 @@ def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None)
     return found.select("doc_id", *_span_summary(kinds, base, F.col("secrets")))
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    return search(build_index(vectors), vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document."""
+    docs = read_table(spark, folder, "documents")
+    base = F.filter("pii", lambda span: span.is_base)
+    summary = _span_summary(list(BASE_PATTERNS), base, F.col("pii"))
+    return find_pii(docs, train_on_corpus(docs)).select("doc_id", *summary)
+
+
 def _span_summary(kinds: Sequence[str], base: Column, every: Column) -> list[Column]:
     """The number of base spans of each kind, a digest of them, and all spans as text."""
 
