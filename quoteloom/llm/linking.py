@@ -65,8 +65,12 @@ def link_similar(rows: DataFrame, matcher: Matcher, *, count_links: bool = False
     results = _leaders(items, stars, links)
     if count_links:
         results = results.join(_link_counts(items, stars, links).hint("merge"), "node")
-    found = join_salted(sketched, results.drop("node"), ["digest"], key_counts=copies)
-    return found.drop("digest", "address", "bytes", "sketch")
+    alone = sketched.withColumn("address", F.when(F.isnull("sketch"), F.col("address")))
+    return (
+        join_salted(alone, results.drop("node"), ["digest"], key_counts=copies)
+        .withColumn("leader", F.coalesce("address", "leader"))
+        .drop("digest", "address", "bytes", "sketch")
+    )
 
 
 def row_address(key: Column, payload: Column) -> Column:
