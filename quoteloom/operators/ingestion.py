@@ -1,8 +1,8 @@
 """Deciding which of the provider's bars enter Bronze.
 
-A *response* is what one collection run fetched for one ticker. An asset's *mark* is the newest
-timestamp stored for it. Rows up to the mark are ignored; the rest of a response is appended if all
-of it is sound, and rejected whole otherwise.
+A *response* is what one collection run fetched for one ticker, or one downloaded file. An asset's
+*mark* is the newest timestamp stored for it. Rows up to the mark are ignored; the rest of a
+response is appended if all of it is sound, and rejected whole otherwise.
 """
 
 from __future__ import annotations
@@ -40,7 +40,9 @@ DELIVERY_FAULTS = (
     "price_range",
 )
 
+# What identifies a response of either kind. A ticker's responses are applied in this order.
 RESPONSE = ("run_date", "ticker")
+FILE_RESPONSE = ("fetched_at", "file_id", "ticker")
 
 
 def normalise_bars(provider_bars: DataFrame) -> DataFrame:
@@ -80,7 +82,9 @@ def faults_by_timestamp(bars: DataFrame, delivery: Sequence[str]) -> DataFrame:
     )
 
 
-def judge_responses(bars: DataFrame, catalog: DataFrame, marks: DataFrame) -> DataFrame:
+def judge_responses(
+    bars: DataFrame, catalog: DataFrame, marks: DataFrame, response: Sequence[str] = RESPONSE
+) -> DataFrame:
     """One row per response of a watched ticker: ``mark_before``, ``outcome`` and ``failed_rule``.
 
     Each verdict depends on the mark that the runs before it left. To judge any number of runs in
@@ -90,24 +94,24 @@ def judge_responses(bars: DataFrame, catalog: DataFrame, marks: DataFrame) -> Da
     # An undated row is older than every mark: it counts only for an asset that has none.
     moment = "coalesce(date, TIMESTAMP_NTZ '0001-01-01 00:00:00')"
     summaries = (
-        faults_by_timestamp(bars, RESPONSE)
-        .groupBy(*RESPONSE)
+        faults_by_timestamp(bars, response)
+        .groupBy(*response)
         .agg(
             F.max("date").alias("newest"),
             *(F.expr(f"max({moment}) FILTER (WHERE {f} > 0)").alias(f) for f in DELIVERY_FAULTS),
         )
         .withColumn("newest_fault", F.greatest(*DELIVERY_FAULTS))
     )
-    summary = F.struct("run_date", "newest", "newest_fault", *DELIVERY_FAULTS)
+    summary = F.struct(*response, "newest", "newest_fault", *DELIVERY_FAULTS)
     judged = (
         summaries.groupBy("ticker")
         .agg(F.sort_array(F.collect_list(summary)).alias("runs"))
         .join(catalog.select("asset", "ticker"), "ticker")
         .join(marks, "asset", "left")
         .withColumn("marks", F.aggregate("runs", F.array("mark"), _append_next_mark))
-        .select("asset", "ticker", F.inline(F.arrays_zip("runs", "marks")))
+        .select("asset", F.inline(F.arrays_zip("runs", "marks")))
         .filter("runs IS NOT NULL")
-        .select("asset", "ticker", "runs.*", F.col("marks").alias("mark_before"))
+        .select("asset", "runs.*", F.col("marks").alias("mark_before"))
     )
     failed_rule = first_match(
         {f: f"coalesce({f} > mark_before, {f} IS NOT NULL)" for f in DELIVERY_FAULTS}
@@ -120,14 +124,24 @@ def judge_responses(bars: DataFrame, catalog: DataFrame, marks: DataFrame) -> Da
         "nothing_new",
     )
     return judged.withColumn("failed_rule", failed_rule).select(
-        *RESPONSE, "asset", "mark_before", "newest", "failed_rule", outcome.alias("outcome")
+        *response, "asset", "mark_before", "newest", "failed_rule", outcome.alias("outcome")
     )
 
 
-def with_fates(bars: DataFrame, verdicts: DataFrame, verdict_rows: int | None = None) -> DataFrame:
+def with_fates(
+    bars: DataFrame, verdicts: DataFrame, on: Sequence[str], verdict_rows: int | None = None
+) -> DataFrame:
     """The bars of watched tickers, each with its ``fate``: ignored, rejected or written."""
+    verdicts = verdicts.select(*on, "asset", "mark_before", "failed_rule", "outcome")
     fate = F.expr("if(mark_before IS NULL OR date > mark_before, outcome, 'ignored')")
-    return join_lookup(bars, verdicts, RESPONSE, lookup_rows=verdict_rows).withColumn("fate", fate)
+    return join_lookup(bars, verdicts, on, lookup_rows=verdict_rows).withColumn("fate", fate)
+
+
+def fate_counts() -> dict[str, Column]:
+    """Aggregates that count the fetched rows, and those with each fate."""
+    fates = ("ignored", "rejected", "written")
+    by_fate = {f"{fate}_rows": F.count_if(F.col("fate") == fate) for fate in fates}
+    return {"fetched_rows": F.count("*"), **by_fate}
 
 
 def advance_marks(marks: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -140,13 +154,7 @@ def load_audit(
     fates: DataFrame, catalog: DataFrame, marks: DataFrame, runs: Sequence[dt.date]
 ) -> DataFrame:
     """Account for every run and watched asset, including those for which nothing came."""
-    counts = {
-        "fetched_rows": F.count("*"),
-        **{
-            f"{fate}_rows": F.count_if(F.col("fate") == fate)
-            for fate in ("ignored", "rejected", "written")
-        },
-    }
+    counts = fate_counts()
     responses = fates.groupBy("asset", "run_date", "outcome").agg(
         *(count.alias(name) for name, count in counts.items()),
         F.expr("max(date) FILTER (WHERE fate = 'written')").alias("newest"),

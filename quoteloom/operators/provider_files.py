@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from quoteloom.functions.bars import any_of
 from quoteloom.functions.choices import first_match
 from quoteloom.functions.text import parse_double, parse_whole
-from quoteloom.functions.times import instant_at, parse_utc_time
-from quoteloom.operators.ingestion import DELIVERY_FAULTS, RESPONSE, faults_by_timestamp
+from quoteloom.functions.times import parse_utc_time
+from quoteloom.operators.ingestion import (
+    DELIVERY_FAULTS,
+    FILE_RESPONSE,
+    fate_counts,
+    faults_by_timestamp,
+)
 from quoteloom.operators.joins import join_lookup
-from quoteloom.operators.ordering import first_row
-from quoteloom.tables import FILE_BARS, PRICES, PROVIDER_BARS
+from quoteloom.tables import FILE_BARS, PRICES
 
 # The provider's heading for each Bronze column.
 HEADINGS = {
@@ -93,18 +97,17 @@ def file_bars(opened: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def as_provider_bars(opened: DataFrame) -> DataFrame:
-    """The downloads as collection runs, ready for ingestion.
-
-    Each day of downloads is a run. A ticker that was fetched again on the same day is answered by
-    its newest usable file.
-    """
-    usable = opened.filter("refusal IS NULL").withColumn("run_date", F.expr("date(fetched_at)"))
-    responses = first_row(usable, RESPONSE, [F.desc("fetched_at"), F.desc("file_id")])
-    return (
-        file_bars(responses, "run_date")
-        .withColumns({"date": instant_at(F.col("date")), "has_adj_close": F.lit(True)})
-        .select(PROVIDER_BARS.columns)
+def file_outcomes(opened: DataFrame, fates: DataFrame) -> DataFrame:
+    """One row per file: refused, rejected, nothing_new or written, why, and the rows concerned."""
+    counts = fate_counts()
+    judged = fates.groupBy("file_id", "outcome", "failed_rule").agg(
+        *(count.alias(name) for name, count in counts.items())
+    )
+    return opened.join(judged, "file_id", "left").select(
+        *FILE_RESPONSE,
+        F.coalesce("outcome", F.lit("refused")).alias("outcome"),
+        F.coalesce("refusal", "failed_rule").alias("reason"),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
     )
 
 

@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from quoteloom import tables
 from quoteloom.errors import ConcurrentWriteError, MissingInputError, RejectedResponseError
 from quoteloom.operators import ingestion, provider_files
-from quoteloom.sources.inputs import require_rows
+from quoteloom.operators.ordering import top_rows
+from quoteloom.sources.inputs import no_rows, require_rows
 from quoteloom.sources.lake import Lake, Notes, Write, append, replace
 from quoteloom.sources.legacy_bronze import count_legacy_rows, read_legacy_bronze
 from quoteloom.sources.scratch import materialize
 
 FINISHED_RUNS = "finished_runs"
+LOADS_APPLIED = "loads_applied"
+
+# A ticker's files depend on each other, so a longer backlog of one ticker takes several passes.
+FILES_PER_PASS = 1000
 
 
 @dataclass(frozen=True)
@@ -63,6 +68,11 @@ def finished_runs(lake: Lake) -> list[str]:
     return lake.note(FINISHED_RUNS, [])
 
 
+def loads_applied(lake: Lake) -> int:
+    """How often runs or files have been added to Bronze."""
+    return lake.note(LOADS_APPLIED, 0)
+
+
 def pending_runs(lake: Lake, provider_bars: DataFrame) -> list[dt.date]:
     """The runs that have landed but are not applied yet."""
     finished = set(finished_runs(lake))
@@ -84,7 +94,7 @@ def prepare_load(
     bars = ingestion.normalise_bars(provider_bars.filter(F.col("run_date").isin(*runs)))
     marks = stored_marks(lake)
     verdicts = materialize(ingestion.judge_responses(bars, catalog, marks))
-    fates = ingestion.with_fates(bars, verdicts, verdict_rows=universe * len(runs))
+    fates = ingestion.with_fates(bars, verdicts, ingestion.RESPONSE, universe * len(runs))
     accepted = fates.filter("fate = 'written'").select("run_date", *tables.BRONZE_PRICES.columns)
     writes = (
         append(tables.BRONZE_PRICES, accepted),
@@ -99,7 +109,8 @@ def publish_load(lake: Lake, load: Load, *also: Write, notes: Notes | None = Non
     """Store a load and mark its runs finished, in one step with any other writes and notes."""
     if load.runs:
         finished = sorted([*finished_runs(lake), *(run.isoformat() for run in load.runs)])
-        lake.publish(*load.writes, *also, notes={**(notes or {}), FINISHED_RUNS: finished})
+        progress = {FINISHED_RUNS: finished, LOADS_APPLIED: loads_applied(lake) + 1}
+        lake.publish(*load.writes, *also, notes={**(notes or {}), **progress})
 
 
 def load_files(lake: Lake, files: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -115,11 +126,21 @@ def load_files(lake: Lake, files: DataFrame, catalog: DataFrame) -> DataFrame:
 def ingest_files(
     lake: Lake, files: DataFrame, catalog: DataFrame, *, strict: bool = False
 ) -> DataFrame:
-    """Like ``ingest``, from downloaded files. Those that are refused are listed in the lake."""
-    opened = materialize(provider_files.open_files(files, catalog, catalog.count()))
-    lake.publish(replace(tables.REFUSED_FILES, provider_files.refused_files(opened)))
-    bars = materialize(provider_files.as_provider_bars(opened))
-    return ingest(lake, bars, catalog, strict=strict)
+    """Apply the downloads that have no outcome yet, oldest first; return the appended bars.
+
+    Each file is a response of its own, judged against the mark that the files before it left. Its
+    outcome is stored together with its bars, so it is applied exactly once, however late it lands.
+    With ``strict``, the job stores the files before the first rejected one, and then fails.
+    """
+    universe = require_rows(catalog, tables.ASSET_CATALOG).count()
+    appended = no_rows(lake.spark, tables.FILE_BARS)
+    while True:
+        pending = files.join(lake.read_or_empty(tables.FILE_OUTCOMES), "file_id", "left_anti")
+        due = top_rows(pending, "place", ["ticker"], ingestion.FILE_RESPONSE, FILES_PER_PASS)
+        opened = materialize(provider_files.open_files(due, catalog, universe))
+        if opened.isEmpty():
+            return appended
+        appended = appended.unionByName(_apply_files(lake, opened, catalog, strict))
 
 
 def migrate(lake: Lake, old_store: str) -> None:
@@ -134,3 +155,27 @@ def migrate(lake: Lake, old_store: str) -> None:
         raise MissingInputError(f"the store at {old_store} is empty")
     rows = read_legacy_bronze(lake.spark, old_store)
     lake.publish(append(tables.BRONZE_PRICES, rows, expected_rows=old_rows))
+
+
+def _apply_files(lake: Lake, opened: DataFrame, catalog: DataFrame, strict: bool) -> DataFrame:
+    bars = provider_files.file_bars(opened, "fetched_at").drop("asset")
+    marks = stored_marks(lake)
+    verdicts = materialize(ingestion.judge_responses(bars, catalog, marks, ingestion.FILE_RESPONSE))
+    rejected = verdicts.filter("outcome = 'rejected'")
+    if strict and (first := rejected.orderBy(*ingestion.FILE_RESPONSE).first()):
+        turn = F.struct(*ingestion.FILE_RESPONSE)
+        _apply_files(lake, opened.filter(turn < rejected.agg(F.min(turn)).scalar()), catalog, False)
+        raise RejectedResponseError(
+            f"file {first.file_id}: the response for {first.asset} breaks {first.failed_rule}"
+        )
+    fates = ingestion.with_fates(bars, verdicts, ["file_id"], verdicts.count())
+    accepted = fates.filter("fate = 'written'").select(tables.FILE_BARS.columns)
+    quarantined = fates.filter("fate = 'rejected'").withColumn("run_date", F.to_date("fetched_at"))
+    lake.publish(
+        append(tables.BRONZE_PRICES, accepted),
+        append(tables.BRONZE_QUARANTINE, quarantined),
+        append(tables.FILE_OUTCOMES, provider_files.file_outcomes(opened, fates)),
+        replace(tables.BRONZE_MARKS, ingestion.advance_marks(marks, verdicts)),
+        notes={LOADS_APPLIED: loads_applied(lake) + 1},
+    )
+    return accepted

@@ -1,8 +1,10 @@
+-- Each ticker's nth usable file stands in for its response in the nth collection run.
 -- uses: provider_file_load
 WITH provider_bars AS (
-    SELECT fetched_at::DATE AS run_date, ticker, date, open, high, low, close, adj_close, volume,
-           true AS has_adj_close
+    SELECT *, true AS has_adj_close,
+           DATE '2000-01-01'
+               + (dense_rank() OVER (PARTITION BY ticker ORDER BY fetched_at, file_id))::INT AS run_date
     FROM provider_file_load JOIN provider_files USING (file_id, ticker)
-    QUALIFY rank() OVER (PARTITION BY run_date, ticker ORDER BY fetched_at DESC, file_id DESC) = 1
 )
-FROM ({{bronze_ingest}})
+SELECT file_id, row_no, appended.* EXCLUDE (run_date)
+FROM ({{bronze_ingest}}) appended JOIN provider_bars USING (run_date, ticker, date)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.plans.bronze import finished_runs, pending_runs, prepare_load, publish_load
+from quoteloom.plans.bronze import loads_applied, pending_runs, prepare_load, publish_load
 from quoteloom.sources.lake import Lake
 from quoteloom.streaming.landing import read_landing, start_stream
 from quoteloom.streaming.views import LiveView
@@ -37,8 +37,8 @@ def follow_provider_runs(
         prime_views()
         load = prepare_load(lake, bars, catalog, runs)
         writes = [write for view in views for write in view.advance(lake, load, catalog)]
-        runs_seen = len(finished_runs(lake)) + len(runs)
-        publish_load(lake, load, *writes, notes={view.progress: runs_seen for view in views})
+        loads = loads_applied(lake) + 1
+        publish_load(lake, load, *writes, notes={view.progress: loads for view in views})
 
     prime_views()
     bars = read_landing(lake.spark, landing, PROVIDER_BARS)

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from quoteloom.functions.bars import all_positive_finite
 from quoteloom.operators import cleaning
 from quoteloom.operators.features import IS_PRICED, YEAR_BARS, asset_features
-from quoteloom.operators.joins import join_calendar, join_lookup
+from quoteloom.operators.joins import join_lookup
 from quoteloom.operators.ranking import IS_TOP_FIVE, with_ranks
 from quoteloom.operators.scoring import V1
 from quoteloom.operators.status import with_status
-from quoteloom.plans.bronze import Load, finished_runs, stored_marks
+from quoteloom.plans.bronze import Load, loads_applied, stored_marks
 from quoteloom.reports.periods import DROP_DAYS, DROP_THRESHOLD
 from quoteloom.sources.lake import Lake, Write, append, replace
 from quoteloom.sources.scratch import materialize
@@ -54,13 +54,13 @@ class LiveView(ABC):
 
     @property
     def progress(self) -> str:
-        """The name of the lake note that counts the runs this view has seen."""
-        return f"{self.output.name}_runs"
+        """The name of the lake note that counts the loads this view has seen."""
+        return f"{self.output.name}_loads"
 
     def prime(self, lake: Lake, catalog: DataFrame) -> None:
-        """Start from the stored history if the view is new, or if it has missed some runs."""
-        runs_seen = len(finished_runs(lake))
-        if lake.note(self.progress) != runs_seen:
+        """Start from the stored history if the view is new, or if it has missed some loads."""
+        loads = loads_applied(lake)
+        if lake.note(self.progress) != loads:
             known = self.from_history(lake.read_or_empty(BRONZE_PRICES), catalog)
         elif len(lake.folders(self.memory)) >= MAX_MEMORY_FOLDERS:
             known = lake.read(self.memory)
@@ -68,7 +68,7 @@ class LiveView(ABC):
             return
         memory = materialize(self.condense(known, stored_marks(lake), catalog))
         writes = [replace(self.memory, memory), *self.opening_writes(memory, catalog)]
-        lake.publish(*writes, notes={self.progress: runs_seen})
+        lake.publish(*writes, notes={self.progress: loads})
 
     def advance(self, lake: Lake, load: Load, catalog: DataFrame) -> list[Write]:
         """The writes that take the view past the runs of ``load``."""
@@ -174,7 +174,7 @@ class DailyTopFive(_YearOfDays):
         bars = self.known_bars(lake, load).withColumn("run_date", F.explode(knowing_runs))
         prices = materialize(cleaning.accepted_days(cleaning.judge_days(bars, catalog, run), run))
         latest = prices.filter(IS_PRICED).groupBy(run).agg(F.max("date").alias("latest_date"))
-        panel = with_status(join_calendar(prices, latest, "run_date"), within=run)
+        panel = with_status(join_lookup(prices, latest, ["run_date"]), within=run)
         features = asset_features(panel, wanted=F.expr("date = latest_date"), within=run)
         ranked = with_ranks(features, catalog.count(), dataclasses.replace(V1, peers=tuple(run)))
         return append(self.output, ranked.filter(IS_TOP_FIVE))

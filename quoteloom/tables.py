@@ -131,6 +131,17 @@ FILE_BARS = Table(
 REFUSED_FILES = Table(
     "refused_files", {"file_id": BIGINT, **_each(STRING, "ticker", "reason")}, key=("file_id",)
 )
+FILE_OUTCOMES = Table(
+    "file_outcomes",
+    {
+        "file_id": BIGINT,
+        "ticker": STRING,
+        "fetched_at": UTC_TIME,
+        **_each(STRING, "outcome", "reason"),
+        **_each(BIGINT, "fetched_rows", "ignored_rows", "rejected_rows", "written_rows"),
+    },
+    key=("file_id",),
+)
 
 # Silver: one trusted bar per asset and day
 
