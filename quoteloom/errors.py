@@ -33,6 +33,10 @@ class ConcurrentWriteError(QuoteloomError):
     """Another job changed a table between this job's read and its write."""
 
 
+class NotSettledError(QuoteloomError):
+    """An iterative model did not converge."""
+
+
 class NotReadyError(QuoteloomError):
     """Tables that an earlier job must publish are not there yet."""
 

@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.errors import NotSettledError
 from quoteloom.operators.scoring import IS_SCORED
 from quoteloom.session import run_together
 from quoteloom.sources.lake import Lake, replace
@@ -80,9 +81,9 @@ def _settle(points: DataFrame, centres: list[Point], clusters: int) -> list[Poin
             means += _first_points(off_centre.orderBy(F.desc("distance"), *AXES), 1)
         moves = (abs(a - b) for old, new in zip(centres, means) for a, b in zip(old, new))
         if not means or (len(means) == len(centres) and max(moves) < _SETTLED):
-            break
+            return centres
         centres = means
-    return centres
+    raise NotSettledError(f"the profile centres still move after {_MAX_PASSES} passes")
 
 
 def _first_points(rows: DataFrame, count: int) -> list[Point]:

@@ -4,6 +4,7 @@ The model is each asset's habit: the median and robust spread of its daily move,
 and how often a day passes without a new quote. Medians are not misled by the very bars being
 sought, and a short history borrows from the market's habit. A bar is flagged as:
 
+``unusable_price``    a price of zero or infinity; such bars take no part in any habit
 ``price_spike``       an extreme move that the next bar undoes
 ``unadjusted_split``  an extreme, lasting move by a usual split ratio
 ``price_jump``        any other extreme move
@@ -21,7 +22,7 @@ from quoteloom.functions.bars import all_positive_finite
 from quoteloom.functions.choices import first_match
 from quoteloom.sources.lake import Lake, replace
 from quoteloom.sources.scratch import materialize
-from quoteloom.tables import BIGINT, DOUBLE, STRING, Table
+from quoteloom.tables import BIGINT, DOUBLE, PRICES, STRING, Table
 
 SPLIT_RATIOS = (2, 3, 4, 5, 8, 10, 20, 25, 50, 100)
 
@@ -32,6 +33,8 @@ FROZEN_ODDS_DIGITS = 6.0
 # The market's habit counts as much as this many of the asset's own bars.
 PRIOR_BARS = 20
 
+_IS_USABLE = all_positive_finite(*PRICES)
+
 # Each learned figure's aggregate over an asset's bars, and the least value that it may take.
 _HABITS = {
     "move_scale": ("1.4826 * median(abs(nullif(move, 0)))", 0.002),
@@ -48,7 +51,7 @@ BAR_HABITS = Table(
 
 
 def measure_bars(prices: DataFrame) -> DataFrame:
-    """Describe each bar on log scales, and count how often its quote has been repeated."""
+    """Describe each usable bar on log scales, and count how often its quote has been repeated."""
     history = Window.partitionBy("asset").orderBy("date")
     quote = F.struct("open", "high", "low", "close")
     # A move after a pause covers several sessions, and may be larger by the root of their number.
@@ -56,7 +59,7 @@ def measure_bars(prices: DataFrame) -> DataFrame:
     sessions = F.greatest(F.floor(pause * 5 / 7) - 1, F.lit(1))
     last_new_quote = F.expr("max(if(is_new_quote, bar_no, 0))").over(history)
     return (
-        prices.filter(all_positive_finite("low", "high", "adj_close"))
+        prices.filter(_IS_USABLE)
         .withColumns(
             {
                 "previous_adj_close": F.lag("adj_close").over(history),
@@ -133,6 +136,11 @@ def flag_bars(measured: DataFrame, habits: DataFrame) -> DataFrame:
 
 def find_suspect_bars(lake: Lake, prices: DataFrame) -> DataFrame:
     """Learn and store the habits of all assets, then judge every bar by the stored model."""
+    prices = materialize(prices.select("asset", "date", *PRICES, "volume"))
     measured = materialize(measure_bars(prices))
     lake.publish(replace(BAR_HABITS, learn_habits(measured)))
-    return flag_bars(measured, lake.read(BAR_HABITS))
+    unusable = prices.filter(f"NOT {_IS_USABLE}").selectExpr(
+        "asset", "date", "'unusable_price' AS reason", "1D AS severity", "adj_close", "volume"
+    )
+    flagged = flag_bars(measured, lake.read(BAR_HABITS))
+    return flagged.unionByName(unusable, allowMissingColumns=True)

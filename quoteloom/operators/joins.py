@@ -45,11 +45,6 @@ def join_even(
     return rows.join(lookup.hint("broadcast" if is_small else "merge"), list(on), how)
 
 
-def join_calendar(rows: DataFrame, by_date: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join with a table of one row per date, which the calendar keeps small enough to broadcast."""
-    return rows.join(F.broadcast(by_date), on, how)
-
-
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,

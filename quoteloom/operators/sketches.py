@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.operators.joins import join_calendar
+from quoteloom.operators.joins import join_lookup
+from quoteloom.sources.scratch import materialize
 
 _SKETCH_ACCURACY = 1000
 
@@ -24,7 +25,7 @@ def with_approximate_percentiles(
     cuts = 2**depth - 1
     grid = [(index + 0.5) / cuts for index in range(cuts)]
     values = list(columns.values())
-    quantiles = (
+    quantiles = materialize(
         rows.groupBy(date)
         .agg(
             F.count("*").alias("_size"),
@@ -32,7 +33,8 @@ def with_approximate_percentiles(
         )
         .withColumns({f"{x}_reach": _cuts_up_to_each_cut(x) for x in values})
     )
-    placed = join_calendar(rows, quantiles, date)
+    # A date's row is as large as one ordinary look-up row for each of its cuts.
+    placed = join_lookup(rows, quantiles, [date], lookup_rows=quantiles.count() * cuts)
     placed = placed.withColumns({f"{x}_below": _cuts_below(x, depth) for x in values})
     return placed.select(*rows.columns, *(_estimate(x).alias(name) for name, x in columns.items()))
 

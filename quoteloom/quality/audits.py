@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.bars import any_null, nan_prices_to_null
 from quoteloom.functions.choices import first_match
-from quoteloom.operators.joins import join_calendar
+from quoteloom.operators.joins import join_lookup
 from quoteloom.operators.sessions import session_calendar
+from quoteloom.sources.scratch import materialize
 
 
 def audit_bronze(bronze: DataFrame) -> DataFrame:
@@ -39,10 +40,10 @@ def audit_bronze(bronze: DataFrame) -> DataFrame:
 
 def session_coverage(prices: DataFrame, catalog: DataFrame) -> DataFrame:
     """How complete and fresh each watched asset is, against the days on which anything traded."""
-    days = prices.select("asset", "date")
+    days = materialize(prices.select("asset", "date"))
     previous = F.lag("session_no").over(Window.partitionBy("asset").orderBy("date"))
     coverage = (
-        join_calendar(days, session_calendar(days, "date"), "date")
+        join_lookup(days, session_calendar(days, "date"), ["date"])
         .withColumn("skipped", F.coalesce(F.col("session_no") - previous - 1, F.lit(0)))
         .groupBy("asset")
         .agg(

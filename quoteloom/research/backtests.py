@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.operators.joins import join_calendar
+from quoteloom.operators.joins import join_lookup
 from quoteloom.operators.ordering import first_row, medians, with_percentiles, with_position
 from quoteloom.operators.ranking import IS_TOP_FIVE
 from quoteloom.operators.scoring import (
@@ -63,7 +63,7 @@ def month_end_picks(features: DataFrame, universe: int | None = None, count: int
     )
     # An asset that did not trade in the following month is still at its price.
     outcome = "if(next_month = following_month, change, if(following_month IS NULL, NULL, 0D))"
-    candidates = join_calendar(closing, month_ends, "reference_date").withColumn(
+    candidates = join_lookup(closing, month_ends, ["reference_date"]).withColumn(
         "next_month_return", F.expr(outcome)
     )
     benchmarks = (
@@ -73,7 +73,7 @@ def month_end_picks(features: DataFrame, universe: int | None = None, count: int
     )
     scores = score_factors(candidates, universe, keep=["next_month_return"])
     picks = _with_rank(scores, universe).filter(F.col("rank_position") <= count)
-    return join_calendar(picks, benchmarks, "reference_date").select(
+    return join_lookup(picks, benchmarks, ["reference_date"]).select(
         "reference_date", "rank_position", "asset", "score", "next_month_return", "benchmark_return"
     )
 
@@ -89,7 +89,7 @@ def top_five_spells(ranking: DataFrame) -> DataFrame:
     stays = Window.partitionBy("asset").orderBy("session_no")
     calendar = session_calendar(leaders, "reference_date")
     return (
-        join_calendar(leaders.filter(IS_TOP_FIVE), calendar, "reference_date")
+        join_lookup(leaders.filter(IS_TOP_FIVE), calendar, ["reference_date"])
         .withColumn("spell", F.col("session_no") - F.row_number().over(stays))
         .groupBy("asset", "spell")
         .agg(
@@ -115,7 +115,7 @@ def quintile_returns(features: DataFrame, universe: int | None = None) -> DataFr
     )
     sizes = ranked.groupBy("reference_date").agg(F.count("*").alias("assets"))
     outcomes = (
-        join_calendar(ranked, sizes, "reference_date")
+        join_lookup(ranked, sizes, ["reference_date"])
         .filter(f"assets >= {MIN_CROSS_SECTION} AND forward_return IS NOT NULL")
         .withColumn("reference_year", F.year("reference_date"))
         .withColumn("quintile", F.expr("int(5L * (rank_position - 1) div assets) + 1"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.operators.joins import join_calendar, join_lookup
+from quoteloom.operators.joins import join_lookup
 from quoteloom.operators.scoring import IS_SCORED
 from quoteloom.operators.sessions import session_calendar
 from quoteloom.sources.scratch import materialize
@@ -37,7 +37,7 @@ def return_vectors(recent_features: DataFrame) -> DataFrame:
     )
     entry = "struct(session_no, coalesce(daily_return, 0D) AS value)"
     sparse = (
-        join_calendar(rows, session_calendar(rows, "reference_date"), "reference_date")
+        join_lookup(rows, session_calendar(rows, "reference_date"), ["reference_date"])
         .groupBy("asset")
         .agg(
             F.expr(f"collect_list({entry}) AS entries"),

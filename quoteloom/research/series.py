@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.operators.joins import join_calendar
+from quoteloom.operators.joins import join_lookup
 from quoteloom.operators.rolling import TrailingStats
 from quoteloom.sources.scratch import materialize
 
@@ -78,7 +78,7 @@ def market_beta(features: DataFrame, bars: int = 90) -> DataFrame:
     market = returns.groupBy("reference_date").agg(F.avg("daily_return").alias("market_return"))
     last = TrailingStats(["asset"], "reference_date")
     moments = last.attach(
-        join_calendar(returns, market, "reference_date"),
+        join_lookup(returns, market, ["reference_date"]),
         {
             "joint": last.covariance("daily_return", "market_return", bars),
             "own": last.variance("daily_return", bars),

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.errors import NotSettledError
 from quoteloom.models import drop_risk, profiles, score_weights, suspect_bars
 from quoteloom.plans.market import open_market
 from quoteloom.queries.definitions import definition
@@ -111,17 +112,24 @@ def test_profiles_are_tight_settled_and_numbered_by_volatility(lake, points):
     np.testing.assert_allclose(stored[list(profiles.AXES)], means, atol=1e-9)
 
 
+def test_centres_that_do_not_settle_are_an_error(lake, monkeypatch):
+    monkeypatch.setattr(profiles, "_MAX_PASSES", 1)
+    with pytest.raises(NotSettledError):
+        profiles.learn_profiles(lake, scored_points(np.random.default_rng(1).normal(size=(300, 3))))
+
+
 def test_no_scored_assets_give_no_profiles(lake):
     assert profiles.learn_profiles(lake, scored_points([])).isEmpty()
 
 
 def test_planted_faults_are_found_and_ordinary_bars_are_not(lake):
-    # Made-up histories, six of them corrupted on purpose at session 200.
+    # Made-up histories, eight of them corrupted on purpose at session 200.
     walks = pd.DataFrame({f"A{seed}": random_walk(seed, 400) for seed in range(30)})
     walks.loc[200:, "A0"] /= 2
     walks.loc[200, "A1"] *= 1.6
     walks.loc[200:, "A2"] *= 0.7
     walks.loc[197:200, "A3"] = walks.A3[196]
+    walks.loc[200, ["A6", "A7"]] = 0, np.inf
     bars = {asset: history(asset, walks[asset]) for asset in walks}
     bars["A4"][200]["high"] *= 3
     bars["A5"][200]["volume"] = 10**7
@@ -135,6 +143,8 @@ def test_planted_faults_are_found_and_ordinary_bars_are_not(lake):
         ("A3", "frozen_quote"),
         ("A4", "wide_range"),
         ("A5", "volume_spike"),
+        ("A6", "unusable_price"),
+        ("A7", "unusable_price"),
     ]
     assert set(values(flagged.filter(F.col("date") != session(200)), "asset")) <= {"A3"}
     assert len(multiset(lake.read(suspect_bars.BAR_HABITS))) == 30
