@@ -49,16 +49,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a file that readers see whole or not at all. False if the name is already taken."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small UTF-8 file."""
     system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    stream = system.create(location)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    return not system.exists(location) and system.rename(draft, location)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file that readers see whole or not at all. False if the name is already taken."""
+    system, location = _locate(spark, path)
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    return not system.exists(location) and system.rename(_locate(spark, draft)[1], location)
 
 
 def create_transient_folder(spark: SparkSession, parent: str, label: str) -> str:

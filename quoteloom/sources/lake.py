@@ -13,6 +13,7 @@ clear away.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
@@ -92,6 +93,10 @@ class Lake:
     def has(self, table: Table) -> bool:
         return table.name in self._manifest["tables"]
 
+    def changed_in(self, table: Table) -> int:
+        """The version that last wrote the table, or 0."""
+        return self._manifest["changed"].get(table.name, 0)
+
     def require(self, *tables: Table) -> None:
         """Fail, naming each of the tables that was never published."""
         missing = [table.name for table in tables if not self.has(table)]
@@ -114,13 +119,20 @@ class Lake:
                 editions[month] = editions.get(month, "") + part["batch"]
         return editions
 
-    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
-        """The table's current rows. With ``months``, the folders of other months are not read."""
+    def read(
+        self, table: Table, months: Collection[int] | None = None, *, exact: bool = False
+    ) -> DataFrame:
+        """The table's current rows. With ``months``, the folders of other months are not read.
+
+        With ``exact``, adopted files may have no further columns. Those written here never do.
+        """
         self.require(table)
         parts = self._parts(table)
-        pieces = [self._read_adopted(table, part, months) for part in parts if "path" in part]
+        adopted = (part["path"] for part in parts if "path" in part)
+        pieces = [read_parquet(self.spark, path, table, exact=exact) for path in adopted]
         batches = [part for part in parts if "batch" in part]
         if months is not None:
+            pieces = [rows.filter(month_number(table.dated_by).isin(*months)) for rows in pieces]
             batches = [part for part in batches if set(part["months"]).intersection(months)]
         if batches:
             pieces.append(self._read_batches(table, batches, months))
@@ -154,7 +166,11 @@ class Lake:
         self._commit(tables, notes or {})
 
     def unused_folders(self) -> list[str]:
-        """The folders of earlier editions, of replaced months and of unfinished writes."""
+        """The folders of earlier editions, of replaced months and of failed writes.
+
+        A write counts as failed only once its table has changed since it began, for then it can
+        never be published. So no folder that a running job may still publish is listed.
+        """
         unused = []
         for name in files.list_names(self.spark, self.root):
             parts = self._manifest["tables"].get(name, ())
@@ -164,8 +180,9 @@ class Lake:
                 if replaced := used.get(batch, {}).get("replaced"):
                     stored = self._month_folders(folder)
                     unused += [stored[month] for month in sorted(replaced) if month in stored]
-                elif batch.startswith("batch=") and batch not in used:
-                    unused.append(folder)
+                elif batch not in used and (begun := re.match(r"batch=(\d+)-", batch)):
+                    if int(begun[1]) <= self._manifest["changed"].get(name, 0):
+                        unused.append(folder)
         return unused
 
     def _parts(self, table: Table) -> list[dict]:
@@ -174,10 +191,6 @@ class Lake:
     def _folder(self, table: Table, part: dict) -> str:
         return part.get("path") or f"{self.root}/{table.name}/batch={part['batch']}"
 
-    def _read_adopted(self, table: Table, part: dict, months: Collection[int] | None) -> DataFrame:
-        rows = read_parquet(self.spark, part["path"], table)
-        return rows if months is None else rows.filter(month_number(table.dated_by).isin(*months))
-
     def _read_batches(
         self, table: Table, parts: list[dict], months: Collection[int] | None
     ) -> DataFrame:
@@ -243,22 +256,24 @@ class Lake:
 
     def _newest_manifest(self) -> dict:
         names = files.list_names(self.spark, f"{self.root}/_manifests")
+        blank = {"version": 0, "tables": {}, "changed": {}, "notes": {}}
         if not names:
-            return {"version": 0, "tables": {}, "notes": {}}
+            return blank
         newest = max(names, key=lambda name: (len(name), name))
-        return json.loads(files.read_text(self.spark, f"{self.root}/_manifests/{newest}"))
+        return blank | json.loads(files.read_text(self.spark, f"{self.root}/_manifests/{newest}"))
 
     def _commit(self, tables: Mapping[str, list[dict]], notes: Notes) -> None:
         """Add a manifest on top of the newest, unless another job changed the same tables."""
         newest = self._newest_manifest()
-        seen = self._manifest["tables"]
+        seen, version = self._manifest["changed"], newest["version"] + 1
         manifest = {
-            "version": newest["version"] + 1,
+            "version": version,
             "tables": {**newest["tables"], **tables},
+            "changed": {**newest["changed"], **dict.fromkeys(tables, version)},
             "notes": {**newest["notes"], **notes},
         }
-        path = f"{self.root}/_manifests/{manifest['version']:06d}.json"
-        overtaken = any(newest["tables"].get(name) != seen.get(name) for name in tables)
+        path = f"{self.root}/_manifests/{version:06d}.json"
+        overtaken = any(newest["changed"].get(name) != seen.get(name) for name in tables)
         if overtaken or not files.create_text(self.spark, path, json.dumps(manifest)):
             raise ConcurrentWriteError(f"another job changed {', '.join(tables)}; run again")
         self._manifest = manifest
@@ -269,7 +284,9 @@ def read_location(
 ) -> DataFrame:
     """Read ``table`` from a lake, or from plain Parquet if ``location`` is not one."""
     lake = Lake(spark, location)
-    return lake.read(table) if lake.version else read_parquet(spark, location, table, exact=exact)
+    if lake.version:
+        return lake.read(table, exact=exact)
+    return read_parquet(spark, location, table, exact=exact)
 
 
 def _by_month(rows: DataFrame, table: Table) -> DataFrame:

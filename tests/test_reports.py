@@ -147,7 +147,9 @@ def test_past_alerts_end_with_todays_detections(market):
 def test_the_export_reads_back_exactly_and_replaces_the_one_before(lake, market):
     export_recommendations(lake, market.latest.withColumn("asset", F.lit("EARLIER")))
     latest = market.latest.withColumn("return_90d", F.expr("if(asset = 'UP', NULL, return_90d)"))
-    folder = Path(export_recommendations(lake, latest))
+    export_recommendations(lake, latest)
+    exports = Path(lake.root, "recommendations_json")
+    folder = exports / (exports / "CURRENT").read_text()
     lines = [line for path in folder.glob("part-*") for line in path.read_bytes().splitlines()]
     records = sorted(map(json.loads, lines), key=lambda record: record["rank_position"])
     expected = rankings.recommendations(latest).collect()
