@@ -47,10 +47,10 @@ def typed_bars(bronze: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def as_typed_bars(prices: DataFrame) -> DataFrame:
+def as_typed_bars(prices: DataFrame, *extra: str) -> DataFrame:
     """The bars that clean rows were made from: the imputed volumes are null again."""
     volume = F.expr("if(is_volume_missing, NULL, volume)")
-    return prices.withColumn("volume", volume).select(*DAY, *PAYLOAD)
+    return prices.withColumn("volume", volume).select(*DAY, *PAYLOAD, *extra)
 
 
 def judge_days(bars: DataFrame, catalog: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -71,17 +71,18 @@ def judge_days(bars: DataFrame, catalog: DataFrame, within: Sequence[str] = ())
     return _with_reason(days, catalog)
 
 
-def accepted_days(days: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The clean price rows among judged days. A missing volume becomes 0 and is flagged."""
-    return (
-        days.filter("reason IS NULL")
-        .withColumns(
-            {"is_volume_missing": F.expr("volume IS NULL"), "volume": F.expr("coalesce(volume, 0)")}
-        )
-        .select(*PRICES_CLEAN.columns, *within)
+def impute_volume(days: DataFrame) -> DataFrame:
+    """A missing volume becomes 0 and is flagged."""
+    return days.withColumns(
+        {"is_volume_missing": F.expr("volume IS NULL"), "volume": F.expr("coalesce(volume, 0)")}
     )
 
 
+def accepted_days(days: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The clean price rows among judged days."""
+    return impute_volume(days.filter("reason IS NULL")).select(*PRICES_CLEAN.columns, *within)
+
+
 def clean_prices(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
     """The clean price table, without the quarantine and validation that a job adds."""
     return accepted_days(judge_days(typed_bars(bronze), catalog))

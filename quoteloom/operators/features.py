@@ -6,7 +6,6 @@ any other, and a pause in trading resets nothing.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.bars import all_positive_finite
 from quoteloom.functions.choices import first_match
 from quoteloom.operators.rolling import TrailingStats
+from quoteloom.operators.status import with_status
 from quoteloom.tables import ASSET_FEATURES
 
 # Sessions in a year: the longest window, and the factor that annualises daily figures.
@@ -32,6 +32,7 @@ _FEATURE_STATUS = f"""
          WHEN data_points_252d = {YEAR_BARS} AND sharpe_like_90d IS NOT NULL THEN 'complete'
          ELSE 'insufficient_history' END
 """
+_REPEATED = "raise_error(concat('repeated key in a one-to-one join: ', asset, ' ', {}))"
 
 
 def join_status(rows: DataFrame, status: DataFrame, date: str = "date") -> DataFrame:
@@ -50,27 +51,34 @@ def join_status(rows: DataFrame, status: DataFrame, date: str = "date") -> DataF
             "eligibility_status": F.expr(f"lag(eligibility_status) {order}"),
         }
     )
-    repeated = f"raise_error(concat('repeated key in a one-to-one join: ', asset, ' ', {date}))"
-    matched = paired.filter(f"if(side_before = side, {repeated}, side_before < side)")
+    matched = paired.filter(f"if(side_before = side, {_REPEATED.format(date)}, side_before < side)")
     return matched.select(*own.columns, "eligibility_status")
 
 
+def attach_status(prices: DataFrame) -> DataFrame:
+    """Like ``join_status``, but the status is derived from the prices, so nothing is joined."""
+    return with_status(prices).filter(f"if(prev_date = date, {_REPEATED.format('date')}, true)")
+
+
 def unpriced_rows(prices: DataFrame) -> DataFrame:
     """The clean rows that get no features, with the reason."""
     return prices.filter(f"NOT {IS_PRICED}").withColumn("reason", F.lit("price_not_positive"))
 
 
 def asset_features(
-    panel: DataFrame, wanted: Column | None = None, within: Sequence[str] = ()
+    panel: DataFrame,
+    wanted: Column | None = None,
+    within: Sequence[str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The feature table, plus ``eligibility_status``, from clean prices with their status.
+    """The feature table, ``eligibility_status`` and ``keep``, from prices with their status.
 
     With the condition ``wanted``, only those rows are returned, with the same values, and history
     that their windows do not reach is skipped. ``within`` is as in ``status.with_status``.
     """
     series = ["asset", *within]
     rows = panel.filter(IS_PRICED)
-    carried = [*series, "ticker", "asset_type", "close", "adj_close", "eligibility_status"]
+    carried = [*series, "ticker", "asset_type", "close", "adj_close", "eligibility_status", *keep]
     if wanted is not None:
         rows = _within_reach(rows.withColumn("is_wanted", wanted), series)
         carried.append("is_wanted")
@@ -88,16 +96,20 @@ def asset_features(
             "risk_bucket": first_match(_RISK, "high"),
             "feature_status": F.expr(_FEATURE_STATUS),
         }
-    ).select(*ASSET_FEATURES.columns, "eligibility_status", *within)
+    ).select(*ASSET_FEATURES.columns, "eligibility_status", *within, *keep)
 
 
 def _within_reach(rows: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Each series from a year of bars before its first wanted row on; nothing if it has none."""
+    """The wanted rows, and the year of bars before each of them."""
     history = Window.partitionBy(*series).orderBy("date")
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_wanted = F.expr("min(if(is_wanted, date, NULL))").over(whole)
-    a_year_later = F.coalesce(F.lead("date", YEAR_BARS).over(history), F.lit(dt.date.max))
-    return rows.withColumn("in_reach", a_year_later >= first_wanted).filter("in_reach")
+    a_year_later = F.coalesce(F.lead("seen", YEAR_BARS).over(history), F.max("seen").over(whole))
+    return (
+        rows.withColumn("seen", F.count_if("is_wanted").over(so_far))
+        .withColumn("in_reach", F.col("is_wanted") | (a_year_later > F.col("seen")))
+        .filter("in_reach")
+    )
 
 
 def _with_returns(rows: DataFrame, series: Sequence[str]) -> DataFrame:

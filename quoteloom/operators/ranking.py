@@ -6,6 +6,7 @@ names feature columns to carry along, which spares a report the join.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -140,24 +141,26 @@ def rank_history(
 def rank_latest(panel: DataFrame, universe: int | None = None) -> DataFrame:
     """The ranking and features of the latest date, from clean prices with their status.
 
-    Only the few dates that matter are ranked: the latest, and those its deltas look back to.
+    Only the few dates that matter are ranked: the latest, and those its deltas look back to. They
+    are found from four columns of ``panel`` first, so its prices should be cheap to read again.
     """
-    dates = _dates_behind_latest(panel).scalar()
-    features = asset_features(panel, wanted=F.array_contains(dates, F.col("date")))
-    features = features.withColumn("is_latest", F.col("reference_date") == F.array_max(dates))
-    return rank_history(features, universe, keep=features.columns).filter("is_latest")
-
-
-def _dates_behind_latest(panel: DataFrame) -> DataFrame:
-    """One array: the latest date, and the prior dates of the assets that have a row on it."""
-    priors = (f"max(date) FILTER (WHERE date <= last_date - {days})" for days in DELTA_HORIZONS)
+    days = panel.filter(IS_PRICED).select("asset", "date")
+    latest = days.agg(F.max("date")).first()[0]
+    dates = _dates_behind(days, latest)
+    features = asset_features(panel, wanted=F.col("date").isin(latest, *dates))
+    ranked = rank_history(features, universe, keep=features.columns)
+    return ranked.filter(F.col("reference_date") == latest)
+
+
+def _dates_behind(days: DataFrame, latest: dt.date | None) -> list[dt.date]:
+    """The prior dates of the assets that have a row on the latest. The calendar bounds them."""
+    age = F.datediff(F.lit(latest), "date")
+    priors = (F.max(F.when(age >= horizon, F.col("date"))) for horizon in DELTA_HORIZONS)
     return (
-        panel.filter(IS_PRICED)
-        .withColumn("last_date", F.max("date").over(Window.partitionBy("asset")))
-        .groupBy("asset", "last_date")
-        .agg(F.expr(f"array(last_date, {', '.join(priors)}) AS dates"))
-        .select("last_date", F.explode("dates").alias("date"))
-        .groupBy("last_date")
-        .agg(F.collect_set("date").alias("dates"))
-        .agg(F.max_by("dates", "last_date"))
+        days.groupBy("asset")
+        .agg(F.min(age).alias("age"), F.array(*priors).alias("dates"))
+        .filter("age = 0")
+        .select(F.explode("dates").alias("date"))
+        .agg(F.collect_set("date"))
+        .first()[0]
     )

@@ -29,8 +29,9 @@ def with_status(
 ) -> DataFrame:
     """Add the status columns to clean prices.
 
-    If ``prices`` holds only the newer part of each history, ``earlier`` (see ``history_extent``)
-    stands in for the rest. ``within`` names columns that divide the rows into separate histories.
+    If ``prices`` holds only the newer part of each history, ``earlier`` stands in for the rest: per
+    asset, the number of ``earlier_rows`` and the last ``earlier_date``. ``within`` names columns
+    that divide the rows into separate histories.
     """
     history = Window.partitionBy("asset", *within).orderBy("date")
     prev_date = F.lag("date").over(history)
@@ -58,10 +59,3 @@ def with_status(
 def daily_status(prices: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The status table: one row per clean price row."""
     return with_status(prices, earlier).select(ASSET_DAILY_STATUS.columns)
-
-
-def history_extent(prices: DataFrame) -> DataFrame:
-    """All that later statuses need to know of these rows: their number and last date per asset."""
-    return prices.groupBy("asset").agg(
-        F.count("*").alias("earlier_rows"), F.max("date").alias("earlier_date")
-    )

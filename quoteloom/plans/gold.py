@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.errors import NotReadyError
@@ -17,16 +15,17 @@ from quoteloom.operators.features import (
     IS_PRICED,
     YEAR_BARS,
     asset_features,
+    attach_status,
     join_status,
     unpriced_rows,
 )
-from quoteloom.operators.joins import join_even
 from quoteloom.operators.ranking import DELTA_HORIZONS, rank_history, with_deltas, with_ranks
+from quoteloom.plans.month_index import GOLD_MONTHS, SILVER_MONTHS, read_asset_months
 from quoteloom.quality import suites
 from quoteloom.reports.inventory import monthly_summary
 from quoteloom.session import run_together
-from quoteloom.sources.lake import Lake, Notes, Write, replace, replace_months
-from quoteloom.sources.scratch import cached, materialize
+from quoteloom.sources.lake import Lake, Write, replace, replace_months
+from quoteloom.sources.scratch import materialize, stage
 from quoteloom.tables import (
     ASSET_DAILY_STATUS,
     ASSET_FEATURES,
@@ -38,15 +37,24 @@ from quoteloom.tables import (
     Table,
 )
 
-_BARS_IN_A_SHORT_MONTH = 18
+# The lake note that says which Silver months Gold was last built from.
+GOLD_INPUTS = "gold_inputs"
 
 
-def build_features(lake: Lake, prices: DataFrame, status: DataFrame) -> DataFrame:
-    """The validated feature table. Rows without a usable price go to the lake's quarantine."""
-    features = asset_features(join_status(prices, status))
-    features = materialize(features.select(ASSET_FEATURES.columns))
+def build_features(lake: Lake, prices: DataFrame, status: DataFrame | None = None) -> DataFrame:
+    """The validated feature table. Rows without a usable price go to the lake's quarantine.
+
+    Without a stored ``status``, it is derived in the same pass as the features. Either way, a
+    repeated asset and date is an error.
+    """
+    panel = attach_status(prices) if status is None else join_status(prices, status)
+    features, unpriced = run_together(
+        lake.spark,
+        lambda: stage(asset_features(panel).select(ASSET_FEATURES.columns)),
+        lambda: materialize(unpriced_rows(prices)),
+    )
     suites.ASSET_FEATURES.enforce(features)
-    lake.publish(replace(GOLD_QUARANTINE, unpriced_rows(prices)))
+    lake.publish(replace(GOLD_QUARANTINE, unpriced))
     return features
 
 
@@ -60,7 +68,7 @@ def build_ranking(features: DataFrame, universe: int | None = None) -> DataFrame
     return ranking
 
 
-def refresh_gold(lake: Lake, *, notes: Notes | None = None) -> None:
+def refresh_gold(lake: Lake) -> None:
     """Replace both Gold tables and their quarantine, from the stored Silver tables."""
     prices, status = _read_silver(lake)
     _validate_and_publish(
@@ -69,18 +77,19 @@ def refresh_gold(lake: Lake, *, notes: Notes | None = None) -> None:
         rank=partial(rank_history, universe=_largest_cross_section(prices)),
         store=replace,
         unpriced=unpriced_rows(prices),
-        notes=notes,
+        inputs=lake.month_editions(*SILVER_TABLES),
     )
 
 
 def update_gold(
-    lake: Lake, first_month: int | None = None, *, notes: Notes | None = None
+    lake: Lake, first_month: int | None = None, *, report: Callable[[Write], Write] | None = None
 ) -> DataFrame:
     """Recompute Gold from a ``yyyymm`` month on; return the ranking of the recomputed months.
 
     By default that is Silver's newest month, or an earlier one if Gold has fallen further behind.
     The months before it are neither recomputed nor rewritten. They lend each asset its last year of
     prices to the windows and its last rows of the ranking to the deltas, however old these are.
+    No other month is opened. ``report`` turns the new ranking into a further write of this step.
     """
     lake.require(*SILVER_TABLES, *GOLD_TABLES)
     first_month = first_month or _first_unranked_month(lake)
@@ -88,14 +97,20 @@ def update_gold(
     months = {month for month in known if month >= first_month}
     prices, status = _read_silver(lake, months)
     cutoff = dt.date(*divmod(first_month, 100), 1)
-    past = _Past(lake, sorted(known - months), status)
+
+    def lend(table: Table, bars: int, *columns: str) -> DataFrame:
+        rows = read_asset_months(lake, table, _months_of_last_bars(lake, first_month, bars))
+        return rows.select(*table.key, *columns)
+
     universe, lent_prices, lent_ranks = run_together(
         lake.spark,
         lambda: _largest_cross_section(prices),
-        lambda: past.last_rows(PRICES_CLEAN, YEAR_BARS, ["close", "adj_close"], IS_PRICED),
+        lambda: lend(PRICES_CLEAN, YEAR_BARS, "close", "adj_close"),
         # N days hold at most N rows, so the last N reach any row that a delta can look back to.
-        lambda: past.last_rows(RANKING_SNAPSHOT, max(DELTA_HORIZONS), ["rank_position", "score"]),
+        lambda: lend(RANKING_SNAPSHOT, max(DELTA_HORIZONS), "rank_position", "score"),
     )
+    kept = {m: token for m, token in lake.note(GOLD_INPUTS, {}).items() if int(m) < first_month}
+    editions = lake.month_editions(*SILVER_TABLES)
 
     def rank(features: DataFrame) -> DataFrame:
         rows = with_ranks(features, universe).unionByName(lent_ranks, allowMissingColumns=True)
@@ -109,11 +124,18 @@ def update_gold(
         rank=rank,
         store=partial(replace_months, months=months),
         unpriced=still_unpriced.unionByName(unpriced_rows(prices)),
-        notes=notes,
+        inputs=kept | {m: token for m, token in editions.items() if int(m) >= first_month},
+        report=report,
     )
     return lake.read(RANKING_SNAPSHOT, months)
 
 
+def first_stale_month(lake: Lake) -> int | None:
+    """The first month in which Silver has changed since Gold was built from it, if any."""
+    stale = lake.month_editions(*SILVER_TABLES).items() ^ lake.note(GOLD_INPUTS, {}).items()
+    return min((int(month) for month, _ in stale), default=None)
+
+
 def gold_summary(lake: Lake) -> DataFrame:
     """The stored Gold tables by month, with their scored rows and mean volatility or score."""
     figures = {
@@ -132,36 +154,14 @@ def gold_summary(lake: Lake) -> DataFrame:
     return features.union(ranking)
 
 
-@dataclass(frozen=True)
-class _Past:
-    """The stored ``months`` that precede the rows of ``status``."""
-
-    lake: Lake
-    months: list[int]
-    status: DataFrame
-
-    def last_rows(
-        self, table: Table, count: int, columns: list[str], condition: str = "true"
-    ) -> DataFrame:
-        """At least the last ``count`` rows of each asset in ``status``, as far as it has them.
-
-        For most assets the newest months hold enough. Older ones are searched only for the few
-        that fall short there although their history goes further back.
-        """
-
-        def read(months: list[int]) -> DataFrame:
-            return self.lake.read(table, months).filter(condition).select(*table.key, *columns)
-
-        enough_months = math.ceil(count / _BARS_IN_A_SHORT_MONTH)
-        recent = read(self.months[-enough_months:])
-        falling_short = (
-            self.status.groupBy("asset")
-            .agg((F.min("history_length_days") - 1).alias("past_rows"))
-            .join(recent.groupBy("asset").count(), "asset", "left")
-            .filter(f"coalesce(count, 0) < least(past_rows, {count})")
-        )
-        older = read(self.months[:-enough_months])
-        return recent.unionByName(join_even(older, falling_short, ["asset"], "left_semi"))
+def _months_of_last_bars(lake: Lake, first_month: int, bars: int) -> DataFrame:
+    """For each asset that has bars from ``first_month`` on, the months with its last before."""
+    is_past = F.col("month") < first_month
+    backwards = Window.partitionBy("asset").orderBy(F.desc("month"))
+    later_bars = F.sum(F.when(is_past, F.col("priced_bars"))).over(backwards) - F.col("priced_bars")
+    goes_on = F.first("month").over(backwards) >= first_month
+    entries = SILVER_MONTHS.entries(lake).filter("priced_bars > 0")
+    return entries.withColumn("lends", is_past & goes_on & (later_bars < bars)).filter("lends")
 
 
 def _first_unranked_month(lake: Lake) -> int:
@@ -178,21 +178,25 @@ def _validate_and_publish(
     rank: Callable[[DataFrame], DataFrame],
     store: Callable[[Table, DataFrame], Write],
     unpriced: DataFrame,
-    notes: Notes | None = None,
+    inputs: Mapping[str, str],
+    report: Callable[[Write], Write] | None = None,
 ) -> None:
-    features = materialize(features)
-    with cached(rank(features).select(RANKING_SNAPSHOT.columns)) as ranking:
-        run_together(
-            lake.spark,
-            lambda: suites.ASSET_FEATURES.enforce(features),
-            lambda: suites.RANKING_SNAPSHOT.enforce(ranking),
-        )
-        lake.publish(
-            store(ASSET_FEATURES, features),
-            store(RANKING_SNAPSHOT, ranking),
-            replace(GOLD_QUARANTINE, unpriced),
-            notes=notes,
-        )
+    features = stage(features)
+    _, ranking = run_together(
+        lake.spark,
+        lambda: suites.ASSET_FEATURES.enforce(features),
+        lambda: stage(rank(features).select(RANKING_SNAPSHOT.columns)),
+    )
+    suites.RANKING_SNAPSHOT.enforce(ranking)
+    new_features, new_ranking = store(ASSET_FEATURES, features), store(RANKING_SNAPSHOT, ranking)
+    lake.publish(
+        new_features,
+        new_ranking,
+        GOLD_MONTHS.after(lake, new_features),
+        replace(GOLD_QUARANTINE, unpriced),
+        *([report(new_ranking)] if report else []),
+        notes={GOLD_INPUTS: inputs},
+    )
 
 
 def _read_silver(lake: Lake, months: set[int] | None = None) -> tuple[DataFrame, DataFrame]:

@@ -5,23 +5,25 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom import tables
-from quoteloom.functions.times import month_number
 from quoteloom.operators.cleaning import clean_prices
 from quoteloom.operators.features import IS_PRICED, asset_features
 from quoteloom.operators.ingestion import high_water_marks
 from quoteloom.operators.joins import join_even
 from quoteloom.operators.ranking import DELTA_HORIZONS, rank_history, rank_latest, with_deltas
 from quoteloom.operators.status import with_status
+from quoteloom.plans.month_index import GOLD_MONTHS, read_asset_months
 from quoteloom.sources import files
 from quoteloom.sources.inputs import no_rows, read_parquet
 from quoteloom.sources.lake import Lake
 from quoteloom.sources.scratch import materialize
 from quoteloom.tables import GOLD_TABLES, Table
 
+_SHORT_MONTH_BARS = 18
+
 
 def open_market(spark: SparkSession, folder: str, *, require_gold: bool = True) -> Market:
     """Open a folder of input tables named ``<table>.parquet``, or a lake, even an empty one."""
@@ -101,6 +103,10 @@ class Market(ABC):
     def features_covering(self, days: int) -> DataFrame:
         """The feature rows of at least the table's last ``days`` calendar days."""
 
+    @abstractmethod
+    def features_within(self, reach: DataFrame) -> DataFrame:
+        """At least the latest date's feature rows, and the last ``days`` of each ``asset``."""
+
     @abstractmethod
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Rows of this market, made cheap to read more than once, as a global sort does."""
@@ -132,7 +138,7 @@ class DerivedMarket(Market):
 
     @cached_property
     def latest(self) -> DataFrame:
-        return materialize(rank_latest(self._panel, self.universe))
+        return materialize(rank_latest(with_status(self.reusable(self.prices)), self.universe))
 
     @cached_property
     def latest_moves(self) -> DataFrame:
@@ -152,6 +158,9 @@ class DerivedMarket(Market):
     def features_covering(self, days: int) -> DataFrame:
         return self.features
 
+    def features_within(self, reach: DataFrame) -> DataFrame:
+        return self.features
+
     def reusable(self, rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
@@ -176,7 +185,8 @@ class StoredMarket(Market):
         return self.folder if self.lake.has(table) else super().path(table)
 
     def read(self, table: Table, *, exact: bool = False) -> DataFrame:
-        return self.lake.read(table) if self.lake.has(table) else super().read(table, exact=exact)
+        read = self.lake.read if self.lake.has(table) else super().read
+        return read(table, exact=exact)
 
     def marks(self) -> DataFrame:
         is_stored = self.lake.has(tables.BRONZE_MARKS)
@@ -219,25 +229,38 @@ class StoredMarket(Market):
 
     @cached_property
     def latest_moves(self) -> DataFrame:
-        horizon, latest_date = max(DELTA_HORIZONS), _nth_last_date(self.latest, 1)
-        recent_months = self._months_covering(horizon)
-        older_months = self.lake.months(tables.RANKING_SNAPSHOT)[: -len(recent_months)]
-        recent = self._gold(tables.RANKING_SNAPSHOT, recent_months)
-        # Older months matter only for the few assets that come back from a long pause.
-        old_enough = recent.filter(F.datediff(latest_date, "reference_date") >= horizon)
-        moved = self.latest.dropna(subset="rank_delta_7d").select("asset")
-        paused = moved.join(old_enough, "asset", "left_anti")
-        older = self._gold(tables.RANKING_SNAPSHOT, older_months)
-        rows = recent.unionByName(join_even(older, paused, ["asset"], "left_semi"))
+        latest_date = _nth_last_date(self.latest, 1)
+        # Back to the first month that ends early enough for every horizon, however long the pause.
+        backwards = Window.partitionBy("asset").orderBy(F.desc("month"))
+        age = F.datediff(latest_date, "last_date")
+        wanted = (
+            GOLD_MONTHS.entries(self.lake)
+            .withColumn("is_current", F.first(age).over(backwards) == 0)
+            .withColumn("is_needed", F.lag(age, default=0).over(backwards) < max(DELTA_HORIZONS))
+            .filter("is_current AND is_needed")
+        )
+        rows = read_asset_months(self.lake, tables.RANKING_SNAPSHOT, wanted)
         return with_deltas(rows).filter(F.col("reference_date") == latest_date)
 
     def recent_features(self, sessions: int) -> DataFrame:
-        # Every stored month has a session, so the last N months hold the last N sessions.
-        months = self.lake.months(tables.ASSET_FEATURES)[-sessions:]
-        start = _nth_last_date(self._gold(tables.ASSET_FEATURES, months), sessions)
-        first_date, first_month = self.spark.range(1).select(start, month_number(start)).first()
-        features = self._gold(tables.ASSET_FEATURES, [m for m in months if m >= first_month])
-        return features.filter(F.col("reference_date") >= first_date)
+        months, count = self.lake.months(tables.ASSET_FEATURES), sessions // _SHORT_MONTH_BARS + 2
+        while True:
+            features = self._gold(tables.ASSET_FEATURES, months[-count:])
+            dates = sorted(features.agg(F.collect_set("reference_date")).first()[0])[-sessions:]
+            if len(dates) == sessions or count >= len(months):
+                return features.filter(F.col("reference_date") >= min(dates, default=None))
+            count *= 2
+
+    def features_within(self, reach: DataFrame) -> DataFrame:
+        newest_month = self.lake.months(tables.ASSET_FEATURES)[-1:]
+        age = F.datediff(F.max("last_date").over(Window.partitionBy("asset")), "last_date")
+        wanted = (
+            join_even(GOLD_MONTHS.entries(self.lake), reach, ["asset"])
+            .withColumn("age", age)
+            .filter((F.col("age") <= F.col("days")) & ~F.col("month").isin(*newest_month))
+        )
+        earlier = read_asset_months(self.lake, tables.ASSET_FEATURES, wanted)
+        return self._gold(tables.ASSET_FEATURES, newest_month).union(earlier)
 
     def features_covering(self, days: int) -> DataFrame:
         return self._gold(tables.ASSET_FEATURES, self._months_covering(days))

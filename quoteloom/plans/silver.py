@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from quoteloom import tables
 from quoteloom.operators import cleaning
 from quoteloom.operators.status import daily_status, with_status
+from quoteloom.plans.month_index import SILVER_MONTHS
 from quoteloom.quality import suites
 from quoteloom.reports.inventory import monthly_summary
 from quoteloom.session import run_together
 from quoteloom.sources.inputs import require_rows
-from quoteloom.sources.lake import Lake, Write, replace
-from quoteloom.sources.scratch import cached, materialize
+from quoteloom.sources.lake import Lake, replace
+from quoteloom.sources.scratch import materialize, stage
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,10 @@ def build_prices(
 
     With ``strict``, anything but copies and placeholders is an error instead of being withheld.
     """
-    prices, quarantine = _clean(bronze, catalog, strict)
+    bars = _admit(bronze, catalog, strict)
+    days = materialize(cleaning.judge_days(bars, catalog))
+    prices = cleaning.accepted_days(days)
+    quarantine = replace(tables.SILVER_QUARANTINE, cleaning.withheld_bars(bars, days))
     run_together(
         lake.spark, lambda: suites.PRICES_CLEAN.enforce(prices), lambda: lake.publish(quarantine)
     )
@@ -58,20 +62,26 @@ def refresh_silver(
 
     ``inputs`` identifies ``bronze`` and ``catalog``, so that a later run can tell what is new.
     """
-    prices, quarantine = _clean(bronze, catalog, strict)
-    with cached(with_status(prices)) as panel:
-        run_together(
-            lake.spark,
-            lambda: suites.PRICES_CLEAN.enforce(panel),
-            lambda: suites.ASSET_DAILY_STATUS.enforce(panel),
-        )
-        lake.publish(
-            replace(tables.PRICES_CLEAN, panel),
-            replace(tables.ASSET_DAILY_STATUS, panel),
-            replace(tables.ASSET_CATALOG, catalog),
-            quarantine,
-            notes={SILVER_INPUTS: inputs},
-        )
+    bars = _admit(bronze, catalog, strict)
+    # One staged table serves all checks and writes. Withheld days form histories of their own.
+    days = cleaning.impute_volume(cleaning.judge_days(bars, catalog))
+    days = stage(with_status(days, within=["reason"]))
+    panel = days.filter("reason IS NULL")
+    *_, withheld = run_together(
+        lake.spark,
+        lambda: suites.PRICES_CLEAN.enforce(panel),
+        lambda: suites.ASSET_DAILY_STATUS.enforce(panel),
+        lambda: cleaning.withheld_bars(bars, cleaning.as_typed_bars(days, "reason")),
+    )
+    prices = replace(tables.PRICES_CLEAN, panel)
+    lake.publish(
+        prices,
+        SILVER_MONTHS.after(lake, prices),
+        replace(tables.ASSET_DAILY_STATUS, panel),
+        replace(tables.ASSET_CATALOG, catalog),
+        replace(tables.SILVER_QUARANTINE, withheld),
+        notes={SILVER_INPUTS: inputs},
+    )
 
 
 def refresh_if_sound(lake: Lake, bronze: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -99,12 +109,9 @@ def silver_summary(lake: Lake) -> DataFrame:
     return prices.union(status)
 
 
-def _clean(bronze: DataFrame, catalog: DataFrame, strict: bool) -> tuple[DataFrame, Write]:
+def _admit(bronze: DataFrame, catalog: DataFrame, strict: bool) -> DataFrame:
     require_rows(bronze, tables.BRONZE_PRICES)
     require_rows(catalog, tables.ASSET_CATALOG)
     if strict:
         suites.STRICT_GATE.enforce(suites.gate_bars(bronze, catalog))
-    bars = cleaning.typed_bars(bronze)
-    days = materialize(cleaning.judge_days(bars, catalog))
-    quarantine = replace(tables.SILVER_QUARANTINE, cleaning.withheld_bars(bars, days))
-    return cleaning.accepted_days(days), quarantine
+    return cleaning.typed_bars(bronze)

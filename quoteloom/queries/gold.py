@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quoteloom.functions.times import month_number
 from quoteloom.operators import scoring
 from quoteloom.operators.ranking import rank_history, with_signals
-from quoteloom.operators.status import with_status
 from quoteloom.plans import gold
 from quoteloom.plans.bronze import run_dates
 from quoteloom.plans.daily import run_daily
@@ -28,8 +27,7 @@ from quoteloom.tables import BRONZE_PRICES, GOLD_TABLES, PRICES_CLEAN, PROVIDER_
 def asset_features(spark: SparkSession, folder: str) -> DataFrame:
     """Validated rolling returns, averages, volatility and drawdown for each asset and day."""
     market = open_market(spark, folder)
-    silver = materialize(with_status(market.prices))
-    return gold.build_features(empty_lake(market), silver.select(PRICES_CLEAN.columns), silver)
+    return gold.build_features(empty_lake(market), market.reusable(market.prices))
 
 
 def ranking_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,13 +48,3 @@ def stage(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     folder = f"{new_workspace(spark, 'stage')}/rows"
     rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. They keep their partitioning and their lineage."""
-    rows.persist().count()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

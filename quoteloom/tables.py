@@ -177,6 +177,7 @@ SILVER_TABLES = (PRICES_CLEAN, ASSET_DAILY_STATUS)
 SILVER_QUARANTINE = Table(
     "silver_quarantine",
     {"asset": STRING, "date": DATE, "ticker": STRING, **_BAR, "reason": STRING},
+    dated_by="date",
 )
 
 # Gold: features and ranks

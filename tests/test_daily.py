@@ -13,6 +13,7 @@ from quoteloom.plans.gold import refresh_gold, update_gold
 from quoteloom.plans.market import StoredMarket
 from quoteloom.plans.silver import refresh_silver
 from quoteloom.queries import answers, dashboard, gold
+from quoteloom.reports.requests import one_request
 from quoteloom.sources.lake import append, replace
 from quoteloom.tables import (
     ASSET_FEATURES,
@@ -154,3 +155,46 @@ def test_the_first_failing_layer_stops_the_run(lake):
     with pytest.raises(MissingInputError):
         run_daily(lake, landed([offer(1, "ALIEN", 0)]), watched())
     assert outcomes(lake) == [("bronze", "succeeded"), ("silver", "failed")]
+
+
+def spoil_months_before(lake, month, spared=()):
+    """Overwrite the files of older months with made-up bytes, so that opening one is an error."""
+    for path in Path(lake.root).glob("*/batch=*/*year=*/*month=*/*.parquet"):
+        number = int(path.parts[-3][-4:] + path.parts[-2][-2:])
+        if number < month and number not in spared:
+            path.write_bytes(b"spoilt on purpose")
+
+
+def test_adding_a_day_opens_no_month_that_no_asset_needs(spark, lake):
+    # BACK traded only in January 2024. A has a conflict in February, and needs a year of bars.
+    stored = [*HISTORY[:601], bar("A", 30, 1.0), *history("BACK", random_walk(3, 20))]
+    new_bars = [offer(602, "A", 601), offer(602, "BACK", 601)]
+    lake.publish(append(BRONZE_PRICES, bronze(stored)))
+    run_daily(lake, landed([offer(601, "A", 600)]), watched(), incremental=True)
+    spoil_months_before(lake, 202504, spared=[202401])
+
+    run_daily(lake, landed(new_bars), watched(), incremental=True)
+
+    rebuilt = rank_history(asset_features(panel(stored + new_bars)), 4, keep=ASSET_FEATURES.columns)
+    rebuilt = rebuilt.filter("reference_date >= '2026-04-01'")
+    for table in GOLD_TABLES:
+        assert multiset(lake.read(table, [202604])) == multiset(rebuilt.select(table.columns))
+    spoil_months_before(lake, 202602, spared=[202401])
+    priors = dict(values(StoredMarket(lake).latest_moves, "asset", "prior_date_30d"))
+    assert priors == {"A": session(579), "BACK": session(19)}
+
+
+def test_a_period_request_opens_only_the_months_that_it_spans(spark, lake):
+    def ask(tool, days):
+        return answers.BY_TOOL[tool](spark, lake.root, one_request(spark, tool, "a", days)).first()
+
+    refresh_silver(lake, bronze(HISTORY), watched())
+    refresh_gold(lake)
+    everything = ask("history", 2**31 - 1)
+    (summary,) = dashboard.asset_history_summary(spark, lake.root, asset="A").collect()
+    assert (everything.observations, everything.return_90d) == (601, summary.return_90d)
+    assert dashboard.asset_history_summary(spark, lake.root, 9999, asset="BACK").isEmpty()
+
+    spoil_months_before(lake, 202603)
+    assert ask("history", 30).observations == 21
+    assert ask("drop", 30).reference_start_date == session(580)

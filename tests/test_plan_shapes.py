@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from quoteloom.operators.features import asset_features, join_status
+from quoteloom.operators.features import asset_features, attach_status, join_status
 from quoteloom.operators.ordering import top_rows
-from quoteloom.plans.market import open_market
-from quoteloom.queries import bronze
+from quoteloom.plans.market import Market, open_market
+from quoteloom.queries import bronze, gold
 from quoteloom.sources.lake import replace
 from quoteloom.tables import ASSET_DAILY_STATUS, PRICES_CLEAN
 from tests.builders import settings, values
@@ -41,6 +41,27 @@ def test_raw_bars_become_ranks_in_four_shuffles_without_python(plan_of, market):
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("query", [gold.latest_recommendations, gold.asset_features])
+def test_bronze_is_scanned_once(spark, monkeypatch, market, tiny, query):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    stored = market.bronze
+    monkeypatch.setattr(Market, "bronze", stored.mapInArrow(count_rows, stored.schema))
+    query(spark, tiny).collect()
+    assert scanned.value == stored.count()
+
+
+def test_deriving_the_status_with_the_features_needs_no_join(plan_of, market):
+    plan = plan_of(asset_features(attach_status(market.reusable(market.prices))))
+    assert shuffles(plan) == ["hashpartitioning(asset"]
+    assert not re.search("Join|Union", plan)
+
+
 def test_features_that_are_not_asked_for_are_not_computed(plan_of, market):
     assert "Window" not in plan_of(market.features.select("asset", "reference_date", "adj_close"))
 

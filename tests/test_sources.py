@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quoteloom.errors import ConcurrentWriteError, MissingInputError, NotReadyError, SchemaError
 from quoteloom.plans.bronze import migrate
 from quoteloom.plans.drills import PlannedStop, stopping_before
+from quoteloom.queries.bronze import bronze_store_audit
 from quoteloom.sources.inputs import read_parquet
 from quoteloom.sources.lake import Lake, append, replace, replace_months
 from quoteloom.sources.scratch import materialize, shared_folder
@@ -90,6 +91,25 @@ def test_tables_are_published_together_or_not_at_all(lake):
     assert lake.read(BRONZE_PRICES).count() == 1
 
 
+def test_a_write_that_may_still_be_published_is_never_listed_as_unused(lake):
+    writes = [append(BRONZE_PRICES, bronze([JANUARY])), replace(ASSET_CATALOG, catalog("A"))]
+    with pytest.raises(PlannedStop):
+        stopping_before(lake, ASSET_CATALOG).publish(*writes)
+    (unfinished,) = Path(lake.root).glob("bronze_prices/batch=*")
+    for _ in range(2):
+        lake.publish(writes[1])
+    assert str(unfinished) not in lake.unused_folders()
+    lake.publish(writes[0])
+    assert str(unfinished) in lake.unused_folders()
+
+
+def test_an_adopted_store_with_a_further_column_fails_the_audit(spark, lake, tmp_path):
+    bronze([JANUARY]).withColumn("note", F.lit(1)).write.parquet(str(tmp_path / "wide"))
+    lake.adopt(BRONZE_PRICES, str(tmp_path / "wide"))
+    with pytest.raises(SchemaError, match="unexpected columns: note"):
+        bronze_store_audit(spark, lake.root)
+
+
 def test_two_jobs_may_write_different_tables_but_not_the_same(spark, lake):
     friend, rival = Lake(spark, lake.root), Lake(spark, lake.root)
     lake.publish(replace(ASSET_CATALOG, catalog("A")))
