@@ -6,25 +6,26 @@ two such vectors is the assets' Pearson correlation.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.operators.joins import join_lookup
+from quoteloom.operators.joins import join_lookup, join_salted
 from quoteloom.operators.scoring import IS_SCORED
 from quoteloom.operators.sessions import session_calendar
 from quoteloom.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
-Hasher = Callable[[np.ndarray], np.ndarray]
 
 # Ordinary assets correlate at about 0.3, and so agree on six hash bits in ten.
 _ORDINARY_AGREEMENT = 0.6
 _TARGET_BUCKET_SIZE = 32
+_SIGNATURE_BITS = 512
 
 
 def return_vectors(recent_features: DataFrame) -> DataFrame:
@@ -66,42 +67,40 @@ def correlated_pairs(
 ) -> DataFrame:
     """Pairs of assets that correlate at least this much, each with its exact correlation.
 
-    Vectors are hashed by the side on which they lie of random hyperplanes (Charikar, 2002), and
-    only those that share a bucket are compared. Hashes get longer as the universe grows, and there
-    are enough of them to miss at most ``miss_rate`` of the pairs that only just qualify. A crowded
-    bucket is cut into pieces of about ``tile`` assets, and its work spread over many tasks.
+    A vector's signature says on which side it lies of 512 random hyperplanes (Charikar, 2002), and
+    each hash samples some of these bits. Only signatures go to the buckets; vectors are fetched
+    just for the pairs whose signatures nearly agree. Hashes get longer as the universe grows, and
+    there are enough of them to miss about ``miss_rate`` of the pairs that only just qualify. A
+    crowded bucket is cut into pieces of about ``tile`` assets, and spread over many tasks.
     """
-    crowding = max(vectors.count() / _TARGET_BUCKET_SIZE, 4)
-    bits = math.ceil(math.log(crowding) / -math.log(_ORDINARY_AGREEMENT))
-    collision = (1 - math.acos(min_correlation) / math.pi) ** bits
-    hashes = math.ceil(-math.log(miss_rate) / collision)
-    buckets_of = _hyperplane_hasher(hashes, bits)
-
-    members = materialize(_with_buckets(vectors, buckets_of)).select(
-        "asset", "vector", F.posexplode("buckets").alias("hash_no", "bucket")
+    masks, radius = _design_hashes(vectors.count(), min_correlation, miss_rate)
+    members = materialize(_with_buckets(vectors, masks)).select(
+        "asset", "signature", F.posexplode("buckets").alias("hash_no", "bucket")
     )
+    bucket = ["hash_no", "bucket"]
     shared = (
-        members.groupBy("bucket")
+        members.groupBy(bucket)
         .count()
         .filter("count > 1")
-        .selectExpr("bucket", f"ceil(count / {tile}) AS pieces")
+        .selectExpr(*bucket, f"ceil(count / {tile}) AS pieces")
     )
     # A tile holds two pieces of a bucket, on opposite sides, or one piece to compare with itself.
-    member = F.expr("struct(int(sign(piece - other)) AS side, asset, vector)")
+    member = F.expr("struct(int(sign(piece - other)) AS side, asset, signature)")
     tiles = (
-        join_lookup(members, shared, ["bucket"])
+        join_lookup(members, shared, bucket)
         .withColumn("piece", F.pmod(F.xxhash64("asset"), "pieces"))
         .withColumn("other", F.explode(F.expr("sequence(0, pieces - 1)")))
-        .groupBy("hash_no", "bucket", F.least("piece", "other"), F.greatest("piece", "other"))
+        .groupBy(*bucket, F.least("piece", "other"), F.greatest("piece", "other"))
         .agg(F.collect_list(member).alias("members"))
         .select("hash_no", "members")
     )
     pair = [F.least("one", "other").alias("asset_a"), F.greatest("one", "other").alias("asset_b")]
-    return (
-        _close_pairs(tiles, buckets_of, min_correlation)
-        .groupBy(pair)
-        .agg(F.least(F.max("correlation"), F.lit(1.0)).alias("correlation"))
-    )
+    pairs = materialize(_similar_signatures(tiles, masks, radius).select(pair))
+    for side in "ab":
+        pairs = join_salted(pairs, vectors.toDF(f"asset_{side}", side), [f"asset_{side}"])
+    product = "aggregate(zip_with(a, b, (x, y) -> x * y), 0D, (total, x) -> total + x)"
+    exact = pairs.selectExpr("asset_a", "asset_b", f"least({product}, 1D) AS correlation")
+    return exact.filter(F.col("correlation") >= min_correlation)
 
 
 def factor_loadings(vectors: DataFrame) -> DataFrame:
@@ -144,50 +143,53 @@ def factor_loadings(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _hyperplane_hasher(hashes: int, bits: int) -> Hasher:
-    """A function that gives each vector its bucket under every hash, the same in every task."""
-    planes: list[np.ndarray] = []
-
-    def buckets_of(units: np.ndarray) -> np.ndarray:
-        if not planes:
-            planes.extend(np.random.default_rng(0).standard_normal((hashes, units.shape[1], bits)))
-        codes = np.column_stack([(units @ each > 0) @ (1 << np.arange(bits)) for each in planes])
-        return codes | np.arange(hashes) << bits
+def _design_hashes(assets: int, correlation: float, miss_rate: float) -> tuple[np.ndarray, int]:
+    """Each hash's mask of signature bits, and by how many bits a close pair may differ."""
+    flip, flips = math.acos(correlation) / math.pi, np.arange(_SIGNATURE_BITS + 1)
+    ways = np.array([float(math.comb(_SIGNATURE_BITS, count)) for count in flips])
+    chances = ways * flip**flips * (1 - flip) ** flips[::-1]
+    radius = int(np.searchsorted(chances.cumsum(), 1 - miss_rate / 2))
+    bits = math.ceil(math.log(max(assets / _TARGET_BUCKET_SIZE, 4), 1 / _ORDINARY_AGREEMENT))
+    misses = 1 - (1 - flips / _SIGNATURE_BITS) ** bits
+    hashes = next(n for n in itertools.count(1) if chances @ misses**n <= miss_rate / 2)
+    sampled = np.tile(np.arange(_SIGNATURE_BITS) < bits, (hashes, 1))
+    masks = np.packbits(np.random.default_rng(0).permuted(sampled, axis=1), axis=1)
+    return masks.view(np.uint64), radius
 
-    return buckets_of
 
-
-def _with_buckets(vectors: DataFrame, buckets_of: Hasher) -> DataFrame:
-    def add_buckets(batches: Batches) -> Batches:
+def _with_buckets(vectors: DataFrame, masks: np.ndarray) -> DataFrame:
+    def sign(batches: Batches) -> Batches:
+        sampled = np.unpackbits(masks.view(np.uint8), axis=1).nonzero()[1].reshape(len(masks), -1)
         for batch in filter(len, batches):
-            buckets = buckets_of(batch["vector"].flatten().to_numpy().reshape(len(batch), -1))
-            yield batch.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
+            units = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+            planes = np.random.default_rng(0).standard_normal((units.shape[1], _SIGNATURE_BITS))
+            sides = units @ planes > 0
+            buckets = np.column_stack([sides[:, at] @ (1 << np.arange(len(at))) for at in sampled])
+            signatures = list(map(bytes, np.packbits(sides, axis=1)))
+            yield pa.record_batch([batch["asset"], signatures, list(buckets)], names)
 
-    schema = "asset string, vector array<double>, buckets array<bigint>"
-    return vectors.mapInArrow(add_buckets, schema)
+    names = ["asset", "signature", "buckets"]
+    return vectors.mapInArrow(sign, "asset string, signature binary, buckets array<bigint>")
 
 
-def _close_pairs(tiles: DataFrame, buckets_of: Hasher, min_correlation: float) -> DataFrame:
-    """One matrix product per tile. A pair leaves it only if it is close, and new to this hash."""
+def _similar_signatures(tiles: DataFrame, masks: np.ndarray, radius: int) -> DataFrame:
+    """A pair leaves its tile only if it is within the radius, and shares no earlier bucket."""
 
     def compare(batches: Batches) -> Batches:
         for batch in batches:
             for hash_no, members in zip(batch["hash_no"].to_pylist(), batch["members"]):
-                sides, assets, vectors = members.values.flatten()
-                units = vectors.flatten().to_numpy().reshape(len(assets), -1)
-                sides = sides.to_numpy()
+                sides, assets, signatures = members.values.flatten()
+                words = np.frombuffer(b"".join(signatures.to_pylist()), np.uint64)
+                words, sides = words.reshape(len(assets), -1), sides.to_numpy()
                 left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-                products = units[left] @ units[right].T
-                close = products >= min_correlation
-                if not sides.any():
-                    close = np.triu(close, 1)
-                if not close.any():
-                    continue
-                for earlier in buckets_of(units).T[:hash_no]:
-                    close &= earlier[left, None] != earlier[right]
-                rows, columns = np.nonzero(close)
+                differences = words[left, None] ^ words[right]
+                close = np.bitwise_count(differences).sum(axis=2) <= radius
+                rows, columns = np.nonzero(close if sides.any() else np.triu(close, 1))
+                for mask in masks[:hash_no] if len(rows) else ():
+                    is_new = (differences[rows, columns] & mask).any(axis=1)
+                    rows, columns = rows[is_new], columns[is_new]
                 if len(rows):
                     pair = {"one": assets.take(left[rows]), "other": assets.take(right[columns])}
-                    yield pa.record_batch({**pair, "correlation": products[rows, columns]})
+                    yield pa.record_batch(pair)
 
-    return tiles.mapInArrow(compare, "one string, other string, correlation double")
+    return tiles.mapInArrow(compare, "one string, other string")

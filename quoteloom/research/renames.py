@@ -15,7 +15,9 @@ from quoteloom.operators.ordering import top_rows
 from quoteloom.sources.scratch import materialize
 
 _BAR = ["date", "open", "high", "low", "close", "volume"]
-_MAX_HUBS_PER_PASS = 256
+_HOLDER = ["asset", "block", "depth", "used"]
+# A block with more holders than this is split by a further bar instead of being compared in full.
+_CROWD = 64
 
 
 def instrument_groups(prices: DataFrame, min_shared_bars: int = 5) -> DataFrame:
@@ -57,44 +59,73 @@ def _linked_groups(holdings: DataFrame, minimum: int) -> DataFrame:
     """Each linked ``asset`` with its ``group_asset``, found without pairing all holders of a bar.
 
     Assets with ``minimum`` common bars must share one outside the ``minimum - 1`` most widely held
-    of each, so those are not searched. For each other bar, the holders are compared with a few of
-    them, the hubs, which then leave it. A bar is settled once its remaining holders are in one
-    group, which for a crowd of copies happens after the first pass.
+    of each, so those are not searched. Every other bar's holders form a *block*. They are compared
+    with a few of them, the hubs, which then leave it. A block is settled once its remaining holders
+    are in one group, which for a crowd of copies happens after the first pass. Any other crowd is
+    split into those who also share a second bar, then a third, until ``minimum`` bars link them.
     """
     held_bars = holdings.agg(F.sum(F.size("bars"))).first()[0] or 0
-    searched = F.explode(F.expr(f"slice(bars, 1, size(bars) - {minimum - 1})"))
-    holders = holdings.select("asset", searched.alias("bar"))
+    everyone = holdings.selectExpr("*", "0L AS block", "0 AS depth", "0 AS used")
+    holders = _split_by_next_bar(everyone, minimum)
     groups = holdings.selectExpr("asset", "asset AS group_asset").limit(0)
-    hubs_per_bar = 1
-    while not (holders := _unsettled(holders, groups, held_bars)).isEmpty():
+    hubs_per_block = 1
+    while not (holders := _unsettled(holders, groups)).isEmpty():
+        if hubs_per_block > 1:
+            holders = _unsettled(_split_crowds(holders, holdings, minimum), groups)
         hubs = (
-            top_rows(holders, "hub_no", ["bar"], ["asset"], hubs_per_bar)
-            .groupBy("bar")
+            top_rows(holders, "hub_no", ["block"], ["asset"], hubs_per_block)
+            .filter(f"hub_no = 1 OR holders <= {_CROWD}")
+            .groupBy("block")
             .agg(F.expr("collect_list(struct(asset AS hub, group_asset AS hub_group)) AS hubs"))
         )
-        holders = join_lookup(holders, hubs, ["bar"], lookup_rows=held_bars)
-        candidates = (
-            holders.select("asset", "group_asset", F.inline("hubs"))
-            .filter("group_asset <> hub_group AND hub < asset")
-            .select("asset", "hub")
-            .distinct()
-            .join(holdings, "asset")
-        )
-        links = join_lookup(
-            candidates, holdings.toDF("hub", "hub_bars"), ["hub"], lookup_rows=held_bars
-        ).filter(F.size(F.array_intersect("bars", "hub_bars")) >= minimum)
-        groups = connected_components(links.select("asset", "hub").union(groups))
-        groups = groups.toDF("asset", "group_asset")
-        holders = holders.filter("NOT array_contains(hubs.hub, asset)").select("asset", "bar")
-        hubs_per_bar = min(4 * hubs_per_bar, _MAX_HUBS_PER_PASS)
+        holders = join_lookup(holders, hubs, ["block"])
+        links = _links_with_hubs(holders, holdings, held_bars, minimum)
+        if not links.isEmpty():
+            groups = connected_components(links.union(groups)).toDF("asset", "group_asset")
+        holders = holders.filter("NOT array_contains(hubs.hub, asset)")
+        hubs_per_block = min(8 * hubs_per_block, _CROWD)
     return groups
 
 
-def _unsettled(holders: DataFrame, groups: DataFrame, held_bars: int) -> DataFrame:
-    """The holders, with their groups so far, of the bars that still span several groups."""
-    grouped = holders.join(groups, "asset", "left").withColumn(
-        "group_asset", F.coalesce("group_asset", "asset")
+def _links_with_hubs(
+    holders: DataFrame, holdings: DataFrame, held_bars: int, minimum: int
+) -> DataFrame:
+    candidates = (
+        holders.select("asset", "group_asset", F.inline("hubs"))
+        .filter("group_asset <> hub_group AND hub < asset")
+        .select("asset", "hub")
+        .distinct()
+        .join(holdings, "asset")
+    )
+    return materialize(
+        join_lookup(candidates, holdings.toDF("hub", "hub_bars"), ["hub"], lookup_rows=held_bars)
+        .filter(F.size(F.array_intersect("bars", "hub_bars")) >= minimum)
+        .select("asset", "hub")
+    )
+
+
+def _split_crowds(holders: DataFrame, holdings: DataFrame, minimum: int) -> DataFrame:
+    is_crowd = F.expr(f"holders > {_CROWD} AND depth < {minimum}")
+    split = _split_by_next_bar(holders.filter(is_crowd).join(holdings, "asset"), minimum)
+    return split.union(holders.filter(~is_crowd).select(_HOLDER))
+
+
+def _split_by_next_bar(holders: DataFrame, minimum: int) -> DataFrame:
+    """A block of ``depth`` bars, taken from an asset's first ``used``, grows by each later one."""
+    later = f"slice(bars, used + 1, size(bars) - used - ({minimum - 1} - depth))"
+    return holders.selectExpr(*_HOLDER, f"posexplode({later}) AS (skipped, bar)").selectExpr(
+        "asset", "xxhash64(block, bar) AS block", "depth + 1 AS depth", "used + skipped + 1 AS used"
+    )
+
+
+def _unsettled(holders: DataFrame, groups: DataFrame) -> DataFrame:
+    """The holders, with their groups so far, of the blocks that still span several groups."""
+    grouped = (
+        holders.select(_HOLDER)
+        .join(groups, "asset", "left")
+        .withColumn("group_asset", F.coalesce("group_asset", "asset"))
+    )
+    blocks = grouped.groupBy("block").agg(
+        F.count("*").alias("holders"), F.expr("min(group_asset) < max(group_asset) AS is_mixed")
     )
-    is_mixed = F.expr("min(group_asset) < max(group_asset)")
-    mixed = grouped.groupBy("bar").agg(is_mixed.alias("is_mixed")).filter("is_mixed").select("bar")
-    return materialize(join_lookup(grouped, mixed, ["bar"], lookup_rows=held_bars))
+    return materialize(join_lookup(grouped, blocks.filter("is_mixed"), ["block"]))

@@ -8,9 +8,10 @@ the last few of them can be forgotten.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.bars import all_positive_finite
@@ -40,6 +41,7 @@ from quoteloom.tables import (
 # A memory grows by one folder per batch, and is condensed again when it has this many.
 MAX_MEMORY_FOLDERS = 30
 
+_LONG_AGO = dt.date(1900, 1, 1)
 _DAY_TYPES = {
     **{name: SILVER_QUARANTINE.types[name] for name in (*cleaning.DAY, *cleaning.PAYLOAD)},
     "is_conflict": BOOLEAN,
@@ -166,20 +168,49 @@ class DailyTopFive(_YearOfDays):
     memory = Table("daily_top_five_memory", _DAY_TYPES)
 
     def update(self, lake: Lake, load: Load, catalog: DataFrame) -> Write:
-        # A batch may hold several runs. Each gets its own copy of the bars known at the time.
-        run = ["run_date"]
-        knowing_runs = F.filter(
-            F.lit(list(load.runs)), lambda day: F.coalesce(day >= F.col("run_date"), F.lit(True))
-        )
-        bars = self.known_bars(lake, load).withColumn("run_date", F.explode(knowing_runs))
-        prices = materialize(cleaning.accepted_days(cleaning.judge_days(bars, catalog, run), run))
-        latest = prices.filter(IS_PRICED).groupBy(run).agg(F.max("date").alias("latest_date"))
-        panel = with_status(join_lookup(prices, latest, ["run_date"]), within=run)
-        features = asset_features(panel, wanted=F.expr("date = latest_date"), within=run)
-        ranked = with_ranks(features, catalog.count(), dataclasses.replace(V1, peers=tuple(run)))
+        version = ["since", "until"]
+        bars = history_versions(self.known_bars(lake, load))
+        known = [*version, "known_from"]
+        days = cleaning.judge_days(bars, catalog, known)
+        prices = materialize(cleaning.accepted_days(days, known))
+
+        def sees(run: dt.date) -> Column:
+            return (F.col("known_from") <= run) & (F.col("until") > run)
+
+        newest = (F.max(F.when(sees(run), F.col("date"))) for run in load.runs)
+        latest = zip(load.runs, prices.filter(IS_PRICED).agg(*newest).first())
+        runs = F.array(*(F.when(sees(run) & (F.col("date") == day), run) for run, day in latest))
+        panel = with_status(prices, within=version).withColumn("runs", F.array_compact(runs))
+        features = asset_features(panel, F.size("runs") > 0, within=version, keep=["runs"])
+        by_run = features.withColumn("run_date", F.explode("runs"))
+        ranked = with_ranks(by_run, catalog.count(), dataclasses.replace(V1, peers=("run_date",)))
         return append(self.output, ranked.filter(IS_TOP_FIVE))
 
 
+def history_versions(bars: DataFrame) -> DataFrame:
+    """Each asset's bars once for every version of its history, valid from ``since`` to ``until``.
+
+    A run that only adds later days leaves earlier features as they are, so most assets have one
+    version however many runs a batch holds. A new one begins only where a run revises a known day.
+    ``known_from`` is the first run that sees the bar in that version.
+    """
+    bars = bars.withColumn("run_date", F.coalesce("run_date", F.lit(_LONG_AGO)))
+    runs = Window.partitionBy("asset").orderBy("since")
+    known_through = F.max("last_day").over(runs.rowsBetween(Window.unboundedPreceding, -1))
+    versions = (
+        bars.groupBy("asset", F.col("run_date").alias("since"))
+        .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+        .withColumn("only_adds", F.col("first_day") > known_through)
+        .filter("only_adds IS NOT TRUE")
+        .select("asset", "since", F.lead("since", default=dt.date.max).over(runs).alias("until"))
+    )
+    return (
+        join_lookup(bars, versions, ["asset"])
+        .filter("run_date < until")
+        .withColumn("known_from", F.greatest("run_date", "since"))
+    )
+
+
 @dataclasses.dataclass(frozen=True)
 class DropAlerts(LiveView):
     """An alert for each new bar that lies ``threshold`` or more below the preceding days' peak."""

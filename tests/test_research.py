@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from quoteloom.research import comovement, series
+from quoteloom.research import comovement, renames, series
 from quoteloom.research.renames import instrument_groups
 from quoteloom.tables import ASSET_FEATURES
 from tests.builders import bar, clean, frame, history, session, values
@@ -75,7 +75,25 @@ def test_a_chain_of_renamings_is_one_instrument():
     ]
 
 
-def test_groups_among_widely_shared_bars_equal_those_from_all_pairs(either_size):
+def test_a_large_unlinked_crowd_is_split_instead_of_paired(spark, monkeypatch):
+    passes, compare = [], renames._links_with_hubs
+    monkeypatch.setattr(renames, "_links_with_hubs", lambda *a: passes.append(a) or compare(*a))
+    # All share two bars. The others lie on each asset's own line, and lines cross at most once.
+    quote = "if(day < 2, 0, (id % 47 * day + id div 47) % 47)"
+    prices = spark.range(2000).selectExpr("id", "explode(sequence(0, 7)) AS day")
+    prices = prices.selectExpr(
+        "string(id) AS asset",
+        "DATE '2024-01-01' + day AS date",
+        *(f"1 + {quote} AS {name}" for name in ("open", "high", "low", "close", "volume")),
+    )
+    monkeypatch.setattr(renames, "_CROWD", 8)
+    assert instrument_groups(prices).isEmpty()
+    assert len(passes) <= 3
+
+
+@pytest.mark.parametrize("crowd", [64, 3])
+def test_groups_among_widely_shared_bars_equal_those_of_all_pairs(monkeypatch, either_size, crowd):
+    monkeypatch.setattr(renames, "_CROWD", crowd)
     quotes = np.random.default_rng(3).integers(1, 10, size=(70, 12))
     quotes[50:] = quotes[49]
     for first in (20, 25, 40):

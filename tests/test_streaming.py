@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.operators.cleaning import typed_bars
 from quoteloom.operators.features import asset_features
 from quoteloom.operators.ordering import first_row
 from quoteloom.operators.ranking import IS_TOP_FIVE, rank_latest
@@ -23,6 +24,7 @@ from tests.builders import (
     bronze,
     catalog,
     clean,
+    frame,
     history,
     landed,
     multiset,
@@ -109,6 +111,15 @@ def test_views_do_not_depend_on_batching_restarts_or_replays(
     assert alerts.first().peak_adj_close == 120
 
 
+def test_ten_runs_in_one_batch_copy_only_the_history_that_one_of_them_revises():
+    arrived = [offer(300 + run, asset, 299 + run) for run in range(1, 11) for asset in "ABC"]
+    arrived.append(offer(305, "C", 303, hour=20))
+    rows = frame(f"{BRONZE_PRICES.schema.toDDL()}, run_date date", HISTORY + arrived)
+    bars = typed_bars(rows, "run_date")
+    sizes = dict(values(views.history_versions(bars).groupBy("asset").count()))
+    assert sizes == {"A": 310, "B": 310, "C": 304 + 311, "IDLE": 280}
+
+
 def test_a_view_that_missed_a_run_starts_again_from_the_store(lake, tmp_path):
     lake.publish(append(BRONZE_PRICES, bronze([bar("A", 0)])))
     LatestFeatures().prime(lake, watched())
