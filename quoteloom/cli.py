@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom import tables
 from quoteloom.errors import QuoteloomError
 from quoteloom.plans import adhoc, bronze, catalog, daily, export, gold, silver, silver_updates
-from quoteloom.plans.market import StoredMarket
+from quoteloom.plans.asset_layout import lay_out_by_asset
+from quoteloom.plans.dashboard import build_dashboard, describe_dashboard
+from quoteloom.plans.market import StoredMarket, open_market
+from quoteloom.plans.repair import repair
 from quoteloom.quality.suites import SUITES
 from quoteloom.queries.answers import BY_TOOL
 from quoteloom.queries.index import QUERIES
+from quoteloom.reports.dashboard import Screen
 from quoteloom.reports.requests import one_request
 from quoteloom.session import build_session
 from quoteloom.sources.inputs import read_parquet
@@ -29,6 +33,7 @@ from quoteloom.sources.watch_list import read_lines
 from quoteloom.streaming.clean_prices import follow_bronze
 from quoteloom.streaming.feed_quality import follow_feed_quality
 from quoteloom.streaming.provider_runs import follow_provider_runs
+from quoteloom.streaming.replies import follow_requests
 from quoteloom.streaming.views import DailyTopFive, DropAlerts, LatestFeatures
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -63,6 +68,8 @@ _OPTIONS = {
     "--view": {"action": "append", "choices": _VIEWS, "help": "keep this table current as well"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '5 minutes'"},
     "--asset": {"help": "the asset, for a query about one"},
+    "--types": {"nargs": "*", "metavar": "TYPE", "help": "screen for these asset types"},
+    "--show-ineligible": {"action": "store_true", "help": "let the screen pass ineligible assets"},
     "--days": {"type": positive, "help": "calendar days, for a query about a trailing period"},
     "--threshold": {"type": float, "help": "the fall that counts as a drop, as a fraction"},
     "--limit": {"type": positive, "default": 20, "help": "rows to print (default: 20)"},
@@ -72,6 +79,7 @@ _OPTIONS = {
     "table": {"choices": SUITES},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
+_SCREEN = ("--types", "--show-ineligible")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -142,6 +150,12 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
     bronze.migrate(Lake(spark, args.lake), args.store)
 
 
+@_command("layout", "--lake", "--store")
+def _layout(spark: SparkSession, args: Namespace) -> None:
+    """Start the lake's Bronze as a copy of a store, sorted by asset for quick look-ups."""
+    lay_out_by_asset(Lake(spark, args.lake), read_location(spark, args.store, tables.BRONZE_PRICES))
+
+
 @_command("load-files", "--lake", "--landing", "--catalog")
 def _load_files(spark: SparkSession, args: Namespace) -> None:
     """Turn a table of downloaded price files into bars."""
@@ -179,6 +193,13 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
     silver_updates.apply_restatements(Lake(spark, args.lake), bars, _catalog(spark, args))
 
 
+@_command("repair", "--lake", "--landing", "--catalog", "--limit", "--output")
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Carry the provider's corrections through Silver and Gold, and list the changed ranks."""
+    bars = read_parquet(spark, args.landing, tables.PROVIDER_BARS)
+    _deliver(repair(Lake(spark, args.lake), bars, _catalog(spark, args)), args)
+
+
 @_command("gold", "--lake")
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Gold from Silver."""
@@ -215,6 +236,21 @@ def _stream_quality(spark: SparkSession, args: Namespace) -> None:
     follow_feed_quality(lake, args.landing, _catalog(spark, args), args.every).awaitTermination()
 
 
+@_command("stream-replies", "--lake", "--landing", "--every")
+def _stream_replies(spark: SparkSession, args: Namespace) -> None:
+    """Store a JSON reply to each request as it lands."""
+    lake, market = Lake(spark, args.lake), open_market(spark, args.lake)
+    follow_requests(lake, args.landing, market, args.every).awaitTermination()
+
+
+@_command("dashboard", "--lake", *_SCREEN, "--asset", "--limit", "--output")
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Store the dashboard's datasets for a screen, and list the assets that pass it."""
+    lake, screen = Lake(spark, args.lake), Screen(args.types, args.show_ineligible)
+    stored = build_dashboard(lake, StoredMarket(lake), screen, args.asset)
+    _deliver(describe_dashboard(stored).orderBy("rank_position"), args)
+
+
 @_command("check", "table", "--store", "--strict")
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Count the violations of a table's rules, or with --strict fail at the first."""
@@ -226,15 +262,18 @@ def _check(spark: SparkSession, args: Namespace) -> None:
         suite.report(rows).show(len(suite.rules), truncate=False)
 
 
-@_command("query", "query", "--data", "--asset", "--days", "--threshold", "--limit", "--output")
+@_command(
+    "query", "query", "--data", "--asset", "--days", "--threshold", *_SCREEN, "--limit", "--output"
+)
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
     query = QUERIES[args.query]
     options = {"asset": args.asset, "days": args.days, "threshold": args.threshold}
     given = {name: value for name, value in options.items() if value is not None}
-    for name in given:
-        if name not in inspect.signature(query).parameters:
-            raise QuoteloomError(f"{args.query} takes no --{name}")
+    if args.types is not None or args.show_ineligible:
+        given["screen"] = Screen(args.types, args.show_ineligible)
+    for name in given.keys() - inspect.signature(query).parameters.keys():
+        raise QuoteloomError(f"{args.query} takes no {'--' * (name in options)}{name}")
     _deliver(query(spark, args.data, **given), args)
 
 

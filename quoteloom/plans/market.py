@@ -15,6 +15,7 @@ from quoteloom.operators.ingestion import high_water_marks
 from quoteloom.operators.joins import join_even
 from quoteloom.operators.ranking import DELTA_HORIZONS, rank_history, rank_latest, with_deltas
 from quoteloom.operators.status import with_status
+from quoteloom.plans.asset_layout import BRONZE_FILES, asset_history
 from quoteloom.plans.month_index import GOLD_MONTHS, read_asset_months
 from quoteloom.sources import files
 from quoteloom.sources.inputs import no_rows, read_parquet
@@ -87,6 +88,10 @@ class Market(ABC):
         """The newest stored timestamp of each asset."""
         return high_water_marks(self.bronze)
 
+    def bronze_of(self, asset: str) -> DataFrame:
+        """One asset's raw bars, from as few files as the layout of the store allows."""
+        return self.bronze.filter(F.col("asset") == asset)
+
     @abstractmethod
     def bronze_paths(self) -> list[str]:
         """The Parquet files or folders that hold the Bronze table."""
@@ -192,6 +197,10 @@ class StoredMarket(Market):
         is_stored = self.lake.has(tables.BRONZE_MARKS)
         return self.lake.read(tables.BRONZE_MARKS) if is_stored else super().marks()
 
+    def bronze_of(self, asset: str) -> DataFrame:
+        is_laid_out = self.lake.has(BRONZE_FILES)
+        return asset_history(self.lake, asset) if is_laid_out else super().bronze_of(asset)
+
     def bronze_paths(self) -> list[str]:
         return self.lake.folders(tables.BRONZE_PRICES)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators import ingestion, provider_files
 from quoteloom.plans.adhoc import run_sql_file
+from quoteloom.plans.asset_layout import describe_layout, lay_out_by_asset
 from quoteloom.plans.bronze import ingest, ingest_files, load_files
 from quoteloom.plans.drills import ingestion_drill
 from quoteloom.plans.market import open_market
@@ -19,10 +20,11 @@ from quoteloom.sources.inputs import require_rows
 from quoteloom.tables import BRONZE_PRICES, LOAD_AUDIT, PROVIDER_BARS, PROVIDER_FILES
 
 
-def next_load_range(spark: SparkSession, folder: str) -> DataFrame:
-    """The day from which each watched asset must be fetched next."""
+def next_load_range(spark: SparkSession, folder: str, asset: str | None = None) -> DataFrame:
+    """The mark of each watched asset, or of one, and the day from which to fetch it next."""
     market = open_market(spark, folder)
-    return ingestion.next_load_range(market.catalog, market.marks())
+    ranges = ingestion.next_load_range(market.catalog, market.marks())
+    return ranges if asset is None else ranges.filter(F.col("asset") == asset)
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +104,16 @@ def bronze_date_range_by_asset(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_rows_for_asset(spark: SparkSession, folder: str, asset: str = "ZUQIX3") -> DataFrame:
     """The whole raw history of one asset."""
-    return inventory.bronze_history(open_market(spark, folder).bronze, asset)
+    return inventory.bronze_history(open_market(spark, folder).bronze_of(asset), asset)
+
+
+def bronze_asset_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed runs and sort the store by asset; show what reading each asset opens."""
+    market = open_market(spark, folder)
+    grown, laid_out = lake_with_history(market), empty_lake(market)
+    ingest(grown, market.read(PROVIDER_BARS), market.catalog)
+    lay_out_by_asset(laid_out, grown.read(BRONZE_PRICES))
+    return describe_layout(laid_out)
 
 
 def bronze_profile_approx(spark: SparkSession, folder: str) -> DataFrame:

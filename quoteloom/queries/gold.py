@@ -15,6 +15,7 @@ from quoteloom.plans.bronze import run_dates
 from quoteloom.plans.daily import run_daily
 from quoteloom.plans.drills import daily_drill
 from quoteloom.plans.market import StoredMarket, open_market
+from quoteloom.plans.repair import repair
 from quoteloom.plans.silver import refresh_silver
 from quoteloom.queries.trial import empty_lake, lake_with_history
 from quoteloom.reports import inventory, rankings
@@ -42,6 +43,12 @@ def score_factors(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.score_factors(market.features, market.universe)
 
 
+def score_change_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each score's change over 7 and 30 days, split among the five factors."""
+    market = open_market(spark, folder)
+    return rankings.score_changes(market.features, market.universe)
+
+
 def score_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles and scores to within 0.02, from quantile sketches instead of sorts."""
     return scoring.approximate_score_factors(open_market(spark, folder).features)
@@ -78,6 +85,15 @@ def gold_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
     return gold.update_gold(lake)
 
 
+def restatement_gold_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Store Silver and Gold, then carry the provider's corrections through; list changed ranks."""
+    market = open_market(spark, folder)
+    lake = empty_lake(market)
+    refresh_silver(lake, market.bronze, market.catalog)
+    gold.refresh_gold(lake)
+    return repair(lake, market.read(PROVIDER_BARS), market.catalog)
+
+
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole daily job on top of the stored history; deliver the new ranking."""
     market = open_market(spark, folder)

@@ -40,6 +40,12 @@ def month_end_picks(spark: SparkSession, folder: str) -> DataFrame:
     return backtests.month_end_picks(market.features, market.universe)
 
 
+def contribution_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """A monthly contribution into the best asset, against one spread over all scored assets."""
+    market = open_market(spark, folder)
+    return backtests.contribution_portfolios(market.features, market.universe)
+
+
 def top_five_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Every unbroken stay of an asset among the top five."""
     return backtests.top_five_spells(open_market(spark, folder).ranking)

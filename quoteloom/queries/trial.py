@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from quoteloom.plans.market import Market
-from quoteloom.sources.lake import Lake
-from quoteloom.sources.scratch import new_workspace
-from quoteloom.tables import BRONZE_PRICES
+from quoteloom.operators.ranking import rank_history
+from quoteloom.plans.market import Market, StoredMarket
+from quoteloom.plans.month_index import GOLD_MONTHS
+from quoteloom.sources.lake import Lake, replace
+from quoteloom.sources.scratch import materialize, new_workspace
+from quoteloom.tables import (
+    ASSET_CATALOG,
+    ASSET_FEATURES,
+    BRONZE_PRICES,
+    CODE_LABELS,
+    RANKING_SNAPSHOT,
+)
 
 
 def empty_lake(market: Market) -> Lake:
@@ -18,3 +26,18 @@ def lake_with_history(market: Market) -> Lake:
     lake = empty_lake(market)
     lake.adopt(BRONZE_PRICES, *market.bronze_paths())
     return lake
+
+
+def with_stored_gold(market: Market) -> Market:
+    """The market itself if it is a lake, and else a new lake that holds its Gold tables."""
+    if isinstance(market, StoredMarket):
+        return market
+    lake, features = empty_lake(market), materialize(market.features_with_status)
+    lake.publish(
+        replace(ASSET_FEATURES, features),
+        GOLD_MONTHS.after(lake, replace(ASSET_FEATURES, features)),
+        replace(RANKING_SNAPSHOT, rank_history(features, market.universe)),
+        replace(ASSET_CATALOG, market.catalog),
+        replace(CODE_LABELS, market.labels),
+    )
+    return StoredMarket(lake)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteloom.functions.choices import first_match
 from quoteloom.operators.ordering import medians, top_rows
 from quoteloom.operators.ranking import DELTA_HORIZONS, bucket_sizes
-from quoteloom.operators.scoring import IS_SCORED
+from quoteloom.operators.scoring import IS_SCORED, V1, Factor, with_scores
 from quoteloom.sources.scratch import materialize
 
 IDENTITY = ("reference_date", "asset", "ticker", "asset_type")
@@ -31,6 +32,8 @@ RECOMMENDATION = (
     *EVIDENCE,
 )
 
+# Effects on a score that differ by less than this are equal but for rounding.
+_NO_EFFECT = 1e-12
 _MARKET_METRICS = ("return_90d", "volatility_30d")
 _STANDING_COUNTS = {
     "eligible_asset_count": "eligibility_status = 'eligible'",
@@ -134,5 +137,43 @@ def rank_movers(latest: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def score_changes(features: DataFrame, universe: int | None = None) -> DataFrame:
+    """Split the score delta of each row and horizon into the effects of the five factors.
+
+    Both the row and the earlier one that its delta compares with must be scored. The
+    ``main_driver`` is the first factor with the largest effect, or null if none has any.
+    """
+    history = Window.partitionBy("asset").orderBy(F.unix_date("reference_date"))
+    row = F.struct("reference_date", "feature_status", "score", *V1.percentiles)
+    priors = {
+        str(days): F.last(row).over(history.rangeBetween(Window.unboundedPreceding, -days))
+        for days in DELTA_HORIZONS
+    }
+    effects = {factor.percentile.removesuffix("_pct"): _effect(factor) for factor in V1.factors}
+    largest = f"greatest({', '.join(f'abs({name}_effect)' for name in effects)})"
+    leads = f"{largest} >= {_NO_EFFECT} AND {largest} - abs({{}}_effect) <= {_NO_EFFECT}"
+    inputs = features.select(*IDENTITY[:2], "feature_status", *V1.features)
+    return (
+        with_scores(inputs, universe)
+        .withColumns(priors)
+        .filter(IS_SCORED)
+        .unpivot([*IDENTITY[:2], "score", *V1.percentiles], list(priors), "horizon_days", "prior")
+        .filter(f"prior.{IS_SCORED}")
+        .select(
+            *IDENTITY[:2],
+            F.col("horizon_days").cast("int"),
+            F.col("prior.reference_date").alias("prior_date"),
+            F.expr("score - prior.score AS score_delta"),
+            *(effect.alias(f"{name}_effect") for name, effect in effects.items()),
+        )
+        .withColumn("main_driver", first_match({name: leads.format(name) for name in effects}))
+    )
+
+
+def _effect(factor: Factor) -> Column:
+    change = F.col(factor.percentile) - F.col("prior")[factor.percentile]
+    return change * (-factor.weight if factor.inverted else factor.weight)
+
+
 def _of_asset(rows: DataFrame, asset: str | None) -> DataFrame:
     return rows if asset is None else rows.filter(F.col("asset") == asset)

@@ -43,11 +43,9 @@ def with_forward_return(features: DataFrame, bars: int = FORWARD_BARS) -> DataFr
 def month_end_picks(features: DataFrame, universe: int | None = None, count: int = 5) -> DataFrame:
     """Each month's best assets, with their return over the next month against all scored ones."""
     history = Window.partitionBy("asset").orderBy("reference_date")
-    month = F.trunc("reference_date", "month").alias("month")
-    rows = features.select(*ASSET_FEATURES.key, month, "adj_close", "feature_status", *V1.features)
-    # Each asset's last row of each month; the next of these holds its price a month later.
+    # An asset's next closing row holds its price a month later.
     closing = materialize(
-        first_row(rows, ["asset", "month"], [F.desc("reference_date")]).withColumns(
+        _closing_rows(features).withColumns(
             {
                 "next_month": F.lead("month").over(history),
                 "change": F.lead("adj_close").over(history) / F.col("adj_close") - 1,
@@ -78,6 +76,52 @@ def month_end_picks(features: DataFrame, universe: int | None = None, count: int
     )
 
 
+def contribution_portfolios(features: DataFrame, universe: int | None = None) -> DataFrame:
+    """What investing 1 at each month's end, and never selling, would have grown to.
+
+    ``top_pick`` puts it all into the best asset, and ``all_scored`` spreads it evenly over the
+    scored ones. A holding is worth its units at the asset's latest price, however old that is.
+    """
+    closing = materialize(_closing_rows(features))
+    days = closing.groupBy("month", F.col("reference_date").alias("month_end")).agg(
+        F.expr(f"count_if({IS_SCORED}) AS offers")
+    )
+    month_ends = materialize(first_row(days, ["month"], [F.desc("month_end")]))
+    month_count, last_month = month_ends.agg(F.count("*"), F.max("month")).first()
+
+    def with_month_end(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, month_ends, ["month"], lookup_rows=month_count)
+
+    on_offer = with_month_end(closing).filter("reference_date = month_end")
+    scores = score_factors(on_offer, universe, keep=["offers"])
+    paid = {"top_pick": "if(rank_position = 1, 1, NULL)", "all_scored": "1 / offers"}
+    history = Window.partitionBy("asset").orderBy("month")
+    units = {name: F.expr(f"sum({paid[name]} / adj_close)").over(history) for name in paid}
+    held_until = F.coalesce(F.add_months(F.lead("month").over(history), -1), F.lit(last_month))
+    holdings = (
+        closing.join(_with_rank(scores, universe), list(ASSET_FEATURES.key), "left")
+        .withColumns({**units, "held_until": held_until})
+        .withColumn("month", F.expr("explode(sequence(month, held_until, INTERVAL 1 MONTH))"))
+        .unpivot(["month", "adj_close"], list(paid), "strategy", "units")
+        .dropna(subset="units")
+        .groupBy("strategy", "month")
+        .agg(
+            F.count("*").alias("assets_held"),
+            F.expr("sum(units * adj_close) AS portfolio_value"),
+            F.expr("max(units * adj_close) / sum(units * adj_close) AS largest_share"),
+        )
+    )
+    so_far, invested = Window.partitionBy("strategy").orderBy("month"), F.signum("offers")
+    grown = (F.col("portfolio_value") - invested) / F.lag("portfolio_value").over(so_far)
+    return with_month_end(holdings).select(
+        "strategy",
+        F.col("month_end").alias("reference_date"),
+        F.sum(invested).over(so_far).alias("contributed"),
+        *holdings.columns[2:],
+        (grown - 1).alias("monthly_return"),
+    )
+
+
 def top_five_spells(ranking: DataFrame) -> DataFrame:
     """Every unbroken run of sessions that an asset spent among the top five."""
     # Every session has a first rank, so these few rows also give the whole calendar.
@@ -201,6 +245,13 @@ def variant_rankings(
     return reduce(DataFrame.union, map(rank_under, variants))
 
 
+def _closing_rows(features: DataFrame) -> DataFrame:
+    """Each asset's last row of each ``month``."""
+    month = F.trunc("reference_date", "month").alias("month")
+    rows = features.select(*ASSET_FEATURES.key, month, "adj_close", "feature_status", *V1.features)
+    return first_row(rows, ["asset", "month"], [F.desc("reference_date")])
+
+
 def _with_rank(scores: DataFrame, universe: int | None, model: ScoreModel = V1) -> DataFrame:
     """Scored rows come first in the full ranking, so their ranks do not depend on the others."""
     return with_position(scores, "rank_position", model.peers, [F.desc("score"), "asset"], universe)

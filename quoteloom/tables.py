@@ -179,6 +179,7 @@ SILVER_QUARANTINE = Table(
     {"asset": STRING, "date": DATE, "ticker": STRING, **_BAR, "reason": STRING},
     dated_by="date",
 )
+RESTATED_ASSETS = Table("restated_assets", {"asset": STRING}, key=("asset",))
 
 # Gold: features and ranks
 

@@ -9,8 +9,15 @@ import pytest
 from quoteloom.cli import main
 from quoteloom.sources.lake import Lake
 from quoteloom.streaming.feed_quality import FEED_QUALITY
+from quoteloom.streaming.replies import REPLIES
 from quoteloom.streaming.views import DropAlerts
-from quoteloom.tables import BRONZE_PRICES, PRICES_CLEAN, PROVIDER_BARS, PROVIDER_FILES
+from quoteloom.tables import (
+    ASSET_REQUESTS,
+    BRONZE_PRICES,
+    PRICES_CLEAN,
+    PROVIDER_BARS,
+    PROVIDER_FILES,
+)
 from tests.builders import at, bar, history, offer, random_walk, session, values, write_input
 
 
@@ -57,6 +64,18 @@ def test_one_request_is_answered_as_json(built, capsys):
     assert order == {"A": 1, "B": 2, "NOBODY": None}
 
 
+def test_screens_and_replies_are_served_from_the_lake(spark, built, tmp_path, capsys):
+    screen = ("--types", "fii", "--show-ineligible")
+    for command in (("query", "executive_table", "--data"), ("dashboard", "--lake")):
+        assert run(*command, built, *screen) == 0
+        assert capsys.readouterr().out.replace(" ", "").splitlines()[3].startswith("|2|B|")
+
+    write_input(tmp_path, ASSET_REQUESTS, [(1, None, "list")])
+    assert run("stream-replies", "--lake", built, "--landing", tmp_path) == 0
+    (reply,) = values(Lake(spark, str(built)).read(REPLIES), "reply")
+    assert json.loads(reply) == [{"latest_reference_date": "2024-12-30", "asset_count": 2}]
+
+
 def test_each_layer_can_be_run_and_checked_on_its_own(built, capsys):
     for command in ("silver", "gold", "update-gold", "export", "log"):
         assert run(command, "--lake", built) == 0

@@ -11,6 +11,7 @@ from quoteloom.plans.daily import run_daily, run_log
 from quoteloom.plans.drills import PlannedStop, stopping_before
 from quoteloom.plans.gold import refresh_gold, update_gold
 from quoteloom.plans.market import StoredMarket
+from quoteloom.plans.repair import repair
 from quoteloom.plans.silver import refresh_silver
 from quoteloom.queries import answers, dashboard, gold
 from quoteloom.reports.requests import one_request
@@ -71,6 +72,8 @@ def test_gold_names_each_missing_or_empty_silver_table(lake):
 def test_a_lake_that_was_never_written_is_not_ready(spark, lake):
     with pytest.raises(NotReadyError, match="asset_features, ranking_snapshot"):
         gold.latest_recommendations(spark, lake.root)
+    with pytest.raises(NotReadyError, match="asset_features, ranking_snapshot"):
+        dashboard.dashboard_build(spark, lake.root)
 
 
 def test_neither_gold_table_is_written_if_one_is_unsound(lake):
@@ -157,6 +160,28 @@ def test_the_first_failing_layer_stops_the_run(lake):
     assert outcomes(lake) == [("bronze", "succeeded"), ("silver", "failed")]
 
 
+def test_a_repair_equals_a_rebuild_even_if_it_stops_between_the_layers(lake):
+    stored = [row for row in HISTORY if row != HISTORY[590]]
+    refresh_silver(lake, bronze(stored), watched())
+    refresh_gold(lake)
+    february = lake.month_editions(*GOLD_TABLES)["202602"]
+    offers = [offer(602, "A", 590, HISTORY[590]["close"]), offer(602, "B", 570, 0.0)]
+    with pytest.raises(PlannedStop):
+        repair(stopping_before(lake, RANKING_SNAPSHOT), landed(offers), watched())
+
+    lake.catch_up()
+    changes = repair(lake, landed(offers), watched()).filter("action <> 'updated'")
+
+    assert sorted(values(changes, "reference_date", "asset", "action", "is_restated_asset")) == [
+        (session(570), "B", "deleted", True),
+        (session(590), "A", "inserted", True),
+    ]
+    assert_gold_equals_a_rebuild(lake, [row for row in HISTORY if row != HISTORY[601 + 270]])
+    assert lake.month_editions(*GOLD_TABLES)["202602"] == february
+    version = lake.version
+    assert repair(lake, landed(offers), watched()).isEmpty() and lake.version == version
+
+
 def spoil_months_before(lake, month, spared=()):
     """Overwrite the files of older months with made-up bytes, so that opening one is an error."""
     for path in Path(lake.root).glob("*/batch=*/*year=*/*month=*/*.parquet"):

@@ -1,7 +1,8 @@
 """Every ready-made query that SQL can state, against DuckDB over the same files."""
 
+import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -10,9 +11,11 @@ import pytest
 from quoteloom.plans.gold import refresh_gold
 from quoteloom.plans.market import open_market
 from quoteloom.plans.silver import refresh_silver
+from quoteloom.queries.answers import BY_TOOL
 from quoteloom.queries.definitions import SQL_FOLDER, definition
 from quoteloom.queries.index import QUERIES
 from quoteloom.queries.trial import lake_with_history
+from quoteloom.reports.periods import LATEST_METRICS
 from quoteloom.sources.lake import replace
 from quoteloom.tables import ASSET_REQUESTS, PROVIDER_BARS
 from tests.builders import AS_IF_HUGE, multiset, settings, values
@@ -25,6 +28,7 @@ DEFINED_AS = {
     "bronze_ingest_restart": "bronze_growth_by_asset",
     "daily_run_incremental": "daily_run",
     "daily_run_restart": "table_sizes_after_daily_run",
+    "dashboard_build": "fund_dashboard",
     "gold_incremental_update": "newest_month_ranking",
     "stream_bronze_ingest": "appended_bars",
     "stream_silver_upsert": "prices_clean",
@@ -127,6 +131,7 @@ def test_splitting_and_salting_change_no_result(spark, odd, name):
 @pytest.mark.parametrize(
     ("name", "key"),
     {
+        "bronze_asset_layout": "asset",
         "bronze_profile_approx": "period",
         "score_approx": "reference_date asset",
         "market_overview_approx": "reference_date metric",
@@ -196,3 +201,29 @@ def test_each_published_top_five_is_that_of_a_rebuild_at_the_time(spark, tiny):
         """
         expected.update(tuple(row.values()) for row in run_sql(tiny, rebuild).to_pylist())
     assert Counter(values(QUERIES["stream_daily_top_five"](spark, tiny))) == expected
+
+
+def test_each_request_gets_one_reply_with_the_rows_of_its_tool(spark, odd):
+    def rows(name):
+        text = json.dumps(run_sql(odd, definition(name)).to_pylist(), default=str)
+        return json.loads(text, parse_constant=lambda not_finite: None)
+
+    newest = sorted(rows("asset_features"), key=lambda row: row["reference_date"])
+    metrics = {row["asset"]: {name: row[name] for name in LATEST_METRICS} for row in newest}
+    expected = defaultdict(list)
+    for tool in BY_TOOL:
+        for row in sorted(rows(f"{tool}_requests"), key=lambda row: row.get("item_no", 0)):
+            expected[row["request_id"]].append(row)
+
+    replies = QUERIES["stream_request_replies"](spark, odd).collect()
+    assert sorted(reply.request_id for reply in replies) == list(range(700))
+    for reply in replies:
+        items, wanted = json.loads(reply.reply), expected[reply.request_id]
+        statuses = {row.get("status") or row["request_status"] for row in wanted} or {"error"}
+        assert ({reply.status}, reply.item_count) == (statuses, len(wanted))
+        latest = dict.fromkeys(LATEST_METRICS)
+        if (reply.tool, reply.status) == ("history", "ok"):
+            latest = items[0].pop("latest_metrics")
+            assert latest == pytest.approx(metrics[items[0]["code"]])
+        assert items == list(map(pytest.approx, wanted))
+        assert {name: reply[name] for name in LATEST_METRICS} == latest

@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.plans.dashboard import build_dashboard, describe_dashboard
 from quoteloom.plans.export import export_recommendations, json_records, read_export
 from quoteloom.plans.market import open_market
 from quoteloom.queries import gold
 from quoteloom.reports import dashboard, inventory, periods, rankings
+from quoteloom.reports.dashboard import Screen
 from quoteloom.reports.requests import Desk
 from quoteloom.tables import ASSET_CATALOG, ASSET_REQUESTS, BRONZE_PRICES, SAVED_SCREENS
 from tests.builders import INF, NAN, entry, frame, history, multiset, session, values, write_input
@@ -61,6 +63,24 @@ def test_screens_match_types_exactly_and_keep_the_market_wide_rank(market):
     assert values(quiet, "screen_id", "card_no", "rank_position") == [(3, 2, 5)]
 
 
+@pytest.mark.parametrize(
+    ("screen", "asset", "rows", "selected"),
+    [
+        (Screen(), "FELL", 4, ["FELL"]),
+        (Screen(["fii"], show_ineligible=True), "FELL", 2, ["low"]),
+        (Screen(["etf"]), None, 0, []),
+    ],
+)
+def test_a_dashboard_selects_the_given_asset_only_if_it_passes(
+    lake, market, screen, asset, rows, selected
+):
+    stored = build_dashboard(lake, market, screen, asset)
+    listed = describe_dashboard(stored).collect()
+    assert (len(listed), [row.asset for row in listed if row.is_selected]) == (rows, selected)
+    assert sum(row.price_history_rows for row in listed) == 320 * len(selected)
+    assert (stored["overview"].count(), stored["headline"].first().top_pick_asset) == (320, "UP")
+
+
 def test_monitored_assets_include_those_without_a_current_rank(market):
     listed = dashboard.monitored_assets(market.catalog, market.latest)
     assert values(listed, "asset", "ticker", "has_latest_gold_snapshot", "asset_count")[1:] == [
