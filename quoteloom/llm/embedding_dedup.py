@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import batch_udf, pack_rows, unpack_rows
+from quoteloom.llm.frames import draw_sample
 from quoteloom.llm.linking import link_similar
 from quoteloom.llm.tiles import Matcher
 from quoteloom.llm.vectors import (
@@ -60,8 +61,9 @@ def near_duplicate_vectors(
         raise ValueError("need a threshold from 0.5 to below 1, and a probability between 0 and 1")
     rows = vectors.select("vec_id", usable(F.col("embedding"))).toDF("id", "embedding")
     count, dimension = shape_of(rows)
-    drawn = rows.orderBy(F.isnull("embedding"), F.xxhash64("id", "embedding")).limit(sample_rows)
-    sample = unit_rows(as_matrix(drawn.toArrow()["embedding"].drop_null(), dimension))
+    keyed = rows.select(F.xxhash64("embedding").alias("key"), "embedding").dropna()
+    drawn = draw_sample(keyed, sample_rows, count).toArrow()["embedding"]
+    sample = unit_rows(as_matrix(drawn, dimension))
     quantiser = fit_quantiser(sample, count, threshold, miss_probability, seed)
 
     encode = batch_udf(quantiser.encode, "payload binary, code binary")

@@ -32,6 +32,16 @@ def long_array(values: Iterable[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<long>")
 
 
+def draw_sample(rows: DataFrame, size: int, total: int) -> DataFrame:
+    """Up to ``size`` distinct rows out of about ``total``: those with the least hash ``key``.
+
+    Tasks pass on only keys that are likely to be drawn, so the last step is small at any scale.
+    """
+    share = (2 * size + 50) / max(total, 1)
+    likely = rows.filter(F.col("key") < (2 * share - 1) * 2.0**63)
+    return likely.distinct().orderBy("key").limit(size)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this splits hot groups over tasks.
 
