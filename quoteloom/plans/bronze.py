@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,10 @@ from quoteloom.sources.lake import Lake, Notes, Write, append, replace
 from quoteloom.sources.legacy_bronze import count_legacy_rows, read_legacy_bronze
 from quoteloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FINISHED_RUNS = "finished_runs"
+RUN_SIZES = "run_sizes"
 LOADS_APPLIED = "loads_applied"
 
 # A ticker's files depend on each other, so a longer backlog of one ticker takes several passes.
@@ -29,7 +33,7 @@ FILES_PER_PASS = 1000
 class Load:
     """Judged collection runs that are ready to be published."""
 
-    runs: Sequence[dt.date]
+    runs: Mapping[dt.date, int]
     verdicts: DataFrame
     accepted: DataFrame
     writes: Sequence[Write]
@@ -49,7 +53,7 @@ def ingest(
     load = prepare_load(lake, provider_bars, catalog, pending_runs(lake, provider_bars))
     rejected = load.verdicts.filter("outcome = 'rejected'")
     if strict and (first := rejected.orderBy("run_date", "asset").first()):
-        sound_runs = [run for run in load.runs if run < first.run_date]
+        sound_runs = {run: rows for run, rows in load.runs.items() if run < first.run_date}
         publish_load(lake, prepare_load(lake, provider_bars, catalog, sound_runs))
         raise RejectedResponseError(
             f"run {first.run_date}: the response for {first.asset} breaks {first.failed_rule}"
@@ -58,9 +62,15 @@ def ingest(
     return load.accepted
 
 
+def run_sizes(provider_bars: DataFrame) -> dict[dt.date, int]:
+    """The runs that have landed, oldest first, with their rows."""
+    sizes = provider_bars.groupBy("run_date").count().dropna()
+    return dict(sorted(sizes.agg(F.collect_list(F.struct("*"))).first()[0]))
+
+
 def run_dates(provider_bars: DataFrame) -> list[dt.date]:
     """The runs that have landed, oldest first."""
-    return sorted(provider_bars.agg(F.collect_set("run_date")).first()[0])
+    return list(run_sizes(provider_bars))
 
 
 def finished_runs(lake: Lake) -> list[str]:
@@ -73,10 +83,14 @@ def loads_applied(lake: Lake) -> int:
     return lake.note(LOADS_APPLIED, 0)
 
 
-def pending_runs(lake: Lake, provider_bars: DataFrame) -> list[dt.date]:
-    """The runs that have landed but are not applied yet."""
-    finished = set(finished_runs(lake))
-    return [run for run in run_dates(provider_bars) if run.isoformat() not in finished]
+def pending_runs(lake: Lake, provider_bars: DataFrame) -> dict[dt.date, int]:
+    """The sizes of the landed runs that are not applied yet. Late rows of others are reported."""
+    finished, applied_rows = set(finished_runs(lake)), lake.note(RUN_SIZES, {})
+    sizes = run_sizes(provider_bars)
+    for run, rows in sizes.items():
+        if (applied := applied_rows.get(run.isoformat(), rows)) != rows:
+            log.warning("run %s has %d rows, but was finished with %d", run, rows, applied)
+    return {run: rows for run, rows in sizes.items() if run.isoformat() not in finished}
 
 
 def stored_marks(lake: Lake) -> DataFrame:
@@ -87,7 +101,7 @@ def stored_marks(lake: Lake) -> DataFrame:
 
 
 def prepare_load(
-    lake: Lake, provider_bars: DataFrame, catalog: DataFrame, runs: Sequence[dt.date]
+    lake: Lake, provider_bars: DataFrame, catalog: DataFrame, runs: Mapping[dt.date, int]
 ) -> Load:
     """Judge the given runs against the store as it is now. Nothing is written."""
     universe = require_rows(catalog, tables.ASSET_CATALOG).count()
@@ -108,8 +122,12 @@ def prepare_load(
 def publish_load(lake: Lake, load: Load, *also: Write, notes: Notes | None = None) -> None:
     """Store a load and mark its runs finished, in one step with any other writes and notes."""
     if load.runs:
-        finished = sorted([*finished_runs(lake), *(run.isoformat() for run in load.runs)])
-        progress = {FINISHED_RUNS: finished, LOADS_APPLIED: loads_applied(lake) + 1}
+        sizes = {run.isoformat(): rows for run, rows in load.runs.items()}
+        progress = {
+            FINISHED_RUNS: sorted([*finished_runs(lake), *sizes]),
+            RUN_SIZES: lake.note(RUN_SIZES, {}) | sizes,
+            LOADS_APPLIED: loads_applied(lake) + 1,
+        }
         lake.publish(*load.writes, *also, notes={**(notes or {}), **progress})
 
 
