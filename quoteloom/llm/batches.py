@@ -5,7 +5,7 @@ A ragged array is ``values`` with ``bounds``: item ``i`` is ``values[bounds[i] :
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Batches = Iterator[pa.RecordBatch]
+
 SLICE_SIZE = 2 << 20
 
 
@@ -81,11 +83,12 @@ def unpack_rows(column: pa.Array, dtype: type = np.uint8) -> np.ndarray:
     return flat_bytes(column)[0].view(dtype).reshape(len(column), -1)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], by: str) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Batches, by: str) -> Batches:
     """The same rows in batches of which column ``by`` holds a few megabytes."""
     for batch in batches:
         for rows in portions(sizes_of(batch[by]), SLICE_SIZE):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def batch_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
@@ -95,6 +98,8 @@ def batch_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callabl
         for column in columns:
             for rows in portions(sizes_of(column), SLICE_SIZE):
                 yield function(column[rows])
+        # Workers outlive their tasks, and an idle one should not sit on its largest batch.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 

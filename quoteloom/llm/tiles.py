@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from quoteloom.llm.batches import (
+    Batches,
     bounds_of,
     list_column,
     owners,
@@ -26,8 +27,6 @@ from quoteloom.llm.batches import (
 TILE = ("table", "bucket", "left_block", "right_block")
 _PAIRS_AT_ONCE = 1 << 15
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class Matcher:
