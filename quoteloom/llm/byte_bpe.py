@@ -1,8 +1,10 @@
-"""Token ids from a ``tokenizers`` JSON file, packed as little-endian unsigned 32-bit integers."""
+"""Token ids from a ``tokenizers`` JSON file, packed as little-endian unsigned integers."""
 
 from __future__ import annotations
 
 import json
+import re
+import string
 from functools import cached_property
 from itertools import chain
 
@@ -22,26 +24,33 @@ from quoteloom.llm.batches import (
 from quoteloom.llm.chunk_cache import ChunkCache
 from quoteloom.llm.vocabularies import read_vocabulary
 
-_SPACE = 0x20
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The first bytes of the white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 64
 
 
-def with_token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Add ``token_ids``: the ids of the whole text, followed by ``end_id``, four bytes for each.
+def with_token_ids(
+    docs: DataFrame, tokenizer_file: str, end_id: int, id_bytes: int = 4
+) -> DataFrame:
+    """Add ``token_ids``: the ids of the whole text and then ``end_id``, in 2 or 4 bytes each.
 
     A null text counts as empty and gets the end id alone. Rows are independent of each other.
     """
-    encoder = _Encoder(read_vocabulary(tokenizer_file).decode(), end_id)
+    definition = read_vocabulary(tokenizer_file).decode()
+    last_id = max(end_id, Tokenizer.from_str(definition).get_vocab_size() - 1)
+    if id_bytes not in (2, 4) or last_id >> 8 * id_bytes:
+        raise ValueError(f"the ids of {tokenizer_file} cannot be packed in {id_bytes} bytes")
+    encoder = _Encoder(definition, end_id, id_bytes)
     return docs.withColumn("token_ids", batch_udf(encoder.packed_ids, "binary")("text"))
 
 
 class _Encoder:
     """Gives the same ids as the library does for whole texts, but asks it only about new words."""
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, id_bytes: int):
         self._definition = definition
+        self._id_type = f"<u{id_bytes}"
         self._end_id = end_id
         self._word_openers = _word_openers(json.loads(definition))
 
@@ -50,10 +59,11 @@ class _Encoder:
             ids = pa.array(map(self._ids, texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
         else:
             data, bounds = flat_bytes(texts)
-            ids = self._cache.encode(data, bounds, self._starts_word(data, bounds))
+            cuts = self._starts_word(data, bounds) | _follows_word(data)
+            ids = self._cache.encode(data, bounds, cuts)
         sizes = sizes_of(ids)
-        ended = np.insert(ids.flatten().to_numpy(), np.cumsum(sizes), self._end_id)
-        return binary_column(ended.astype("<i4", copy=False), bounds_of(sizes + 1))
+        packed = ids.flatten().to_numpy().astype(self._id_type)
+        return binary_column(np.insert(packed, sizes.cumsum(), self._end_id), bounds_of(sizes + 1))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -76,8 +86,8 @@ class _Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _starts_word(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Marks each space that is followed, within its text, by the first byte of a word."""
-        marks = data == _SPACE
+        """Marks each space or line feed followed, within its text, by the first byte of a word."""
+        marks = (data == ord(" ")) | (data == ord("\n"))
         marks[bounds[bounds > 0] - 1] = False
         spaces = np.flatnonzero(marks)
         marks[spaces] = self._word_openers[data[spaces + 1]]
@@ -93,6 +103,14 @@ class _Encoder:
         return list_column(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
+def _follows_word(data: np.ndarray) -> np.ndarray:
+    """Marks the commas and full stops that follow a letter. They never join its token."""
+    marks = (data == ord(",")) | (data == ord("."))
+    places = np.flatnonzero(marks)
+    marks[places] = _IS_LETTER[data[places - 1]]
+    return marks
+
+
 def _word_openers(definition: dict) -> np.ndarray | None:
     """The bytes before which a space always starts a token. None if that cannot be promised."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
@@ -104,10 +122,10 @@ def _word_openers(definition: dict) -> np.ndarray | None:
         and not splitter["add_prefix_space"]
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(token["lstrip"] or token["rstrip"] for token in added)
-        and all(token["content"].isascii() and " " not in token["content"] for token in added)
+        and not any(re.search("[^!-~]|[,.]", token["content"]) for token in added)
     )
     if not is_plain_byte_bpe:
         return None
-    openers = np.arange(256) > _SPACE
+    openers = np.arange(256) > ord(" ")
     openers[[*_WIDE_SPACE_LEADS, *(ord(token["content"][0]) for token in added)]] = False
     return openers

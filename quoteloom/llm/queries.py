@@ -83,7 +83,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Tokenize the documents into a Huffman-coded store, and describe each as it is read back."""
     store = f"{new_workspace(spark, 'tokens')}/store"
     docs = read_table(spark, folder, "documents")
-    write_token_store(with_token_ids(docs, BYTE_BPE, END_ID), store)
+    write_token_store(with_token_ids(docs, BYTE_BPE, END_ID, id_bytes=2), store, id_bytes=2)
     return read_token_store(spark, store).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )

@@ -14,7 +14,7 @@ A store is a folder:
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import zlib
 from functools import partial
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.errors import MissingInputError
 from quoteloom.llm.batches import (
+    Batches,
     binary_column,
     bounds_of,
     flat_bytes,
@@ -42,9 +43,14 @@ _RECORD = f"{_CODED}, offset long, part int"
 
 
 def write_token_store(
-    docs: DataFrame, path: str, *, max_code_bits: int = 18, block_tokens: int = 256
+    docs: DataFrame,
+    path: str,
+    *,
+    id_bytes: int = 4,
+    max_code_bits: int = 18,
+    block_tokens: int = 256,
 ) -> None:
-    """Write ``doc_id`` and ``token_ids`` (little-endian unsigned 32-bit) to a new folder.
+    """Write ``doc_id`` and ``token_ids`` (little-endian, ``id_bytes`` each) to a new folder.
 
     Every row becomes a record, repeated ones included. Null ids come first, and rows that share an
     id are ordered by their checksum. Null ``token_ids`` count as none. Other columns are ignored.
@@ -52,10 +58,8 @@ def write_token_store(
     """
     ids = F.coalesce("token_ids", F.lit(b"")).alias("token_ids")
     tokens = stage(docs.select(F.col("doc_id").cast("long"), ids), compression="zstd")
-    lengths = code_lengths(count_ids(tokens), max_code_bits)
-    coded = tokens.withColumn("crc32", F.crc32("token_ids")).mapInArrow(
-        partial(_encode, Code(lengths), block_tokens), _CODED
-    )
+    lengths = code_lengths(count_ids(tokens, id_bytes), max_code_bits)
+    coded = tokens.mapInArrow(partial(_encode, Code(lengths), block_tokens, id_bytes), _CODED)
     # The last key only spreads a much repeated row over several parts.
     spread = coded.withColumn("origin", F.spark_partition_id())
     records = sort_into_parts(spread, ["doc_id", "crc32", "origin"], "n_tokens").drop("origin")
@@ -71,8 +75,9 @@ def write_token_store(
 def read_token_store(spark: SparkSession, path: str, span: range | None = None) -> DataFrame:
     """Each document's ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``token_ids``.
 
-    With ``span``, only the ids at those positions of the whole store are returned, and only the
-    blocks that hold them are decoded. Whole documents are verified against their checksums.
+    The ids are little-endian unsigned 32-bit integers. With ``span``, only those at these positions
+    of the whole store are returned, and only the blocks that hold them are decoded. Whole documents
+    are verified against their checksums.
     """
     if not files.exists(spark, f"{path}/manifest.json"):
         raise MissingInputError(f"no complete token store at {path}")
@@ -103,9 +108,11 @@ def read_token_store(spark: SparkSession, path: str, span: range | None = None)
     return decoded.select("doc_id", "start", "n_tokens", verified.alias("token_ids"))
 
 
-def count_ids(tokens: DataFrame) -> np.ndarray:
+def count_ids(tokens: DataFrame, id_bytes: int) -> np.ndarray:
     """How often each id occurs in all ``token_ids``. Its size is that of the vocabulary."""
-    per_task = tokens.select("token_ids").mapInArrow(_count, "id long, count long")
+    per_task = tokens.select("token_ids").mapInArrow(
+        partial(_count, id_bytes), "id long, count long"
+    )
     totals = per_task.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     ids = totals["id"].to_numpy()
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
@@ -117,17 +124,17 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_RECORD).parquet(f"{path}/parts")
 
 
-def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _ids(batch: pa.RecordBatch, id_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(batch["token_ids"])
-    if (bounds % 4).any():
-        raise ValueError("token_ids must hold four bytes for each id")
-    return data.view("<u4"), bounds // 4
+    if (bounds % id_bytes).any():
+        raise ValueError(f"token_ids must hold {id_bytes} bytes for each id")
+    return data.view(f"<u{id_bytes}").astype("<u4"), bounds // id_bytes
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(id_bytes: int, batches: Batches) -> Batches:
     counts = np.zeros(0, np.int64)
     for batch in sliced(batches, "token_ids"):
-        ids, _ = _ids(batch)
+        ids, _ = _ids(batch, id_bytes)
         if ids.max(initial=0) >> MAX_CODE_BITS:
             raise ValueError(f"token id {ids.max()} is not below 2 ** {MAX_CODE_BITS}")
         found = np.bincount(ids, minlength=len(counts))
@@ -137,9 +144,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"id": used, "count": counts[used]})
 
 
-def _encode(code: Code, block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(code: Code, block: int, id_bytes: int, batches: Batches) -> Batches:
     for batch in sliced(batches, "token_ids"):
-        ids, bounds = _ids(batch)
+        ids, bounds = _ids(batch, id_bytes)
         data, positions = code.encode(ids, np.unique(bounds))
         blocks = -(-np.diff(bounds) // block)
         document_start = np.repeat(bounds[:-1], blocks)
@@ -149,14 +156,14 @@ def _encode(code: Code, block: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(bounds),
-                "crc32": batch["crc32"],
+                "crc32": list(map(zlib.crc32, np.split(ids, bounds[1:-1]))),
                 "checkpoints": list_column(checkpoints, bounds_of(blocks)),
                 "bits": binary_column(data, positions[bounds] >> 3),
             }
         )
 
 
-def _decode(code: Code, block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(code: Code, block: int, batches: Batches) -> Batches:
     for batch in sliced(batches, "bits"):
         data, bounds = flat_bytes(batch["bits"])
         wanted = batch["n_tokens"].to_numpy()

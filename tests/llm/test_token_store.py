@@ -81,6 +81,7 @@ def test_codes_are_canonical_and_each_sequence_fills_whole_bytes():
 @pytest.mark.parametrize("file", [BYTE_BPE, "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_library(file):
     parts = [" ", " ", "\n", "\u00a0", "\u2003", "a", "é", "'s", "12", ".", "<|endoftext|>", "漢"]
+    parts += ["\n", ",", "the"]
     rng = random.Random(0)
     fuzzed = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(2000)]
     texts = [*ODD_TEXTS, *fuzzed, prose(1, 50_000), "x" * 5000]
@@ -88,6 +89,11 @@ def test_ids_equal_those_of_the_library(file):
     assert values(found.orderBy("doc_id"), "token_ids") == library_ids(file, texts)
 
 
+def test_ids_that_do_not_fit_their_bytes_are_refused():
+    with pytest.raises(ValueError):
+        with_token_ids(documents([]), BYTE_BPE, 70_000, id_bytes=2)
+
+
 def test_odd_rows_come_back_whole_and_in_order(spark, store, either_size):
     long = np.random.default_rng(0).zipf(1.3, 700_000) % 70_000
     rows = [(9, [5]), (3, long), (None, [7, 8]), (4, []), (5, None), (7, [1] * 256), (7, [1] * 256)]
