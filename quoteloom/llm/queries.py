@@ -119,6 +119,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return find_pii(docs, train_on_corpus(docs)).select("doc_id", *summary)
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        sentencepiece_ids,
+        source_mix,
+        text_near_duplicates,
+        embedding_near_duplicates,
+        quality_scores,
+        token_files,
+        shard_placement,
+        secret_findings,
+        nearest_neighbours,
+        personal_data,
+    )
+}
+
+
 def _span_summary(kinds: Sequence[str], base: Column, every: Column) -> list[Column]:
     """The number of base spans of each kind, a digest of them, and all spans as text."""
 

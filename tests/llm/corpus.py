@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Hashable, Iterable, Sequence
+from itertools import combinations
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+LABELS = "doc_id long, quality int, toxic int"
 ODD_TEXTS = [
     None,
     "",
@@ -68,3 +71,32 @@ def least_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
         low, high = sorted((root(one), root(other)))
         parent[high] = low
     return {node: root(node) for node in parent}
+
+
+def shingles(text: str | None) -> set[tuple]:
+    found = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
+    return {tuple(found[at : at + 5]) for at in range(max(len(found) - 4, bool(found)))}
+
+
+def exact_groups(texts: dict[int, str | None], percent: int) -> list[tuple]:
+    """Each id with its shingle count, its group and whether it is kept, from all pairs."""
+    sets = {key: shingles(text) for key, text in texts.items()}
+    links = [
+        (one, other)
+        for (one, first), (other, second) in combinations(sets.items(), 2)
+        if not first.isdisjoint(second)
+        and 100 * len(first & second) >= percent * len(first | second)
+    ]
+    roots = least_reachable(sets, links)
+    return sorted((key, len(sets[key]), root, key == root) for key, root in roots.items())
+
+
+def page(number: int) -> str:
+    """Every fourth page is a list of keywords, and the one after it is insulting."""
+    if number % 4 == 0:
+        return " |\n".join(words(number, 60))
+    return prose(number, 60) + " nincompoop" * (number % 4 == 1)
+
+
+def labels_of(numbers: range) -> list[tuple]:
+    return [(number, int(number % 4 != 0), int(number % 4 == 1)) for number in numbers]

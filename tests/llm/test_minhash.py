@@ -1,8 +1,6 @@
 from __future__ import annotations
 
 import random
-import re
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -18,24 +16,7 @@ from quoteloom.llm.minhash import (
 )
 from quoteloom.llm.queries import text_near_duplicates
 from tests.builders import values
-from tests.llm.corpus import documents, least_reachable, prose, sample_rows, with_clashes, words
-
-
-def shingles(text: str | None) -> set[tuple]:
-    found = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
-    return {tuple(found[at : at + 5]) for at in range(max(len(found) - 4, bool(found)))}
-
-
-def brute_force(texts: dict[int, str | None], percent: int) -> list[tuple]:
-    sets = {key: shingles(text) for key, text in texts.items()}
-    links = [
-        (one, other)
-        for (one, first), (other, second) in combinations(sets.items(), 2)
-        if not first.isdisjoint(second)
-        and 100 * len(first & second) >= percent * len(first | second)
-    ]
-    roots = least_reachable(sets, links)
-    return sorted((key, len(sets[key]), root, key == root) for key, root in roots.items())
+from tests.llm.corpus import documents, exact_groups, prose, sample_rows, with_clashes, words
 
 
 def edited(original: list[str], edits: int, rng: random.Random) -> str:
@@ -77,7 +58,7 @@ def test_loose_crowds_and_chains_match_brute_force(monkeypatch, either_size):
     ]
     rng.shuffle(texts)
     found = near_duplicate_groups(documents(texts), threshold=0.85)
-    assert sorted(values(found)) == brute_force(dict(enumerate(texts)), 85)
+    assert sorted(values(found)) == exact_groups(dict(enumerate(texts)), 85)
 
 
 def test_odd_texts_and_exact_ties_match_brute_force():
@@ -90,7 +71,7 @@ def test_odd_texts_and_exact_ties_match_brute_force():
     ]
     docs = with_clashes(documents(texts), "id", "sketch", "node", "kept")
     found = sorted(values(near_duplicate_groups(docs, threshold=0.85)))
-    assert found == brute_force(dict(enumerate(texts)), 85)
+    assert found == exact_groups(dict(enumerate(texts)), 85)
     assert [row[3] for row in found[-7:]] == [True, False, True, True, True, False, True]
 
 
@@ -116,4 +97,4 @@ def test_an_empty_table_has_no_groups():
 
 def test_the_sample_corpus_matches_brute_force(spark, small):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_rows(small, "documents")}
-    assert sorted(values(text_near_duplicates(spark, small))) == brute_force(texts, 85)
+    assert sorted(values(text_near_duplicates(spark, small))) == exact_groups(texts, 85)

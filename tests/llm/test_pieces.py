@@ -24,9 +24,9 @@ def fuzzed(parts: list[str], count: int) -> list[str]:
 
 
 def assert_agrees_with_the_library(file: str, texts: list[str | None]) -> None:
-    plain, reference = [text or "" for text in texts], library(file)
-    ids = reference.encode(plain)
-    decoded = [reference.decode(sequence) for sequence in ids]
+    plain, processor = [text or "" for text in texts], library(file)
+    ids = processor.encode(plain)
+    decoded = [processor.decode(sequence) for sequence in ids]
     coded = encode_pieces(with_clashes(documents(texts), "piece_ids", "coded"), file)
     found = decode_pieces(coded, file).toArrow().sort_by("doc_id").to_pydict()
 
@@ -52,8 +52,8 @@ def test_odd_and_long_texts_get_the_ids_of_the_library():
 
 
 def test_any_string_of_pieces_is_cut_as_the_library_cuts_it():
-    reference = library(PIECE_MODEL)
-    pieces = [reference.id_to_piece(n).replace("▁", " ") for n in range(259, len(reference))]
+    processor = library(PIECE_MODEL)
+    pieces = [processor.id_to_piece(n).replace("▁", " ") for n in range(259, len(processor))]
     runs = fuzzed([" ", "  ", "a", "aa", "=", "-", ".", "\r", "\n", "\U0010fffd"], 3000)
     assert_agrees_with_the_library(PIECE_MODEL, [*pieces, *fuzzed(pieces, 10_000), *runs])
 

@@ -1,5 +1,3 @@
-"""The junk and the insults here are made up for the tests."""
-
 from __future__ import annotations
 
 import numpy as np
@@ -9,20 +7,16 @@ from quoteloom.llm import quality
 from quoteloom.llm.quality import CoTraining, classify, score_documents
 from quoteloom.llm.queries import quality_scores, read_table
 from tests.builders import frame, multiset, values
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes, words
-
-LABELS = "doc_id long, quality int, toxic int"
-
-
-def page(number: int) -> str:
-    """Every fourth page is a list of keywords, and the one after it is insulting."""
-    if number % 4 == 0:
-        return " |\n".join(words(number, 60))
-    return prose(number, 60) + " nincompoop" * (number % 4 == 1)
-
-
-def labels_of(numbers: range) -> list[tuple]:
-    return [(number, int(number % 4 != 0), int(number % 4 == 1)) for number in numbers]
+from tests.llm.corpus import (
+    DOCUMENTS,
+    LABELS,
+    ODD_TEXTS,
+    documents,
+    labels_of,
+    page,
+    prose,
+    with_clashes,
+)
 
 
 def test_each_view_learns_from_the_other_within_the_bounds(monkeypatch):

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from quoteloom.llm.__main__ import main
 from quoteloom.llm.queries import SHARDS, shard_placement
 from quoteloom.llm.sharding import assign_shards, lookup_table, write_shards
 from tests.builders import multiset, values
@@ -59,3 +60,8 @@ def test_the_sample_corpus_is_spread_over_all_shards(spark, small):
     assert sorted((row.doc_id, row.n_bytes) for row in placed) == sorted(sizes.items())
     per_shard = Counter(row.shard for row in placed)
     assert len(per_shard) == SHARDS and max(per_shard.values()) < 2.5 * len(placed) / SHARDS
+
+
+def test_a_query_runs_from_the_command_line(spark, tiny, tmp_path):
+    main(["shard_placement", "--data", tiny, "--output", str(tmp_path / "placed")])
+    assert spark.read.parquet(str(tmp_path / "placed")).count() == 200
