@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import batch_udf
+from quoteloom.llm.frames import draw_sample
 from quoteloom.llm.pii_examples import Example, training_examples
 from quoteloom.llm.pii_patterns import BASE_PATTERNS, base_spans
 from quoteloom.llm.pii_segments import Tokens
@@ -48,9 +49,9 @@ def train_on_corpus(
     """
     start = F.regexp_instr("text", F.lit("[0-9@]")) - _PASSAGE_CHARACTERS // 2
     passage = F.substring("text", F.greatest(start, F.lit(1)), _PASSAGE_CHARACTERS)
-    passages = docs.select(passage.alias("passage")).dropna()
-    drawn = passages.orderBy(F.xxhash64("passage")).limit(max_passages).toArrow()["passage"]
-    return train(training_examples(sorted(set(drawn.to_pylist())), examples, seed))
+    passages = docs.select(F.xxhash64("text").alias("key"), passage.alias("passage"))
+    drawn = draw_sample(passages, max_passages, docs.count()).toArrow()["passage"]
+    return train(training_examples(drawn.drop_null().to_pylist(), examples, seed))
 
 
 def train(examples: Iterable[Example]) -> SemiCrf:
