@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 import xxhash
 
 from quoteloom.llm.batches import (
-    binary_column,
+    bounds_of,
     flat_bytes,
+    list_column,
     owners,
     pack_rows,
     sizes_of,
@@ -26,7 +27,8 @@ from quoteloom.llm.batches import (
 )
 
 VIEWS = ("content", "metadata")
-VIEW_COLUMNS = [f"{view}_{part}" for view in VIEWS for part in ("measures", "tags")]
+_PARTS = {"measures": "binary", "tags": "array<int>"}
+VIEW_COLUMNS = {f"{view}_{part}": kind for view in VIEWS for part, kind in _PARTS.items()}
 
 # Kinds of byte. Lower-case letters and all bytes beyond ASCII make up one more.
 _KINDS = (string.ascii_uppercase, string.digits, " ", "\n\r\t", ".,;:'\"()-?", string.punctuation)
@@ -47,9 +49,9 @@ class View:
     @classmethod
     def of(cls, described: pa.RecordBatch, name: str) -> View:
         """The named view of pages that ``describe`` has seen."""
-        tags, bounds = flat_bytes(described[f"{name}_tags"])
+        tags = described[f"{name}_tags"]
         measures = unpack_rows(described[f"{name}_measures"], np.float32).astype(np.float64)
-        return cls(measures, tags.view(np.uint32), owners(bounds // 4))
+        return cls(measures, tags.flatten().to_numpy(), owners(bounds_of(sizes_of(tags))))
 
 
 def describe(pages: pa.StructArray) -> pa.StructArray:
@@ -64,9 +66,9 @@ def describe(pages: pa.StructArray) -> pa.StructArray:
     steps = np.round(8 * layout).astype(np.int64) * layout.shape[1] + np.arange(layout.shape[1])
     names = pages.field("origin").flatten().cast(pa.binary()).to_pylist()
     origins = np.fromiter(map(xxhash.xxh32_intdigest, names), np.int64).reshape(len(texts), -1)
-    tags = np.hstack([origins, steps]).astype(np.uint32)
-    columns = [pack_rows(content), vocabulary, pack_rows(layout), pack_rows(tags)]
-    return pa.StructArray.from_arrays(columns, VIEW_COLUMNS)
+    tags = pa.array(list(np.hstack([origins, steps]).astype(np.int32)))
+    columns = [pack_rows(content), vocabulary, pack_rows(layout), tags]
+    return pa.StructArray.from_arrays(columns, list(VIEW_COLUMNS))
 
 
 def _kind_pairs(texts: pa.Array) -> np.ndarray:
@@ -90,7 +92,7 @@ def _vocabulary(words: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray]
     pairs, _ = np.unique(neighbours, return_counts=True)
     word_bounds, pair_bounds = distinct.searchsorted(limits), pairs.searchsorted(limits)
     variety = (np.diff([word_bounds, pair_bounds]) + 5) / (lengths + 5)
-    vocabulary = binary_column(distinct.astype(np.uint32), word_bounds)
+    vocabulary = list_column(distinct.astype(np.int32), word_bounds)
     return [*variety, *np.log(variety), commonest / (lengths + 10), np.log1p(lengths)], vocabulary
 
 

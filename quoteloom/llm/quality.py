@@ -8,24 +8,24 @@ In the end their calibrated opinions are combined. Texts are never shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import batch_udf, sliced
-from quoteloom.llm.frames import unwrap, wrap
+from quoteloom.llm.batches import Batches, batch_udf, sliced
+from quoteloom.llm.frames import draw_sample, long_array, unwrap, wrap
 from quoteloom.llm.page_views import VIEW_COLUMNS, VIEWS, View, describe
 from quoteloom.llm.view_models import Classifier, ViewModel
 from quoteloom.operators.joins import join_lookup
 from quoteloom.session import run_together
 from quoteloom.sources.scratch import materialize, stage
 
+_MAX_TAGS = 96
 _VOTE = "key long, label long, teacher string"
 
 
@@ -59,7 +59,7 @@ def score_documents(
     document, or at odds about one are ignored; if none is left, that target's scores are null. An
     empty table gives an empty result.
     """
-    schema = ", ".join(f"{name} binary" for name in VIEW_COLUMNS)
+    schema = ", ".join(map(" ".join, VIEW_COLUMNS.items()))
     views = batch_udf(describe, schema)(_page()).alias("views")
     described = docs.select("doc_id", F.xxhash64(_page()).alias("key"), views)
     pages = stage(described.select("doc_id", "key", "views.*"))
@@ -93,35 +93,38 @@ def co_train(
         .filter("label IN (0, 1)")
         .distinct()
     )
-    drawn = (
+    answers = materialize(
         join_lookup(pages.select("doc_id", "key"), known, ["doc_id"])
         .groupBy("key")
         .agg(F.avg("label").alias("label"))
         .filter("label IN (0, 1)")
-        .orderBy("key")
-        .limit(training.max_labelled)
     )
-    labelled = _fetch(pages, drawn.withColumn("teacher", F.lit("")), training.max_labelled)
-    if not labelled.num_rows:
+    drawn = draw_sample(answers, training.max_labelled, answers.count())
+    drawn = drawn.selectExpr("key", "bigint(label) AS label", "'' AS teacher")
+    sample = materialize(_views_of(pages, drawn, training.max_labelled))
+    size, ones = sample.agg(F.count("*"), F.sum("label")).first()
+    if not size:
         return None
+    telling = {view: _telling_tags(sample, view, size, ones) for view in VIEWS}
+    labelled = _fetch(sample, telling)
     truth = labelled["label"].to_numpy()
-    base_rate = (truth.sum() + 1) / (len(truth) + 2)
-    quota = min(training.max_pseudo_labels, len(truth) // 10)
+    base_rate = (ones + 1) / (size + 2)
+    quota = min(training.max_pseudo_labels, size // 10)
 
     examples = labelled
-    models = {view: _fit(view, examples, len(truth)) for view in VIEWS}
+    models = {view: _fit(view, examples, size) for view in VIEWS}
     for _ in range(training.exchanges if quota else 0):
         vote = partial(_votes, models, examples["key"].to_numpy(), base_rate, training.confidence)
         votes = materialize(pages.mapInArrow(vote, _VOTE).distinct())
         picks = [
-            votes.filter((F.col("teacher") == view) & (F.col("label") == label))
-            .orderBy("key")
-            .limit(quota)
-            for view, label in product(VIEWS, (0, 1))
+            draw_sample(votes.filter((votes.teacher == view) & (votes.label == label)), quota, n)
+            for view, label, n in votes.groupBy("teacher", "label").count().take(2 * len(VIEWS))
         ]
-        taught = _fetch(pages, reduce(DataFrame.union, picks), quota * len(picks))
-        examples = pa.concat_tables([examples, taught], promote_options="default")
-        models = {view: _fit(view, examples, len(truth)) for view in VIEWS}
+        if not picks:
+            break
+        taught = _views_of(pages, reduce(DataFrame.union, picks), quota * len(picks))
+        examples = pa.concat_tables([examples, _fetch(taught, telling)], promote_options="default")
+        models = {view: _fit(view, examples, size) for view in VIEWS}
     return Classifier.combine(models, truth)
 
 
@@ -132,11 +135,37 @@ def _page() -> Column:
     return F.struct(text.alias("text"), declared.alias("n_chars"), origin.alias("origin"))
 
 
-def _fetch(pages: DataFrame, picks: DataFrame, bound: int) -> pa.Table:
-    """The views of at most ``bound`` picks, in an order that does not depend on partitioning."""
-    picks = picks.withColumn("label", F.col("label").cast("long"))
+def _views_of(pages: DataFrame, picks: DataFrame, bound: int) -> DataFrame:
     picked = join_lookup(pages.drop("doc_id"), picks, ["key"], lookup_rows=bound)
-    table = picked.dropDuplicates(["key", "teacher"]).toArrow()
+    return picked.dropDuplicates(["key", "teacher"])
+
+
+def _telling_tags(sample: DataFrame, view: str, size: int, ones: int) -> Column:
+    """A page's tags, less all but those that a G-test finds most clearly tied to the label."""
+
+    def information(*counts: Column | int) -> Column:
+        return sum(count * F.log(F.greatest(F.lit(count), F.lit(1))) for count in counts)
+
+    having, having_one = F.count("*"), F.sum("label")
+    cells = having_one, having - having_one, ones - having_one, size - ones - having + having_one
+    margins = having, size - having, ones, size - ones
+    evidence = 2 * (information(*cells, size) - information(*margins))
+    # Each page brings some dozens of new tags, and the best of them reaches about this by chance.
+    by_chance = 2 * math.log(50 * size)
+    best = (
+        sample.select(F.explode(f"{view}_tags").alias("tag"), "label")
+        .groupBy("tag")
+        .agg(evidence.alias("evidence"))
+        .filter(F.col("evidence") > by_chance)
+        .orderBy(F.desc("evidence"), "tag")
+        .take(_MAX_TAGS)
+    )
+    return F.array_intersect(f"{view}_tags", long_array(row.tag for row in best).cast("array<int>"))
+
+
+def _fetch(examples: DataFrame, telling: Mapping[str, Column]) -> pa.Table:
+    """A bounded set of examples, in an order that does not depend on partitioning."""
+    table = examples.withColumns({f"{view}_tags": tags for view, tags in telling.items()}).toArrow()
     return table.sort_by([("key", "ascending"), ("teacher", "ascending")])
 
 
@@ -152,8 +181,8 @@ def _votes(
     used_keys: np.ndarray,
     base_rate: float,
     confidence: float,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
+    batches: Batches,
+) -> Batches:
     prior, sure = (math.log(chance / (1 - chance)) for chance in (base_rate, confidence))
     for batch in sliced(batches, "content_tags"):
         keys = batch["key"].to_numpy()

@@ -11,9 +11,6 @@ import pyarrow as pa
 
 from quoteloom.llm.page_views import VIEWS, View
 
-_MAX_TAGS = 96
-# Far beyond what any of a million unrelated tags reaches by chance.
-_SIGNIFICANT_G = 30.0
 _RIDGE = 10.0
 
 
@@ -24,7 +21,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Turns a view into model inputs: a constant, standard scores, and the tags worth knowing."""
+    """Turns a view into model inputs: a constant, standard scores, and the known tags."""
 
     mean: np.ndarray
     scale: np.ndarray
@@ -33,21 +30,13 @@ class Inputs:
 
     @classmethod
     def fit(cls, view: View, labels: np.ndarray) -> Inputs:
-        """Choose the tags by a G-test on the first pages of the view, which have ``labels``."""
+        """Note which way each tag leans on the first pages of the view, which have ``labels``."""
         is_labelled = view.pages < len(labels)
-        tag, tags = pd.factorize(view.tags[is_labelled])
-        cells = 2 * tag + labels[view.pages[is_labelled]]
-        having = np.bincount(cells, minlength=2 * len(tags)).reshape(-1, 2)
-        totals = np.bincount(labels, minlength=2)
-        seen = np.stack([having, totals - having]) + 1e-9
-        expected = seen.sum(axis=2, keepdims=True) * totals / len(labels) + 1e-9
-        evidence = 2 * (seen * np.log(seen / expected)).sum(axis=(0, 2))
-        best = np.argsort(-evidence, kind="stable")[:_MAX_TAGS]
-        best = best[evidence[best] > min(_SIGNIFICANT_G, 2 * np.log1p(len(tags)))]
-        leans_up = having[best, 1] > expected[0, best, 1]
+        tags, tag = np.unique(view.tags[is_labelled], return_inverse=True)
+        leans_up = np.bincount(tag, labels[view.pages[is_labelled]] - labels.mean()) > 0
         scale = view.measures.std(axis=0) + 0.02
         leanings = np.column_stack([leans_up, ~leans_up])
-        return cls(view.measures.mean(axis=0), scale, pd.Index(tags[best]), leanings)
+        return cls(view.measures.mean(axis=0), scale, pd.Index(tags), leanings)
 
     def of(self, view: View) -> np.ndarray:
         """One row per page. Tags that lean the same way are also counted together."""
