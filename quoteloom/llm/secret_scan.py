@@ -106,7 +106,7 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
         .selectExpr("blob", "due AS rules")
     )
     blob_count = due.count()
-    if blob_count <= max_broadcast_rows(spark):
+    if blob_count * len(rules) <= max_broadcast_rows(spark):
         blobs = texts.join(F.broadcast(due), "blob").dropDuplicates(["blob"])
     else:
         blobs = texts.dropDuplicates(["blob"]).join(due.hint("merge"), "blob")
