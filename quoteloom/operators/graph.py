@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.joins import join_lookup
-from quoteloom.sources.scratch import materialize
+from quoteloom.sources.scratch import materialize, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Uses the alternating star contraction of Kiveris et al. (2014). A long chain needs only a
     logarithmic number of passes, and no node's neighbours are ever gathered in one place.
     """
-    links = materialize(
+    links = stage(
         edges.toDF("a", "b")
         .filter("a <> b")
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
@@ -45,4 +45,4 @@ def _hook_greater_neighbours(links: DataFrame) -> DataFrame:
 def _hook_lesser_neighbours(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     others = join_lookup(links, least, ["node"]).filter("root <> least").select("root", "least")
-    return materialize(least.union(others).toDF("node", "root").distinct())
+    return stage(least.union(others).toDF("node", "root").distinct())

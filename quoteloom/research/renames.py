@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quoteloom.operators.graph import connected_components
 from quoteloom.operators.joins import join_even, join_lookup
 from quoteloom.operators.ordering import top_rows
-from quoteloom.sources.scratch import materialize
+from quoteloom.sources.scratch import materialize, stage
 
 _BAR = ["date", "open", "high", "low", "close", "volume"]
 _HOLDER = ["asset", "block", "depth", "used"]
@@ -128,4 +128,4 @@ def _unsettled(holders: DataFrame, groups: DataFrame) -> DataFrame:
     blocks = grouped.groupBy("block").agg(
         F.count("*").alias("holders"), F.expr("min(group_asset) < max(group_asset) AS is_mixed")
     )
-    return materialize(join_lookup(grouped, blocks.filter("is_mixed"), ["block"]))
+    return stage(join_lookup(grouped, blocks.filter("is_mixed"), ["block"]))

@@ -43,7 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, compression: str = "snappy") -> DataFrame:
-    """Like ``materialize``, but as Parquet: smaller, and later reads take only their columns."""
+    """Like ``materialize``, but as Parquet: smaller, and later reads take only their columns.
+
+    Loops need this one. A checkpoint inherits its plan's size estimate, which each join
+    multiplies, so after some passes the optimizer would work on numbers of millions of digits.
+    """
     spark = rows.sparkSession
     folder = f"{new_workspace(spark, 'stage')}/rows"
     rows.write.parquet(folder, compression=compression)

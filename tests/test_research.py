@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from quoteloom.operators.graph import connected_components
 from quoteloom.research import comovement, renames, series
 from quoteloom.research.renames import instrument_groups
 from quoteloom.tables import ASSET_FEATURES
@@ -75,6 +76,12 @@ def test_a_chain_of_renamings_is_one_instrument():
     ]
 
 
+def test_a_long_chain_becomes_one_component_and_size_estimates_stay_small(spark):
+    components = connected_components(spark.range(300).selectExpr("id", "id + 1"))
+    assert sorted(values(components)) == [(node, 0) for node in range(301)]
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
+
+
 def test_a_large_unlinked_crowd_is_split_instead_of_paired(spark, monkeypatch):
     passes, compare = [], renames._links_with_hubs
     monkeypatch.setattr(renames, "_links_with_hubs", lambda *a: passes.append(a) or compare(*a))
