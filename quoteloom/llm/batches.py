@@ -104,15 +104,28 @@ def batch_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callabl
     return F.arrow_udf(apply, returns)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word of each text. Words end at ASCII white space; A-Z equal a-z."""
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct spellings, and each text's words as a ragged array of positions among them.
+
+    Words end at ASCII white space, and A-Z equal a-z.
+    """
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words = pieces.flatten().dictionary_encode()
-    spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     index = words.indices.to_numpy()
     is_word = (sizes_of(words.dictionary) > 0)[index]
-    return hashes[index[is_word]], bounds_of(is_word)[bounds_of(sizes_of(pieces))]
+    return words.dictionary, index[is_word], bounds_of(is_word)[bounds_of(sizes_of(pieces))]
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    raw = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of each text, as ``split_words`` finds them."""
+    spellings, words, bounds = split_words(texts)
+    return string_hashes(spellings)[words], bounds
 
 
 def scramble(hashes: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """The two views of a page that the quality classifier learns from.
 
-*Content* is what the text says: its words, how they repeat, and which kinds of character
-follow each other. *Metadata* is what a crawl index knows without reading the words: source,
-language, declared and stored size, and layout. Each view has measures, and tags that a page has.
+*Content* is what the text says: its words and their stems, how they repeat, and which kinds of
+character follow each other. *Metadata* is what a crawl index knows without reading the words:
+source, language, declared and stored size, and layout. Each view has measures and tags.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from quoteloom.llm.batches import (
     bounds_of,
@@ -22,14 +21,18 @@ from quoteloom.llm.batches import (
     owners,
     pack_rows,
     sizes_of,
+    split_words,
+    string_hashes,
     unpack_rows,
-    word_hashes,
 )
 
 VIEWS = ("content", "metadata")
 _PARTS = {"measures": "binary", "tags": "array<int>"}
 VIEW_COLUMNS = {f"{view}_{part}": kind for view in VIEWS for part, kind in _PARTS.items()}
 
+# A word's first letters stand in for its stem, so what is learned of one form holds for the others.
+_STEM_LENGTHS = range(3, 9)
+
 # Kinds of byte. Lower-case letters and all bytes beyond ASCII make up one more.
 _KINDS = (string.ascii_uppercase, string.digits, " ", "\n\r\t", ".,;:'\"()-?", string.punctuation)
 _KIND_OF = np.array(
@@ -54,18 +57,21 @@ class View:
         return cls(measures, tags.flatten().to_numpy(), owners(bounds_of(sizes_of(tags))))
 
 
-def describe(pages: pa.StructArray) -> pa.StructArray:
-    """Both views of pages with the fields ``text``, ``n_chars`` and ``origin``, never null."""
+def describe(pages: pa.StructArray, wanted: np.ndarray | None = None) -> pa.StructArray:
+    """Both views of pages with the fields ``text``, ``n_chars`` and ``origin``, never null.
+
+    With ``wanted``, all other content tags are left out.
+    """
     texts = pages.field("text")
-    words, bounds = word_hashes(texts)
-    repetition, vocabulary = _vocabulary(words, bounds)
+    spellings, words, bounds = split_words(texts)
+    repetition, distinct, distinct_bounds = _vocabulary(words, bounds)
+    vocabulary = _word_tags(spellings, distinct, distinct_bounds, wanted)
     content = np.column_stack([_kind_pairs(texts), *repetition]).astype(np.float32)
     layout = _layout(texts, pages.field("n_chars").to_numpy(), np.diff(bounds))
 
     # Coarse steps of each measure are tags too, so that odd values stand out on either side.
     steps = np.round(8 * layout).astype(np.int64) * layout.shape[1] + np.arange(layout.shape[1])
-    names = pages.field("origin").flatten().cast(pa.binary()).to_pylist()
-    origins = np.fromiter(map(xxhash.xxh32_intdigest, names), np.int64).reshape(len(texts), -1)
+    origins = _tags(pages.field("origin").flatten()).reshape(len(texts), -1)
     tags = pa.array(list(np.hstack([origins, steps]).astype(np.int32)))
     columns = [pack_rows(content), vocabulary, pack_rows(layout), tags]
     return pa.StructArray.from_arrays(columns, list(VIEW_COLUMNS))
@@ -81,19 +87,40 @@ def _kind_pairs(texts: pa.Array) -> np.ndarray:
     return np.sqrt(np.array(counts) / (np.diff(bounds)[:, None] + 20))
 
 
-def _vocabulary(words: np.ndarray, bounds: np.ndarray) -> tuple[list[np.ndarray], pa.Array]:
-    """How much each text repeats itself, and the tags of its distinct words."""
-    lengths, text = np.diff(bounds), owners(bounds) << 32
-    tags, limits = words.astype(np.uint32), np.arange(len(bounds)) << 32
-    distinct, counts = np.unique(text | tags, return_counts=True)
+def _tags(strings: pa.Array) -> np.ndarray:
+    return (string_hashes(strings) >> 33).astype(np.int32)
+
+
+def _vocabulary(
+    words: np.ndarray, bounds: np.ndarray
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """How much each text repeats itself, and its distinct words as a ragged array."""
+    lengths, text, limits = np.diff(bounds), owners(bounds) << 32, np.arange(len(bounds)) << 32
+    distinct, counts = np.unique(text | words, return_counts=True)
     commonest = np.zeros(len(lengths), np.int64)
     np.maximum.at(commonest, distinct >> 32, counts)
-    neighbours = (text[1:] | (tags[:-1] * 31 + tags[1:]))[text[1:] == text[:-1]]
-    pairs, _ = np.unique(neighbours, return_counts=True)
-    word_bounds, pair_bounds = distinct.searchsorted(limits), pairs.searchsorted(limits)
+    # Words are numbered per batch, so pairs get exact codes: a hash would vary with the batch.
+    base = int(words.max(initial=0)) + 1
+    neighbours = ((text[1:] >> 32) * base + words[:-1]) * base + words[1:]
+    pairs, _ = np.unique(neighbours[text[1:] == text[:-1]], return_counts=True)
+    word_bounds = distinct.searchsorted(limits)
+    pair_bounds = pairs.searchsorted(np.arange(len(bounds)) * base**2)
     variety = (np.diff([word_bounds, pair_bounds]) + 5) / (lengths + 5)
-    vocabulary = list_column(distinct.astype(np.int32), word_bounds)
-    return [*variety, *np.log(variety), commonest / (lengths + 10), np.log1p(lengths)], vocabulary
+    repetition = [*variety, *np.log(variety), commonest / (lengths + 10), np.log1p(lengths)]
+    return repetition, distinct.astype(np.int32), word_bounds
+
+
+def _word_tags(
+    spellings: pa.Array, words: np.ndarray, bounds: np.ndarray, wanted: np.ndarray | None
+) -> pa.Array:
+    """The distinct tags of each text's words and stems, without the punctuation around them."""
+    bare = pc.utf8_lower(pc.ascii_trim(spellings, string.punctuation))
+    stems = (pc.utf8_slice_codeunits(bare, 0, length) for length in _STEM_LENGTHS)
+    forms = np.column_stack([_tags(form) for form in (bare, *stems)])
+    is_wanted = np.ones(forms.shape, bool) if wanted is None else np.isin(forms, wanted)
+    place, form = np.nonzero(is_wanted[words])
+    tags, _ = np.unique(owners(bounds)[place] << 32 | forms[words[place], form], return_counts=True)
+    return list_column(tags.astype(np.int32), tags.searchsorted(np.arange(len(bounds)) << 32))
 
 
 def _layout(texts: pa.Array, declared: np.ndarray, words: np.ndarray) -> np.ndarray:

@@ -2,7 +2,10 @@
 
 One model reads a page's content and another its metadata. In each exchange both score the whole
 corpus, and each hands pages that it is confident about to the other as further training examples.
-In the end their calibrated opinions are combined. Texts are never shuffled.
+In the end their calibrated opinions are combined.
+
+The labelled sample decides first which tags matter, so the views that are stored for the corpus
+have a bounded size per page. No text outside that sample is shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from quoteloom.operators.joins import join_lookup
 from quoteloom.session import run_together
 from quoteloom.sources.scratch import materialize, stage
 
-_MAX_TAGS = 96
+_MAX_TAGS = 192
 _VOTE = "key long, label long, teacher string"
 
 
@@ -45,6 +48,14 @@ class CoTraining:
     confidence: float = 0.9
 
 
+@dataclass(frozen=True)
+class Seed:
+    """The labelled ``examples`` that training starts from, and each view's ``telling`` tags."""
+
+    examples: pa.Table
+    telling: Mapping[str, list[int]]
+
+
 def score_documents(
     docs: DataFrame,
     labels: DataFrame,
@@ -59,16 +70,16 @@ def score_documents(
     document, or at odds about one are ignored; if none is left, that target's scores are null. An
     empty table gives an empty result.
     """
-    schema = ", ".join(map(" ".join, VIEW_COLUMNS.items()))
-    views = batch_udf(describe, schema)(_page()).alias("views")
-    described = docs.select("doc_id", F.xxhash64(_page()).alias("key"), views)
-    pages = stage(described.select("doc_id", "key", "views.*"))
-    trainings = (partial(co_train, pages, labels, target, training) for target in targets)
-    classifiers = run_together(docs.sparkSession, *trainings)
+    spark = docs.sparkSession
+    pages = docs.select("doc_id", F.xxhash64(_page()).alias("key"), _page().alias("page"))
+    seeds = _seeds(pages, labels, targets, training.max_labelled)
+    wanted = np.unique([tag for seed in seeds if seed for tag in seed.telling["content"]])
+    views = stage(_with_views(pages, wanted))
+    classifiers = run_together(spark, *(partial(co_train, views, seed, training) for seed in seeds))
 
     names = [f"{target}_score" for target in targets]
     schema = ", ".join(f"`{name}` double" for name in names)
-    score = batch_udf(partial(_scores, dict(zip(names, classifiers))), schema)
+    score = batch_udf(partial(_scores, dict(zip(names, classifiers)), wanted), schema)
     scored = wrap(docs, scores=score(_page()))
     return unwrap(scored, **{name: F.col("scores")[name] for name in names})
 
@@ -84,34 +95,15 @@ def classify(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraini
     return scored.withColumn("kept", ~F.coalesce(is_rejected, F.lit(False)))
 
 
-def co_train(
-    pages: DataFrame, labels: DataFrame, target: str, training: CoTraining
-) -> Classifier | None:
+def co_train(pages: DataFrame, seed: Seed | None, training: CoTraining) -> Classifier | None:
     """Train on stored views, if any is labelled. Copies of a page share a key, and count once."""
-    known = (
-        labels.select("doc_id", F.col(target).try_cast("double").alias("label"))
-        .filter("label IN (0, 1)")
-        .distinct()
-    )
-    answers = materialize(
-        join_lookup(pages.select("doc_id", "key"), known, ["doc_id"])
-        .groupBy("key")
-        .agg(F.avg("label").alias("label"))
-        .filter("label IN (0, 1)")
-    )
-    drawn = draw_sample(answers, training.max_labelled, answers.count())
-    drawn = drawn.selectExpr("key", "bigint(label) AS label", "'' AS teacher")
-    sample = materialize(_views_of(pages, drawn, training.max_labelled))
-    size, ones = sample.agg(F.count("*"), F.sum("label")).first()
-    if not size:
+    if seed is None:
         return None
-    telling = {view: _telling_tags(sample, view, size, ones) for view in VIEWS}
-    labelled = _fetch(sample, telling)
-    truth = labelled["label"].to_numpy()
-    base_rate = (ones + 1) / (size + 2)
+    examples, telling = seed.examples, seed.telling
+    size, truth = len(examples), examples["label"].to_numpy()
+    base_rate = (truth.sum() + 1) / (size + 2)
     quota = min(training.max_pseudo_labels, size // 10)
 
-    examples = labelled
     models = {view: _fit(view, examples, size) for view in VIEWS}
     for _ in range(training.exchanges if quota else 0):
         vote = partial(_votes, models, examples["key"].to_numpy(), base_rate, training.confidence)
@@ -135,13 +127,57 @@ def _page() -> Column:
     return F.struct(text.alias("text"), declared.alias("n_chars"), origin.alias("origin"))
 
 
+def _with_views(pages: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    schema = ", ".join(map(" ".join, VIEW_COLUMNS.items()))
+    views = batch_udf(partial(describe, wanted=wanted), schema)
+    return pages.select("key", views("page").alias("views")).select("key", "views.*")
+
+
+def _seeds(
+    pages: DataFrame, labels: DataFrame, targets: Sequence[str], bound: int
+) -> list[Seed | None]:
+    """For each target, up to ``bound`` labelled pages. One pass fetches the texts of them all."""
+    spark = pages.sparkSession
+    keys = stage(pages.select("doc_id", "key"))
+    draws = run_together(spark, *(partial(_draw, keys, labels, name, bound) for name in targets))
+    drawn_keys = reduce(DataFrame.union, draws).select("key")
+    drawn = join_lookup(pages, drawn_keys, ["key"], "left_semi", lookup_rows=bound * len(draws))
+    views = materialize(_with_views(drawn.drop("doc_id").dropDuplicates(["key"])))
+    samples = (join_lookup(views, draw, ["key"], lookup_rows=bound) for draw in draws)
+    return run_together(spark, *(partial(_seed, sample) for sample in samples))
+
+
+def _draw(keys: DataFrame, labels: DataFrame, target: str, bound: int) -> DataFrame:
+    known = (
+        labels.select("doc_id", F.col(target).try_cast("double").alias("label"))
+        .filter("label IN (0, 1)")
+        .distinct()
+    )
+    answers = materialize(
+        join_lookup(keys, known, ["doc_id"])
+        .groupBy("key")
+        .agg(F.avg("label").alias("label"))
+        .filter("label IN (0, 1)")
+    )
+    drawn = draw_sample(answers, bound, answers.count())
+    return materialize(drawn.selectExpr("key", "bigint(label) AS label", "'' AS teacher"))
+
+
+def _seed(sample: DataFrame) -> Seed | None:
+    size, ones = sample.agg(F.count("*"), F.sum("label")).first()
+    if not size:
+        return None
+    telling = {view: _telling_tags(sample, view, size, ones) for view in VIEWS}
+    return Seed(_fetch(sample, telling), telling)
+
+
 def _views_of(pages: DataFrame, picks: DataFrame, bound: int) -> DataFrame:
-    picked = join_lookup(pages.drop("doc_id"), picks, ["key"], lookup_rows=bound)
+    picked = join_lookup(pages, picks, ["key"], lookup_rows=bound)
     return picked.dropDuplicates(["key", "teacher"])
 
 
-def _telling_tags(sample: DataFrame, view: str, size: int, ones: int) -> Column:
-    """A page's tags, less all but those that a G-test finds most clearly tied to the label."""
+def _telling_tags(sample: DataFrame, view: str, size: int, ones: int) -> list[int]:
+    """The tags that a G-test finds most clearly tied to the label."""
 
     def information(*counts: Column | int) -> Column:
         return sum(count * F.log(F.greatest(F.lit(count), F.lit(1))) for count in counts)
@@ -160,12 +196,16 @@ def _telling_tags(sample: DataFrame, view: str, size: int, ones: int) -> Column:
         .orderBy(F.desc("evidence"), "tag")
         .take(_MAX_TAGS)
     )
-    return F.array_intersect(f"{view}_tags", long_array(row.tag for row in best).cast("array<int>"))
+    return [row.tag for row in best]
 
 
-def _fetch(examples: DataFrame, telling: Mapping[str, Column]) -> pa.Table:
+def _fetch(examples: DataFrame, telling: Mapping[str, list[int]]) -> pa.Table:
     """A bounded set of examples, in an order that does not depend on partitioning."""
-    table = examples.withColumns({f"{view}_tags": tags for view, tags in telling.items()}).toArrow()
+    kept = {
+        f"{view}_tags": F.array_intersect(f"{view}_tags", long_array(tags).cast("array<int>"))
+        for view, tags in telling.items()
+    }
+    table = examples.withColumns(kept).toArrow()
     return table.sort_by([("key", "ascending"), ("teacher", "ascending")])
 
 
@@ -184,7 +224,7 @@ def _votes(
     batches: Batches,
 ) -> Batches:
     prior, sure = (math.log(chance / (1 - chance)) for chance in (base_rate, confidence))
-    for batch in sliced(batches, "content_tags"):
+    for batch in sliced(batches, "content_measures"):
         keys = batch["key"].to_numpy()
         is_unused = ~np.isin(keys, used_keys)
         for view, model in models.items():
@@ -194,8 +234,10 @@ def _votes(
             yield pa.record_batch(votes).filter(is_unused & adds_evidence & (abs(log_odds) >= sure))
 
 
-def _scores(classifiers: Mapping[str, Classifier | None], pages: pa.Array) -> pa.Array:
-    described = pa.RecordBatch.from_struct_array(describe(pages))
+def _scores(
+    classifiers: Mapping[str, Classifier | None], wanted: np.ndarray, pages: pa.Array
+) -> pa.Array:
+    described = pa.RecordBatch.from_struct_array(describe(pages, wanted))
     columns = [
         pa.array(model.probabilities(described) if model else [None] * len(pages), pa.float64())
         for model in classifiers.values()

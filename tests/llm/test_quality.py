@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quoteloom.llm import quality
+from quoteloom.llm.page_views import describe
 from quoteloom.llm.quality import CoTraining, classify, score_documents
 from quoteloom.llm.queries import quality_scores, read_table
 from tests.builders import frame, multiset, values
@@ -16,9 +18,35 @@ from tests.llm.corpus import (
     page,
     prose,
     with_clashes,
+    words,
 )
 
 
+def views_of(texts, wanted=None):
+    pages = [{"text": text, "n_chars": 1.0, "origin": ["web", "en"]} for text in texts]
+    return describe(pa.array(pages), wanted).to_pylist()
+
+
+def test_a_page_is_described_alike_whatever_shares_its_batch():
+    texts = [*ODD_TEXTS[1:], *map(page, range(6))]
+    assert views_of(texts) == [views_of([text])[0] for text in texts]
+
+
+def test_tags_ignore_case_and_punctuation_and_can_be_narrowed():
+    plain, dressed = (view["content_tags"] for view in views_of(["élan", '"Élan!"']))
+    assert plain == dressed
+    narrowed = views_of([prose(0, 5000) + " élan", "other", ""], np.array(plain))
+    assert [view["content_tags"] for view in narrowed] == [plain, [], []]
+
+
+def test_an_insult_is_recognised_in_forms_that_no_label_showed():
+    forms = [f" nincom{''.join(words(key, 3))}" * (key % 4 == 1) for key in range(300)]
+    docs = documents([prose(key, 400) + form for key, form in enumerate(forms)])
+    labels = frame(LABELS, [(key, 1, int(key % 4 == 1)) for key in range(160)])
+    rejected = classify(docs, labels).filter("NOT kept")
+    assert sorted(values(rejected, "doc_id")) == list(range(1, 300, 4))
+
+
 def test_each_view_learns_from_the_other_within_the_bounds(monkeypatch):
     lessons = []
 
@@ -78,6 +106,7 @@ def test_held_out_accuracy_and_calibration_on_the_sample_corpus(spark, data_dir)
     assert ((found.toxic_score > 0.5) == found.toxic).mean() >= 0.96
     assert np.square(found.quality_score - found.quality).mean() < 0.015
     assert found.kept[(found.quality == 1) & (found.toxic == 0)].mean() >= 0.98
+    assert found.kept[found.toxic == 1].mean() <= 0.05
 
 
 def test_reruns_agree(spark, tiny):
