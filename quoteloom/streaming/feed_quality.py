@@ -23,10 +23,14 @@ _FAULTS = {
     "negative_rows": any_negative(*BAR_VALUES),
     "out_of_range_rows": f"NOT ({WITHIN_RANGE})",
 }
+_COUNTS = ("total_rows", *_FAULTS)
+
+# The lake note that holds the number of the last batch whose rows are in the counts.
+_COUNTED_BATCH = "feed_quality_batch"
 
 RESPONSE_QUALITY = Table(
     "response_quality",
-    {"run_date": DATE, "ticker": STRING, **dict.fromkeys(["total_rows", *_FAULTS], BIGINT)},
+    {"run_date": DATE, "ticker": STRING, **dict.fromkeys(_COUNTS, BIGINT)},
     key=RESPONSE,
     dated_by="run_date",
 )
@@ -43,7 +47,7 @@ FEED_QUALITY = Table(
 
 
 def response_quality(provider_bars: DataFrame) -> DataFrame:
-    """The counts per run and ticker, of a table or a stream."""
+    """The counts per run and ticker."""
     faults = (F.expr(f"count_if({test}) AS {name}") for name, test in _FAULTS.items())
     responses = normalise_bars(provider_bars).groupBy(*RESPONSE)
     return responses.agg(F.count("*").alias("total_rows"), *faults)
@@ -67,19 +71,23 @@ def follow_feed_quality(
 ) -> StreamingQuery:
     """Keep both quality tables current as provider bars land, in any order.
 
-    Spark's state store holds the running totals per response, which also makes the number of
-    tickers exact. Totals are stored rather than increments, so a replay counts nothing twice.
+    No bar is too late, so a state store could never forget a response. Instead each batch is added
+    to the stored totals of the months that it touches, which also makes the number of tickers
+    exact. Its number is published with them, so a replay counts nothing twice.
     """
 
-    def store_totals(updated: DataFrame) -> None:
-        updated = materialize(updated)
-        months = months_of(updated, "run_date")
-        stored = lake.read_or_empty(RESPONSE_QUALITY, months)
-        responses = stored.join(updated, list(RESPONSE), "left_anti").unionByName(updated)
+    def count_batch(bars: DataFrame, number: int) -> None:
+        if number == lake.note(_COUNTED_BATCH):
+            return
+        added = materialize(response_quality(bars))
+        months = months_of(added, "run_date")
+        both = lake.read_or_empty(RESPONSE_QUALITY, months).unionByName(added)
+        responses = both.groupBy(*RESPONSE).agg(*(F.sum(name).alias(name) for name in _COUNTS))
         lake.publish(
             replace_months(RESPONSE_QUALITY, responses, months),
             replace_months(FEED_QUALITY, feed_quality(responses, catalog), months),
+            notes={_COUNTED_BATCH: number},
         )
 
-    totals = response_quality(read_landing(lake.spark, landing, PROVIDER_BARS))
-    return start_stream(totals, lake, "feed_quality", store_totals, interval)
+    bars = read_landing(lake.spark, landing, PROVIDER_BARS)
+    return start_stream(bars, lake, "feed_quality", count_batch, interval)

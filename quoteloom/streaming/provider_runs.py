@@ -31,7 +31,7 @@ def follow_provider_runs(
         for view in views:
             view.prime(lake, catalog)
 
-    def ingest_batch(bars: DataFrame) -> None:
+    def ingest_batch(bars: DataFrame, _number: int) -> None:
         if not (runs := pending_runs(lake, bars)):
             return
         prime_views()

@@ -174,6 +174,7 @@ def test_feed_counts_add_up_over_batches_and_survive_a_replay(lake, tmp_path):
         (session(9), "feed", 4, 2, 1, 2, 1, 0),
         (session(30), None, 1, 1, 0, 0, 0, 1),
     ]
+    assert not Path(lake.root, "_streams", "feed_quality", "state").exists()
 
 
 @pytest.mark.parametrize(("runs", "sizes"), [(0, []), (2, [1, 1]), (3, [1, 1, 1]), (4, [2, 1, 1])])
