@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -62,9 +64,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create a file that readers see whole or not at all. False if the name is already taken."""
     system, location = _locate(spark, path)
-    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
-    write_text(spark, draft, text)
-    return not system.exists(location) and system.rename(_locate(spark, draft)[1], location)
+    draft_path = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    write_text(spark, draft_path, text)
+    _, draft = _locate(spark, draft_path)
+    try:
+        return _claim_name(system, draft, location)
+    finally:
+        system.delete(draft, False)
+
+
+def _claim_name(system, draft, location) -> bool:
+    # A POSIX rename overwrites, so two writers could both win. Of two hard links, only one can.
+    # Some mounts have no hard links, and are left with the rename.
+    if system.getUri().getScheme() == "file":
+        with suppress(OSError):
+            os.link(*(system.makeQualified(each).toUri().getPath() for each in (draft, location)))
+            return True
+    return not system.exists(location) and system.rename(draft, location)
 
 
 def create_transient_folder(spark: SparkSession, parent: str, label: str) -> str:

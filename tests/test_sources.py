@@ -1,5 +1,8 @@
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -11,6 +14,7 @@ from quoteloom.errors import ConcurrentWriteError, MissingInputError, NotReadyEr
 from quoteloom.plans.bronze import migrate
 from quoteloom.plans.drills import PlannedStop, stopping_before
 from quoteloom.queries.bronze import bronze_store_audit
+from quoteloom.sources import files
 from quoteloom.sources.inputs import read_parquet
 from quoteloom.sources.lake import Lake, append, replace, replace_months
 from quoteloom.sources.scratch import materialize, shared_folder
@@ -166,3 +170,19 @@ def test_migration_reads_each_file_by_its_own_types(lake, tmp_path):
     assert {path: path.read_bytes() for path in old.rglob("*") if path.is_file()} == before
     with pytest.raises(ConcurrentWriteError):
         migrate(lake, str(old))
+
+
+def test_of_writers_racing_for_a_name_exactly_one_wins(spark, tmp_path):
+    start = Barrier(8)
+
+    def claim(path, writer):
+        start.wait(timeout=60)
+        return files.create_text(spark, str(path), str(writer))
+
+    paths = [tmp_path / f"manifest {number}" for number in range(40)]
+    with ThreadPoolExecutor(start.parties) as pool:
+        for path in paths:
+            won = list(pool.map(partial(claim, path), range(start.parties)))
+            assert won.count(True) == 1
+            assert files.read_text(spark, str(path)) == str(won.index(True))
+    assert set(tmp_path.iterdir()) == set(paths)
