@@ -8,11 +8,13 @@ source, language, declared and stored size, and layout. Each view has measures a
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from quoteloom.llm.batches import (
     bounds_of,
@@ -20,6 +22,7 @@ from quoteloom.llm.batches import (
     list_column,
     owners,
     pack_rows,
+    scramble,
     sizes_of,
     split_words,
     string_hashes,
@@ -30,8 +33,9 @@ VIEWS = ("content", "metadata")
 _PARTS = {"measures": "binary", "tags": "array<int>"}
 VIEW_COLUMNS = {f"{view}_{part}": kind for view in VIEWS for part, kind in _PARTS.items()}
 
-# A word's first letters stand in for its stem, so what is learned of one form holds for the others.
-_STEM_LENGTHS = range(3, 9)
+# A word's first bytes stand in for its stem, so what is learned of one form holds for the others.
+_STEM_BYTES = range(3, 9)
+_NO_TAG = -1
 
 # Kinds of byte. Lower-case letters and all bytes beyond ASCII make up one more.
 _KINDS = (string.ascii_uppercase, string.digits, " ", "\n\r\t", ".,;:'\"()-?", string.punctuation)
@@ -115,14 +119,28 @@ def _word_tags(
 ) -> pa.Array:
     """The distinct tags of each text's words and stems, without the punctuation around them."""
     bare = pc.utf8_lower(pc.ascii_trim(spellings, string.punctuation))
-    stems = (pc.utf8_slice_codeunits(bare, 0, length) for length in _STEM_LENGTHS)
-    forms = np.column_stack([_tags(form) for form in (bare, *stems)])
-    is_wanted = np.ones(forms.shape, bool) if wanted is None else np.isin(forms, wanted)
-    place, form = np.nonzero(is_wanted[words])
-    tags, _ = np.unique(owners(bounds)[place] << 32 | forms[words[place], form], return_counts=True)
+    forms = np.stack([_tags(bare), *_stem_tags(bare)])
+    is_wanted = forms != _NO_TAG
+    if wanted is not None:
+        listed = pc.is_in(pa.array(forms.ravel()), pa.array(wanted, pa.int32()))
+        is_wanted &= listed.to_numpy(zero_copy_only=False).reshape(forms.shape)
+    matters = is_wanted.any(axis=0)[words]
+    text, words = owners(bounds)[matters] << 32, words[matters]
+    form, place = np.nonzero(is_wanted[:, words])
+    tags, _ = np.unique(text[place] | forms[form, words[place]], return_counts=True)
     return list_column(tags.astype(np.int32), tags.searchsorted(np.arange(len(bounds)) << 32))
 
 
+def _stem_tags(spellings: pa.Array) -> Iterator[np.ndarray]:
+    """For each stem length, the tag of every spelling that is at least so long."""
+    data, bounds = flat_bytes(spellings)
+    windows = sliding_window_view(np.pad(data, (0, 8)), 8)
+    beginnings, sizes = windows[bounds[:-1]].view("<u8").ravel(), np.diff(bounds)
+    for length in _STEM_BYTES:
+        tags = scramble(beginnings & np.uint64(256**length - 1)) >> 33
+        yield np.where(sizes >= length, tags.astype(np.int32), _NO_TAG)
+
+
 def _layout(texts: pa.Array, declared: np.ndarray, words: np.ndarray) -> np.ndarray:
     size = sizes_of(texts) + 1
     lines = pc.count_substring(texts, "\n").to_numpy() + 1
