@@ -111,7 +111,7 @@ def prepare_load(
     fates = ingestion.with_fates(bars, verdicts, ingestion.RESPONSE, universe * len(runs))
     accepted = fates.filter("fate = 'written'").select("run_date", *tables.BRONZE_PRICES.columns)
     writes = (
-        append(tables.BRONZE_PRICES, accepted),
+        append(tables.BRONZE_PRICES, accepted, row_bound=sum(runs.values())),
         append(tables.BRONZE_QUARANTINE, fates.filter("fate = 'rejected'")),
         append(tables.LOAD_AUDIT, ingestion.load_audit(fates, catalog, marks, runs)),
         replace(tables.BRONZE_MARKS, ingestion.advance_marks(marks, verdicts)),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.errors import ConcurrentWriteError, NotReadyError, QualityError
 from quoteloom.functions.times import month_number
-from quoteloom.session import run_together
+from quoteloom.session import max_group_rows, run_together
 from quoteloom.sources import files
 from quoteloom.sources.inputs import no_rows, read_parquet
 from quoteloom.tables import INT, STRING, Table
@@ -34,27 +34,35 @@ Notes = Mapping[str, Any]
 
 # The month number of rows without a date.
 UNDATED = 0
+# The most tasks that share the month folders of a small write.
+_SMALL_WRITE_TASKS = 64
 
 
 @dataclass(frozen=True)
 class Write:
-    """New rows for a table, and what they displace: all of it, some months, or nothing."""
+    """New rows for a table, and what they displace: all of it, some months, or nothing.
+
+    ``row_bound`` is an upper bound on their number, if one is known. It only chooses the plan.
+    """
 
     table: Table
     rows: DataFrame
     whole: bool = False
     months: Collection[int] = ()
     expected_rows: int | None = None
+    row_bound: int | None = None
 
 
-def append(table: Table, rows: DataFrame, expected_rows: int | None = None) -> Write:
+def append(
+    table: Table, rows: DataFrame, expected_rows: int | None = None, *, row_bound: int | None = None
+) -> Write:
     """With ``expected_rows``, the written files are counted before they become visible."""
-    return Write(table, rows, expected_rows=expected_rows)
+    return Write(table, rows, expected_rows=expected_rows, row_bound=row_bound)
 
 
-def replace(table: Table, rows: DataFrame) -> Write:
+def replace(table: Table, rows: DataFrame, *, row_bound: int | None = None) -> Write:
     """``rows`` become the whole table."""
-    return Write(table, rows, whole=True)
+    return Write(table, rows, whole=True, row_bound=row_bound)
 
 
 def replace_months(table: Table, rows: DataFrame, months: Collection[int]) -> Write:
@@ -220,7 +228,8 @@ class Lake:
         rows = write.rows.select(table.columns).to(table.schema)
         folder = self._folder(table, {"batch": batch})
         if table.dated_by:
-            _by_month(rows, table).write.save(folder, table.file_format, partitionBy=table.folders)
+            rows = _by_month(rows, table, write.row_bound)
+            rows.write.save(folder, table.file_format, partitionBy=table.folders)
         else:
             rows.write.save(folder, table.file_format)
         if write.expected_rows is not None:
@@ -289,9 +298,19 @@ def read_location(
     return read_parquet(spark, location, table, exact=exact)
 
 
-def _by_month(rows: DataFrame, table: Table) -> DataFrame:
-    """Rebalancing gathers a small month into one file, and spreads a large one over many tasks."""
+def _by_month(rows: DataFrame, table: Table, row_bound: int | None) -> DataFrame:
+    """Rebalancing gathers a small month into one file, and spreads a large one over many tasks.
+
+    It goes by bytes, so it would leave one task to create all files of a small write in turn.
+    Where no month can be large, the months are dealt out among several tasks instead.
+    """
+    spark = rows.sparkSession
     year, month = table.folders
     folders = {year: F.year(table.dated_by), month: F.lpad(F.month(table.dated_by), 2, "0")}
-    balanced = rows.withColumns(folders).hint("rebalance", year, month)
+    rows = rows.withColumns(folders)
+    if row_bound is not None and row_bound <= max_group_rows(spark):
+        tasks = min(spark.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS)
+        balanced = rows.repartition(tasks, year, month)
+    else:
+        balanced = rows.hint("rebalance", year, month)
     return balanced.sortWithinPartitions(year, month, *table.key)

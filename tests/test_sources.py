@@ -66,6 +66,17 @@ def test_dated_tables_lie_in_year_and_padded_month_folders(lake):
     assert multiset(lake.read(BRONZE_PRICES, [202403])) == multiset(bronze([MARCH]))
 
 
+@pytest.mark.parametrize("row_bound, is_shared", [(24, True), (10**12, False), (None, False)])
+def test_tasks_share_the_months_of_a_write_that_is_known_to_be_small(lake, row_bound, is_shared):
+    rows = bronze([bar(asset, 25 * step) for asset in "AB" for step in range(12)])
+    lake.publish(append(BRONZE_PRICES, rows, row_bound=row_bound))
+    (folder,) = lake.folders(BRONZE_PRICES)
+    tasks = [path.name.split("-")[1] for path in Path(folder).rglob("*.parquet")]
+    assert len(tasks) == len(lake.months(BRONZE_PRICES)) == 12
+    assert (len(set(tasks)) > 1) == is_shared
+    assert multiset(lake.read(BRONZE_PRICES)) == multiset(rows)
+
+
 def test_replacing_a_table_leaves_nothing_of_the_earlier_edition(lake):
     lake.publish(replace(BRONZE_PRICES, bronze([JANUARY, FEBRUARY])))
     earlier = lake.folders(BRONZE_PRICES)
