@@ -17,7 +17,7 @@ from quoteloom.quality import suites
 from quoteloom.reports.inventory import monthly_summary
 from quoteloom.session import run_together
 from quoteloom.sources.inputs import require_rows
-from quoteloom.sources.lake import Lake, replace
+from quoteloom.sources.lake import Lake, Write, replace
 from quoteloom.sources.scratch import materialize, stage
 
 log = logging.getLogger(__name__)
@@ -36,9 +36,10 @@ def build_prices(
     bars = _admit(bronze, catalog, strict)
     days = materialize(cleaning.judge_days(bars, catalog))
     prices = cleaning.accepted_days(days)
-    quarantine = replace(tables.SILVER_QUARANTINE, cleaning.withheld_bars(bars, days))
     run_together(
-        lake.spark, lambda: suites.PRICES_CLEAN.enforce(prices), lambda: lake.publish(quarantine)
+        lake.spark,
+        lambda: suites.PRICES_CLEAN.enforce(prices),
+        lambda: lake.publish(_quarantine(bars, days)),
     )
     return prices
 
@@ -67,11 +68,12 @@ def refresh_silver(
     days = cleaning.impute_volume(cleaning.judge_days(bars, catalog))
     days = stage(with_status(days, within=["reason"]))
     panel = days.filter("reason IS NULL")
-    *_, withheld = run_together(
+    *_, quarantine = run_together(
         lake.spark,
         lambda: suites.PRICES_CLEAN.enforce(panel),
-        lambda: suites.ASSET_DAILY_STATUS.enforce(panel),
-        lambda: cleaning.withheld_bars(bars, cleaning.as_typed_bars(days, "reason")),
+        # Both tables have the same rows and the same key, so it is shuffled only once.
+        lambda: suites.ASSET_DAILY_STATUS.without("duplicate_key").enforce(panel),
+        lambda: _quarantine(bars, cleaning.as_typed_bars(days, "reason")),
     )
     prices = replace(tables.PRICES_CLEAN, panel)
     lake.publish(
@@ -79,7 +81,7 @@ def refresh_silver(
         SILVER_MONTHS.after(lake, prices),
         replace(tables.ASSET_DAILY_STATUS, panel),
         replace(tables.ASSET_CATALOG, catalog),
-        replace(tables.SILVER_QUARANTINE, withheld),
+        quarantine,
         notes={SILVER_INPUTS: inputs},
     )
 
@@ -109,6 +111,11 @@ def silver_summary(lake: Lake) -> DataFrame:
     return prices.union(status)
 
 
+def _quarantine(bars: DataFrame, days: DataFrame) -> Write:
+    withheld = materialize(cleaning.withheld_bars(bars, days))
+    return replace(tables.SILVER_QUARANTINE, withheld, row_bound=withheld.count())
+
+
 def _admit(bronze: DataFrame, catalog: DataFrame, strict: bool) -> DataFrame:
     require_rows(bronze, tables.BRONZE_PRICES)
     require_rows(catalog, tables.ASSET_CATALOG)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -78,6 +78,10 @@ class Suite:
     rules: tuple[Rule, ...]
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
+    def without(self, name: str) -> Suite:
+        """The suite less one rule, for rows on which another suite already checks it."""
+        return replace(self, rules=tuple(rule for rule in self.rules if rule.name != name))
+
     def report(self, rows: DataFrame, *, list_unexpected: bool = False) -> DataFrame:
         """One row per rule with its violations. All row rules are counted in a single pass.
 
