@@ -20,7 +20,7 @@ from quoteloom.plans.month_index import GOLD_MONTHS, read_asset_months
 from quoteloom.sources import files
 from quoteloom.sources.inputs import no_rows, read_parquet
 from quoteloom.sources.lake import Lake
-from quoteloom.sources.scratch import materialize
+from quoteloom.sources.scratch import materialize, stage
 from quoteloom.tables import GOLD_TABLES, Table
 
 _SHORT_MONTH_BARS = 18
@@ -143,7 +143,8 @@ class DerivedMarket(Market):
 
     @cached_property
     def latest(self) -> DataFrame:
-        return materialize(rank_latest(with_status(self.reusable(self.prices)), self.universe))
+        panel = with_status(stage(self.prices.drop("source")))
+        return materialize(rank_latest(panel, self.universe))
 
     @cached_property
     def latest_moves(self) -> DataFrame:
