@@ -28,7 +28,6 @@ from quoteloom.operators.joins import join_lookup
 from quoteloom.session import run_together
 from quoteloom.sources.scratch import materialize, stage
 
-_MAX_TAGS = 192
 _VOTE = "key long, label long, teacher string"
 
 
@@ -177,7 +176,7 @@ def _views_of(pages: DataFrame, picks: DataFrame, bound: int) -> DataFrame:
 
 
 def _telling_tags(sample: DataFrame, view: str, size: int, ones: int) -> list[int]:
-    """The tags that a G-test finds most clearly tied to the label."""
+    """Every tag that a G-test ties to the label. The labelled sample bounds their number."""
 
     def information(*counts: Column | int) -> Column:
         return sum(count * F.log(F.greatest(F.lit(count), F.lit(1))) for count in counts)
@@ -188,15 +187,14 @@ def _telling_tags(sample: DataFrame, view: str, size: int, ones: int) -> list[in
     evidence = 2 * (information(*cells, size) - information(*margins))
     # Each page brings some dozens of new tags, and the best of them reaches about this by chance.
     by_chance = 2 * math.log(50 * size)
-    best = (
+    telling = (
         sample.select(F.explode(f"{view}_tags").alias("tag"), "label")
         .groupBy("tag")
         .agg(evidence.alias("evidence"))
         .filter(F.col("evidence") > by_chance)
         .orderBy(F.desc("evidence"), "tag")
-        .take(_MAX_TAGS)
     )
-    return [row.tag for row in best]
+    return telling.select("tag").toArrow()["tag"].to_pylist()
 
 
 def _fetch(examples: DataFrame, telling: Mapping[str, list[int]]) -> pa.Table:

@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from quoteloom.llm import quality
-from quoteloom.llm.page_views import describe
+from quoteloom.llm import quality, view_models
+from quoteloom.llm.page_views import View, describe
 from quoteloom.llm.quality import CoTraining, classify, score_documents
 from quoteloom.llm.queries import quality_scores, read_table
 from tests.builders import frame, multiset, values
@@ -47,6 +48,41 @@ def test_an_insult_is_recognised_in_forms_that_no_label_showed():
     assert sorted(values(rejected, "doc_id")) == list(range(1, 300, 4))
 
 
+def test_the_insults_of_a_large_language_do_not_crowd_out_those_of_a_small_one():
+    # Both languages and their insults are made up for the test.
+    common = " ".join("".join(words(-n, 5)) for n in range(1, 61))
+
+    def text(key: int) -> str:
+        if key % 4 == 1:
+            return f"{prose(key, 400)} {common}"
+        return prose(key, 400) + " quexy" * (key % 16 == 2)
+
+    is_toxic = [key % 4 == 1 or key % 16 == 2 for key in range(480)]
+    labels = frame(LABELS, [(key, 1, int(is_toxic[key])) for key in range(320)])
+    rejected = classify(documents(list(map(text, range(480)))), labels).filter("NOT kept")
+    assert sorted(values(rejected, "doc_id")) == np.flatnonzero(is_toxic).tolist()
+
+
+@pytest.mark.parametrize("distinct", [0, 20, 300])
+def test_shared_columns_give_the_model_of_a_column_for_each_tag(monkeypatch, distinct):
+    rng = np.random.default_rng(0)
+    labels = np.arange(120) % 2
+    present = rng.random((120, distinct)) < 0.2 + 0.1 * labels[:, None]
+    present = np.repeat(present, rng.integers(1, 4, distinct), axis=1)
+    measures = rng.normal(size=(120, 3)) + labels[:, None]
+    seen, every = (View(measures[:n], *np.nonzero(present[:n])[::-1]) for n in (80, 120))
+
+    columns, *_ = view_models._tag_columns(seen.pages, seen.tags, 80, present.shape[1])
+    shared = view_models.ViewModel.fit(seen, labels[:80], 80)
+    one_each = present[:80], np.full(present.shape[1], view_models._RIDGE), np.asarray
+    monkeypatch.setattr(view_models, "_tag_columns", lambda *_: one_each)
+    plain = view_models.ViewModel.fit(seen, labels[:80], 80)
+
+    assert columns.shape == (80, min(distinct, 80))
+    assert shared.log_odds(every) == pytest.approx(plain.log_odds(every), abs=0.01)
+    assert shared.held_out == pytest.approx(plain.held_out, abs=0.01)
+
+
 def test_each_view_learns_from_the_other_within_the_bounds(monkeypatch):
     lessons = []
 
