@@ -56,17 +56,25 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY-----"
+# The search for the END line stops at the next key, so many unterminated keys take linear time.
+_CLOSED_KEY = rf"(?:[^-]++|-(?!----(?:BEGIN|END) {_KEY_LABEL}))*+-----END {_KEY_LABEL}"
+# Without an END line, a key goes on while there are header fields or runs of base64, which may be
+# quoted, escaped or commented out. A short run ends it if it names a field or words follow it.
+_OPEN_KEY = (
+    r"""(?:(?:\\++[nrt]|[+/]++\h|[\s"',>#*\\-])*+"""
+    r"(?:(?:Proc-Type|DEK-Info):\h*+[\w,-]++"
+    r"|[A-Za-z0-9+/=]{16,}+"
+    r"""|[A-Za-z0-9+/=]++(?!["']?:)(?=[^\p{L}\p{N}+/=\r\n"\\-]*+(?:[+\r\n"\\]|--|\z))))*+"""
+)
 RULES = (
     *BASE_RULES,
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:[\s\S]{1,16384}?-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_CLOSED_KEY}|{_OPEN_KEY})"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("service_token", r"(?<![A-Za-z0-9])(?:gh[pousr]_|xox[abprs]-|[sr]k_live_)[\w-]{20,}"),
     Rule("bearer", r"Bearer\x20[\w.~+/-]{20,}=*"),
-    Rule("url_password", r"(?<=://)[^\s/:@]{1,128}:[^\s/@]{3,256}(?=@)"),
+    Rule("url_password", r"(?<=://)[^\s/:@]++:[^\s/@]{3,}+(?=@)"),
 )
 
 
