@@ -51,6 +51,8 @@ _FORMATS = {
         "<title> {<Word> <Word>}",
         "<naming> {<Word> <Word>}",
         "<naming> {<Word> <Word> <Word>}",
+        "<title> {<Name>}",
+        "<naming> {<Name>}",
     ),
 }
 _LOOK_ALIKES = (
@@ -85,6 +87,20 @@ _LOOK_ALIKES = (
     "<Word> <Word> <Word> <Word>",
     "<Short>. <Word>",
     "<Short>. <Word> <Word>",
+    "<Word>",
+    "<Name>",
+    "<Short>. <Name>",
+)
+_NAME_FORMS = (
+    "<I>. <Word>",
+    "<I>. <I>. <Word>",
+    "<Word> <I>. <Word>",
+    "<I>'<Word>",
+    "<Word> <I>'<Word>",
+    "<Word>-<Word> <Word>",
+    "<Word> <Word>-<Word>",
+    "<WORD> <WORD>",
+    "<Word> <Word> <Word> <Word>",
 )
 _CHOICES = {
     "domain": ("com", "org", "net", "edu", "io", "de", "fr", "es"),
@@ -121,6 +137,8 @@ def training_examples(passages: Sequence[str], count: int, seed: int) -> Iterato
         "Word": lambda: (word() + rng.choice(("", word()))).capitalize().ljust(2, "a"),
         "Short": lambda: word()[: rng.randint(2, 4)].capitalize(),
         "WORD": lambda: word().upper(),
+        "I": lambda: word()[0].upper(),
+        "Name": lambda: re.sub(r"<(\w+)>", fill, rng.choice(_NAME_FORMS)),
         "house": lambda: str(rng.randrange(1, 10 ** rng.randint(1, 4))),
         "number": lambda: str(rng.randrange(10 ** rng.randint(1, 12))),
         "hex": lambda: rng.randbytes(8).hex(),

@@ -11,7 +11,7 @@ from quoteloom.llm.batches import bounds_of, ranges, scramble
 from quoteloom.llm.semi_crf import Segments
 
 MAX_ENTITY_TOKENS = 16
-_MAX_NAME_TOKENS = 3
+_NAME_JOINERS = list(map(ord, "'’-‐‑"))
 _CONTEXT = 2
 _STARTS_AT_ONCE = 1 << 14
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -29,8 +29,8 @@ _IS_UPPER = np.strings.isupper(_PLANE)
 class Tokens:
     """The tokens of several texts that lie near an anchor: runs of letters or digits, and marks.
 
-    Every entity holds a digit, an at sign (which may be spelt in brackets), or a capitalised word
-    that follows another or an abbreviation. Far from these, the best labelling is surely empty.
+    Every entity holds a digit, an at sign (which may be spelt in brackets), or is a name: words
+    and initials that begin with a capital. Far from these, the best labelling is surely empty.
     """
 
     def __init__(self, texts: list[str]):
@@ -46,14 +46,21 @@ class Tokens:
         first, size = points[start], stop - start
         is_upper, goes_on_upper = (_IS_UPPER.take(points[start + n], mode="clip") for n in (0, 1))
         is_title = is_upper & ~goes_on_upper & (size > 1)
-        follows_stop = np.roll(first == ord("."), 1) & np.roll(is_title & (size <= 4), 2)
-        is_name = is_title & (np.roll(is_title, 1) | follows_stop)
+        is_glued = start == np.roll(stop, 1)
+        ends_initial = (first == ord(".")) & is_glued & np.roll(is_upper & (size == 1), 1)
+        joins = np.isin(first, _NAME_JOINERS) & is_glued & np.roll(is_glued, -1)
+        # A joiner also ties a small word to a capitalised one, as in d'Arc or Ji-ho.
+        is_tied = np.roll(joins, 1) & np.roll(is_upper, 2)
+        is_tied |= np.roll(joins, -1) & np.roll(is_upper, -2)
+        is_name = is_upper | (is_tied & (classes[start] == _LETTER))
+        is_link = ends_initial | (joins & np.roll(is_name | ends_initial, 1))
         is_spelt_at = (first == ord("a")) & (size == 2) & np.roll(np.isin(first, list(b"[(")), 1)
         is_anchor = (classes[start] == _DIGIT) | (first == ord("@")) | is_spelt_at
 
         reach = MAX_ENTITY_TOKENS + _CONTEXT
-        anchors = bounds_of(np.pad(is_anchor | is_name, reach))
-        near = np.flatnonzero(anchors[2 * reach + 1 :] > anchors[: -2 * reach - 1])
+        near = np.flatnonzero(_is_near(is_anchor, reach) | _is_near(is_name, _CONTEXT))
+        self._is_name = is_name[near]
+        self._may_start = self._is_name | _is_near(is_anchor[near], MAX_ENTITY_TOKENS)
         self._start, self._stop, first = start[near], stop[near], first[near]
         self._is_glued = np.append(False, self._start[1:] == self._stop[:-1])
         kind, size = classes[self._start], size[near]
@@ -71,8 +78,8 @@ class Tokens:
         is_large = (size > 3) | ((size == 3) & (leading > int.from_bytes(b"255", "big")))
         tallies = {
             "anchors": is_anchor[near],
-            "names": is_name[near],
-            "titles": is_title[near],
+            "name_parts": (is_name | is_link)[near],
+            "capitals": is_upper[near],
             "breaks": first == 0,
             "ats": (first == ord("@")) | is_spelt_at[near],
             "words": kind == _LETTER,
@@ -84,13 +91,15 @@ class Tokens:
 
     def candidates(self) -> Iterator[Segments]:
         """All segments of bounded length that could be an entity, in batches of bounded size."""
-        count = len(self._start)
-        for low in range(0, count, _STARTS_AT_ONCE):
-            starts = np.arange(low, min(low + _STARTS_AT_ONCE, count))
+        count, possible = len(self._start), np.flatnonzero(self._may_start)
+        for low in range(0, len(possible), _STARTS_AT_ONCE):
+            starts = possible[low : low + _STARTS_AT_ONCE]
             choices = np.minimum(MAX_ENTITY_TOKENS, count - starts)
             start, stop = np.repeat(starts, choices), ranges(starts + 1, choices)
-            anchors, names, titles, breaks = self._count(start, stop, "anchors names titles breaks")
-            is_name = (names > 0) & (titles == stop - start) & (titles <= _MAX_NAME_TOKENS)
+            anchors, breaks = self._count(start, stop, "anchors breaks")
+            parts, capitals = self._count(start, stop, "name_parts capitals")
+            has_name_ends = self._is_name[start] & self._is_name[stop - 1]
+            is_name = has_name_ends & (parts == stop - start) & (capitals > 0)
             is_candidate = ((anchors > 0) | is_name) & (breaks == 0)
             start, stop = start[is_candidate], stop[is_candidate]
             text = np.searchsorted(self._offsets, self._start[start], "right") - 1
@@ -136,6 +145,11 @@ class Tokens:
         return np.column_stack([_hash(*parts) + np.uint64(n) for n, parts in enumerate(features)])
 
 
+def _is_near(is_marked: np.ndarray, reach: int) -> np.ndarray:
+    so_far = bounds_of(np.pad(is_marked, reach))
+    return so_far[2 * reach + 1 :] > so_far[: -2 * reach - 1]
+
+
 def _hash(*parts: np.ndarray) -> np.ndarray:
     mixed = reduce(lambda so_far, part: (so_far + part.astype(np.uint64)) * _ODD, parts, _ODD)
     return scramble(mixed)

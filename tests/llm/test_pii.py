@@ -10,7 +10,7 @@ import re
 import numpy as np
 import pytest
 
-from quoteloom.llm.pii import find_pii, model_spans, train_on_corpus
+from quoteloom.llm.pii import find_pii, model_spans, train, train_on_corpus
 from quoteloom.llm.pii_examples import training_examples
 from quoteloom.llm.pii_patterns import base_spans
 from quoteloom.llm.queries import personal_data
@@ -101,6 +101,33 @@ def test_the_model_adds_what_the_patterns_miss_and_spares_look_alikes(model):
     assert none == []
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["J. Quill", "J.-P. O’Quill", "ZORA QUILL", "Ji-ho d'Quill", "Zora", "Zo Ra Ann Bo Quill"],
+)
+def test_any_form_of_name_can_be_learned_from_marked_spans(name):
+    marked = (f"we call them {name} here", [("person", 13, 13 + len(name))])
+    unmarked = (f"the brand {name} sells", [])
+    taught = train([marked, unmarked] * 30)
+    assert model_spans(taught, [marked[0], unmarked[0]]) == [marked[1], []]
+
+
+@pytest.mark.parametrize(
+    "lead, name",
+    [
+        ("Dr.", "J. Quill"),
+        ("Mr.", "O'Quill"),
+        ("Name:", "ZORA QUILL"),
+        ("Mrs.", "Zora Quill-Feather"),
+        ("signed by", "Zora Ann Tumble Quill"),
+    ],
+)
+def test_announced_names_are_found_whole_in_any_form(model, lead, name):
+    text, harmless = f"the report, {lead} {name} today", f"the report on {name} today"
+    start = text.index(name)
+    assert model_spans(model, [text, harmless]) == [[("person", start, start + len(name))], []]
+
+
 def test_odd_and_long_texts_are_searched_to_their_ends(model):
     ending = " and a@example.org or (555) 010-0199"
     starts = (prose(1, 200_000), "a" * 10**6, "7" * 10**5, "1, " * 20_000)
