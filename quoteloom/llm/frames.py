@@ -24,7 +24,9 @@ def unwrap(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of ``row`` followed by ``results``, which replace columns of the same names."""
     taken = {name.lower() for name in results}
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in taken]
-    return rows.select(*(F.col("row")[name].alias(name) for name in kept), *_named(results))
+    # In a single step, a result could refer to a caller's column in place of a working one.
+    rows = rows.select("row", F.struct(*_named(results)).alias("results"))
+    return rows.select(*(rows["row"][name].alias(name) for name in kept), "results.*")
 
 
 def long_array(values: Iterable[int]) -> Column:

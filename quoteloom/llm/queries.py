@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.byte_bpe import with_token_ids
 from quoteloom.llm.embedding_dedup import near_duplicate_vectors
+from quoteloom.llm.language_id import identify_languages, train_identifier
 from quoteloom.llm.minhash import near_duplicate_groups
 from quoteloom.llm.mixing import plan_mix, prose_weight, word_count
 from quoteloom.llm.neighbours import build_index, search
 from quoteloom.llm.pieces import encode_pieces
 from quoteloom.llm.pii import find_pii, train_on_corpus
 from quoteloom.llm.pii_patterns import BASE_PATTERNS
+from quoteloom.llm.product_codes import compress, train_codebooks, with_group_error
 from quoteloom.llm.quality import classify
 from quoteloom.llm.secret_scan import BASE_RULES, scan_secrets
 from quoteloom.llm.sharding import assign_shards, write_shards
 from quoteloom.llm.spans import span_text
 from quoteloom.llm.token_store import read_token_store, write_token_store
+from quoteloom.llm.vector_sums import on_grid
+from quoteloom.llm.whitening import fit_whitening, identity_error, whiten, with_deviation
 from quoteloom.sources.scratch import new_workspace, stage
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -119,6 +123,53 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return find_pii(docs, train_on_corpus(docs)).select("doc_id", *summary)
 
 
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight-part code of each embedding, with its error and that of its whole label."""
+    vectors = read_table(spark, folder, "embeddings")
+    books = train_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    coded = stage(compress(vectors, books).select("vec_id", "label", "code", "error"))
+    return with_group_error(coded, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256).alias("codebooks_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened coordinates of each embedding, stored as unsigned fixed point."""
+    fixed_point = on_grid(F.col("embedding"), scale=1024, offset=100_000).alias("embedding")
+    vectors = stage(read_table(spark, folder, "embeddings").select("vec_id", fixed_point))
+    whitening = fit_whitening(vectors, components=8)
+    rows = stage(whiten(with_deviation(vectors), whitening).drop("embedding"))
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return rows.select("*", F.posexplode("whitened").alias("place", "coordinate")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.count).cast("long").alias("n"),
+        "deviation",
+        F.col("coordinate").alias("whitened"),
+        explained[F.col("place")].alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from the three quarters that are not ``held_out``."""
+    is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_table(spark, folder, "documents").withColumn("held_out", is_held_out)
+    identifier = train_identifier(docs.filter("NOT held_out"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), identifier).selectExpr(
+        "doc_id",
+        "held_out",
+        "closest_language AS lang_pred",
+        "language_score AS score",
+        "cross_entropy",
+        "language AS accepted_lang",
+    )
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -132,6 +183,9 @@ QUERIES = {
         secret_findings,
         nearest_neighbours,
         personal_data,
+        compressed_vectors,
+        whitened_embeddings,
+        document_languages,
     )
 }
 

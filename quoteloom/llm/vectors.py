@@ -23,12 +23,16 @@ def shape_of(vectors: DataFrame) -> tuple[int, int]:
     return count, max(dimension or 1, 1)
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+def as_matrix(
+    vectors: pa.Array | pa.ChunkedArray, dimension: int, dtype: type = np.float64
+) -> np.ndarray:
     """One row for each vector. A null vector is a row of zeros."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    matrix = np.zeros((len(vectors), dimension))
-    matrix[np.arange(dimension) < sizes_of(vectors)[:, None]] = vectors.flatten().to_numpy()
+    sizes, matrix = sizes_of(vectors), np.zeros((len(vectors), dimension), dtype)
+    if sizes.max(initial=0) > dimension:
+        raise ValueError(f"expected at most {dimension} dimensions, not {sizes.max()}")
+    matrix[np.arange(dimension) < sizes[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 
