@@ -7,13 +7,15 @@ products with the inputs, so no matrix of tags by tags is ever formed.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 
+from quoteloom.llm.batches import bounds_of
+
 _MAX_STEPS = 100
 # A fit ends once a Newton step promises less than this gain in log likelihood.
-_NEGLIGIBLE_GAIN = 1e-4
+_NEGLIGIBLE_GAIN = 1e-3
 # By how much conjugate gradients shrink the residual of each Newton step.
 _STEP_PRECISION = 0.1
 
@@ -27,12 +29,20 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Design:
-    """The ``dense`` columns, then a column for each tag. Row ``rows[i]`` has a 1 for ``tags[i]``."""
+    """The ``dense`` columns, then a 0/1 column for each of ``tag_count`` tags.
+
+    ``tags`` lists the tags of one row after the other, and ``sizes`` says how many each row has.
+    """
 
     dense: np.ndarray
-    rows: np.ndarray = field(default_factory=lambda: np.zeros(0, np.intp))
-    tags: np.ndarray = field(default_factory=lambda: np.zeros(0, np.intp))
-    tag_count: int = 0
+    sizes: np.ndarray
+    tags: np.ndarray
+    tag_count: int
+
+    @classmethod
+    def without_tags(cls, dense: np.ndarray) -> Design:
+        """Only the dense columns."""
+        return cls(dense, np.zeros(len(dense), np.intp), np.zeros(0, np.intp), 0)
 
     @property
     def width(self) -> int:
@@ -42,12 +52,14 @@ class Design:
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row."""
         dense, sparse = np.split(weights, [self.dense.shape[1]])
-        of_tags = np.bincount(self.rows, sparse.take(self.tags), len(self.dense))
-        return np.einsum("ij,j->i", self.dense, dense) + of_tags
+        sums, has_tags = np.einsum("ij,j->i", self.dense, dense), self.sizes > 0
+        starts = bounds_of(self.sizes)[:-1][has_tags]
+        sums[has_tags] += np.add.reduceat(sparse.take(self.tags), starts)
+        return sums
 
     def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each column."""
-        of_tags = np.bincount(self.tags, row_weights.take(self.rows), self.tag_count)
+        of_tags = np.bincount(self.tags, row_weights.repeat(self.sizes), self.tag_count)
         return np.append(np.einsum("ij,i->j", self.dense, row_weights), of_tags)
 
 

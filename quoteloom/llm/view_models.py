@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from quoteloom.llm.logistic import Design, fit_logistic, sigmoid
 from quoteloom.llm.page_views import VIEWS, View
 
-_RIDGE = 10.0
-_ROWS_AT_ONCE = 512
-
-
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    """The probability with the given log odds."""
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+RIDGE = 10.0
+FOLDS = 4
 
 
 @dataclass(frozen=True)
@@ -33,22 +29,20 @@ class Inputs:
     def fit(cls, view: View, labels: np.ndarray) -> Inputs:
         """Note which way each tag leans on the first pages of the view, which have ``labels``."""
         is_labelled = view.pages < len(labels)
-        tags, tag = np.unique(view.tags[is_labelled], return_inverse=True)
+        tag, tags = pd.factorize(view.tags[is_labelled], sort=True)
         leans_up = np.bincount(tag, labels[view.pages[is_labelled]] - labels.mean()) > 0
         scale = view.measures.std(axis=0) + 0.02
         leanings = np.column_stack([leans_up, ~leans_up])
         return cls(view.measures.mean(axis=0), scale, pd.Index(tags), leanings)
 
-    def of(self, view: View) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """One row per page, then the page and the number of each known tag that is present.
-
-        The rows count the tags that lean the same way, and have no column for a single tag.
-        """
-        tags = self.tags.get_indexer(view.tags).astype(np.int32)
-        pages, tags = view.pages.astype(np.int32)[tags >= 0], tags[tags >= 0]
+    def of(self, view: View) -> Design:
+        """One row per page. Two of the dense columns count the tags that lean either way."""
+        tags = self.tags.get_indexer(view.tags)
+        pages, tags = view.pages[tags >= 0], tags[tags >= 0]
         scores = ((view.measures - self.mean) / self.scale).clip(-6, 6)
         counts = [np.bincount(pages[way[tags]], minlength=len(scores)) for way in self.leanings.T]
-        return np.column_stack([np.ones(len(scores)), scores, *3 * np.log1p(counts)]), pages, tags
+        dense = _with_constant(scores, *3 * np.log1p(counts))
+        return Design(dense, sum(counts), tags, len(self.tags))
 
 
 @dataclass(frozen=True)
@@ -57,30 +51,26 @@ class ViewModel:
 
     inputs: Inputs
     weights: np.ndarray
-    tag_weights: np.ndarray
     held_out: np.ndarray
 
     @classmethod
     def fit(cls, view: View, labels: np.ndarray, trusted: int) -> ViewModel:
         """Learn from all ``labels``, and calibrate on the first ``trusted`` ones (Platt, 1999)."""
         inputs = Inputs.fit(view, labels[:trusted])
-        rows, pages, tags = inputs.of(view)
-        columns, ridges, per_tag = _tag_columns(pages, tags, len(rows), len(inputs.tags))
-        ridges = np.append(np.full(rows.shape[1] - 1, _RIDGE), ridges)
-        weights, margins = _fit_logistic([rows, columns], labels, ridges)
-        left_out = _with_constant(margins[:trusted])
-        (shift, slope), _ = _fit_logistic([left_out], labels[:trusted], 1.0)
+        design = inputs.of(view)
+        weights = fit_logistic(design, labels, RIDGE)
+        margins = _margins_out_of_fold(design, labels, trusted, weights)
+        shift, slope = _calibrate(labels[:trusted], margins)
         if slope < 0:
-            # Leaving a page out always tells against its own label, so this view knows nothing.
-            shift, slope = shift + slope * margins[:trusted].mean(), 0.0
-        weights, column_weights = np.split(slope * weights, [rows.shape[1]])
+            # Leaving pages out tells against their own labels, so this view knows nothing.
+            shift, slope = shift + slope * margins.mean(), 0.0
+        weights = slope * weights
         weights[0] += shift
-        return cls(inputs, weights, per_tag(column_weights), shift + slope * margins[:trusted])
+        return cls(inputs, weights, shift + slope * margins)
 
     def log_odds(self, view: View) -> np.ndarray:
         """The calibrated log odds of label 1 for each page."""
-        rows, pages, tags = self.inputs.of(view)
-        return rows @ self.weights + np.bincount(pages, self.tag_weights[tags], len(rows))
+        return self.inputs.of(view).margins(self.weights)
 
 
 @dataclass(frozen=True)
@@ -93,8 +83,7 @@ class Classifier:
     @classmethod
     def combine(cls, models: Mapping[str, ViewModel], labels: np.ndarray) -> Classifier:
         """Weigh models that were calibrated on ``labels``."""
-        held_out = _with_constant(*(models[view].held_out for view in VIEWS))
-        return cls(models, _fit_logistic([held_out], labels, 1.0)[0])
+        return cls(models, _calibrate(labels, *(models[view].held_out for view in VIEWS)))
 
     def probabilities(self, described: pa.RecordBatch) -> np.ndarray:
         """The probability of label 1 for each page."""
@@ -106,81 +95,17 @@ def _with_constant(*columns: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(columns[0])), *columns])
 
 
-def _tag_columns(
-    pages: np.ndarray, tags: np.ndarray, page_count: int, tag_count: int
-) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], np.ndarray]]:
-    """Columns that stand for all tags, their ridges, and what turns their weights into the tags'.
-
-    The model is the one that a column for each tag would give, with no more columns than pages.
-    """
-    bits = np.zeros((tag_count, page_count // 8 + 1), np.uint8)
-    np.bitwise_or.at(bits, (tags, pages // 8), 128 >> pages.astype(np.uint8) % 8)
-    # Tags on the very same pages, as a word and its stems often are, share a weight equally.
-    _, first, group, members = np.unique_all(bits.view(f"V{bits.shape[1]}").ravel())
-    if len(first) <= page_count:
-        columns = np.unpackbits(bits[first].T.copy(), axis=0, count=page_count)
-        return columns, _RIDGE / members, lambda weights: (weights / members)[group]
-
-    # A ridge fit depends only on how many tags each two pages share, which these axes preserve.
-    shared = np.zeros((page_count, page_count))
-    for at in range(0, tag_count, _ROWS_AT_ONCE):
-        block = np.unpackbits(bits[at : at + _ROWS_AT_ONCE], axis=1, count=page_count).astype(float)
-        shared += block.T @ block
-    squares, axes = np.linalg.eigh(shared)
-    is_nonzero = squares > squares[-1] * page_count * np.finfo(float).eps
-    squares, axes = squares[is_nonzero], axes[:, is_nonzero]
-
-    def per_tag(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(tags, (axes @ (weights / squares))[pages], tag_count)
-
-    return axes, _RIDGE / squares, per_tag
-
-
-def _solve_lower(lower: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Solve a lower triangular system, one half after the other."""
-    if len(lower) == 1:
-        return values / lower[0, 0]
-    half = len(lower) // 2
-    top = _solve_lower(lower[:half, :half], values[:half])
-    rest = values[half:] - lower[half:, :half] @ top
-    return np.concatenate([top, _solve_lower(lower[half:, half:], rest)])
-
-
-def _fit_logistic(
-    inputs: Sequence[np.ndarray], labels: np.ndarray, ridge: float | np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Newton's method. Also gives each row's margin after one more step without that row.
-
-    ``inputs`` stand side by side. Only a few of their rows at a time are widened to floats.
-    """
-    penalty = np.append(0.01, np.full(sum(part.shape[1] for part in inputs) - 1, ridge))
-
-    def blocks() -> Iterator[tuple[slice, np.ndarray]]:
-        for at in range(0, len(labels), _ROWS_AT_ONCE):
-            rows = slice(at, at + _ROWS_AT_ONCE)
-            yield rows, np.hstack([part[rows] for part in inputs])
-
-    def loss(weights: np.ndarray, margins: np.ndarray) -> float:
-        return np.logaddexp(0, margins).sum() - labels @ margins + penalty @ weights**2 / 2
-
-    weights, margins = np.zeros(len(penalty)), np.zeros(len(labels))
-    for _ in range(50):
-        fitted = sigmoid(margins)
-        errors, variance = fitted - labels, fitted * (1 - fitted)
-        gradient, curvature = penalty * weights, np.diag(penalty)
-        for rows, block in blocks():
-            gradient += errors[rows] @ block
-            block *= np.sqrt(variance[rows, None])
-            curvature += block.T @ block
-        # Cholesky, because the threaded LU solver can hang in a process that has launched Spark.
-        lower = np.linalg.cholesky(curvature)
-        step = _solve_lower(np.flip(lower.T), _solve_lower(lower, gradient)[::-1])[::-1]
-        change = np.concatenate([block @ step for _, block in blocks()])
-        while loss(weights - step, margins - change) > loss(weights, margins):
-            step, change = step / 2, change / 2
-        weights, margins = weights - step, margins - change
-        if np.abs(step).max() < 1e-3:
-            break
-    whitened = (_solve_lower(lower, block.T) for _, block in blocks())
-    leverage = np.concatenate([np.square(part).sum(axis=0) for part in whitened])
-    return weights, margins + leverage * errors / (1 - variance * leverage)
+def _calibrate(labels: np.ndarray, *log_odds: np.ndarray) -> np.ndarray:
+    return fit_logistic(Design.without_tags(_with_constant(*log_odds)), labels, ridge=1.0)
+
+
+def _margins_out_of_fold(
+    design: Design, labels: np.ndarray, trusted: int, start: np.ndarray
+) -> np.ndarray:
+    """Each trusted row's margin under the model that was fitted without its fold."""
+    row, margins = np.arange(len(labels)), np.zeros(len(labels))
+    for fold in range(FOLDS):
+        is_out = (row < trusted) & (row % FOLDS == fold)
+        weights = fit_logistic(design, labels, RIDGE, is_used=~is_out, start=start)
+        margins[is_out] = design.margins(weights)[is_out]
+    return margins[:trusted]

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quoteloom.llm import quality, view_models
+from quoteloom.llm import quality
 from quoteloom.llm.page_views import View, describe
 from quoteloom.llm.quality import CoTraining, classify, score_documents
 from quoteloom.llm.queries import quality_scores, read_table
+from quoteloom.llm.view_models import FOLDS, RIDGE, ViewModel
 from tests.builders import frame, multiset, values
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -63,24 +66,50 @@ def test_the_insults_of_a_large_language_do_not_crowd_out_those_of_a_small_one()
     assert sorted(values(rejected, "doc_id")) == np.flatnonzero(is_toxic).tolist()
 
 
-@pytest.mark.parametrize("distinct", [0, 20, 300])
-def test_shared_columns_give_the_model_of_a_column_for_each_tag(monkeypatch, distinct):
+def plain_logistic(matrix: np.ndarray, labels: np.ndarray, ridge: float) -> np.ndarray:
+    """Newton's method on a dense matrix."""
+    penalty = np.diag([0.01] + [ridge] * (matrix.shape[1] - 1))
+    weights = np.zeros(matrix.shape[1])
+    for _ in range(15):
+        fitted = 1 / (1 + np.exp(-matrix @ weights))
+        strengths, axes = np.linalg.eigh(matrix.T * fitted * (1 - fitted) @ matrix + penalty)
+        weights -= axes @ (((fitted - labels) @ matrix + penalty @ weights) @ axes / strengths)
+    return weights
+
+
+@pytest.mark.parametrize("distinct", [0, 20, 100])
+def test_the_sparse_fit_gives_the_model_of_a_plain_dense_one(distinct):
     rng = np.random.default_rng(0)
-    labels = np.arange(120) % 2
+    labels = rng.integers(2, size=120)
     present = rng.random((120, distinct)) < 0.2 + 0.1 * labels[:, None]
     present = np.repeat(present, rng.integers(1, 4, distinct), axis=1)
     measures = rng.normal(size=(120, 3)) + labels[:, None]
     seen, every = (View(measures[:n], *np.nonzero(present[:n])[::-1]) for n in (80, 120))
+    model = ViewModel.fit(seen, labels[:80], 80)
 
-    columns, *_ = view_models._tag_columns(seen.pages, seen.tags, 80, present.shape[1])
-    shared = view_models.ViewModel.fit(seen, labels[:80], 80)
-    one_each = present[:80], np.full(present.shape[1], view_models._RIDGE), np.asarray
-    monkeypatch.setattr(view_models, "_tag_columns", lambda *_: one_each)
-    plain = view_models.ViewModel.fit(seen, labels[:80], 80)
+    matrix = np.hstack([model.inputs.of(every).dense, present])
+    known, truth, fold = matrix[:80], labels[:80], np.arange(80) % FOLDS
+    fits = [plain_logistic(known[fold != n], truth[fold != n], RIDGE) for n in range(FOLDS)]
+    margins = (known * np.array(fits)[fold]).sum(axis=1)
+    shift, slope = plain_logistic(np.column_stack([np.ones(80), margins]), truth, 1.0)
 
-    assert columns.shape == (80, min(distinct, 80))
-    assert shared.log_odds(every) == pytest.approx(plain.log_odds(every), abs=0.01)
-    assert shared.held_out == pytest.approx(plain.held_out, abs=0.01)
+    assert model.held_out == pytest.approx(shift + slope * margins, abs=0.01)
+    expected = shift + slope * matrix @ plain_logistic(known, truth, RIDGE)
+    assert model.log_odds(every) == pytest.approx(expected, abs=0.01)
+
+
+def test_twenty_thousand_tags_are_fitted_in_little_memory():
+    rng = np.random.default_rng(0)
+    labels, pages = rng.integers(2, size=6400), np.arange(6400).repeat(50)
+    leans_wrong = rng.random(len(pages)) < 0.2
+    tags = 2 * rng.integers(10_000, size=len(pages)) + (labels[pages] ^ leans_wrong)
+    tracemalloc.start()
+    model = ViewModel.fit(View(rng.normal(size=(6400, 50)), tags, pages), labels, 6000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert len(model.inputs.tags) == 20_000 and peak < 30 << 20
+    assert ((model.held_out > 0) == labels[:6000]).mean() > 0.99
 
 
 def test_each_view_learns_from_the_other_within_the_bounds(monkeypatch):
