@@ -33,6 +33,10 @@ class ConcurrentWriteError(QuoteloomError):
     """Another job changed a table between this job's read and its write."""
 
 
+class StaleLayerError(QuoteloomError):
+    """A layer was built from other inputs than those that are stored now."""
+
+
 class NotSettledError(QuoteloomError):
     """An iterative model did not converge."""
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import SparkSession
 
+_HDFS_SCHEMES = ("hdfs", "viewfs", "webhdfs", "swebhdfs")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -44,7 +47,7 @@ def is_partitioned(spark: SparkSession, folder: str) -> bool:
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
+    stream = _without_checksums(system).open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
     finally:
@@ -54,7 +57,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the content of a small UTF-8 file."""
     system, location = _locate(spark, path)
-    stream = system.create(location)
+    stream = _without_checksums(system).create(location)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
@@ -64,23 +67,66 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create a file that readers see whole or not at all. False if the name is already taken."""
     system, location = _locate(spark, path)
+    with _draft_beside(spark, path, text) as draft:
+        # A POSIX rename overwrites, so two writers could both win. Of two hard links, only one can.
+        # Some mounts have no hard links, and are left with the rename.
+        if _scheme(system) == "file":
+            with suppress(OSError):
+                os.link(*_local_paths(system, draft, location))
+                return True
+        return not system.exists(location) and system.rename(draft, location)
+
+
+def swap_text(spark: SparkSession, path: str, text: str) -> None:
+    """Change a small file such that readers find its whole old or its whole new text."""
+    system, location = _locate(spark, path)
+    if _scheme(system) not in ("file", *_HDFS_SCHEMES):
+        # An object store has no atomic rename, but shows an object only once it is complete.
+        write_text(spark, path, text)
+        return
+    with _draft_beside(spark, path, text) as draft:
+        if _scheme(system) == "file":
+            os.replace(*_local_paths(system, draft, location))
+        else:
+            _rename_over(spark, system, draft, location)
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of everything below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+@contextmanager
+def _draft_beside(spark: SparkSession, path: str, text: str) -> Iterator:
     draft_path = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
-    write_text(spark, draft_path, text)
-    _, draft = _locate(spark, draft_path)
+    system, draft = _locate(spark, draft_path)
     try:
-        return _claim_name(system, draft, location)
+        write_text(spark, draft_path, text)
+        yield draft
     finally:
         system.delete(draft, False)
 
 
-def _claim_name(system, draft, location) -> bool:
-    # A POSIX rename overwrites, so two writers could both win. Of two hard links, only one can.
-    # Some mounts have no hard links, and are left with the rename.
-    if system.getUri().getScheme() == "file":
-        with suppress(OSError):
-            os.link(*(system.makeQualified(each).toUri().getPath() for each in (draft, location)))
-            return True
-    return not system.exists(location) and system.rename(draft, location)
+def _rename_over(spark: SparkSession, system, source, target) -> None:
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(source, target, options)
+
+
+def _scheme(system) -> str:
+    return system.getUri().getScheme()
+
+
+def _local_paths(system, *locations) -> list[str]:
+    return [system.makeQualified(each).toUri().getPath() for each in locations]
+
+
+def _without_checksums(system):
+    """On a local disk Hadoop keeps checksums in a second file, which no rename can swap along."""
+    return system.getRawFileSystem() if "getRawFileSystem" in dir(system) else system
 
 
 def create_transient_folder(spark: SparkSession, parent: str, label: str) -> str:

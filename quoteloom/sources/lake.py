@@ -12,12 +12,14 @@ clear away.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ from quoteloom.errors import ConcurrentWriteError, NotReadyError, QualityError
 from quoteloom.functions.times import month_number
 from quoteloom.session import max_group_rows, run_together
 from quoteloom.sources import files
+from quoteloom.sources.file_ranges import SKIPPABLE_PAGES, in_ranges, record_ranges
 from quoteloom.sources.inputs import no_rows, read_parquet
 from quoteloom.tables import INT, STRING, Table
 
@@ -34,23 +37,45 @@ Notes = Mapping[str, Any]
 
 # The month number of rows without a date.
 UNDATED = 0
+# A file of this name in a table's folder names a batch that outside readers are sent to.
+POINTER = "CURRENT"
 # The most tasks that share the month folders of a small write.
 _SMALL_WRITE_TASKS = 64
 
 
+@dataclass(frozen=True)
+class Part:
+    """A folder of a table: a ``batch`` that was written here, or an adopted ``path``.
+
+    If it has month folders, ``months`` lists the current ones and ``replaced`` the others. Once
+    compacted, it stands for several ``appends``.
+    """
+
+    batch: str | None = None
+    path: str | None = None
+    months: Sequence[int] = ()
+    replaced: Sequence[int] = ()
+    digests: Mapping[str, str] = field(default_factory=dict)
+    appends: int = 1
+    has_ranges: bool = False
+
+
 @dataclass(frozen=True)
 class Write:
-    """New rows for a table, and what they displace: all of it, some months, or nothing.
+    """New rows for a table, and what they displace: all, some months, some parts, or nothing.
 
-    ``row_bound`` is an upper bound on their number, if one is known. It only chooses the plan.
+    ``row_bound`` is an upper bound on the rows of any one month, if one is known. It only chooses
+    the plan. ``digests`` identify the content of each month, for later writes to compare with.
     """
 
     table: Table
     rows: DataFrame
     whole: bool = False
     months: Collection[int] = ()
+    parts: Sequence[Part] = ()
     expected_rows: int | None = None
     row_bound: int | None = None
+    digests: Mapping[int, str] = field(default_factory=dict)
 
 
 def append(
@@ -111,22 +136,42 @@ class Lake:
         if missing:
             raise NotReadyError(missing)
 
+    def parts(self, table: Table) -> list[Part]:
+        """The table's current folders, oldest first."""
+        return self._parts(table.name)
+
+    def folder(self, table: Table, part: Part) -> str:
+        """Where one part of the table lies."""
+        return part.path or f"{self.root}/{table.name}/batch={part.batch}"
+
     def folders(self, table: Table) -> list[str]:
         """Where the table's current rows lie."""
-        return [self._folder(table, part) for part in self._parts(table)]
+        return [self.folder(table, part) for part in self.parts(table)]
+
+    def appends(self, table: Table) -> int:
+        """How many folders an append-only table has been given. Compaction does not lower it."""
+        return sum(part.appends for part in self.parts(table))
 
     def months(self, table: Table) -> list[int]:
         """The ``yyyymm`` months for which rows were written and are still current."""
-        return sorted({month for part in self._parts(table) for month in part.get("months", ())})
+        return sorted({month for part in self.parts(table) for month in part.months})
 
     def month_editions(self, *tables: Table) -> dict[str, str]:
         """For each month, a token that changes whenever it is written in one of the tables."""
         editions: dict[str, str] = {}
-        for part in (part for table in tables for part in self._parts(table)):
-            for month in map(str, part["months"]):
-                editions[month] = editions.get(month, "") + part["batch"]
+        for part in (part for table in tables for part in self.parts(table)):
+            for month in map(str, part.months):
+                editions[month] = editions.get(month, "") + part.batch
         return editions
 
+    def month_digests(self, table: Table) -> dict[int, str | None]:
+        """The digest that each month was written with, unless rows were added to it since."""
+        digests: dict[int, str | None] = {}
+        for part in self.parts(table):
+            for month in part.months:
+                digests[month] = None if month in digests else part.digests.get(str(month))
+        return digests
+
     def read(
         self, table: Table, months: Collection[int] | None = None, *, exact: bool = False
     ) -> DataFrame:
@@ -135,24 +180,36 @@ class Lake:
         With ``exact``, adopted files may have no further columns. Those written here never do.
         """
         self.require(table)
-        parts = self._parts(table)
-        adopted = (part["path"] for part in parts if "path" in part)
-        pieces = [read_parquet(self.spark, path, table, exact=exact) for path in adopted]
-        batches = [part for part in parts if "batch" in part]
-        if months is not None:
-            pieces = [rows.filter(month_number(table.dated_by).isin(*months)) for rows in pieces]
-            batches = [part for part in batches if set(part["months"]).intersection(months)]
-        if batches:
-            pieces.append(self._read_batches(table, batches, months))
-        return reduce(DataFrame.union, pieces) if pieces else no_rows(self.spark, table)
+        return self.read_parts(table, self.parts(table), months, exact=exact)
 
     def read_or_empty(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
-        return self.read(table, months) if self.has(table) else no_rows(self.spark, table)
+        return self.read_parts(table, self.parts(table), months)
 
     def read_appended(self, table: Table, after: int = 0) -> DataFrame:
-        """The rows that were written here, not adopted, since the table had ``after`` folders."""
-        batches = [part for part in self._parts(table)[after:] if "batch" in part]
-        return self._read_batches(table, batches, None) if batches else no_rows(self.spark, table)
+        """The rows that were written here, not adopted, since the table had ``after`` appends."""
+        parts = self.parts(table)
+        ends = accumulate(part.appends for part in parts)
+        later = [part for part, end in zip(parts, ends) if part.batch and end > after]
+        return self.read_parts(table, later)
+
+    def read_parts(
+        self,
+        table: Table,
+        parts: Sequence[Part],
+        months: Collection[int] | None = None,
+        *,
+        exact: bool = False,
+    ) -> DataFrame:
+        """Like ``read``, for some of the table's parts."""
+        pieces = [read_parquet(self.spark, p.path, table, exact=exact) for p in parts if p.path]
+        if flat := [self.folder(table, part) for part in parts if part.batch and not part.months]:
+            pieces.append(self.spark.read.load(flat, table.file_format, table.schema))
+        if months is not None:
+            pieces = [rows.filter(month_number(table.dated_by).isin(*months)) for rows in pieces]
+            parts = [part for part in parts if set(part.months).intersection(months)]
+        if by_month := [part for part in parts if part.months]:
+            pieces.append(self._read_months(table, by_month, months))
+        return reduce(DataFrame.union, pieces) if pieces else no_rows(self.spark, table)
 
     def adopt(self, table: Table, *paths: str) -> None:
         """Start an append-only table from existing Parquet, which must stay where and as it is."""
@@ -160,86 +217,87 @@ class Lake:
             raise ConcurrentWriteError(f"{table.name} already exists in {self.root}")
         for path in paths:
             read_parquet(self.spark, path, table)
-        parts = [{"path": files.qualified(self.spark, path)} for path in paths]
+        parts = [Part(path=files.qualified(self.spark, path)) for path in paths]
         self._commit({table.name: parts}, {})
 
     def publish(self, *writes: Write, notes: Notes | None = None) -> None:
         """Write the tables side by side, then make them and the notes visible in one step."""
         batch = f"{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         parts = run_together(self.spark, *(partial(self._write, each, batch) for each in writes))
-        tables = {
-            write.table.name: [*self._surviving_parts(write), *new_parts]
-            for write, new_parts in zip(writes, parts)
-        }
+        tables = {each.table.name: self._parts_after(each, new) for each, new in zip(writes, parts)}
         self._commit(tables, notes or {})
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier editions, of replaced months and of failed writes.
 
         A write counts as failed only once its table has changed since it began, for then it can
-        never be published. So no folder that a running job may still publish is listed.
+        never be published. So no folder that a running job may still publish is listed, and neither
+        is one that a table's pointer file still names.
         """
         unused = []
         for name in files.list_names(self.spark, self.root):
-            parts = self._manifest["tables"].get(name, ())
-            used = {f"batch={part['batch']}": part for part in parts if "batch" in part}
-            for batch in files.list_names(self.spark, f"{self.root}/{name}"):
-                folder = f"{self.root}/{name}/{batch}"
-                if replaced := used.get(batch, {}).get("replaced"):
-                    stored = self._month_folders(folder)
+            home = f"{self.root}/{name}"
+            batches = files.list_names(self.spark, home)
+            used = {f"batch={part.batch}": part.replaced for part in self._parts(name)}
+            if POINTER in batches:
+                used[files.read_text(self.spark, f"{home}/{POINTER}")] = ()
+            for batch in batches:
+                if replaced := used.get(batch):
+                    stored = self._month_folders(f"{home}/{batch}")
                     unused += [stored[month] for month in sorted(replaced) if month in stored]
                 elif batch not in used and (begun := re.match(r"batch=(\d+)-", batch)):
                     if int(begun[1]) <= self._manifest["changed"].get(name, 0):
-                        unused.append(folder)
+                        unused.append(f"{home}/{batch}")
         return unused
 
-    def _parts(self, table: Table) -> list[dict]:
-        return self._manifest["tables"].get(table.name, [])
-
-    def _folder(self, table: Table, part: dict) -> str:
-        return part.get("path") or f"{self.root}/{table.name}/batch={part['batch']}"
+    def _parts(self, name: str) -> list[Part]:
+        return [Part(**entry) for entry in self._manifest["tables"].get(name, ())]
 
-    def _read_batches(
-        self, table: Table, parts: list[dict], months: Collection[int] | None
+    def _read_months(
+        self, table: Table, parts: Sequence[Part], months: Collection[int] | None
     ) -> DataFrame:
         year, month = table.folders
-        schema = table.schema.add("batch", STRING)
-        if table.dated_by:
-            schema = schema.add(year, INT).add(month, INT)
         rows = self.spark.read.load(
-            [self._folder(table, part) for part in parts],
+            [self.folder(table, part) for part in parts],
             format=table.file_format,
-            schema=schema,
+            schema=table.schema.add("batch", STRING).add(year, INT).add(month, INT),
             basePath=f"{self.root}/{table.name}",
         )
         folder_month = F.expr(f"coalesce({year} * 100 + {month}, {UNDATED})")
-        replaced = [f"{part['batch']}/{old}" for part in parts for old in part.get("replaced", ())]
-        if replaced:
+        if replaced := [f"{part.batch}/{old}" for part in parts for old in part.replaced]:
             rows = rows.filter(~F.concat_ws("/", "batch", folder_month).isin(replaced))
         if months is not None:
             rows = rows.filter(folder_month.isin(*months))
         return rows.select(table.columns)
 
-    def _write(self, write: Write, batch: str) -> list[dict]:
+    def _write(self, write: Write, batch: str) -> list[Part]:
         """Write a batch folder and return its manifest entry, unless it is known to be empty."""
         table = write.table
         if self._before_write:
             self._before_write(table)
         rows = write.rows.select(table.columns).to(table.schema)
-        folder = self._folder(table, {"batch": batch})
+        folder = self.folder(table, Part(batch))
+        options = SKIPPABLE_PAGES if table.indexed_by else {}
         if table.dated_by:
             rows = _by_month(rows, table, write.row_bound)
-            rows.write.save(folder, table.file_format, partitionBy=table.folders)
+            rows.write.save(folder, table.file_format, partitionBy=table.folders, **options)
         else:
-            rows.write.save(folder, table.file_format)
+            rows.write.save(folder, table.file_format, **options)
+        part = Part(
+            batch,
+            months=sorted(self._month_folders(folder)) if table.dated_by else (),
+            digests={str(month): digest for month, digest in write.digests.items()},
+            appends=sum(merged.appends for merged in write.parts) or 1,
+            has_ranges=bool(table.indexed_by),
+        )
+        parts = [part] if part.months or not table.dated_by else []
         if write.expected_rows is not None:
-            written = self._read_batches(table, [{"batch": batch}], None).count()
+            written = self.read_parts(table, parts).count()
             if written != write.expected_rows:
                 raise QualityError(table.name, "row_count", abs(written - write.expected_rows))
-        if not table.dated_by:
-            return [{"batch": batch}]
-        months = sorted(self._month_folders(folder))
-        return [{"batch": batch, "months": months}] if months else []
+        if parts and part.has_ranges:
+            record_ranges(self.spark, table, folder)
+        return parts
 
     def _month_folders(self, folder: str) -> dict[int, str]:
         found = {}
@@ -249,19 +307,17 @@ class Lake:
                 found[int(number) if number.isdigit() else UNDATED] = f"{folder}/{year}/{month}"
         return found
 
-    def _surviving_parts(self, write: Write) -> list[dict]:
+    def _parts_after(self, write: Write, new: list[Part]) -> list[Part]:
         if write.whole:
-            return []
-        if not write.months:
-            return self._parts(write.table)
-        survivors = []
-        for part in self._parts(write.table):
-            kept = [month for month in part["months"] if month not in write.months]
-            lost = [month for month in part["months"] if month in write.months]
-            if kept:
-                replaced = [*part.get("replaced", ()), *lost]
-                survivors.append({**part, "months": kept, "replaced": replaced})
-        return survivors
+            return new
+        parts = self.parts(write.table)
+        if write.parts:
+            first = parts.index(write.parts[0])
+            return [*parts[:first], *new, *(p for p in parts[first:] if p not in write.parts)]
+        if write.months:
+            trimmed = (_without_months(part, write.months) for part in parts)
+            parts = [part for part in trimmed if part.months]
+        return [*parts, *new]
 
     def _newest_manifest(self) -> dict:
         names = files.list_names(self.spark, f"{self.root}/_manifests")
@@ -271,13 +327,14 @@ class Lake:
         newest = max(names, key=lambda name: (len(name), name))
         return blank | json.loads(files.read_text(self.spark, f"{self.root}/_manifests/{newest}"))
 
-    def _commit(self, tables: Mapping[str, list[dict]], notes: Notes) -> None:
+    def _commit(self, tables: Mapping[str, list[Part]], notes: Notes) -> None:
         """Add a manifest on top of the newest, unless another job changed the same tables."""
         newest = self._newest_manifest()
         seen, version = self._manifest["changed"], newest["version"] + 1
+        entries = {name: list(map(_entry, parts)) for name, parts in tables.items()}
         manifest = {
             "version": version,
-            "tables": {**newest["tables"], **tables},
+            "tables": {**newest["tables"], **entries},
             "changed": {**newest["changed"], **dict.fromkeys(tables, version)},
             "notes": {**newest["notes"], **notes},
         }
@@ -298,19 +355,39 @@ def read_location(
     return read_parquet(spark, location, table, exact=exact)
 
 
+def with_month_folders(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the columns that name each row's year folder and its zero-padded month folder."""
+    year, month = table.folders
+    return rows.withColumns(
+        {year: F.year(table.dated_by), month: F.lpad(F.month(table.dated_by), 2, "0")}
+    )
+
+
 def _by_month(rows: DataFrame, table: Table, row_bound: int | None) -> DataFrame:
-    """Rebalancing gathers a small month into one file, and spreads a large one over many tasks.
+    """Gather a small month into one file, and spread a large one over many tasks.
 
-    It goes by bytes, so it would leave one task to create all files of a small write in turn.
-    Where no month can be large, the months are dealt out among several tasks instead.
+    Where no month can be large, the months are dealt out among several tasks. Otherwise an indexed
+    table is cut into ranges of its key, so that one value lies in few files of a month.
     """
-    spark = rows.sparkSession
-    year, month = table.folders
-    folders = {year: F.year(table.dated_by), month: F.lpad(F.month(table.dated_by), 2, "0")}
-    rows = rows.withColumns(folders)
+    spark, rows = rows.sparkSession, with_month_folders(rows, table)
     if row_bound is not None and row_bound <= max_group_rows(spark):
         tasks = min(spark.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS)
-        balanced = rows.repartition(tasks, year, month)
+        rows = rows.repartition(tasks, *table.folders)
+    elif table.indexed_by:
+        return in_ranges(rows, [*table.folders, *table.key])
     else:
-        balanced = rows.hint("rebalance", year, month)
-    return balanced.sortWithinPartitions(year, month, *table.key)
+        rows = rows.hint("rebalance", *table.folders)
+    return rows.sortWithinPartitions(*table.folders, *table.key)
+
+
+def _without_months(part: Part, months: Collection[int]) -> Part:
+    return dataclasses.replace(
+        part,
+        months=[month for month in part.months if month not in months],
+        replaced=[*part.replaced, *(month for month in part.months if month in months)],
+        digests={month: each for month, each in part.digests.items() if int(month) not in months},
+    )
+
+
+def _entry(part: Part) -> dict[str, Any]:
+    return {name: value for name, value in vars(part).items() if value != getattr(Part(), name)}

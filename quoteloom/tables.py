@@ -21,7 +21,8 @@ class Table:
     """A table's declaration.
 
     A table with ``dated_by`` is stored in one folder per year and month of that column, and
-    ``folders`` names the two levels. ``key`` is also the order of the rows within a file.
+    ``folders`` names the two levels. ``key`` is also the order of the rows within a file. For
+    each file, the range of the text column ``indexed_by`` is recorded.
     """
 
     name: str
@@ -30,6 +31,7 @@ class Table:
     dated_by: str | None = None
     folders: tuple[str, str] = ("year", "month")
     file_format: str = "parquet"
+    indexed_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -107,6 +109,7 @@ BRONZE_PRICES = Table(
     {"date": UTC_TIME, **_BAR, **_each(STRING, "asset", "ticker")},
     key=("asset", "date"),
     dated_by="date",
+    indexed_by="asset",
 )
 BRONZE_MARKS = Table("bronze_marks", {"asset": STRING, "mark": UTC_TIME}, key=("asset",))
 BRONZE_QUARANTINE = Table(
@@ -123,6 +126,12 @@ LOAD_AUDIT = Table(
     },
     key=("run_date", "asset"),
 )
+RESPONSE_AUDIT = Table(
+    "response_audit",
+    {"run_date": DATE, "is_late": BOOLEAN, "ticker": STRING, **LOAD_AUDIT.types}
+    | {"unstored_rows": BIGINT},
+)
+LANDED_FILES = Table("landed_files", {"file": STRING, "run_date": DATE, "file_rows": BIGINT})
 FILE_BARS = Table(
     "file_bars",
     {"file_id": BIGINT, "row_no": INT, **BRONZE_PRICES.types},
@@ -179,6 +188,12 @@ SILVER_QUARANTINE = Table(
     {"asset": STRING, "date": DATE, "ticker": STRING, **_BAR, "reason": STRING},
     dated_by="date",
 )
+PRICE_CORRECTIONS = Table(
+    "price_corrections",
+    {"asset": STRING, "date": DATE, "ticker": STRING, **_BAR},
+    key=("asset", "date"),
+    dated_by="date",
+)
 RESTATED_ASSETS = Table("restated_assets", {"asset": STRING}, key=("asset",))
 
 # Gold: features and ranks
@@ -201,6 +216,7 @@ ASSET_FEATURES = Table(
     key=("asset", "reference_date"),
     dated_by="reference_date",
     folders=_GOLD_FOLDERS,
+    indexed_by="asset",
 )
 RANKING_SNAPSHOT = Table(
     "ranking_snapshot",
@@ -218,6 +234,7 @@ RANKING_SNAPSHOT = Table(
     key=("asset", "reference_date"),
     dated_by="reference_date",
     folders=_GOLD_FOLDERS,
+    indexed_by="asset",
 )
 GOLD_TABLES = (ASSET_FEATURES, RANKING_SNAPSHOT)
 GOLD_QUARANTINE = Table(
