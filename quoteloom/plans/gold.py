@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+import hashlib
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -20,11 +21,12 @@ from quoteloom.operators.features import (
     unpriced_rows,
 )
 from quoteloom.operators.ranking import DELTA_HORIZONS, rank_history, with_deltas, with_ranks
+from quoteloom.plans.drafts import Draft
 from quoteloom.plans.month_index import GOLD_MONTHS, SILVER_MONTHS, read_asset_months
 from quoteloom.quality import suites
 from quoteloom.reports.inventory import monthly_summary
 from quoteloom.session import run_together
-from quoteloom.sources.lake import Lake, Write, replace, replace_months
+from quoteloom.sources.lake import Lake, Write, replace
 from quoteloom.sources.scratch import materialize, stage
 from quoteloom.tables import (
     ASSET_DAILY_STATUS,
@@ -69,13 +71,15 @@ def build_ranking(features: DataFrame, universe: int | None = None) -> DataFrame
 
 
 def refresh_gold(lake: Lake) -> None:
-    """Replace both Gold tables and their quarantine, from the stored Silver tables."""
+    """Replace both Gold tables and their quarantine, from the stored Silver tables.
+
+    All rows are rebuilt, but only months whose content differs are stored anew.
+    """
     prices, status = _read_silver(lake)
     _validate_and_publish(
         lake,
         asset_features(join_status(prices, status)),
         rank=partial(rank_history, universe=_largest_cross_section(prices)),
-        store=replace,
         unpriced=unpriced_rows(prices),
         inputs=lake.month_editions(*SILVER_TABLES),
     )
@@ -122,9 +126,9 @@ def update_gold(
         lake,
         asset_features(panel, wanted=F.col("date") >= cutoff),
         rank=rank,
-        store=partial(replace_months, months=months),
         unpriced=still_unpriced.unionByName(unpriced_rows(prices)),
         inputs=kept | {m: token for m, token in editions.items() if int(m) >= first_month},
+        months=months,
         report=report,
     )
     return lake.read(RANKING_SNAPSHOT, months)
@@ -136,6 +140,13 @@ def first_stale_month(lake: Lake) -> int | None:
     return min((int(month) for month, _ in stale), default=None)
 
 
+def gold_version(lake: Lake) -> str:
+    """A token that changes whenever a row of either Gold table does. No row is read for it."""
+    lake.require(*GOLD_TABLES)
+    editions = [sorted(lake.month_editions(table).items()) for table in GOLD_TABLES]
+    return hashlib.sha256(repr(editions).encode()).hexdigest()[:16]
+
+
 def gold_summary(lake: Lake) -> DataFrame:
     """The stored Gold tables by month, with their scored rows and mean volatility or score."""
     figures = {
@@ -176,19 +187,18 @@ def _validate_and_publish(
     lake: Lake,
     features: DataFrame,
     rank: Callable[[DataFrame], DataFrame],
-    store: Callable[[Table, DataFrame], Write],
     unpriced: DataFrame,
     inputs: Mapping[str, str],
+    months: Collection[int] | None = None,
     report: Callable[[Write], Write] | None = None,
 ) -> None:
-    features = stage(features)
-    _, ranking = run_together(
+    draft = Draft(features, ASSET_FEATURES)
+    ranking = rank(draft.rows).select(RANKING_SNAPSHOT.columns)
+    (new_features,), (new_ranking,) = run_together(
         lake.spark,
-        lambda: suites.ASSET_FEATURES.enforce(features),
-        lambda: stage(rank(features).select(RANKING_SNAPSHOT.columns)),
+        lambda: draft.writes(lake, months),
+        lambda: Draft(ranking, RANKING_SNAPSHOT).writes(lake, months),
     )
-    suites.RANKING_SNAPSHOT.enforce(ranking)
-    new_features, new_ranking = store(ASSET_FEATURES, features), store(RANKING_SNAPSHOT, ranking)
     lake.publish(
         new_features,
         new_ranking,

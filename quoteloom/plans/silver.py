@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from quoteloom import tables
 from quoteloom.operators import cleaning
+from quoteloom.operators.restatements import with_corrections
 from quoteloom.operators.status import daily_status, with_status
+from quoteloom.plans.drafts import Draft
 from quoteloom.plans.month_index import SILVER_MONTHS
 from quoteloom.quality import suites
 from quoteloom.reports.inventory import monthly_summary
 from quoteloom.session import run_together
 from quoteloom.sources.inputs import require_rows
 from quoteloom.sources.lake import Lake, Write, replace
-from quoteloom.sources.scratch import materialize, stage
+from quoteloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +41,7 @@ def build_prices(
     run_together(
         lake.spark,
         lambda: suites.PRICES_CLEAN.enforce(prices),
-        lambda: lake.publish(_quarantine(bars, days)),
+        lambda: lake.publish(_quarantine(lake, bars, days)),
     )
     return prices
 
@@ -61,25 +63,26 @@ def refresh_silver(
 ) -> None:
     """Replace both Silver tables, their quarantine and the catalog that they were built with.
 
-    ``inputs`` identifies ``bronze`` and ``catalog``, so that a later run can tell what is new.
+    All rows are rebuilt, but only months whose content differs are stored anew. Corrections that
+    were applied to this lake stay in force. ``inputs`` identifies ``bronze`` and ``catalog``, so
+    that a later run can tell what is new.
     """
     bars = _admit(bronze, catalog, strict)
-    # One staged table serves all checks and writes. Withheld days form histories of their own.
-    days = cleaning.impute_volume(cleaning.judge_days(bars, catalog))
-    days = stage(with_status(days, within=["reason"]))
-    panel = days.filter("reason IS NULL")
-    *_, quarantine = run_together(
+    days = cleaning.judge_days(bars, catalog)
+    if lake.months(tables.PRICE_CORRECTIONS):
+        days = with_corrections(days, lake.read(tables.PRICE_CORRECTIONS), catalog)
+    # One draft serves both tables and the quarantine. Withheld days form histories of their own.
+    days = with_status(cleaning.impute_volume(days), within=["reason"])
+    draft = Draft(days, *tables.SILVER_TABLES, among="reason IS NULL")
+    (prices, status), quarantine = run_together(
         lake.spark,
-        lambda: suites.PRICES_CLEAN.enforce(panel),
-        # Both tables have the same rows and the same key, so it is shuffled only once.
-        lambda: suites.ASSET_DAILY_STATUS.without("duplicate_key").enforce(panel),
-        lambda: _quarantine(bars, cleaning.as_typed_bars(days, "reason")),
+        lambda: draft.writes(lake),
+        lambda: _quarantine(lake, bars, cleaning.as_typed_bars(draft.rows, "reason")),
     )
-    prices = replace(tables.PRICES_CLEAN, panel)
     lake.publish(
         prices,
         SILVER_MONTHS.after(lake, prices),
-        replace(tables.ASSET_DAILY_STATUS, panel),
+        status,
         replace(tables.ASSET_CATALOG, catalog),
         quarantine,
         notes={SILVER_INPUTS: inputs},
@@ -111,9 +114,9 @@ def silver_summary(lake: Lake) -> DataFrame:
     return prices.union(status)
 
 
-def _quarantine(bars: DataFrame, days: DataFrame) -> Write:
-    withheld = materialize(cleaning.withheld_bars(bars, days))
-    return replace(tables.SILVER_QUARANTINE, withheld, row_bound=withheld.count())
+def _quarantine(lake: Lake, bars: DataFrame, days: DataFrame) -> Write:
+    (write,) = Draft(cleaning.withheld_bars(bars, days), tables.SILVER_QUARANTINE).writes(lake)
+    return write
 
 
 def _admit(bronze: DataFrame, catalog: DataFrame, strict: bool) -> DataFrame:

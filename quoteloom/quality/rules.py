@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quoteloom.errors import QualityError
@@ -16,6 +16,7 @@ from quoteloom.sources.inputs import check_schema
 from quoteloom.tables import Table
 
 SAMPLES_PER_RULE = 5
+DUPLICATE_KEY = "duplicate_key"
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def unique_key(key: Sequence[str], among: str = "true") -> GroupRule:
         counts = rows.filter(among).groupBy(*key).agg(F.count("*").alias("violations"))
         return counts.filter("violations > 1")
 
-    return GroupRule("duplicate_key", repeated)
+    return GroupRule(DUPLICATE_KEY, repeated)
 
 
 @dataclass(frozen=True)
@@ -79,9 +80,22 @@ class Suite:
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def without(self, name: str) -> Suite:
-        """The suite less one rule, for rows on which another suite already checks it."""
+        """The suite less one rule, for rows on which it is checked in another way."""
         return replace(self, rules=tuple(rule for rule in self.rules if rule.name != name))
 
+    def observe(self, rows: DataFrame, observation: Observation, among: str = "true") -> DataFrame:
+        """The prepared rows, whose next action also counts the violations of every row rule.
+
+        Only rows that meet the condition ``among`` count. ``unobserved`` has the other rules.
+        """
+        row_rules = self._of_kind(RowRule, Domain)
+        counts = [F.expr(f"count_if(({among}) AND ({r.broken})) AS {r.name}") for r in row_rules]
+        return self._checked(rows).observe(observation, *counts)
+
+    def unobserved(self) -> Suite:
+        """The rules that no single row can break."""
+        return replace(self, rules=tuple(self._of_kind(NotEmpty, GroupRule)))
+
     def report(self, rows: DataFrame, *, list_unexpected: bool = False) -> DataFrame:
         """One row per rule with its violations. All row rules are counted in a single pass.
 
