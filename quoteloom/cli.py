@@ -16,9 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom import tables
 from quoteloom.errors import QuoteloomError
 from quoteloom.plans import adhoc, bronze, catalog, daily, export, gold, silver, silver_updates
+from quoteloom.plans.answer_cache import current_answers
+from quoteloom.plans.arrivals import with_origin
 from quoteloom.plans.asset_layout import lay_out_by_asset
+from quoteloom.plans.compaction import GROWTH, compact
 from quoteloom.plans.dashboard import build_dashboard, describe_dashboard
+from quoteloom.plans.editions import publish_edition
 from quoteloom.plans.market import StoredMarket, open_market
+from quoteloom.plans.preview import preview_watch_list
 from quoteloom.plans.repair import repair
 from quoteloom.quality.suites import SUITES
 from quoteloom.queries.answers import BY_TOOL
@@ -63,7 +68,10 @@ _OPTIONS = {
     "--file": {"required": True, "help": "the file to read"},
     "--strict": {"action": "store_true", "help": "fail instead of setting faulty rows aside"},
     "--merge": {"action": "store_true", "help": "upsert instead of replacing"},
-    "--incremental": {"action": "store_true", "help": "rewrite only the months that need it"},
+    "--incremental": {"action": "store_true", "help": "recompute only the months that need it"},
+    "--trace-all": {"action": "store_true", "help": "audit all responses as fully as late ones"},
+    "--full": {"action": "store_true", "help": "merge all loads, whatever their sizes"},
+    "--target": {"required": True, "help": "a folder apart from the lake, for what is stored"},
     "--from-month": {"type": month, "metavar": "YYYYMM", "help": "default: where Gold ends"},
     "--view": {"action": "append", "choices": _VIEWS, "help": "keep this table current as well"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '5 minutes'"},
@@ -124,7 +132,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     """Ingest the landed runs, then bring Silver and Gold up to date."""
     daily.run_daily(
         Lake(spark, args.lake),
-        read_parquet(spark, args.landing, tables.PROVIDER_BARS),
+        _landed_runs(spark, args),
         _catalog(spark, args),
         strict=args.strict,
         incremental=args.incremental,
@@ -163,11 +171,17 @@ def _load_files(spark: SparkSession, args: Namespace) -> None:
     bronze.load_files(Lake(spark, args.lake), files, _catalog(spark, args))
 
 
-@_command("ingest", "--lake", "--landing", "--catalog", "--strict")
+@_command("ingest", "--lake", "--landing", "--catalog", "--strict", "--trace-all")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Append the landed runs to Bronze."""
-    bars = read_parquet(spark, args.landing, tables.PROVIDER_BARS)
-    bronze.ingest(Lake(spark, args.lake), bars, _catalog(spark, args), strict=args.strict)
+    """Append the landed runs, and late parts of earlier ones, to Bronze."""
+    lake, bars = Lake(spark, args.lake), _landed_runs(spark, args)
+    bronze.ingest(lake, bars, _catalog(spark, args), strict=args.strict, trace_all=args.trace_all)
+
+
+@_command("compact", "--lake", "--full")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small folders that loads have added to Bronze and its audits."""
+    print(compact(Lake(spark, args.lake), growth=1 if args.full else GROWTH), "folders merged")
 
 
 @_command("ingest-files", "--lake", "--landing", "--catalog", "--strict")
@@ -214,12 +228,13 @@ def _update_gold(spark: SparkSession, args: Namespace) -> None:
     gold.update_gold(Lake(spark, args.lake), args.from_month)
 
 
-@_command("stream-runs", "--lake", "--landing", "--catalog", "--view", "--every")
+@_command("stream-runs", "--lake", "--landing", "--catalog", "--view", "--every", "--trace-all")
 def _stream_runs(spark: SparkSession, args: Namespace) -> None:
     """Ingest runs into Bronze as they land."""
     lake, views = Lake(spark, args.lake), [_VIEWS[name] for name in set(args.view or ())]
-    query = follow_provider_runs(lake, args.landing, _catalog(spark, args), views, args.every)
-    query.awaitTermination()
+    follow_provider_runs(
+        lake, args.landing, _catalog(spark, args), views, args.every, trace_all=args.trace_all
+    ).awaitTermination()
 
 
 @_command("stream-prices", "--lake", "--landing", "--catalog", "--every")
@@ -299,6 +314,27 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     print(export.export_recommendations(lake, StoredMarket(lake).latest))
 
 
+@_command("publish", "--lake", "--target")
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Copy Silver and Gold to a new folder, as plain Parquet for any reader."""
+    for name, rows in publish_edition(Lake(spark, args.lake), args.target).items():
+        print(name, rows)
+
+
+@_command("answers", "--lake", "--catalog", "--target", "--limit", "--output")
+def _answers(spark: SparkSession, args: Namespace) -> None:
+    """Show the stored answers about all watched assets, renewed if Gold has changed."""
+    _deliver(current_answers(Lake(spark, args.target), args.lake, _catalog(spark, args)), args)
+
+
+@_command("preview", "--data", "--file", "--target", "--limit", "--output")
+def _preview(spark: SparkSession, args: Namespace) -> None:
+    """Show what an edited watch-list file would do to each asset's ranks."""
+    lines, market = read_lines(spark, args.file), open_market(spark, args.data)
+    effects = preview_watch_list(Lake(spark, args.target), lines, market)
+    _deliver(effects.orderBy("action", "asset"), args)
+
+
 @_command("log", "--lake", "--limit", "--output")
 def _log(spark: SparkSession, args: Namespace) -> None:
     """Show the start, end and outcome of each layer of the daily runs."""
@@ -312,6 +348,10 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def _landed_runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    return with_origin(read_parquet(spark, args.landing, tables.PROVIDER_BARS), args.landing)
+
+
 def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_location(spark, args.catalog or args.lake, tables.ASSET_CATALOG)
 

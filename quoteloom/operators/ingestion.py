@@ -1,14 +1,14 @@
 """Deciding which of the provider's bars enter Bronze.
 
-A *response* is what one collection run fetched for one ticker, or one downloaded file. An asset's
-*mark* is the newest timestamp stored for it. Rows up to the mark are ignored; the rest of a
+A *response* is what one part of a collection run holds for one ticker, or one downloaded file. An
+asset's *mark* is the newest timestamp stored for it. Rows up to the mark are ignored; the rest of a
 response is appended if all of it is sound, and rejected whole otherwise.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ DELIVERY_FAULTS = (
 )
 
 # What identifies a response of either kind. A ticker's responses are applied in this order.
-RESPONSE = ("run_date", "ticker")
+RESPONSE = ("turn", "ticker")
 FILE_RESPONSE = ("fetched_at", "file_id", "ticker")
 
 
@@ -131,10 +131,40 @@ def judge_responses(
 def with_fates(
     bars: DataFrame, verdicts: DataFrame, on: Sequence[str], verdict_rows: int | None = None
 ) -> DataFrame:
-    """The bars of watched tickers, each with its ``fate``: ignored, rejected or written."""
+    """The bars, each with its ``fate``: ignored, rejected, written, or null without a verdict."""
     verdicts = verdicts.select(*on, "asset", "mark_before", "failed_rule", "outcome")
     fate = F.expr("if(mark_before IS NULL OR date > mark_before, outcome, 'ignored')")
-    return join_lookup(bars, verdicts, on, lookup_rows=verdict_rows).withColumn("fate", fate)
+    judged = join_lookup(bars, verdicts, on, "left", lookup_rows=verdict_rows)
+    return judged.withColumn("fate", fate)
+
+
+def trace_fates(fates: DataFrame, ignored: DataFrame, stored: DataFrame, bound: int) -> DataFrame:
+    """Leave no row unexplained: give a ``failed_rule`` to all that are in no store afterwards.
+
+    Rows of unknown tickers are rejected. An ignored row is lost ``behind_mark`` if ``stored`` lacks
+    its asset and timestamp. ``ignored`` lists these for all ignored rows, at most ``bound``.
+    """
+    key = ["asset", "date"]
+    held = join_lookup(stored.select(key), ignored, key, "left_semi", lookup_rows=bound).distinct()
+    lost = ignored.join(held, key, "left_anti").withColumn("is_unstored", F.lit(True))
+    reasons = {"unknown_ticker": "asset IS NULL", "behind_mark": "is_unstored AND fate = 'ignored'"}
+    reason = F.coalesce(first_match(reasons), F.expr("if(fate = 'rejected', failed_rule, NULL)"))
+    return (
+        join_lookup(fates, lost, key, "left")
+        .withColumn("failed_rule", reason)
+        .fillna({"outcome": "unknown_ticker", "fate": "rejected"})
+        .drop("is_unstored")
+    )
+
+
+def response_audit(traced: DataFrame) -> DataFrame:
+    """Account for every response among traced rows, whether or not its ticker is watched."""
+    newest = "max(date) FILTER (WHERE fate = 'written')"
+    return traced.groupBy(*RESPONSE, "run_date", "is_late", "asset", "outcome").agg(
+        *(count.alias(name) for name, count in fate_counts().items()),
+        F.expr(f"greatest(max(mark_before), {newest}) AS mark_after"),
+        F.expr("count_if(failed_rule = 'behind_mark') AS unstored_rows"),
+    )
 
 
 def fate_counts() -> dict[str, Column]:
@@ -151,27 +181,31 @@ def advance_marks(marks: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def load_audit(
-    fates: DataFrame, catalog: DataFrame, marks: DataFrame, runs: Sequence[dt.date]
+    fates: DataFrame, catalog: DataFrame, marks: DataFrame, runs: Mapping[int, dt.date | None]
 ) -> DataFrame:
-    """Account for every run and watched asset, including those for which nothing came."""
+    """Account for every run and watched asset, including those for which nothing came.
+
+    ``runs`` gives the run of each turn. A turn without one only moves the marks.
+    """
     counts = fate_counts()
-    responses = fates.groupBy("asset", "run_date", "outcome").agg(
+    turns = F.arrays_zip(
+        F.lit(list(runs)).cast("array<int>").alias("turn"),
+        F.lit(list(runs.values())).cast("array<date>").alias("run_date"),
+    )
+    responses = fates.groupBy("asset", "turn", "outcome").agg(
         *(count.alias(name) for name, count in counts.items()),
         F.expr("max(date) FILTER (WHERE fate = 'written')").alias("newest"),
     )
-    expected = (
-        catalog.select("asset")
-        .join(marks, "asset", "left")
-        .withColumn("run_date", F.explode(F.lit(list(runs)).cast("array<date>")))
-    )
-    runs_so_far = Window.partitionBy("asset").orderBy("run_date")
-    return expected.join(responses, ["asset", "run_date"], "left").select(
+    expected = catalog.select("asset").join(marks, "asset", "left").select("*", F.inline(turns))
+    turns_so_far = Window.partitionBy("asset").orderBy("turn")
+    audit = expected.join(responses, ["asset", "turn"], "left").select(
         "run_date",
         "asset",
         *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
         F.coalesce("outcome", F.lit("no_data")).alias("outcome"),
-        F.greatest("mark", F.max("newest").over(runs_so_far)).alias("mark_after"),
+        F.greatest("mark", F.max("newest").over(turns_so_far)).alias("mark_after"),
     )
+    return audit.dropna(subset="run_date")
 
 
 def _append_next_mark(marks: Column, response: Column) -> Column:

@@ -10,6 +10,7 @@ ways give the same values. Group columns must not be null.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,6 +98,21 @@ def medians(
     return measured.groupBy(*group).agg(*others).join(middles, list(group), "left")
 
 
+def with_running_totals(rows: DataFrame, order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Replace each amount by its sum over the whole table up to the row, ties included."""
+    ranges = rows.repartitionByRange(*order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    sums = sliced.groupBy("_slice").agg(*map(F.sum, amounts)).collect()
+    by_slice = {number: totals for number, *totals in sums}
+    slices = [by_slice.get(n, [0] * len(amounts)) for n in range(max(by_slice, default=0) + 1)]
+    within = Window.partitionBy("_slice").orderBy(*order)
+    totals = {
+        name: F.sum(name).over(within) + F.lit([0, *accumulate(each)])[F.col("_slice")]
+        for name, each in zip(amounts, zip(*slices))
+    }
+    return sliced.withColumns(totals).drop("_slice")
+
+
 def top_rows(
     rows: DataFrame, name: str, group: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -15,7 +15,10 @@ from quoteloom.sources.lake import Lake, read_location
 _LAKE_VIEWS = (
     tables.ASSET_CATALOG,
     tables.LOAD_AUDIT,
+    tables.RESPONSE_AUDIT,
+    tables.LANDED_FILES,
     tables.BRONZE_QUARANTINE,
+    tables.PRICE_CORRECTIONS,
     tables.PRICES_CLEAN,
     tables.ASSET_DAILY_STATUS,
     tables.SILVER_QUARANTINE,

@@ -1,92 +1,96 @@
-"""A Bronze store that is sorted by asset, so that one history is read from a few files."""
+"""A Bronze store that is kept sorted by asset, so that one history is read from a few files.
+
+Such a store has no month folders. Its history, and then each load, is a folder of files that each
+hold a range of assets.
+"""
 
 from __future__ import annotations
 
-import uuid
+import dataclasses
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.errors import ConcurrentWriteError, QualityError
+from quoteloom.errors import ConcurrentWriteError
 from quoteloom.functions.times import month_number
 from quoteloom.operators.ingestion import high_water_marks
-from quoteloom.operators.joins import join_lookup
-from quoteloom.sources.lake import Lake, replace
-from quoteloom.sources.scratch import materialize
-from quoteloom.tables import BIGINT, BRONZE_MARKS, BRONZE_PRICES, STRING, Table
+from quoteloom.operators.ordering import with_running_totals
+from quoteloom.sources.file_ranges import in_ranges, read_ranges
+from quoteloom.sources.lake import Lake, Write, append, replace
+from quoteloom.sources.lookups import read_matching
+from quoteloom.tables import BRONZE_MARKS, BRONZE_PRICES
 
-BRONZE_FILES = Table(
-    "bronze_files",
-    {"file": STRING, "first_asset": STRING, "last_asset": STRING, "file_rows": BIGINT},
-    key=("file",),
-)
+BRONZE_BY_ASSET = dataclasses.replace(BRONZE_PRICES, dated_by=None)
+ROWS_PER_FILE = 2_000_000
 
-_MIN_FILES = 16
+_IS_LAID_OUT = "bronze_by_asset"
+_MIN_HISTORY_FILES = 16
+_MIN_LOAD_FILES = 4
 
 
-def lay_out_by_asset(lake: Lake, bronze: DataFrame, rows_per_file: int = 2_000_000) -> None:
+def lay_out_by_asset(lake: Lake, bronze: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Copy ``bronze`` as it is into a new lake, in files that each hold a range of assets.
 
-    The store is published only if it has as many rows as ``bronze``. Its marks and a list of its
-    files are stored with it, and ingestion can go on appending to it.
+    The store is published only if it has as many rows as ``bronze``, and in one step with its
+    marks. Ingestion can go on appending to it, and keeps to its layout.
     """
     if lake.has(BRONZE_PRICES):
         raise ConcurrentWriteError(f"{lake.root} already has a Bronze store")
-    folder, old_rows = f"{lake.root}/bronze_by_asset/{uuid.uuid4().hex}", bronze.count()
-    # The last key lets a bar that was stored very many times fill several files.
-    ranges = bronze.select(*BRONZE_PRICES.columns, F.spark_partition_id().alias("origin"))
-    ranges = ranges.repartitionByRange(
-        max(old_rows // rows_per_file + 1, _MIN_FILES), *BRONZE_PRICES.key, "origin"
+    count = bronze.count()
+    rows = in_ranges(bronze, BRONZE_PRICES.key, max(count // rows_per_file + 1, _MIN_HISTORY_FILES))
+    lake.publish(
+        append(BRONZE_BY_ASSET, rows, expected_rows=count),
+        replace(BRONZE_MARKS, high_water_marks(bronze)),
+        notes={_IS_LAID_OUT: True},
     )
-    ranges.drop("origin").sortWithinPartitions(*BRONZE_PRICES.key).write.parquet(folder)
 
-    stored = _with_file(lake, folder)
-    listing = materialize(
-        stored.groupBy("file")
-        .agg(F.min("asset"), F.max("asset"), F.count("*"))
-        .toDF(*BRONZE_FILES.columns)
-    )
-    if missing := old_rows - (listing.agg(F.sum("file_rows")).first()[0] or 0):
-        raise QualityError(BRONZE_PRICES.name, "row_count", abs(missing))
-    lake.publish(replace(BRONZE_FILES, listing), replace(BRONZE_MARKS, high_water_marks(stored)))
-    lake.adopt(BRONZE_PRICES, folder)
+
+def append_bars(lake: Lake, bars: DataFrame, row_bound: int, max_files: int | None = None) -> Write:
+    """An append of at most ``row_bound`` bars, in the store's own layout: by asset or by month."""
+    if not lake.note(_IS_LAID_OUT):
+        return append(BRONZE_PRICES, bars, row_bound=row_bound)
+    files = max(row_bound // ROWS_PER_FILE + 1, _MIN_LOAD_FILES)
+    rows = in_ranges(bars, BRONZE_PRICES.key, min(files, max_files or files))
+    return append(BRONZE_BY_ASSET, rows)
 
 
 def asset_history(lake: Lake, asset: str) -> DataFrame:
-    """All bars of one asset: from the files whose range holds it, and from later appends."""
-    holding = lake.read(BRONZE_FILES).filter(
-        F.lit(asset).between(F.col("first_asset"), F.col("last_asset"))
-    )
-    folder = lake.folders(BRONZE_PRICES)[0]
-    paths = [f"{folder}/{file}" for file in holding.agg(F.collect_list("file")).first()[0]]
-    laid_out = lake.spark.read.schema(BRONZE_PRICES.schema).parquet(*paths)
-    return laid_out.union(lake.read_appended(BRONZE_PRICES)).filter(F.col("asset") == asset)
+    """All bars of one asset, from those files of the history and of the loads that can hold it."""
+    return read_matching(lake, BRONZE_PRICES, asset)
 
 
 def describe_layout(lake: Lake) -> DataFrame:
-    """Each laid-out asset's rows, months and mark, and the files and rows that reading it opens."""
-    shares = (
-        _with_file(lake, lake.folders(BRONZE_PRICES)[0])
-        .groupBy("asset", "file")
-        .agg(
-            F.count("*").alias("rows"),
-            F.collect_set(month_number("date")).alias("months"),
-            F.max("date").alias("mark"),
-        )
-    )
-    return (
-        join_lookup(shares, lake.read(BRONZE_FILES), ["file"])
+    """Each asset of a laid-out store: its rows, months and mark, and what reading it opens.
+
+    ``added_rows`` are those that came after the layout. A look-up opens ``lookup_files`` out of
+    ``store_files``. They hold ``lookup_rows`` of any asset, ``lookup_added_rows`` of them added.
+    """
+    history, *loads = lake.parts(BRONZE_PRICES)
+    old, added = (lake.read_parts(BRONZE_PRICES, parts) for parts in ([history], loads))
+    assets = (
+        old.unionByName(added.withColumn("is_added", F.lit(True)), allowMissingColumns=True)
         .groupBy("asset")
         .agg(
-            F.sum("rows").alias("total_rows"),
-            F.expr("bigint(size(array_distinct(flatten(collect_set(months))))) AS months"),
-            F.max("mark").alias("mark"),
-            F.count("*").alias("lookup_files"),
-            F.sum("file_rows").alias("lookup_rows"),
+            F.count("*").alias("total_rows"),
+            F.size(F.collect_set(month_number("date"))).cast("long").alias("months"),
+            F.max("date").alias("mark"),
+            F.count("is_added").alias("added_rows"),
         )
     )
-
-
-def _with_file(lake: Lake, folder: str) -> DataFrame:
-    rows = lake.spark.read.schema(BRONZE_PRICES.schema).parquet(folder)
-    return rows.withColumn("file", F.col("_metadata.file_name"))
+    # Ranges overlap. In asset order, those that hold an asset have begun and not yet ended.
+    ranges = read_ranges(lake.spark, lake.folders(BRONZE_PRICES))
+    opened = {
+        "lookup_files": F.lit(1),
+        "lookup_rows": F.col("rows"),
+        "lookup_added_rows": F.when(F.col("batch") != history.batch, F.col("rows")).otherwise(0),
+    }
+
+    def edges(limit: str, sign: int) -> DataFrame:
+        amounts = ((sign * amount).alias(name) for name, amount in opened.items())
+        return ranges.select(F.col(limit).alias("asset"), F.lit(-sign).alias("side"), *amounts)
+
+    events = edges("least", 1).union(edges("greatest", -1))
+    events = assets.unionByName(events, allowMissingColumns=True).fillna(0, ["side", *opened])
+    store_files = F.lit(len(lake.read(BRONZE_PRICES).inputFiles())).cast("long")
+    swept = with_running_totals(events, ["asset", "side"], list(opened))
+    return swept.filter("side = 0").drop("side").withColumn("store_files", store_files)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,17 +10,17 @@ from pyspark.sql import functions as F
 
 from quoteloom import tables
 from quoteloom.errors import ConcurrentWriteError, MissingInputError, RejectedResponseError
+from quoteloom.functions.times import month_number
 from quoteloom.operators import ingestion, provider_files
 from quoteloom.operators.ordering import top_rows
+from quoteloom.plans.arrivals import Arrivals, find_arrivals
+from quoteloom.plans.asset_layout import append_bars
+from quoteloom.plans.compaction import HISTORY_FOLDERS, MAX_FOLDERS, compact
 from quoteloom.sources.inputs import no_rows, require_rows
 from quoteloom.sources.lake import Lake, Notes, Write, append, replace
 from quoteloom.sources.legacy_bronze import count_legacy_rows, read_legacy_bronze
 from quoteloom.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
-FINISHED_RUNS = "finished_runs"
-RUN_SIZES = "run_sizes"
 LOADS_APPLIED = "loads_applied"
 
 # A ticker's files depend on each other, so a longer backlog of one ticker takes several passes.
@@ -31,51 +29,42 @@ FILES_PER_PASS = 1000
 
 @dataclass(frozen=True)
 class Load:
-    """Judged collection runs that are ready to be published."""
+    """Judged parts of collection runs that are ready to be published."""
 
-    runs: Mapping[dt.date, int]
+    arrivals: Arrivals
     verdicts: DataFrame
     accepted: DataFrame
     writes: Sequence[Write]
 
 
 def ingest(
-    lake: Lake, provider_bars: DataFrame, catalog: DataFrame, *, strict: bool = False
+    lake: Lake,
+    provider_bars: DataFrame,
+    catalog: DataFrame,
+    *,
+    strict: bool = False,
+    trace_all: bool = False,
 ) -> DataFrame:
-    """Apply the landed runs that are not finished yet, in date order; return the appended bars.
+    """Apply the landed bars that were not judged yet, run by run; return the appended ones.
 
-    A run is applied once, so it must have landed whole. Bars, quarantine, audit and marks become
-    visible together, so a job that dies at any point can simply be started again.
+    Bars that know their files, from ``arrivals.with_origin``, may land in parts and late. Others
+    must land as whole runs. Bars, quarantine, audits, marks and progress become visible together,
+    so a job that dies at any point can simply be started again.
 
-    With ``strict``, only the runs before the first rejected response are stored, and that response
-    is raised as an error.
+    With ``strict``, only the parts before the first rejected response are stored, and that response
+    is raised as an error. ``trace_all`` is as in ``prepare_load``.
     """
-    load = prepare_load(lake, provider_bars, catalog, pending_runs(lake, provider_bars))
+    arrivals = find_arrivals(lake, provider_bars)
+    load = prepare_load(lake, arrivals, catalog, trace_all)
     rejected = load.verdicts.filter("outcome = 'rejected'")
-    if strict and (first := rejected.orderBy("run_date", "asset").first()):
-        sound_runs = {run: rows for run, rows in load.runs.items() if run < first.run_date}
-        publish_load(lake, prepare_load(lake, provider_bars, catalog, sound_runs))
+    if strict and (first := rejected.orderBy("turn", "asset").first()):
+        publish_load(lake, prepare_load(lake, arrivals.before(first.turn), catalog, trace_all))
+        run = next(part.run_date for part in arrivals.parts if part.turn == first.turn)
         raise RejectedResponseError(
-            f"run {first.run_date}: the response for {first.asset} breaks {first.failed_rule}"
+            f"run {run}: the response for {first.asset} breaks {first.failed_rule}"
         )
     publish_load(lake, load)
-    return load.accepted
-
-
-def run_sizes(provider_bars: DataFrame) -> dict[dt.date, int]:
-    """The runs that have landed, oldest first, with their rows."""
-    sizes = provider_bars.groupBy("run_date").count().dropna()
-    return dict(sorted(sizes.agg(F.collect_list(F.struct("*"))).first()[0]))
-
-
-def run_dates(provider_bars: DataFrame) -> list[dt.date]:
-    """The runs that have landed, oldest first."""
-    return list(run_sizes(provider_bars))
-
-
-def finished_runs(lake: Lake) -> list[str]:
-    """The runs that the lake has applied, as ``yyyy-mm-dd``."""
-    return lake.note(FINISHED_RUNS, [])
+    return load.accepted.drop("seen_by")
 
 
 def loads_applied(lake: Lake) -> int:
@@ -83,16 +72,6 @@ def loads_applied(lake: Lake) -> int:
     return lake.note(LOADS_APPLIED, 0)
 
 
-def pending_runs(lake: Lake, provider_bars: DataFrame) -> dict[dt.date, int]:
-    """The sizes of the landed runs that are not applied yet. Late rows of others are reported."""
-    finished, applied_rows = set(finished_runs(lake)), lake.note(RUN_SIZES, {})
-    sizes = run_sizes(provider_bars)
-    for run, rows in sizes.items():
-        if (applied := applied_rows.get(run.isoformat(), rows)) != rows:
-            log.warning("run %s has %d rows, but was finished with %d", run, rows, applied)
-    return {run: rows for run, rows in sizes.items() if run.isoformat() not in finished}
-
-
 def stored_marks(lake: Lake) -> DataFrame:
     """Each asset's mark. Only a store's first load has to scan the history for them."""
     if lake.has(tables.BRONZE_MARKS):
@@ -101,34 +80,43 @@ def stored_marks(lake: Lake) -> DataFrame:
 
 
 def prepare_load(
-    lake: Lake, provider_bars: DataFrame, catalog: DataFrame, runs: Mapping[dt.date, int]
+    lake: Lake, arrivals: Arrivals, catalog: DataFrame, trace_all: bool = False
 ) -> Load:
-    """Judge the given runs against the store as it is now. Nothing is written."""
+    """Judge the arrivals against the store as it is now. Nothing is written.
+
+    The load audit counts the on-time parts. Late parts are *traced*: each response gets a row in
+    the response audit, and every row that ends up in no store goes to the quarantine, also if it
+    was merely behind its asset's mark. That takes a look at the keys stored in those rows' months,
+    so on-time parts are traced only with ``trace_all``.
+    """
     universe = require_rows(catalog, tables.ASSET_CATALOG).count()
-    bars = ingestion.normalise_bars(provider_bars.filter(F.col("run_date").isin(*runs)))
-    marks = stored_marks(lake)
+    parts, bars, marks = arrivals.parts, ingestion.normalise_bars(arrivals.bars), stored_marks(lake)
     verdicts = materialize(ingestion.judge_responses(bars, catalog, marks))
-    fates = ingestion.with_fates(bars, verdicts, ingestion.RESPONSE, universe * len(runs))
-    accepted = fates.filter("fate = 'written'").select("run_date", *tables.BRONZE_PRICES.columns)
-    writes = (
-        append(tables.BRONZE_PRICES, accepted, row_bound=sum(runs.values())),
-        append(tables.BRONZE_QUARANTINE, fates.filter("fate = 'rejected'")),
+    fates = ingestion.with_fates(bars, verdicts, ingestion.RESPONSE, universe * len(parts))
+    accepted = fates.filter("fate = 'written'")
+    accepted = accepted.select("run_date", *tables.BRONZE_PRICES.columns, "seen_by")
+    runs = {part.turn: None if part.is_late else part.run_date for part in parts}
+    writes = [
+        append_bars(lake, accepted, row_bound=sum(part.rows for part in parts)),
         append(tables.LOAD_AUDIT, ingestion.load_audit(fates, catalog, marks, runs)),
         replace(tables.BRONZE_MARKS, ingestion.advance_marks(marks, verdicts)),
-    )
-    return Load(runs, verdicts, accepted, writes)
+    ]
+    quarantined = fates.filter("fate = 'rejected'")
+    if trace_all or any(part.is_late for part in parts):
+        is_traced = F.col("is_late") | trace_all
+        traced = _trace(lake, fates.filter(is_traced), accepted)
+        lost = traced.dropna(subset="failed_rule")
+        quarantined = quarantined.filter(~is_traced).unionByName(lost)
+        writes.append(append(tables.RESPONSE_AUDIT, ingestion.response_audit(traced)))
+    writes.append(append(tables.BRONZE_QUARANTINE, quarantined))
+    return Load(arrivals, verdicts, accepted, writes)
 
 
 def publish_load(lake: Lake, load: Load, *also: Write, notes: Notes | None = None) -> None:
-    """Store a load and mark its runs finished, in one step with any other writes and notes."""
-    if load.runs:
-        sizes = {run.isoformat(): rows for run, rows in load.runs.items()}
-        progress = {
-            FINISHED_RUNS: sorted([*finished_runs(lake), *sizes]),
-            RUN_SIZES: lake.note(RUN_SIZES, {}) | sizes,
-            LOADS_APPLIED: loads_applied(lake) + 1,
-        }
-        lake.publish(*load.writes, *also, notes={**(notes or {}), **progress})
+    """Store a load and its progress, in one step with any other writes and notes."""
+    if load.arrivals.parts:
+        writes, progress = load.arrivals.progress(lake)
+        _publish_loaded(lake, *load.writes, *writes, *also, notes={**(notes or {}), **progress})
 
 
 def load_files(lake: Lake, files: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -175,6 +163,24 @@ def migrate(lake: Lake, old_store: str) -> None:
     lake.publish(append(tables.BRONZE_PRICES, rows, expected_rows=old_rows))
 
 
+def _trace(lake: Lake, fates: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Appends lie after the mark, so what the store lacked then, it lacks after the load too."""
+    keys = fates.filter("fate = 'ignored'").select(*tables.BRONZE_PRICES.key)
+    ignored = materialize(keys.dropna().distinct())
+    count, months = ignored.agg(F.count("*"), F.collect_set(month_number("date"))).first()
+    stored = lake.read_or_empty(tables.BRONZE_PRICES, months)
+    stored = stored.unionByName(accepted, allowMissingColumns=True)
+    return ingestion.trace_fates(fates, ignored, stored, count)
+
+
+def _publish_loaded(lake: Lake, *writes: Write, notes: Notes) -> None:
+    counters = {LOADS_APPLIED: loads_applied(lake) + 1}
+    if not loads_applied(lake):
+        counters[HISTORY_FOLDERS] = lake.appends(tables.BRONZE_PRICES)
+    lake.publish(*writes, notes={**notes, **counters})
+    compact(lake, max_folders=MAX_FOLDERS)
+
+
 def _apply_files(lake: Lake, opened: DataFrame, catalog: DataFrame, strict: bool) -> DataFrame:
     bars = provider_files.file_bars(opened, "fetched_at").drop("asset")
     marks = stored_marks(lake)
@@ -189,11 +195,12 @@ def _apply_files(lake: Lake, opened: DataFrame, catalog: DataFrame, strict: bool
     fates = ingestion.with_fates(bars, verdicts, ["file_id"], verdicts.count())
     accepted = fates.filter("fate = 'written'").select(tables.FILE_BARS.columns)
     quarantined = fates.filter("fate = 'rejected'").withColumn("run_date", F.to_date("fetched_at"))
-    lake.publish(
-        append(tables.BRONZE_PRICES, accepted),
+    _publish_loaded(
+        lake,
+        append_bars(lake, accepted, row_bound=bars.count()),
         append(tables.BRONZE_QUARANTINE, quarantined),
         append(tables.FILE_OUTCOMES, provider_files.file_outcomes(opened, fates)),
         replace(tables.BRONZE_MARKS, ingestion.advance_marks(marks, verdicts)),
-        notes={LOADS_APPLIED: loads_applied(lake) + 1},
+        notes={},
     )
     return accepted

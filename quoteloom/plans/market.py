@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from functools import cached_property
 
@@ -15,11 +16,13 @@ from quoteloom.operators.ingestion import high_water_marks
 from quoteloom.operators.joins import join_even
 from quoteloom.operators.ranking import DELTA_HORIZONS, rank_history, rank_latest, with_deltas
 from quoteloom.operators.status import with_status
-from quoteloom.plans.asset_layout import BRONZE_FILES, asset_history
+from quoteloom.plans.gold import gold_version
 from quoteloom.plans.month_index import GOLD_MONTHS, read_asset_months
+from quoteloom.reports.rankings import market_overview
 from quoteloom.sources import files
 from quoteloom.sources.inputs import no_rows, read_parquet
 from quoteloom.sources.lake import Lake
+from quoteloom.sources.lookups import read_matching
 from quoteloom.sources.scratch import materialize, stage
 from quoteloom.tables import GOLD_TABLES, Table
 
@@ -44,8 +47,11 @@ class Market(ABC):
     ``features_with_status``   the features with each row's ``eligibility_status``
     ``latest``                 the ranking of the latest date, with each row's features
     ``latest_moves``           that ranking with the ``prior_`` columns behind its deltas
+
+    ``edition`` tells apart markets whose Gold tables or catalogs may differ.
     """
 
+    edition: str
     prices: DataFrame
     status: DataFrame
     features: DataFrame
@@ -92,6 +98,22 @@ class Market(ABC):
         """One asset's raw bars, from as few files as the layout of the store allows."""
         return self.bronze.filter(F.col("asset") == asset)
 
+    def features_of(self, asset: str) -> DataFrame:
+        """One asset's feature rows, likewise."""
+        return self.features.filter(F.col("asset") == asset)
+
+    def ranking_of(self, asset: str) -> DataFrame:
+        """One asset's ranking rows, likewise."""
+        return self.ranking.filter(F.col("asset") == asset)
+
+    @abstractmethod
+    def overview(self) -> DataFrame:
+        """The figures of the whole market on each date."""
+
+    @abstractmethod
+    def current(self) -> Market:
+        """The market as it stands now. While its ``edition`` is the same, that is this object."""
+
     @abstractmethod
     def bronze_paths(self) -> list[str]:
         """The Parquet files or folders that hold the Bronze table."""
@@ -120,6 +142,10 @@ class Market(ABC):
 class DerivedMarket(Market):
     """The layers as lazy plans over raw inputs. A report computes only the columns it uses."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.edition = uuid.uuid4().hex
+
     @cached_property
     def prices(self) -> DataFrame:
         return clean_prices(self.bronze, self.catalog)
@@ -150,6 +176,12 @@ class DerivedMarket(Market):
     def latest_moves(self) -> DataFrame:
         return self.latest
 
+    def overview(self) -> DataFrame:
+        return market_overview(self.features_with_status, self.universe)
+
+    def current(self) -> Market:
+        return self
+
     def bronze_paths(self) -> list[str]:
         return [self.path(tables.BRONZE_PRICES)]
 
@@ -186,6 +218,8 @@ class StoredMarket(Market):
         super().__init__(lake.spark, lake.root)
         self.lake = lake
         self._require_gold = require_gold
+        gold = gold_version(lake) if self.has_gold() else "none"
+        self.edition = f"{gold}-{lake.changed_in(tables.ASSET_CATALOG)}"
 
     def path(self, table: Table) -> str:
         return self.folder if self.lake.has(table) else super().path(table)
@@ -199,8 +233,22 @@ class StoredMarket(Market):
         return self.lake.read(tables.BRONZE_MARKS) if is_stored else super().marks()
 
     def bronze_of(self, asset: str) -> DataFrame:
-        is_laid_out = self.lake.has(BRONZE_FILES)
-        return asset_history(self.lake, asset) if is_laid_out else super().bronze_of(asset)
+        if not self.lake.has(tables.BRONZE_PRICES):
+            return super().bronze_of(asset)
+        return read_matching(self.lake, tables.BRONZE_PRICES, asset)
+
+    def features_of(self, asset: str) -> DataFrame:
+        return self._gold_of(tables.ASSET_FEATURES, asset)
+
+    def ranking_of(self, asset: str) -> DataFrame:
+        return self._gold_of(tables.RANKING_SNAPSHOT, asset)
+
+    def overview(self) -> DataFrame:
+        return market_overview(self.features, self.universe, self.ranking)
+
+    def current(self) -> Market:
+        newest = StoredMarket(Lake(self.spark, self.folder), self._require_gold)
+        return self if newest.edition == self.edition else newest
 
     def bronze_paths(self) -> list[str]:
         return self.lake.folders(tables.BRONZE_PRICES)
@@ -282,6 +330,11 @@ class StoredMarket(Market):
         """The newest months: enough short ones for ``days``, and a part of one at either end."""
         return self.lake.months(tables.ASSET_FEATURES)[-(days // 28 + 2) :]
 
+    def _gold_of(self, table: Table, asset: str) -> DataFrame:
+        if not self.has_gold():
+            return self._gold(table).filter(F.col("asset") == asset)
+        return read_matching(self.lake, table, asset, GOLD_MONTHS.months_of(self.lake, asset))
+
     def _gold(self, table: Table, months: list[int] | None = None) -> DataFrame:
         if self._require_gold:
             self.lake.require(*GOLD_TABLES)

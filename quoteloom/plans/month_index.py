@@ -38,6 +38,11 @@ class MonthIndex:
             return lake.read(self.stored).select("asset", F.inline("months"))
         return self._count(lake.read_or_empty(self.table))
 
+    def months_of(self, lake: Lake, asset: str) -> list[int]:
+        """The months in which one asset has rows."""
+        own = self.entries(lake).filter(F.col("asset") == asset)
+        return own.agg(F.collect_set("month")).first()[0]
+
     def after(self, lake: Lake, write: Write) -> Write:
         """The index once ``write`` has replaced the table, or some months of it."""
         entries = self._count(write.rows)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators import ingestion, provider_files
 from quoteloom.plans.adhoc import run_sql_file
+from quoteloom.plans.arrivals import run_dates
 from quoteloom.plans.asset_layout import describe_layout, lay_out_by_asset
 from quoteloom.plans.bronze import ingest, ingest_files, load_files
+from quoteloom.plans.compaction import compact
 from quoteloom.plans.drills import ingestion_drill
 from quoteloom.plans.market import open_market
 from quoteloom.quality import suites
@@ -113,7 +115,26 @@ def bronze_asset_layout(spark: SparkSession, folder: str) -> DataFrame:
     grown, laid_out = lake_with_history(market), empty_lake(market)
     ingest(grown, market.read(PROVIDER_BARS), market.catalog)
     lay_out_by_asset(laid_out, grown.read(BRONZE_PRICES))
-    return describe_layout(laid_out)
+    return describe_layout(laid_out).drop("added_rows", "lookup_added_rows", "store_files")
+
+
+def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each run into a store laid out by asset, then merge the loads; describe both stages."""
+    market = open_market(spark, folder)
+    lake, bars = empty_lake(market), market.read(PROVIDER_BARS)
+    lay_out_by_asset(lake, market.bronze)
+    for run in run_dates(bars):
+        ingest(lake, bars.filter(F.col("run_date") == run), market.catalog)
+
+    def describe(stage: str) -> DataFrame:
+        sizes = ("lookup_files", "lookup_rows", "lookup_added_rows", "store_files")
+        return describe_layout(lake).select(
+            F.lit(stage).alias("stage"), "asset", "total_rows", "added_rows", "mark", *sizes
+        )
+
+    appended = describe("appended")
+    compact(lake, growth=1)
+    return appended.union(describe("compacted"))
 
 
 def bronze_profile_approx(spark: SparkSession, folder: str) -> DataFrame:

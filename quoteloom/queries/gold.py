@@ -11,17 +11,18 @@ from quoteloom.functions.times import month_number
 from quoteloom.operators import scoring
 from quoteloom.operators.ranking import rank_history, with_signals
 from quoteloom.plans import gold
-from quoteloom.plans.bronze import run_dates
+from quoteloom.plans.arrivals import run_dates
 from quoteloom.plans.daily import run_daily
 from quoteloom.plans.drills import daily_drill
+from quoteloom.plans.editions import describe_edition, publish_edition
 from quoteloom.plans.market import StoredMarket, open_market
 from quoteloom.plans.repair import repair
 from quoteloom.plans.silver import refresh_silver
-from quoteloom.queries.trial import empty_lake, lake_with_history
+from quoteloom.queries.trial import empty_lake, lake_with_history, lake_with_layers
 from quoteloom.reports import inventory, rankings
 from quoteloom.session import run_together
-from quoteloom.sources.lake import replace
-from quoteloom.sources.scratch import materialize
+from quoteloom.sources.lake import Lake, replace
+from quoteloom.sources.scratch import materialize, new_workspace
 from quoteloom.tables import BRONZE_PRICES, GOLD_TABLES, PRICES_CLEAN, PROVIDER_BARS, SILVER_TABLES
 
 
@@ -62,11 +63,7 @@ def ranking_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store Silver, rebuild and store both Gold tables from it; summarise them by month."""
-    market = open_market(spark, folder)
-    lake = empty_lake(market)
-    refresh_silver(lake, market.bronze, market.catalog)
-    gold.refresh_gold(lake)
-    return gold.gold_summary(lake)
+    return gold.gold_summary(lake_with_layers(open_market(spark, folder)))
 
 
 def gold_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,10 +85,7 @@ def gold_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
 def restatement_gold_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Store Silver and Gold, then carry the provider's corrections through; list changed ranks."""
     market = open_market(spark, folder)
-    lake = empty_lake(market)
-    refresh_silver(lake, market.bronze, market.catalog)
-    gold.refresh_gold(lake)
-    return repair(lake, market.read(PROVIDER_BARS), market.catalog)
+    return repair(lake_with_layers(market), market.read(PROVIDER_BARS), market.catalog)
 
 
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,6 +116,25 @@ def daily_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
+def edition_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish Silver and Gold as plain Parquet before and after a daily run; describe both."""
+    market, shelf = open_market(spark, folder), new_workspace(spark, "editions")
+    lake = lake_with_layers(market)
+    # A second view of the lake keeps to the first edition while the daily job moves on.
+    before = Lake(spark, lake.root)
+    run_together(
+        spark,
+        lambda: publish_edition(before, f"{shelf}/1"),
+        lambda: run_daily(lake, market.read(PROVIDER_BARS), market.catalog),
+    )
+    publish_edition(lake, f"{shelf}/2")
+    first, second = (
+        describe_edition(spark, f"{shelf}/{number}").select(F.lit(number).alias("edition"), "*")
+        for number in (1, 2)
+    )
+    return first.union(second)
+
+
 def latest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Which assets rank highest on the latest date, and on what figures."""
     return rankings.recommendations(open_market(spark, folder).latest)
@@ -130,21 +143,20 @@ def latest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def price_history_panel(spark: SparkSession, folder: str, asset: str | None = None) -> DataFrame:
     """The price, trend and risk history of every asset, or of one."""
     market = open_market(spark, folder)
-    history = rankings.price_history(market.features, asset)
-    return market.reusable(history).orderBy("asset", "reference_date")
+    features = market.features if asset is None else market.features_of(asset)
+    return market.reusable(rankings.price_history(features)).orderBy("asset", "reference_date")
 
 
 def ranking_history(spark: SparkSession, folder: str, asset: str | None = None) -> DataFrame:
     """The rank and score over time of every asset, or of one."""
     market = open_market(spark, folder)
-    history = rankings.standing_history(market.ranking, asset)
-    return market.reusable(history).orderBy("asset", "reference_date")
+    ranking = market.ranking if asset is None else market.ranking_of(asset)
+    return market.reusable(rankings.standing_history(ranking)).orderBy("asset", "reference_date")
 
 
 def market_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Eligibility, buckets, typical return and risk, and breadth of the market on every date."""
-    market = open_market(spark, folder)
-    return rankings.market_overview(market.features_with_status, market.universe)
+    return materialize(open_market(spark, folder).overview()).orderBy("reference_date")
 
 
 def market_overview_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from quoteloom.operators.ranking import rank_history
+from quoteloom.plans.gold import refresh_gold
 from quoteloom.plans.market import Market, StoredMarket
 from quoteloom.plans.month_index import GOLD_MONTHS
+from quoteloom.plans.silver import refresh_silver
 from quoteloom.sources.lake import Lake, replace
 from quoteloom.sources.scratch import materialize, new_workspace
 from quoteloom.tables import (
@@ -28,6 +30,14 @@ def lake_with_history(market: Market) -> Lake:
     return lake
 
 
+def lake_with_layers(market: Market) -> Lake:
+    """A lake with the market's Bronze, and with Silver and Gold built from that."""
+    lake = lake_with_history(market)
+    refresh_silver(lake, lake.read(BRONZE_PRICES), market.catalog)
+    refresh_gold(lake)
+    return lake
+
+
 def with_stored_gold(market: Market) -> Market:
     """The market itself if it is a lake, and else a new lake that holds its Gold tables."""
     if isinstance(market, StoredMarket):

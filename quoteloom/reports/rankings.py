@@ -9,7 +9,6 @@ from quoteloom.functions.choices import first_match
 from quoteloom.operators.ordering import medians, top_rows
 from quoteloom.operators.ranking import DELTA_HORIZONS, bucket_sizes
 from quoteloom.operators.scoring import IS_SCORED, V1, Factor, with_scores
-from quoteloom.sources.scratch import materialize
 
 IDENTITY = ("reference_date", "asset", "ticker", "asset_type")
 DELTAS = ("rank_delta_7d", "rank_delta_30d", "score_delta_7d", "score_delta_30d")
@@ -35,11 +34,7 @@ RECOMMENDATION = (
 # Effects on a score that differ by less than this are equal but for rounding.
 _NO_EFFECT = 1e-12
 _MARKET_METRICS = ("return_90d", "volatility_30d")
-_STANDING_COUNTS = {
-    "eligible_asset_count": "eligibility_status = 'eligible'",
-    "scored_count": IS_SCORED,
-    "tail_count": f"NOT {IS_SCORED}",
-}
+_STANDING_COUNTS = {"scored_count": IS_SCORED, "tail_count": f"NOT {IS_SCORED}"}
 _BREADTH_COUNTS = {
     "positive_trend_count": "trend_ratio > 1",
     "near_52w_high_count": "price_vs_52w_high >= -0.05",
@@ -52,49 +47,55 @@ def recommendations(latest: DataFrame) -> DataFrame:
     return latest.select(*RECOMMENDATION).orderBy("rank_position")
 
 
-def price_history(features: DataFrame, asset: str | None = None) -> DataFrame:
-    """The columns for price and risk charts, of all assets or of exactly one code."""
+def price_history(features: DataFrame) -> DataFrame:
+    """The columns for price and risk charts."""
     levels = ("close", "adj_close", "ma_20", "ma_90", "drawdown_252d", "volatility_30d")
-    return _of_asset(features.select(*IDENTITY, *levels, *RETURNS, *DISTANCES, *BUCKETS), asset)
+    return features.select(*IDENTITY, *levels, *RETURNS, *DISTANCES, *BUCKETS)
 
 
-def standing_history(ranking: DataFrame, asset: str | None = None) -> DataFrame:
-    """The columns for rank and score charts, of all assets or of exactly one code."""
+def standing_history(ranking: DataFrame) -> DataFrame:
+    """The columns for rank and score charts."""
     standing = ("ranking_bucket", "eligibility_status", "is_top_pick")
-    return _of_asset(ranking.select(*IDENTITY, "rank_position", "score", *DELTAS, *standing), asset)
+    return ranking.select(*IDENTITY, "rank_position", "score", *DELTAS, *standing)
 
 
-def market_overview(features: DataFrame, universe: int | None = None) -> DataFrame:
+def market_overview(
+    features: DataFrame, universe: int | None = None, ranking: DataFrame | None = None
+) -> DataFrame:
     """Per date, over all assets: eligibility, buckets, typical return and risk, and breadth.
 
-    ``features`` must have ``eligibility_status``. No ranks are needed to count the buckets.
+    Eligibility is counted in ``ranking``, which has the same keys, or else in ``features``. Each
+    table is reduced to one row per date before they meet. No ranks are needed to count the buckets.
     """
     counts = [
         F.expr(f"count_if({condition}) AS {name}")
         for name, condition in {**_STANDING_COUNTS, **_BREADTH_COUNTS}.items()
     ]
+    eligible = F.expr("count_if(eligibility_status = 'eligible') AS eligible_asset_count")
+    columns = [*IDENTITY[:2], "feature_status", *EVIDENCE]
+    if ranking is None:
+        counts.append(eligible)
+        columns.append("eligibility_status")
     means = [F.avg(metric).alias(f"avg_{metric}") for metric in _MARKET_METRICS]
     overview = medians(
-        features.select(*IDENTITY[:2], "eligibility_status", "feature_status", *EVIDENCE),
+        features.select(columns),
         {f"median_{metric}": F.col(metric) for metric in _MARKET_METRICS},
         group=["reference_date"],
         member=["asset"],
         others=[*counts, *means],
         group_rows=universe,
     )
+    if ranking is not None:
+        overview = overview.join(ranking.groupBy("reference_date").agg(eligible), "reference_date")
     typical = (f"{kind}_{metric}" for metric in _MARKET_METRICS for kind in ("avg", "median"))
     sizes = bucket_sizes(F.col("scored_count"))
-    return (
-        materialize(overview)
-        .select(
-            "reference_date",
-            "eligible_asset_count",
-            *(size.alias(f"{bucket}_count") for bucket, size in sizes.items()),
-            "tail_count",
-            *typical,
-            *_BREADTH_COUNTS,
-        )
-        .orderBy("reference_date")
+    return overview.select(
+        "reference_date",
+        "eligible_asset_count",
+        *(size.alias(f"{bucket}_count") for bucket, size in sizes.items()),
+        "tail_count",
+        *typical,
+        *_BREADTH_COUNTS,
     )
 
 
@@ -173,7 +174,3 @@ def score_changes(features: DataFrame, universe: int | None = None) -> DataFrame
 def _effect(factor: Factor) -> Column:
     change = F.col(factor.percentile) - F.col("prior")[factor.percentile]
     return change * (-factor.weight if factor.inverted else factor.weight)
-
-
-def _of_asset(rows: DataFrame, asset: str | None) -> DataFrame:
-    return rows if asset is None else rows.filter(F.col("asset") == asset)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.plans.bronze import loads_applied, pending_runs, prepare_load, publish_load
+from quoteloom.plans.arrivals import find_arrivals, with_origin
+from quoteloom.plans.bronze import loads_applied, prepare_load, publish_load
 from quoteloom.sources.lake import Lake
 from quoteloom.streaming.landing import read_landing, start_stream
 from quoteloom.streaming.views import LiveView
@@ -20,11 +21,14 @@ def follow_provider_runs(
     catalog: DataFrame,
     views: Sequence[LiveView] = (),
     interval: str | None = None,
+    *,
+    trace_all: bool = False,
 ) -> StreamingQuery:
     """Ingest runs into Bronze as their files land, and update ``views`` in the same step.
 
-    All files of a run must appear at once, for example by renaming its finished folder into
-    ``landing``. A batch that is replayed finds its runs finished and changes nothing.
+    A run may land in parts, and a part after later runs; see ``arrivals.py``. The lake records each
+    file that it has judged, so a batch that is replayed changes nothing. ``trace_all`` audits each
+    response of the on-time parts too, as is always done for late ones.
     """
 
     def prime_views() -> None:
@@ -32,14 +36,15 @@ def follow_provider_runs(
             view.prime(lake, catalog)
 
     def ingest_batch(bars: DataFrame, _number: int) -> None:
-        if not (runs := pending_runs(lake, bars)):
+        arrivals = find_arrivals(lake, bars)
+        if not arrivals.parts:
             return
         prime_views()
-        load = prepare_load(lake, bars, catalog, runs)
+        load = prepare_load(lake, arrivals, catalog, trace_all)
         writes = [write for view in views for write in view.advance(lake, load, catalog)]
         loads = loads_applied(lake) + 1
         publish_load(lake, load, *writes, notes={view.progress: loads for view in views})
 
     prime_views()
-    bars = read_landing(lake.spark, landing, PROVIDER_BARS)
+    bars = with_origin(read_landing(lake.spark, landing, PROVIDER_BARS), landing)
     return start_stream(bars, lake, "provider_runs", ingest_batch, interval)

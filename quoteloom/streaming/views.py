@@ -23,6 +23,7 @@ from quoteloom.operators.scoring import V1
 from quoteloom.operators.status import with_status
 from quoteloom.plans.bronze import Load, loads_applied, stored_marks
 from quoteloom.reports.periods import DROP_DAYS, DROP_THRESHOLD
+from quoteloom.sources.inputs import no_rows
 from quoteloom.sources.lake import Lake, Write, append, replace
 from quoteloom.sources.scratch import materialize
 from quoteloom.tables import (
@@ -105,7 +106,7 @@ class _YearOfDays(LiveView):
         return cleaning.typed_bars(bronze)
 
     def from_bars(self, accepted: DataFrame) -> DataFrame:
-        return cleaning.typed_bars(accepted, "false AS is_conflict", "run_date")
+        return cleaning.typed_bars(accepted, "false AS is_conflict", "seen_by AS run_date")
 
     def condense(self, known: DataFrame, marks: DataFrame, catalog: DataFrame) -> DataFrame:
         is_settled = f"reason IS NULL AND {IS_PRICED} AND date < date(mark)"
@@ -150,7 +151,7 @@ class LatestFeatures(_YearOfDays):
 
 
 class DailyTopFive(_YearOfDays):
-    """The five best assets after each run, from only what was known by then."""
+    """The five best assets after each run's on-time part, from only what was known by then."""
 
     output = Table(
         "daily_top_five",
@@ -168,6 +169,8 @@ class DailyTopFive(_YearOfDays):
     memory = Table("daily_top_five_memory", _DAY_TYPES)
 
     def update(self, lake: Lake, load: Load, catalog: DataFrame) -> Write:
+        if not (published := load.arrivals.runs):
+            return append(self.output, no_rows(lake.spark, self.output))
         version = ["since", "until"]
         bars = history_versions(self.known_bars(lake, load))
         known = [*version, "known_from"]
@@ -177,8 +180,8 @@ class DailyTopFive(_YearOfDays):
         def sees(run: dt.date) -> Column:
             return (F.col("known_from") <= run) & (F.col("until") > run)
 
-        newest = (F.max(F.when(sees(run), F.col("date"))) for run in load.runs)
-        latest = zip(load.runs, prices.filter(IS_PRICED).agg(*newest).first())
+        newest = (F.max(F.when(sees(run), F.col("date"))) for run in published)
+        latest = zip(published, prices.filter(IS_PRICED).agg(*newest).first())
         runs = F.array(*(F.when(sees(run) & (F.col("date") == day), run) for run, day in latest))
         panel = with_status(prices, within=version).withColumn("runs", F.array_compact(runs))
         features = asset_features(panel, F.size("runs") > 0, within=version, keep=["runs"])

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from quoteloom.operators.cleaning import clean_prices
 from quoteloom.operators.status import with_status
 from quoteloom.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from quoteloom.sources.lake import Lake
 from quoteloom.tables import ASSET_CATALOG, BRONZE_PRICES, PROVIDER_BARS, Table
 
 NAN = float("nan")
@@ -138,3 +139,11 @@ def clean(bars: Sequence[Mapping]) -> DataFrame:
 
 def panel(bars: Sequence[Mapping]) -> DataFrame:
     return with_status(clean(bars))
+
+
+def forget_last_batch(lake: Lake, name: str) -> None:
+    """Leave the checkpoint as a crash would, between a batch's publication and its commit."""
+    commits = Path(lake.root, "_streams", name, "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for path in (commits / str(last), commits / f".{last}.crc"):
+        path.unlink()

@@ -32,6 +32,9 @@ def write_odd_market(folder: Path, seed: int = 0) -> str:
     walks["TWIN_B"], walks["RENAMED"] = walks["TWIN_A"], walks["OLD"]
     walks["FLAT"][-150:] = 10.1
     write_input(folder, tables.ASSET_CATALOG, [entry(*each) for each in TYPES.items()])
+    edited = TYPES | {"ALIEN": "stock", "FLAT": "fii", "TWIN_A": "", "gone": "two|types"}
+    lines = ("|".join(entry(*each)) for each in edited.items())
+    write_input(folder, tables.CATALOG_LINES, enumerate(lines))
     write_input(folder, tables.BRONZE_PRICES, _bronze(chance, walks))
     write_input(folder, tables.PROVIDER_BARS, _provider_bars(chance, walks))
     write_input(folder, tables.ASSET_REQUESTS, _requests(chance))

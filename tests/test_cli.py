@@ -85,6 +85,21 @@ def test_each_layer_can_be_run_and_checked_on_its_own(built, capsys):
     assert "prices_clean/batch=" in capsys.readouterr().out
 
 
+def test_editions_answers_and_previews_are_kept_apart_from_the_lake(built, tmp_path, capsys):
+    edited = tmp_path / "assets.txt"
+    edited.write_text("B|fii|feed|B.X\n")
+    commands = {
+        "ranking_snapshot 262": ("publish", "--lake", built, "--target", tmp_path / "edition"),
+        "|false    |": ("answers", "--lake", built, "--target", tmp_path / "answers"),
+        "|true     |": ("answers", "--lake", built, "--target", tmp_path / "answers"),
+        "|removed": ("preview", "--data", built, "--file", edited, "--target", tmp_path / "trial"),
+        "0 folders merged": ("compact", "--lake", built, "--full"),
+    }
+    for expected, command in commands.items():
+        assert run(*command) == 0
+        assert expected in capsys.readouterr().out
+
+
 def test_a_migrated_lake_takes_in_downloads_streams_and_corrections(spark, tmp_path):
     def on_lake(command, *arguments):
         assert run(command, "--lake", tmp_path / "lake", *arguments) == 0

@@ -8,6 +8,7 @@ from quoteloom.operators.features import asset_features, attach_status, join_sta
 from quoteloom.operators.ordering import top_rows
 from quoteloom.plans.market import Market, open_market
 from quoteloom.queries import bronze, gold
+from quoteloom.queries.trial import with_stored_gold
 from quoteloom.sources.lake import replace
 from quoteloom.tables import ASSET_DAILY_STATUS, PRICES_CLEAN
 from tests.builders import settings, values
@@ -72,6 +73,13 @@ def test_joining_stored_silver_shares_the_shuffle_of_the_feature_windows(plan_of
     assert shuffles(plan_of(features)) == ["hashpartitioning(asset"]
 
 
+def test_the_overview_of_a_lake_joins_only_one_row_per_date(plan_of, market):
+    plan = plan_of(with_stored_gold(market).overview())
+    assert set(shuffles(plan)) == {"hashpartitioning(reference_date"}
+    assert len(re.findall(r"Exchange hashpartitioning.*\n.*Aggregate.*partial_", plan)) == 2
+    assert re.findall(r"Join (\[.*?\])", plan) == ["[reference_date]"]
+
+
 def test_reading_some_months_prunes_the_other_folders(plan_of, market, lake):
     lake.publish(replace(PRICES_CLEAN, market.prices))
     january = lake.read(PRICES_CLEAN, [202501])

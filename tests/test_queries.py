@@ -29,6 +29,7 @@ DEFINED_AS = {
     "daily_run_incremental": "daily_run",
     "daily_run_restart": "table_sizes_after_daily_run",
     "dashboard_build": "fund_dashboard",
+    "edition_publish": "months_before_and_after_daily_run",
     "gold_incremental_update": "newest_month_ranking",
     "stream_bronze_ingest": "appended_bars",
     "stream_silver_upsert": "prices_clean",

@@ -8,7 +8,8 @@ from quoteloom.operators.cleaning import typed_bars
 from quoteloom.operators.features import asset_features
 from quoteloom.operators.ordering import first_row
 from quoteloom.operators.ranking import IS_TOP_FIVE, rank_latest
-from quoteloom.plans.bronze import finished_runs, ingest
+from quoteloom.plans.arrivals import finished_runs
+from quoteloom.plans.bronze import ingest
 from quoteloom.sources.lake import Lake, append
 from quoteloom.streaming import views
 from quoteloom.streaming.clean_prices import follow_bronze
@@ -24,6 +25,7 @@ from tests.builders import (
     bronze,
     catalog,
     clean,
+    forget_last_batch,
     frame,
     history,
     landed,
@@ -57,14 +59,6 @@ def watched():
     return catalog("A", "B", "C", "IDLE", "NEW")
 
 
-def forget_last_batch(lake, name):
-    """Leave the checkpoint as a crash would, between a batch's publication and its commit."""
-    commits = Path(lake.root, "_streams", name, "commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    for path in (commits / str(last), commits / f".{last}.crc"):
-        path.unlink()
-
-
 @pytest.fixture(scope="module")
 def expected_top_five():
     known, published = list(HISTORY), None
