@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding through a weighted finite-state transducer.
 
-A model file is compiled once into three machines: the normaliser, a cascade of rewrite rules; the
-lexicon of pieces with its byte fallback; and the decoder. The ids are those of the SentencePiece
-library, for both BPE and unigram models. Neither direction shuffles.
+A model file is compiled once into transducers for its normaliser, the lexicon of pieces with its
+byte fallback, and the decoder. A text is composed with the first two, and its shortest path gives
+the ids of the SentencePiece library, for both BPE and unigram models. Neither direction shuffles.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceNormalizer
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from quoteloom.llm.batches import (
     batch_udf,
@@ -28,10 +27,10 @@ from quoteloom.llm.batches import (
 )
 from quoteloom.llm.chunk_cache import ChunkCache
 from quoteloom.llm.frames import unwrap, wrap
+from quoteloom.llm.normaliser import SPACE_MARK, Rewriter, Sequential, compile_normaliser
 from quoteloom.llm.transducer import FIRST_PIECE, MergeFilter, Transducer
 from quoteloom.llm.vocabularies import read_vocabulary
 
-_SPACE_MARK = "▁"
 # How much less likely than its rarest piece a unigram model holds an unknown character to be.
 _UNKNOWN_PENALTY = 10.0
 
@@ -42,7 +41,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     A text is changed if the model normalises it, or if it holds U+2581, which stands for a space.
     A null text counts as empty, and has no ids. Texts of any length are encoded whole, and each row
     by itself, so repeated rows and empty tables need no care. Of unigram paths that tie, the one
-    with the longer last piece wins.
+    with the longer last piece wins. Columns named like the results are replaced.
     """
     model = _compile(read_vocabulary(model_file))
     encode = batch_udf(model.encode, "ids array<int>, is_lossless boolean")
@@ -84,15 +83,16 @@ class _Decoder:
 
 @dataclass(frozen=True)
 class _Model:
-    character_map: bytes | None
-    rewrites: list[tuple[str, str]]
+    normaliser: list[Rewriter | Sequential]
     transducer: Transducer
     label_ids: np.ndarray
     decoder: _Decoder
 
     def encode(self, texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        data, bounds = flat_bytes(self._normalise(texts))
+        data, bounds = flat_bytes(texts)
+        for machine in self.normaliser:
+            data, bounds = machine.transduce(data, bounds)
         paths = self._cache.encode(data, bounds, self.transducer.forced_cuts(data))
         ids, bounds = self.label_ids.take(paths.flatten().to_numpy()), paths.offsets.to_numpy()
 
@@ -107,14 +107,6 @@ class _Model:
     def _cache(self) -> ChunkCache:
         return ChunkCache(self.transducer.shortest_paths)
 
-    def _normalise(self, texts: pa.Array) -> pa.Array:
-        if self.character_map:
-            mapper = SentencePieceNormalizer(model_proto=self.character_map)
-            texts = pa.array(map(mapper.normalize, texts.to_pylist()), pa.string())
-        for pattern, replacement in self.rewrites:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        return texts
-
 
 @lru_cache(maxsize=2)
 def _compile(serialized: bytes) -> _Model:
@@ -131,35 +123,17 @@ def _compile(serialized: bytes) -> _Model:
     ids = {piece.piece: number for number, piece in enumerate(pieces)}
     unknown_id = next(ids[piece.piece] for piece in pieces if piece.type == piece.UNKNOWN)
     fallback = [ids.get(f"<0x{byte:02X}>", unknown_id) for byte in range(FIRST_PIECE)]
-    # A character map comes ready compiled in the model file, and is run as it is.
-    map_only = NormalizerSpec(
-        precompiled_charsmap=normaliser.precompiled_charsmap,
-        add_dummy_prefix=False,
-        remove_extra_whitespaces=False,
-        escape_whitespaces=False,
-    )
-    character_map = ModelProto(normalizer_spec=map_only).SerializeToString()
     return _Model(
-        character_map=character_map if normaliser.precompiled_charsmap else None,
-        rewrites=_space_rewrites(normaliser),
+        normaliser=compile_normaliser(normaliser),
         transducer=_lexicon(model),
         label_ids=np.array([*fallback, *range(len(pieces))], np.int32),
         decoder=_Decoder(_spellings(model), unknown_id),
     )
 
 
-def _space_rewrites(normaliser: NormalizerSpec) -> list[tuple[str, str]]:
-    rewrites = [(_SPACE_MARK, " ")]
-    if normaliser.remove_extra_whitespaces:
-        rewrites = [("^ +", ""), ("  +", " "), *rewrites, (" +$", "")]
-    if normaliser.add_dummy_prefix:
-        rewrites.append(("(?s)^.", r" \0"))
-    return rewrites
-
-
 def _lexicon(model: ModelProto) -> Transducer:
     labels = {
-        piece.piece.replace(_SPACE_MARK, " "): label
+        piece.piece.replace(SPACE_MARK, " "): label
         for label, piece in enumerate(model.pieces, FIRST_PIECE)
         if piece.type == piece.NORMAL
     }
@@ -177,10 +151,10 @@ def _spellings(model: ModelProto) -> pa.Array:
         if piece.type == piece.BYTE:
             return bytes([int(piece.piece[1:-1], 16)])
         if piece.type == piece.NORMAL:
-            return piece.piece.removeprefix(dropped).replace(_SPACE_MARK, " ").encode()
+            return piece.piece.removeprefix(dropped).replace(SPACE_MARK, " ").encode()
         return model.trainer_spec.unk_surface.encode() if piece.type == piece.UNKNOWN else b""
 
     normaliser = model.normalizer_spec
     has_prefix = normaliser.add_dummy_prefix or normaliser.remove_extra_whitespaces
-    prefixes = ("", _SPACE_MARK if has_prefix else "")
+    prefixes = ("", SPACE_MARK if has_prefix else "")
     return pa.array([spell(piece, dropped) for dropped in prefixes for piece in model.pieces])

@@ -2,11 +2,14 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from quoteloom.errors import MissingInputError
+from quoteloom.llm.batches import binary_column, flat_bytes
+from quoteloom.llm.normaliser import compile_normaliser
 from quoteloom.llm.pieces import decode_pieces, encode_pieces
 from quoteloom.llm.queries import PIECE_MODEL, sentencepiece_ids
 from quoteloom.llm.vocabularies import read_vocabulary
@@ -70,6 +73,23 @@ def test_a_unigram_model_takes_its_likeliest_path(tmp_path, with_character_map):
     assert_agrees_with_the_library(str(tmp_path / "model"), [*ODD_TEXTS, *texts])
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf", "identity"])
+@pytest.mark.parametrize("tidies, has_prefix", [(True, True), (True, False), (False, False)])
+def test_the_compiled_normaliser_writes_what_the_library_does(rules, tidies, has_prefix):
+    settings = {"add_dummy_prefix": has_prefix, "remove_extra_whitespaces": tidies}
+    plain = SentencePieceNormalizer(rule_name=rules, escape_whitespaces=True, **settings)
+    parts = ["  ", *" eA▁\t\0\x01¨ﬁｶﾞ가\u0301\u0323\u1100\u1161\u11a8\u3000"]
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x30000)]))
+    texts = ["", every, " " * 70_000 + "x" + " " * 70_000, *fuzzed(parts, 5000), ""]
+
+    data, bounds = flat_bytes(pa.array(texts))
+    spec = ModelProto.FromString(plain.serialized_model_proto()).normalizer_spec
+    for machine in compile_normaliser(spec):
+        data, bounds = machine.transduce(data, bounds)
+    found = binary_column(data, bounds).cast(pa.string()).to_pylist()
+    assert found == [plain.normalize(text).replace("▁", " ") for text in texts]
+
+
 def test_odd_ids_have_defined_texts():
     hello, lone_byte = library(PIECE_MODEL).piece_to_id(["▁Hello", "<0xFF>"])
     cases = [
