@@ -1,46 +1,101 @@
-"""Approximate nearest neighbours by collision counting in query-centred windows (Huang, 2015).
+"""Approximate nearest neighbours: collision counting in an index that is divided by position.
 
-The index is cut into segments. Each keeps its vectors sorted along every one of many random
-directions. A vector *collides* with a query once for each direction on which it lies in a window
-around the query's own projection, and is verified when it has collided often enough. Until the
-verified neighbours lie within the current radius, the windows widen: *virtual rehashing*.
+A tree of median cuts along the first directions divides space into cells, and each cell is stored
+as one or more segments; see ``collisions.py``. A query first searches one segment of its own cell.
+The neighbours found there bound its radius, and it goes on only to the cells within that reach.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.vectors import as_matrix, random_rotations, shape_of, unit_rows, usable
+from quoteloom.llm.batches import batch_udf, bounds_of, list_column
+from quoteloom.llm.collisions import (
+    SEGMENT,
+    Segment,
+    collision_threshold,
+    projected_offsets,
+    sort_segment,
+)
+from quoteloom.llm.frames import draw_sample, long_array
+from quoteloom.llm.vectors import as_matrix, random_rotations, shape_of, usable
+from quoteloom.operators.ordering import top_rows
 from quoteloom.sources.scratch import stage
 
-# Half a window, in standard deviations of the projected offset of a vector at the search radius.
-_WINDOW = 1.25
-_GROWTH = 1.25
-_TRIALS = 10_000
-_QUERIES_AT_ONCE = 64
-_NUMBERS_AT_ONCE = 1 << 20
-_SEGMENT = "segment long, radius double, ids binary, vectors binary, lines binary, ranks binary"
+_SAMPLED_PER_CELL = 8
+_QUERIES_AT_ONCE = 256
+_TASK = ("cell", "piece", "block")
+
+
+@dataclass(frozen=True)
+class Cells:
+    """A tree with a level for each direction. Node ``i`` leads to ``2 * i`` and ``2 * i + 1``."""
+
+    directions: np.ndarray
+    cuts: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, directions: np.ndarray) -> Cells:
+        """Cut each node at the median of the sampled vectors that reach it."""
+        cuts, node = np.zeros(2 ** directions.shape[1]), np.ones(len(sample), np.int64)
+        for places in (sample @ directions).T:
+            medians = pd.Series(places).groupby(node).median()
+            cuts[medians.index] = medians
+            node = 2 * node + (places > cuts[node])
+        return cls(directions, cuts)
+
+    def of(self, vectors: pa.Array) -> pa.Array:
+        """The cell of each vector."""
+        node = np.ones(len(vectors), np.int64)
+        for places in (as_matrix(vectors, len(self.directions)) @ self.directions).T:
+            node = 2 * node + (places > self.cuts[node])
+        return pa.array(node - len(self.cuts))
+
+    def near(self, queries: pa.StructArray) -> pa.Array:
+        """For each ``embedding``, the cells that its projection is within ``reach`` of."""
+        places = as_matrix(queries.field("embedding"), len(self.directions)) @ self.directions
+        found = []
+        for place, reach in zip(places, queries.field("reach").to_numpy()):
+            # Rounding may put copies of a vector that lies on a cut on either side of it.
+            reach += 1e-12 * np.abs(place).max(initial=0)
+            node, gap = np.ones(1, np.int64), np.zeros(1)
+            for along in place:
+                beyond = np.outer([1, -1], along - self.cuts[node]).clip(min=0)
+                node, gap = np.stack([2 * node, 2 * node + 1]), np.hypot(gap, beyond)
+                node, gap = node[gap <= reach], gap[gap <= reach]
+            found.append(node - len(self.cuts))
+        return list_column(np.concatenate(found), bounds_of(np.array(list(map(len, found)))))
 
 
 @dataclass(frozen=True)
 class Index:
-    """The ``directions`` as columns, and a stored table with one row for each segment."""
+    """The ``directions`` as columns, and a stored table of segments: ``pieces`` for each cell."""
 
     directions: np.ndarray
+    cells: Cells
+    pieces: np.ndarray
     segments: DataFrame
-    segment_count: int
 
 
 def build_index(
-    vectors: DataFrame, *, projections: int = 192, segment_rows: int = 2048, seed: int = 0
+    vectors: DataFrame,
+    *,
+    projections: int = 192,
+    segment_rows: int = 2048,
+    sample_rows: int = 65_536,
+    seed: int = 0,
 ) -> Index:
-    """Index every usable vector. Ids are hashed to segments, so copies cannot crowd one of them.
+    """Index every usable vector. The cuts are fitted on at most ``sample_rows`` of them.
+
+    A cell with well over ``segment_rows``, such as one full of copies, is split by id.
 
     Rows take no part if they lack an id, or if their vector is null, empty or zero, or has a null
     or non-finite component. Rows that repeat an id count once, with the least of their vectors.
@@ -50,13 +105,24 @@ def build_index(
     count, dimension = shape_of(rows)
     rotations = random_rotations(dimension, projections, seed)
     directions = np.hstack(rotations)[:, :projections] * math.sqrt(dimension)
-    segment_count = count // segment_rows + 1
 
-    def sort_segment(members: pa.Table) -> pa.Table:
-        return _sort_segment(directions, members)
+    wanted = min(count / segment_rows, sample_rows / _SAMPLED_PER_CELL)
+    depth = math.ceil(math.log2(max(wanted, 1)))
+    keyed = rows.select(F.xxhash64("vec_id").alias("key"), "embedding")
+    drawn = draw_sample(keyed, min(sample_rows, 128 * (2**depth - 1)), count).toArrow()
+    cells = Cells.fit(as_matrix(drawn["embedding"], dimension), directions[:, :depth])
+    placed = rows.withColumn("cell", batch_udf(cells.of, "long")("embedding"))
+    pieces = _lots_per_cell(placed, cells, 1.5 * segment_rows)
 
-    grouped = rows.withColumn("segment", _lot(segment_count)).groupBy("segment")
-    return Index(directions, stage(grouped.applyInArrow(sort_segment, _SEGMENT)), segment_count)
+    def sort_members(key: tuple, members: pa.Table) -> pa.Table:
+        members = members.sort_by("vec_id")
+        matrix = as_matrix(members["embedding"], dimension)
+        segment = sort_segment(members["vec_id"].to_numpy(), matrix, directions)
+        return pa.Table.from_pylist([{"cell": key[0].as_py(), "piece": key[1].as_py(), **segment}])
+
+    grouped = placed.withColumn("piece", _own_lot(pieces, "piece")).groupBy("cell", "piece")
+    segments = grouped.applyInArrow(sort_members, f"cell long, piece long, {SEGMENT}")
+    return Index(directions, cells, pieces, stage(segments))
 
 
 def search(
@@ -75,86 +141,66 @@ def search(
     rules of ``build_index``, and may not be longer than the indexed vectors. If either table is
     empty, so is the result. A task holds one segment and about ``block_rows`` queries.
     """
-    asked = _one_per_id(queries)
-    count, dimension = shape_of(asked)
-    if dimension > len(index.directions) and not index.segments.isEmpty():
-        raise ValueError(f"the index has {len(index.directions)} dimensions, not {dimension}")
-    block_count = count // block_rows + 1
-    directions = index.directions
-    needed = collision_threshold(directions, miss_probability)
+    asked, directions, cells = _one_per_id(queries), index.directions, index.cells
+    if not index.pieces.any():
+        asked = asked.limit(0)
+    elif (dimension := shape_of(asked)[1]) > len(directions):
+        raise ValueError(f"the index has {len(directions)} dimensions, not {dimension}")
+    # Leaving out cells and counting collisions each get half of the allowed misses.
+    needed = collision_threshold(directions, miss_probability / 2)
+    lengths = np.linalg.norm(projected_offsets(cells.directions), axis=1)
+    stretch = float(np.quantile(lengths, 1 - miss_probability / 2))
 
     def search_block(segments: pa.Table, block: pa.Table) -> pa.Table:
         return _search_block(directions, needed, k, segments, block)
 
-    def every(lots: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lots - 1)))
+    def nearest(found: DataFrame) -> DataFrame:
+        ranked = top_rows(found, "rank", ["query_id"], ["score", "vec_id"], k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
 
-    segments = index.segments.withColumn("block", every(block_count))
-    blocks = asked.withColumns({"block": _lot(block_count), "segment": every(index.segment_count)})
-    nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (
-        segments.groupBy("segment", "block")
-        .cogroup(blocks.groupBy("segment", "block"))
-        .applyInArrow(search_block, "query_id long, vec_id long, score double")
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .filter(F.col("rank") <= k)
+    at_home = asked.withColumn("cell", batch_udf(cells.of, "long")("embedding")).withColumns(
+        {"piece": _own_lot(index.pieces, "piece"), "limit": F.lit(math.inf)}
     )
+    first = _visit(index, at_home, block_rows, search_block)
+    if index.pieces.tolist() in ([0], [1]):
+        return nearest(first)
+    first = stage(first)
+    onward = onward_visits(index, at_home, first, k, stretch)
+    return nearest(first.union(_visit(index, onward, block_rows, search_block)))
 
 
-def collision_threshold(directions: np.ndarray, miss_probability: float) -> int:
-    """The collisions that a vector at the search radius fails to reach only that rarely.
-
-    Orthogonal directions make the count vary less than a binomial one, so it is simulated.
-    """
-    offsets = unit_rows(np.random.default_rng(_TRIALS).normal(size=(_TRIALS, len(directions))))
-    counts = (np.abs(offsets @ directions) <= _WINDOW).sum(axis=1)
-    return int(np.quantile(counts, miss_probability))
-
-
-class Segment:
-    """Some vectors of the index, by ascending id. A search among them begins at ``radius``.
+def onward_visits(
+    index: Index, at_home: DataFrame, found: DataFrame, k: int, stretch: float
+) -> DataFrame:
+    """One row for each query and each further segment that may hold one of its neighbours."""
+    kth = F.when(F.count("*") >= k, F.max("score")).alias("limit")
+    limits = found.groupBy(F.col("query_id").alias("vec_id")).agg(kth)
+    around = F.struct("embedding", (F.col("limit") * stretch).alias("reach"))
+    routes = (
+        at_home.select("vec_id", "embedding", F.struct("cell", "piece").alias("home"))
+        .join(limits.hint("merge"), "vec_id", "left")
+        .withColumn("limit", F.coalesce("limit", F.lit(math.inf)))
+        .withColumn("cell", batch_udf(index.cells.near, "array<long>")(around))
+    )
+    return (
+        stage(routes)
+        .withColumn("cell", F.explode("cell"))
+        .withColumn("piece", _every_lot(index.pieces))
+        .filter(F.struct("cell", "piece") != F.col("home"))
+        .drop("home")
+    )
 
-    For each direction, ``lines`` holds the sorted projections and ``ranks`` each vector's place.
-    """
 
-    def __init__(self, radius: float, ids: bytes, vectors: bytes, lines: bytes, ranks: bytes):
-        self.radius = radius
-        self.ids = np.frombuffer(ids, np.int64)
-        self.vectors = np.frombuffer(vectors).reshape(len(self.ids), -1)
-        self.lines = np.frombuffer(lines).reshape(-1, len(self.ids))
-        rank_type = np.min_scalar_type(2 * len(self.ids))
-        self.ranks = np.frombuffer(ranks, rank_type).reshape(self.lines.shape)
-
-    def verified_distances(
-        self, ids: np.ndarray, queries: np.ndarray, centres: np.ndarray, needed: int, k: int
-    ) -> np.ndarray:
-        """From each query to each vector that its search verified, and NaN to all others."""
-        distances = np.full((len(queries), len(self.ids)), np.nan)
-        is_open = ids[:, None] != self.ids
-        active, radius = np.arange(len(queries)), np.full(len(queries), self.radius)
-        last = min(k, len(self.ids)) - 1
-        while len(active):
-            is_frequent = self._collisions(centres[active], _WINDOW * radius) >= needed
-            is_frequent[np.isinf(radius)] = True
-            query, vector = np.nonzero(is_frequent & is_open[active])
-            lots = 1 + len(query) * queries.shape[1] // _NUMBERS_AT_ONCE
-            for one, other in np.array_split(np.stack([active[query], vector]), lots, axis=1):
-                distances[one, other] = np.linalg.norm(queries[one] - self.vectors[other], axis=1)
-                is_open[one, other] = False
-
-            kth = np.partition(distances[active], last, axis=1)[:, last]
-            goes_on = ~(kth <= radius) & is_open[active].any(axis=1)
-            active, radius = active[goes_on], np.fmin(kth, radius * _GROWTH)[goes_on]
-        return distances
-
-    def _collisions(self, centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        counts = np.zeros((len(centres), len(self.ids)), np.min_scalar_type(len(self.lines)))
-        for line, rank, centre in zip(self.lines, self.ranks, centres.T):
-            low = line.searchsorted(centre - reach).astype(rank.dtype)[:, None]
-            high = line.searchsorted(centre + reach, "right").astype(rank.dtype)[:, None]
-            # Ranks are unsigned, so one below the window wraps around to beyond it.
-            counts += (rank - low < high - low).view(np.uint8)
-        return counts
+def _visit(index: Index, visits: DataFrame, block_rows: int, search_block: Callable) -> DataFrame:
+    """Bring each segment together with its visitors, in blocks of a bounded size."""
+    blocks = _lots_per_cell(visits, index.cells, block_rows * index.pieces.clip(min=1))
+    segments = index.segments.filter(long_array(blocks.tolist())[F.col("cell")] > 0)
+    return (
+        segments.withColumn("block", _every_lot(blocks))
+        .groupBy(*_TASK)
+        .cogroup(visits.withColumn("block", _own_lot(blocks, "block")).groupBy(*_TASK))
+        .applyInArrow(search_block, "query_id long, vec_id long, score double")
+    )
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
@@ -162,28 +208,21 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return stage(rows.dropna().groupBy("vec_id").agg(F.min("vector").alias("embedding")))
 
 
-def _lot(lots: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(lots))
+def _lots_per_cell(rows: DataFrame, cells: Cells, lot_rows: np.ndarray | float) -> np.ndarray:
+    cell, count = (column.to_numpy() for column in rows.groupBy("cell").count().toArrow().columns)
+    return np.ceil(np.bincount(cell, count, len(cells.cuts)) / lot_rows).astype(np.int64)
+
+
+def _lot_count(lots: np.ndarray) -> Column:
+    return long_array(lots.clip(min=1).tolist())[F.col("cell")]
+
 
+def _own_lot(lots: np.ndarray, salt: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id", F.lit(salt)), _lot_count(lots))
 
-def _sort_segment(directions: np.ndarray, members: pa.Table) -> pa.Table:
-    members = members.sort_by("vec_id")
-    vectors = as_matrix(members["embedding"], len(directions))
-    projected = (vectors @ directions).T
-    ranks = projected.argsort(axis=1).argsort(axis=1).astype(np.min_scalar_type(2 * len(vectors)))
 
-    # Searches begin at the distance that a few members have to their nearest other vector.
-    gaps = (np.linalg.norm(vectors - probe, axis=1) for probe in vectors[:: len(vectors) // 9 + 1])
-    radius = np.median([gap[gap > 0].min(initial=np.inf) for gap in gaps])
-    segment = {
-        "segment": members["segment"][0].as_py(),
-        "radius": radius,
-        "ids": members["vec_id"].to_numpy().tobytes(),
-        "vectors": vectors.tobytes(),
-        "lines": np.sort(projected, axis=1).tobytes(),
-        "ranks": ranks.tobytes(),
-    }
-    return pa.Table.from_pylist([segment])
+def _every_lot(lots: np.ndarray) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), _lot_count(lots) - 1))
 
 
 def _search_block(
@@ -191,15 +230,16 @@ def _search_block(
 ) -> pa.Table:
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     found = []
-    for stored in segments.drop_columns(["segment", "block"]).to_pylist():
+    for stored in segments.drop_columns(list(_TASK)).to_pylist():
         segment = Segment(**stored)
         for batch in block.to_batches(_QUERIES_AT_ONCE):
-            ids = batch["vec_id"].to_numpy()
+            ids, limits = batch["vec_id"].to_numpy(), batch["limit"].to_numpy()
             queries = as_matrix(batch["embedding"], len(directions))
-            distances = segment.verified_distances(ids, queries, queries @ directions, needed, k)
+            centres = queries @ directions
+            distances = segment.verified_distances(ids, queries, centres, needed, k, limits)
             nearest = distances.argsort(axis=1, kind="stable")[:, :k]
             scores = np.take_along_axis(distances, nearest, axis=1)
-            query, place = np.nonzero(~np.isnan(scores))
+            query, place = np.nonzero(scores <= limits[:, None])
             columns = [ids[query], segment.ids[nearest[query, place]], scores[query, place]]
             found.append(pa.record_batch(columns, schema))
     return pa.Table.from_batches(found, schema)
