@@ -8,9 +8,11 @@ whose whole codes lie within a Hamming radius, are reranked by the cosine of the
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import partial
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,10 @@ from quoteloom.llm.vectors import (
 )
 from quoteloom.sources.scratch import stage
 
-# Centring balances the bits but widens the angles between neighbours, so the centre is kept short.
-_MAX_CENTRE = 0.3
 _MIN_CODE_BITS = 256
 _ITERATIONS = 12
+# What a chance meeting in a table costs, against entering a vector into one.
+_MEETING_COST = 0.5
 _NUMBERS_AT_ONCE = 1 << 20
 
 
@@ -99,7 +101,9 @@ class Quantiser:
 
     def bits(self, matrix: np.ndarray) -> np.ndarray:
         """The code of each row."""
-        return (unit_rows(matrix) - self.centre) @ self.directions > 0
+        lots = 1 + len(matrix) * self.directions.shape[1] // _NUMBERS_AT_ONCE
+        parts = np.array_split(unit_rows(matrix) - self.centre, lots)
+        return np.vstack([part @ self.directions > 0 for part in parts])
 
     def encode(self, vectors: pa.Array) -> pa.Array:
         """Each vector as packed doubles, and its code with every key padded to whole bytes."""
@@ -109,30 +113,63 @@ class Quantiser:
         return pa.StructArray.from_arrays(fields, ["payload", "code"])
 
 
+class TablePlan(NamedTuple):
+    """The expected ``work`` per vector of so many tables, and a link's highest ``flip`` rate."""
+
+    work: float
+    tables: int
+    key_bits: int
+    flip: float
+
+
 def fit_quantiser(
     sample: np.ndarray, count: int, threshold: float, miss_probability: float, seed: int
 ) -> Quantiser:
     """Learn codes from unit vectors, long enough to index ``count`` of them.
 
-    Keys grow with the logarithm of ``count``, which keeps chance meetings per vector and table
-    constant. The tables and the radius each get half of the allowed miss probability.
+    Vectors are centred on their mean, which balances every bit. The exception is a tight crowd so
+    large that it draws the mean onto itself: to cut through that is to split its links, so the
+    origin stays if it halves the work. The tables and the radius each get half of the misses.
     """
-    centre = sample.sum(axis=0) / max(len(sample), 1)
-    centre *= _MAX_CENTRE / max(np.linalg.norm(centre), _MAX_CENTRE)
-    half_chord = math.sqrt((1 - threshold) / 2) / (1 - np.linalg.norm(centre))
-    flip = 2 * math.asin(half_chord) / math.pi
-    key_bits = max(8, count.bit_length() + 2)
-    while (1 - flip) ** key_bits < 0.02:
-        key_bits -= 1
-    needed = math.log(miss_probability / 2) / math.log1p(-((1 - flip) ** key_bits))
-    tables = math.ceil(max(needed, _MIN_CODE_BITS / key_bits))
-    bits = tables * key_bits
-    flipped = NormalDist(bits * flip, math.sqrt(bits * flip * (1 - flip)))
+    mean = sample.sum(axis=0) / max(len(sample), 1)
+    centred, uncentred = (
+        plan_tables(sample, centre, count, threshold, miss_probability / 2) for centre in (mean, 0)
+    )
+    centre, plan = (mean, centred) if centred.work <= 2 * uncentred.work else (0 * mean, uncentred)
+    bits = plan.tables * plan.key_bits
+    flipped = NormalDist(bits * plan.flip, math.sqrt(bits * plan.flip * (1 - plan.flip)))
 
     starts = random_rotations(len(centre), bits, seed)
     directions = np.hstack([learn_rotation(sample - centre, start) for start in starts])
     radius = flipped.inv_cdf(1 - miss_probability / 2) + 2
-    return Quantiser(centre, directions[:, :bits], tables, key_bits, radius)
+    return Quantiser(centre, directions[:, :bits], plan.tables, plan.key_bits, radius)
+
+
+def plan_tables(
+    sample: np.ndarray, centre: np.ndarray | float, count: int, threshold: float, misses: float
+) -> TablePlan:
+    """The key length, and the tables for it, that miss links so rarely for the least work.
+
+    A bit differs between two vectors with the probability of their angle, seen from the centre,
+    over pi. Longer keys need more tables, and shorter ones let more unrelated vectors meet. At the
+    best length, a vector has about as many chance meetings per table whatever ``count`` is.
+    """
+    radii = np.linalg.norm(sample - centre, axis=1) if len(sample) else np.ones(1)
+    half_chord = math.sqrt((1 - threshold) / 2)
+    flips = 2 * np.arcsin(half_chord / radii.clip(min=half_chord)) / math.pi
+    seen = unit_rows(sample - centre)
+    is_unrelated = (sample * np.roll(sample, 1, axis=0)).sum(axis=1) < threshold
+    cosines = (seen * np.roll(seen, 1, axis=0)).sum(axis=1)[is_unrelated]
+    agreements = 1 - np.arccos(np.append(cosines, 0).clip(-1, 1)) / math.pi
+
+    def plan(key_bits: int) -> TablePlan:
+        escapes = 1 - (1 - flips) ** key_bits
+        choices = range(math.ceil(_MIN_CODE_BITS / key_bits), 1 << 30)
+        tables = choices.start + bisect_left(choices, 1, key=lambda n: np.mean(escapes**n) < misses)
+        meetings = count * np.mean(agreements**key_bits)
+        return TablePlan(tables * (1 + _MEETING_COST * meetings), tables, key_bits, flips.max())
+
+    return min(map(plan, range(1, 64)))
 
 
 def learn_rotation(centred: np.ndarray, start: np.ndarray) -> np.ndarray:

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
+import pytest
 
 from quoteloom.llm import linking
 from quoteloom.llm.embedding_dedup import fit_quantiser, learn_rotation, near_duplicate_vectors
@@ -42,6 +45,33 @@ def test_bits_are_balanced_for_vectors_that_lean_one_way():
     assert np.abs(shares - 0.5).max() < 0.05
 
 
+def test_codes_of_vectors_far_off_centre_stay_balanced_and_selective_as_the_table_grows():
+    rng = np.random.default_rng(0)
+    points = unit_rows(rng.normal(size=(100_000, 64)) + 1.53)
+    assert np.mean(points[:300] @ points[300:600].T) == pytest.approx(0.7, abs=0.01)
+    probes, partners = points[-2000:], turned(points[-2000:], 0.95, rng)
+
+    meetings = []
+    for count in (10_000, 100_000):
+        quantiser = fit_quantiser(points[:2000], count, 0.95, 1e-3, seed=0)
+        bits = quantiser.bits(probes)
+        assert np.abs(bits.mean(axis=0) - 0.5).max() < 0.1
+        differs = (bits != quantiser.bits(partners)).reshape(2000, quantiser.tables, -1)
+        is_found = ~differs.any(axis=2).all(axis=1) & (differs.sum(axis=(1, 2)) <= quantiser.radius)
+        assert is_found.mean() >= 0.99
+
+        first_table = replace(quantiser, directions=quantiser.directions[:, : quantiser.key_bits])
+        keys = first_table.bits(points[:count]) @ 2 ** np.arange(quantiser.key_bits)
+        meetings.append(np.square(np.unique_counts(keys).counts).sum() / count - 1)
+    assert max(meetings) < 2 and meetings[1] < 2 * meetings[0]
+
+
+def test_a_table_that_is_one_tight_crowd_needs_few_tables():
+    rng = np.random.default_rng(0)
+    crowd = turned(np.tile(unit_rows(rng.normal(size=(1, 32))), (500, 1)), 0.999, rng)
+    assert fit_quantiser(crowd, 10**6, 0.95, 1e-3, seed=0).tables < 100
+
+
 def test_crowds_and_copies_match_brute_force(monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_ITEMS", 16)
     rng = np.random.default_rng(1)
