@@ -24,6 +24,8 @@ from quoteloom.sources.scratch import stage
 LEDGER = (
     "blob binary, rules array<string>, findings array<struct<rule: string, start: int, end: int>>"
 )
+# A word of the Bloom filter is so many times smaller than a row of an ordinary look-up.
+_WORDS_PER_BROADCAST_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -84,11 +86,14 @@ def scan_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
     A row is one version at one path; which columns name these does not matter. The ledger at
     ``ledger`` is created or extended. Spans are ordered by start, then as ``rules`` lists them.
     A null text counts as empty and has no spans. Every row is returned, repeated ones included,
-    and a text of any length is scanned whole. An empty table gives an empty result.
+    and a text of any length is scanned whole. An empty table gives an empty result. Columns named
+    like the results are replaced.
     """
     update_ledger(versions, ledger, rules)
-    findings = _current_findings(read_ledger(versions.sparkSession, ledger), rules)
-    found = join_lookup(wrap(versions, blob=_address()), findings, ["blob"], "left")
+    findings = stage(_current_findings(read_ledger(versions.sparkSession, ledger), rules))
+    spans = findings.agg(F.sum(F.size("secrets"))).first()[0] or 0
+    addressed = wrap(versions, blob=_address())
+    found = join_lookup(addressed, findings, ["blob"], "left", lookup_rows=spans)
     secrets = F.coalesce("secrets", F.array().cast(SPANS))
     return unwrap(found, blob=F.lower(F.hex("blob")), secrets=secrets)
 
@@ -117,12 +122,27 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     if blob_count * len(rules) <= max_broadcast_rows(spark):
         blobs = texts.join(F.broadcast(due), "blob").dropDuplicates(["blob"])
     else:
+        if files.exists(spark, ledger):
+            texts = probably_among(texts, due, blob_count)
         blobs = texts.dropDuplicates(["blob"]).join(due.hint("merge"), "blob")
     if blob_count:
         _scan(blobs, rules).write.mode("append").parquet(ledger)
     return blob_count
 
 
+def probably_among(texts: DataFrame, blobs: DataFrame, blob_count: int) -> DataFrame:
+    """The rows whose ``blob`` is one of those given, and very few others, without a shuffle.
+
+    This is a Bloom filter of a bounded size: each blob sets four bits in one of its 64-bit words.
+    """
+    most = _WORDS_PER_BROADCAST_ROW * max_broadcast_rows(texts.sparkSession)
+    word = F.pmod(F.xxhash64("blob"), F.lit(max(min(blob_count, most), 1))).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(blob, {seed}) & 63)" for seed in range(4)))
+    words = blobs.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    probed = texts.select("*", word).join(F.broadcast(words), "word")
+    return probed.filter(F.col("bits").bitwiseAND(bits) == bits).select(texts.columns)
+
+
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """One row for each scan of a blob: the rule versions that ran, and their findings."""
     paths = [ledger] if files.exists(spark, ledger) else []
