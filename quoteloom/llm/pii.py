@@ -3,6 +3,9 @@
 The model scores whole candidate segments by their shape, checksums and context, and chooses their
 boundaries and types together. It adds what the patterns cannot see: local phone numbers, disguised
 addresses, identity numbers, street addresses, and names that their context gives away.
+
+Any segment may be an entity. One is passed over only if it would score below nothing even with the
+best weights that its remaining features could have, so the labelling found is exactly the best.
 """
 
 from __future__ import annotations
@@ -17,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import batch_udf
-from quoteloom.llm.frames import draw_sample
 from quoteloom.llm.pii_examples import Example, training_examples
 from quoteloom.llm.pii_patterns import BASE_PATTERNS, base_spans
-from quoteloom.llm.pii_segments import Tokens
-from quoteloom.llm.semi_crf import Segments, SemiCrf, best_segmentation
+from quoteloom.llm.pii_segments import MAX_ENTITY_TOKENS, WHOLE_TEMPLATES, Tokens, stretches
+from quoteloom.llm.semi_crf import Lesson, SemiCrf, best_segmentation
+from quoteloom.operators.ordering import top_rows
 
 KINDS = (*BASE_PATTERNS, "national_id", "address", "person")
-_PASSAGE_CHARACTERS = 400
+_MINIBATCHES = 48
 
 
 def find_pii(docs: DataFrame, model: SemiCrf) -> DataFrame:
@@ -33,62 +36,88 @@ def find_pii(docs: DataFrame, model: SemiCrf) -> DataFrame:
     All base spans are returned, and those of the model that overlap none of them. They are ordered
     by start, then as ``KINDS`` lists them. A null or empty text has none. Texts of any length are
     searched whole, and each row by itself, without a shuffle, so repeated rows get equal spans. An
-    empty table gives an empty result.
+    empty table gives an empty result, and a column named like the result is replaced.
     """
     spans = "array<struct<kind: string, start: int, end: int, is_base: boolean>>"
     return docs.withColumn("pii", batch_udf(partial(_find, model), spans)("text"))
 
 
 def train_on_corpus(
-    docs: DataFrame, *, max_passages: int = 2000, examples: int = 6000, seed: int = 0
+    docs: DataFrame,
+    *,
+    max_passages: int = 2000,
+    passage_characters: int = 400,
+    examples: int = 12_000,
+    seed: int = 0,
 ) -> SemiCrf:
-    """Train on sentences built from a short passage of each of at most ``max_passages`` texts.
+    """Train on ``examples`` sentences that are built from at most ``max_passages`` of the corpus.
 
-    Each passage lies around its text's first digit or at sign, if it has one. Without any text, the
+    About as many texts are cut, from end to end, into passages of ``passage_characters``. Half are
+    drawn from those with a digit or an at sign, and half from the others. Without any text, the
     model is trained on made-up sentences alone.
     """
-    start = F.regexp_instr("text", F.lit("[0-9@]")) - _PASSAGE_CHARACTERS // 2
-    passage = F.substring("text", F.greatest(start, F.lit(1)), _PASSAGE_CHARACTERS)
-    passages = docs.select(F.xxhash64("text").alias("key"), passage.alias("passage"))
-    drawn = draw_sample(passages, max_passages, docs.count()).toArrow()["passage"]
-    return train(training_examples(drawn.drop_null().to_pylist(), examples, seed))
+    is_drawn = F.xxhash64("text") / 2.0**64 + 0.5 < max_passages / max(docs.count(), 1)
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{passage_characters}}}"), 0)
+    passages = docs.filter(is_drawn).select(F.explode(cut).alias("passage")).distinct()
+    passages = passages.withColumn("is_coded", F.col("passage").rlike("[0-9@]"))
+    drawn = top_rows(passages, "place", ["is_coded"], [F.xxhash64("passage")], max_passages // 2)
+    return train(training_examples(sorted(drawn.toArrow()["passage"].to_pylist()), examples, seed))
 
 
 def train(examples: Iterable[Example]) -> SemiCrf:
     """Train on short texts, each with its true spans as ``(kind, start, end)``."""
-    texts, marked = zip(*examples)
-    tokens = Tokens(list(texts))
-    batches = (vars(batch).values() for batch in tokens.candidates())
-    found = Segments(*map(np.concatenate, zip(*batches)))
+    examples, lessons = list(examples), []
+    for number in range(min(_MINIBATCHES, len(examples))):
+        texts, marked = zip(*examples[number::_MINIBATCHES])
+        lessons += [lesson(tokens, marked) for tokens in stretches(list(texts), size=None)]
+    return SemiCrf.fit(lessons, len(KINDS), modest=WHOLE_TEMPLATES[0])
+
+
+def lesson(tokens: Tokens, marked: Iterable[list[tuple[str, int, int]]]) -> Lesson:
+    """All segments of some texts, each with its kind if it is among its text's marked spans."""
     true_kinds = {
         (text, start, end): KINDS.index(kind)
         for text, spans in enumerate(marked)
         for kind, start, end in spans
     }
-    places = zip(*(values.tolist() for values in (found.text, *tokens.positions(found))))
-    kinds = np.array([true_kinds.get(place, -1) for place in places])
-    first = found.start[np.searchsorted(found.text, found.text)]
-    within_texts = Segments(found.text, found.start - first, found.stop - first, found.features)
-    return SemiCrf.fit(within_texts, kinds[:, None] == np.arange(len(KINDS)))
+    start, stop = tokens.segments(tokens.starts)
+    places, whole = tokens.places(start, stop), tokens.whole_features(start, stop)
+    kinds = np.array([true_kinds.get(place, -1) for place in zip(*places.tolist())], np.int8)
+    segments = (values.astype(np.int32) for values in (places[0], start, stop))
+    return Lesson(tokens.token_features(), *segments, whole, kinds)
 
 
 def model_spans(model: SemiCrf, texts: list[str]) -> list[list[tuple[str, int, int]]]:
     """The best labelling of each text. Only segments that score above nothing can be part of it."""
-    tokens = Tokens(texts)
-    promising = []
-    for segments in tokens.candidates():
-        scores = model.scores(segments.features)
-        kind, score = scores.argmax(axis=1), scores.max(axis=1)
-        fields = (segments.start, segments.stop, score, segments.text, kind)
-        promising.append([field[score > 0] for field in (*fields, *tokens.positions(segments))])
+    ceilings = np.stack([model.ceiling(templates) for templates in WHOLE_TEMPLATES])
+    promising = [_positive_segments(model, ceilings, tokens) for tokens in stretches(texts)]
     spans = [[] for _ in texts]
     if promising:
-        first, stop, score, text, kind, start, end = map(np.concatenate, zip(*promising))
-        for at in best_segmentation(first, stop, score):
+        text, start, end, kind, score = map(np.concatenate, zip(*promising))
+        for at in best_segmentation(text << 32 | start, text << 32 | end, score):
             spans[text[at]].append((KINDS[kind[at]], int(start[at]), int(end[at])))
     return spans
 
 
+def _positive_segments(model: SemiCrf, ceilings: np.ndarray, tokens: Tokens) -> list[np.ndarray]:
+    """Bound the scores first for each start, then for each segment, and compute those left."""
+    begins, ends = model.edge_scores(tokens.token_features())
+    best_end, reach = ends.copy(), 1
+    while reach < MAX_ENTITY_TOKENS:
+        best_end[:-reach], reach = np.maximum(best_end[:-reach], best_end[reach:]), 2 * reach
+    starts = tokens.starts
+    may_be_coded = tokens.is_coded(starts, starts + MAX_ENTITY_TOKENS)
+    most = np.maximum.accumulate(ceilings).take(may_be_coded, axis=0)
+    start, stop = tokens.segments(starts[((begins + best_end)[starts] + most > 0).any(axis=1)])
+
+    scores = begins[start] + ends[stop - 1]
+    is_open = (scores + ceilings.take(tokens.is_coded(start, stop), axis=0) > 0).any(axis=1)
+    start, stop = start[is_open], stop[is_open]
+    scores = scores[is_open] + model.scores(tokens.whole_features(start, stop))
+    kind, score = scores.argmax(axis=1), scores.max(axis=1)
+    return [field[score > 0] for field in (*tokens.places(start, stop), kind, score)]
+
+
 def _find(model: SemiCrf, column: pa.Array) -> pa.Array:
     column = column.fill_null("")
     texts, may_match = column.to_pylist(), pc.match_substring_regex(column, "[0-9@]").to_pylist()

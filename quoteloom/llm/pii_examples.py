@@ -1,14 +1,14 @@
 """Training sentences for the personal-data model, since corpora come without marked spans.
 
-A sentence is some words of the corpus around one entity or one harmless look-alike. Entities are
-those that the base patterns find in the corpus, or are made up from the formats below.
+A sentence is a stretch of the corpus. Either the base patterns find an entity in it, or one is made
+up from the formats below and put into it, or else a harmless look-alike is. The formats and their
+cues are those of English, German, French and Spanish.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 from quoteloom.llm.pii_patterns import base_spans, passes_luhn
@@ -20,7 +20,9 @@ _FORMATS = {
     "email": (
         "{<word>@<word>.<domain>}",
         "{<word>.<word>##@<word>#.<word>.<domain>}",
-        "{<word> [at] <word> [dot] <domain>}",
+        "{<word> [<at>] <word> [<dot>] <domain>}",
+        "{<word> (<at>) <word> (<dot>) <domain>}",
+        "{<word> <at> <word> <dot> <domain>}",
         "{<word>.<word> [at] <word>.<domain>}",
         "{<word>(at)<word>.<domain>}",
     ),
@@ -40,11 +42,27 @@ _FORMATS = {
         "<call> {### ### ####}",
         "<call> {###-####}",
         "<call> {##########}",
+        "<call> {### ### ###}",
+        "{0# ## ## ## ##}",
+        "{0## ########}",
+        "{0### #######}",
+        "{0#### ######}",
+    ),
+    "national_id": (
+        "{###-##-####}",
+        "{###.###.###-##}",
+        "{########<I>}",
+        "{# ## ## ## ### ###}",
+        "<identity> {#########}",
     ),
-    "national_id": ("{###-##-####}", "{###.###.###-##}", "<identity> {#########}"),
     "address": (
         "{<house> <Word> <street>}",
         "{<house> <Word> <Word> <street>}",
+        "{<Word><strasse> <house>}",
+        "{<house> <rue> <Word>}",
+        "{<house> <rue> <of> <Word>}",
+        "{<calle> <Word> <house>}",
+        "{<calle> <of> <Word>, <house>}",
     ),
     "person": (
         "<title> {<Word>}",
@@ -53,6 +71,9 @@ _FORMATS = {
         "<naming> {<Word> <Word> <Word>}",
         "<title> {<Name>}",
         "<naming> {<Name>}",
+        "<title> {<particle> <Word>}",
+        "<naming> {<uncased>}",
+        "{<given> <Word>}",
     ),
 }
 _LOOK_ALIKES = (
@@ -90,6 +111,18 @@ _LOOK_ALIKES = (
     "<Word>",
     "<Name>",
     "<Short>. <Name>",
+    "<Headline>",
+    "<HEX>",
+    "<running>",
+    "<running>",
+    "<greeting> <role>",
+    "<greeting> <Word> <role>",
+    "<word> <at> <word> <word> <domain>",
+    "<word> <word> <word> <dot> <domain>",
+    "<word> <word> <word> <word> <domain>",
+    "<uncased>",
+    "##.##.####",
+    "###-#-##-######-#",
 )
 _NAME_FORMS = (
     "<I>. <Word>",
@@ -101,37 +134,66 @@ _NAME_FORMS = (
     "<Word> <Word>-<Word>",
     "<WORD> <WORD>",
     "<Word> <Word> <Word> <Word>",
+    "<Word> <particle> <Word>",
 )
+_GREETINGS = "Dear|Liebe|Lieber|Cher|Chère|Estimado|Estimada"
+# Cue words, name particles, common given names, and what letters address instead of a person.
+_WORD_LISTS = {
+    "domain": "com|org|net|edu|io|de|fr|es",
+    "at": "at|at|at|arobase|arroba",
+    "dot": "dot|dot|punkt|point|punto",
+    "call": "call|phone|phone:|tel.|tel:|mobile|fax|Telefon|Handy|tél.|portable|teléfono|móvil",
+    "identity": "SSN|SSN:|passport|passport number|security number|Ausweis|passeport|pasaporte",
+    "street": "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard",
+    "strasse": "straße|strasse|weg|platz|allee|gasse| Straße",
+    "rue": "rue|avenue|boulevard|place|chemin|impasse",
+    "calle": "calle|Calle|avenida|Avenida|Plaza|Paseo",
+    "of": "de|de la|des|du|del",
+    "title": "Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Mrs|Dr|Herr|Herrn|Frau|M.|Mme|Monsieur|Madame|Sr.|Sra."
+    "|Señor|Señora",
+    "greeting": _GREETINGS,
+    "naming": f"{_GREETINGS}|name is|Name:|signed by|Sincerely,|Regards,|Author:|Name ist|heiße"
+    "|m'appelle|Nom :|Cordialement,|me llamo|Nombre:|Atentamente,",
+    "particle": "van|van der|von|de|de la|del|di|bin",
+    "given": "James|John|Robert|Michael|David|Mary|Sarah|Emma|Thomas|Peter|Andreas|Stefan|Anna"
+    "|Julia|Sabine|Jean|Pierre|Nicolas|Marie|Sophie|Camille|José|Juan|Carlos|María|Carmen|Laura",
+    "role": "Customer|Sir|Madam|Team|User|Reader|Member|Friend|Colleagues|Kunde|Kundin|Kollegen"
+    "|Leser|Client|Collègue|Ami|Cliente|Usuario|Amigo",
+}
 _CHOICES = {
-    "domain": ("com", "org", "net", "edu", "io", "de", "fr", "es"),
-    "call": ("call", "phone", "phone:", "tel.", "tel:", "mobile", "fax"),
-    "identity": ("SSN", "SSN:", "passport", "passport number", "security number"),
-    "street": ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard"),
-    "title": ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Mr", "Mrs", "Dr", "Herr", "Frau", "Mme"),
-    "naming": ("name is", "Name:", "Dear", "signed by", "Sincerely,", "Regards,", "Author:"),
+    **{name: words.split("|") for name, words in _WORD_LISTS.items()},
     "byte": tuple(map(str, range(256))),
     "large": tuple(map(str, range(256, 1000))),
 }
 _ENDINGS = ("", "", "", ",", ".")
-# Common English words, for corpora that offer too few of their own.
+# Common words of the four languages, for corpora that offer too few of their own.
 _COMMON_WORDS = (
     "the of and to in is for on with at by from that this was are it as or be please write "
-    "about more information today report number version order new house water market river"
+    "about more information today report number version order new house water market river "
+    "der die das und ist mit von für nicht hat le la les et est des pour dans avec au "
+    "el los que es de en por con para una"
 ).split()
+# Where the letters of some scripts without capitals begin: Hebrew, Arabic, Han and Hangul.
+_UNCASED = (0x05D0, 0x0621, 0x4E00, 0xAC00)
+_CONTEXT_WORDS = 3
+_PLAIN_WORD = r"[^\w@{}]{0,3}[^\W\d]*[^\w@{}]{0,3}"
 
 
 def training_examples(passages: Sequence[str], count: int, seed: int) -> Iterator[Example]:
     """``count`` sentences with their true spans. Half of them hold an entity."""
     rng = random.Random(seed)
-    words = [word for word in " ".join(passages).split() if word.isalpha() and word.islower()]
-    seen = defaultdict(list)
-    for text in passages:
-        for kind, start, end in base_spans(text):
-            seen[kind].append(text[start:end])
+    running = [word for word in " ".join(passages).split() if re.fullmatch(_PLAIN_WORD, word)]
+    words = [word for word in running if word.isalpha() and word.islower()]
+    seen = [_in_context(text, *span[1:]) for text in passages for span in base_spans(text)]
 
     def word() -> str:
         return rng.choice(words if words and rng.random() < 0.7 else _COMMON_WORDS)
 
+    def stretch(size: int) -> list[str]:
+        if running and rng.random() < 0.7:
+            return running[(at := rng.randrange(len(running))) : at + size]
+        return [each + rng.choice(_ENDINGS) for each in rng.choices(_COMMON_WORDS, k=size)]
+
     makers = {
         "word": word,
         "Word": lambda: (word() + rng.choice(("", word()))).capitalize().ljust(2, "a"),
@@ -141,7 +203,11 @@ def training_examples(passages: Sequence[str], count: int, seed: int) -> Iterato
         "Name": lambda: re.sub(r"<(\w+)>", fill, rng.choice(_NAME_FORMS)),
         "house": lambda: str(rng.randrange(1, 10 ** rng.randint(1, 4))),
         "number": lambda: str(rng.randrange(10 ** rng.randint(1, 12))),
+        "uncased": lambda: "".join(chr(rng.choice(_UNCASED) + rng.randrange(26)) for _ in range(4)),
+        "Headline": lambda: " ".join(word().capitalize() for _ in range(rng.randint(3, 18))),
+        "running": lambda: " ".join(stretch(8)),
         "hex": lambda: rng.randbytes(8).hex(),
+        "HEX": lambda: rng.randbytes(12).hex().upper(),
         None: lambda: rng.choice("0123456789"),
     }
 
@@ -156,13 +222,24 @@ def training_examples(passages: Sequence[str], count: int, seed: int) -> Iterato
             if len(digits) < 13 or passes_luhn(digits) == (kind == "card"):
                 return text
 
-    def context() -> list[str]:
-        return [word() + rng.choice(_ENDINGS) for _ in range(rng.randint(0, 3))]
-
+    # Names vary most, so they get several times the examples of another kind.
+    kinds = [*_FORMATS, "person", "person", "address"]
     for _ in range(count):
-        kind = rng.choice([None, rng.choice(list(_FORMATS))])
-        is_real = seen[kind] and rng.random() < 0.2
-        middle = f"{{{rng.choice(seen[kind])}}}" if is_real else invent(kind)
-        marked = " ".join([*context(), middle + rng.choice(_ENDINGS), *context()])
+        kind = rng.choice([None, rng.choice(kinds)])
+        if kind and seen and rng.random() < 0.1:
+            yield rng.choice(seen)
+            continue
+        place = rng.randint(0, _CONTEXT_WORDS)
+        around = stretch(place + rng.randint(0, _CONTEXT_WORDS))
+        before, after = around[:place], around[place:]
+        ending = "." if "".join(after)[:1].isupper() else rng.choice(_ENDINGS)
+        marked = " ".join([*before, invent(kind) + ending, *after])
         spans = [(kind, marked.index("{"), marked.index("}") - 1)] if kind else []
         yield re.sub("[{}]", "", marked), spans
+
+
+def _in_context(text: str, start: int, end: int) -> Example:
+    before, after = text[:start].split(" "), text[end:].split(" ")
+    reach = _CONTEXT_WORDS + 1
+    sentence = " ".join(before[-reach:]) + text[start:end] + " ".join(after[:reach])
+    return sentence, base_spans(sentence)

@@ -1,4 +1,8 @@
-"""Candidate segments for personal data, and features that describe each one as a whole."""
+"""Texts as tokens, and the features of every segment of them that is short enough to be an entity.
+
+A token is a run of letters, a run of digits, or any other character but a space. A segment has
+features of its first token, of each of its tokens, of its last token, and of itself as a whole.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +12,12 @@ from functools import reduce
 import numpy as np
 
 from quoteloom.llm.batches import bounds_of, ranges, scramble
-from quoteloom.llm.semi_crf import Segments
+from quoteloom.llm.semi_crf import TEMPLATES, TokenFeatures
 
 MAX_ENTITY_TOKENS = 16
-_NAME_JOINERS = list(map(ord, "'’-‐‑"))
+# The templates of whole segments: of plain ones, and of those with a digit or an at sign.
+WHOLE_TEMPLATES = (range(1, 3), range(3, 12))
+
 _CONTEXT = 2
 _STARTS_AT_ONCE = 1 << 14
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -23,135 +29,149 @@ _CLASS_OF = np.select(
     [_SPACE, _LETTER, _DIGIT],
     _MARK,
 ).astype(np.uint8)
-_IS_UPPER = np.strings.isupper(_PLANE)
+_IS_UPPER, _IS_LOWER = np.strings.isupper(_PLANE), np.strings.islower(_PLANE)
+
+
+def stretches(texts: list[str], size: int | None = _STARTS_AT_ONCE) -> Iterator[Tokens]:
+    """All tokens of the texts, ``size`` at a time, each stretch with the context that it needs."""
+    # Marks between the texts give each the same context, whatever its neighbours are.
+    gap = " \0" * _CONTEXT + "  "
+    offsets = bounds_of(np.array([len(text) + len(gap) for text in texts])) + len(gap)
+    points = np.frombuffer(gap.join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
+    classes = _CLASS_OF.take(points, mode="clip")
+    edges = np.flatnonzero((classes[1:] != classes[:-1]) | (classes[1:] == _MARK)) + 1
+    is_token = classes[edges[:-1]] != _SPACE
+    start, stop = edges[:-1][is_token], edges[1:][is_token]
+    size = size or len(start)
+    for low in range(0, len(start) - 2 * _CONTEXT, size):
+        reach = slice(low, low + size + MAX_ENTITY_TOKENS + 2 * _CONTEXT)
+        first, last = start[low], stop[reach][-1] + 2
+        places = (values - first for values in (start[reach], stop[reach], offsets))
+        yield Tokens(points[first:last], *places, size)
 
 
 class Tokens:
-    """The tokens of several texts that lie near an anchor: runs of letters or digits, and marks.
-
-    Every entity holds a digit, an at sign (which may be spelt in brackets), or is a name: words
-    and initials that begin with a capital. Far from these, the best labelling is surely empty.
-    """
-
-    def __init__(self, texts: list[str]):
-        # Marks between the texts give each the same context, whatever its neighbours are.
-        gap = " \0" * _CONTEXT + "  "
-        self._offsets = bounds_of(np.array([len(text) + len(gap) for text in texts])) + len(gap)
-        points = np.frombuffer(gap.join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
-        classes = _CLASS_OF.take(points, mode="clip")
-        edges = np.flatnonzero((classes[1:] != classes[:-1]) | (classes[1:] == _MARK)) + 1
-        is_token = classes[edges[:-1]] != _SPACE
-        start, stop = edges[:-1][is_token], edges[1:][is_token]
+    """A stretch of tokens. Segments begin at its ``starts``; the others are only their context."""
 
+    def __init__(
+        self, points: np.ndarray, start: np.ndarray, stop: np.ndarray, texts: np.ndarray, own: int
+    ):
+        self.starts = np.arange(_CONTEXT, min(_CONTEXT + own, len(start) - _CONTEXT))
+        self._start, self._stop, self._offsets = start, stop, texts
         first, size = points[start], stop - start
+        kind = _CLASS_OF.take(first, mode="clip")
         is_upper, goes_on_upper = (_IS_UPPER.take(points[start + n], mode="clip") for n in (0, 1))
-        is_title = is_upper & ~goes_on_upper & (size > 1)
-        is_glued = start == np.roll(stop, 1)
-        ends_initial = (first == ord(".")) & is_glued & np.roll(is_upper & (size == 1), 1)
-        joins = np.isin(first, _NAME_JOINERS) & is_glued & np.roll(is_glued, -1)
-        # A joiner also ties a small word to a capitalised one, as in d'Arc or Ji-ho.
-        is_tied = np.roll(joins, 1) & np.roll(is_upper, 2)
-        is_tied |= np.roll(joins, -1) & np.roll(is_upper, -2)
-        is_name = is_upper | (is_tied & (classes[start] == _LETTER))
-        is_link = ends_initial | (joins & np.roll(is_name | ends_initial, 1))
-        is_spelt_at = (first == ord("a")) & (size == 2) & np.roll(np.isin(first, list(b"[(")), 1)
-        is_anchor = (classes[start] == _DIGIT) | (first == ord("@")) | is_spelt_at
-
-        reach = MAX_ENTITY_TOKENS + _CONTEXT
-        near = np.flatnonzero(_is_near(is_anchor, reach) | _is_near(is_name, _CONTEXT))
-        self._is_name = is_name[near]
-        self._may_start = self._is_name | _is_near(is_anchor[near], MAX_ENTITY_TOKENS)
-        self._start, self._stop, first = start[near], stop[near], first[near]
-        self._is_glued = np.append(False, self._start[1:] == self._stop[:-1])
-        kind, size = classes[self._start], size[near]
-        case = is_upper[near] * 1 + is_title[near]
-        self._outline = np.select([kind == _MARK, kind == _LETTER], [first + 4, case], 3)
+        self._outline = np.select(
+            [kind == _MARK, kind == _DIGIT, _IS_LOWER.take(first, mode="clip"), ~is_upper],
+            [first + 6, 0, 1, 2],
+            np.where(size == 1, 3, 4 + goes_on_upper),
+        )
         self._shape = self._outline * 32 + (kind == _DIGIT) * size.clip(max=31)
+        self._is_glued = np.append(False, start[1:] == stop[:-1])
+        beginnings = np.stack([start, np.maximum(start, stop - 3)])
+        self._word, self._ending = _sequences(points | 0x20, beginnings, stop)
 
-        letters = points[ranges(self._start, size)]
-        place = ranges(np.zeros_like(size), size)
-        self._word = np.diff(_sums(_hash(letters | 0x20, place))[bounds_of(size)])
-        digits = letters[np.repeat(kind == _DIGIT, size)] - ord("0")
+        is_number = kind == _DIGIT
+        digits = points[ranges(start[is_number], size[is_number])] - ord("0")
         doubled, is_odd = 2 * digits - 9 * (digits > 4), np.arange(len(digits)) % 2 == 1
         self._luhn = np.stack([_sums(np.where(at, doubled, digits)) for at in (~is_odd, is_odd)])
-        leading = sum(points[self._start + n].astype(np.int64) << 8 * (2 - n) for n in range(3))
+        leading = sum(points[start + n].astype(np.int64) << 8 * (2 - n) for n in range(3))
         is_large = (size > 3) | ((size == 3) & (leading > int.from_bytes(b"255", "big")))
         tallies = {
-            "anchors": is_anchor[near],
-            "name_parts": (is_name | is_link)[near],
-            "capitals": is_upper[near],
             "breaks": first == 0,
-            "ats": (first == ord("@")) | is_spelt_at[near],
+            "ats": first == ord("@"),
             "words": kind == _LETTER,
-            "digits": (kind == _DIGIT) * size,
-            "large": (kind == _DIGIT) & is_large,
+            "digits": is_number * size,
+            "large": is_number & is_large,
             "gaps": ~self._is_glued,
         }
         self._tallies = {name: bounds_of(values) for name, values in tallies.items()}
 
-    def candidates(self) -> Iterator[Segments]:
-        """All segments of bounded length that could be an entity, in batches of bounded size."""
-        count, possible = len(self._start), np.flatnonzero(self._may_start)
-        for low in range(0, len(possible), _STARTS_AT_ONCE):
-            starts = possible[low : low + _STARTS_AT_ONCE]
-            choices = np.minimum(MAX_ENTITY_TOKENS, count - starts)
-            start, stop = np.repeat(starts, choices), ranges(starts + 1, choices)
-            anchors, breaks = self._count(start, stop, "anchors breaks")
-            parts, capitals = self._count(start, stop, "name_parts capitals")
-            has_name_ends = self._is_name[start] & self._is_name[stop - 1]
-            is_name = has_name_ends & (parts == stop - start) & (capitals > 0)
-            is_candidate = ((anchors > 0) | is_name) & (breaks == 0)
-            start, stop = start[is_candidate], stop[is_candidate]
-            text = np.searchsorted(self._offsets, self._start[start], "right") - 1
-            yield Segments(text, start, stop, self._features(start, stop))
-
-    def positions(self, segments: Segments) -> tuple[np.ndarray, np.ndarray]:
-        """Where the segments start and end within their texts, in code points."""
-        offset = self._offsets[segments.text]
-        return self._start[segments.start] - offset, self._stop[segments.stop - 1] - offset
-
-    def _count(self, start: np.ndarray, stop: np.ndarray, names: str) -> list[np.ndarray]:
-        return [self._tallies[name][stop] - self._tallies[name][start] for name in names.split()]
-
-    def _features(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        word, shape, is_glued, last = self._word, self._shape, self._is_glued, stop - 1
-        shapes = _sequences(_hash(shape, is_glued), start + 1, stop)
-        outlines = _sequences(_hash(self._outline, is_glued), start + 1, stop)
+    def segments(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first token and the end of each segment that begins there and stays in one text."""
+        choices = np.minimum(MAX_ENTITY_TOKENS, len(self._start) - _CONTEXT - starts)
+        start, stop = np.repeat(starts, choices), ranges(starts + 1, choices)
+        [breaks] = self._count(start, stop, "breaks")
+        return start[breaks == 0], stop[breaks == 0]
+
+    def places(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """For each segment its text, and where it starts and ends in that, in code points."""
+        text = self._offsets.searchsorted(self._start[start], "right") - 1
+        offset = self._offsets[text]
+        return np.stack([text, self._start[start] - offset, self._stop[stop - 1] - offset])
+
+    def is_coded(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Whether each segment has a digit or an at sign. It may reach beyond the stretch."""
+        return sum(self._count(start, stop.clip(max=len(self._start)), "digits ats")) > 0
+
+    def token_features(self) -> TokenFeatures:
+        """What speaks for a segment that opens with, holds, or closes with each token."""
+        word, shape, outline, is_glued = self._word, self._shape, self._outline, self._is_glued
+
+        def at(values: np.ndarray, distance: int) -> np.ndarray:
+            return np.roll(values, -distance)
+
+        opening = [
+            (shape,),
+            (word, outline),
+            (at(word, -1),),
+            (at(word, -2), at(word, -1)),
+            (is_glued, at(shape, -1)),
+        ]
+        inside = [(word,), (self._ending, outline), (at(outline, -1), is_glued, shape)]
+        closing = [
+            (shape,),
+            (word,),
+            (at(word, 1),),
+            (at(is_glued, 1), at(shape, 1)),
+            (at(is_glued, 1) & at(is_glued, 2), at(shape, 1), at(outline, 2)),
+        ]
+        first = WHOLE_TEMPLATES[-1].stop
+        groups = enumerate([opening, inside, closing])
+        return TokenFeatures(*(_numbered(group, first + 8 * n) for n, group in groups))
+
+    def whole_features(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """One row for each template. A segment that a template does not apply to has a zero."""
+        first, is_glued = self._outline[start], self._is_glued
+        outlines = _hash(first, _sequences(_hash(self._outline, is_glued), start + 1, stop))
+        (plain, coded), is_coded = WHOLE_TEMPLATES, self.is_coded(start, stop)
+        features = np.zeros((len(coded), len(start)), np.uint64)
+        features[: len(plain)] = _numbered([(stop - start,), (outlines,)], plain.start)
+        parts = self._coded_parts(start[is_coded], stop[is_coded], outlines[is_coded])
+        features[:, is_coded] = _numbered(parts, coded.start)
+        return features
+
+    def _coded_parts(self, start: np.ndarray, stop: np.ndarray, outlines: np.ndarray) -> list:
+        shape, last = self._shape, stop - 1
+        shapes = _sequences(_hash(shape, self._is_glued), start + 1, stop)
         ats, words, digits, large = self._count(start, stop, "ats words digits large")
         [gaps] = self._count(start + 1, stop, "gaps")
         begin, end = self._tallies["digits"][start], self._tallies["digits"][stop]
         passes_luhn = (self._luhn[end % 2, end] - self._luhn[end % 2, begin]) % 10 == 0
         is_card = passes_luhn & (digits >= 13) & (digits <= 19) & (words == 0)
-        features = [
-            (np.zeros_like(start),),
+        return [
             (stop - start,),
             (shape[start], shapes),
             (shape[start], shapes, is_card, large > 0),
-            (self._outline[start], outlines, is_card, large > 0),
+            (outlines, is_card, large > 0),
             (digits.clip(max=24), words > 0, is_card),
             (is_card,),
             (ats.clip(max=2), gaps.clip(max=5)),
             (shape[start], shape[last], ats > 0),
-            (word[start],),
-            (word[last],),
-            (word[last], self._outline[start], words.clip(max=5)),
-            (word[start - 1], words > 0, digits > 0),
-            (word[start - 2], word[start - 1], words > 0, digits > 0),
-            (word[stop],),
-            (is_glued[start], shape[start - 1]),
-            (is_glued[stop], shape[stop]),
-            (is_glued[stop] & is_glued[stop + 1], shape[stop], self._outline[stop + 1]),
+            (self._word[last], self._outline[start], words.clip(max=5)),
         ]
-        return np.column_stack([_hash(*parts) + np.uint64(n) for n, parts in enumerate(features)])
+
+    def _count(self, start: np.ndarray, stop: np.ndarray, names: str) -> list[np.ndarray]:
+        return [self._tallies[name][stop] - self._tallies[name][start] for name in names.split()]
 
 
-def _is_near(is_marked: np.ndarray, reach: int) -> np.ndarray:
-    so_far = bounds_of(np.pad(is_marked, reach))
-    return so_far[2 * reach + 1 :] > so_far[: -2 * reach - 1]
+def _numbered(templates: list[tuple], first: int) -> np.ndarray:
+    """Hash the parts of each template, leaving its number in the lowest bits."""
+    return np.stack([_hash(*parts) * TEMPLATES + n for n, parts in enumerate(templates, first)])
 
 
 def _hash(*parts: np.ndarray) -> np.ndarray:
-    mixed = reduce(lambda so_far, part: (so_far + part.astype(np.uint64)) * _ODD, parts, _ODD)
+    mixed = reduce(lambda so_far, part: (so_far ^ part.astype(np.uint64)) * _ODD, parts, _ODD)
     return scramble(mixed)
 
 

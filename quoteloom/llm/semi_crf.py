@@ -1,31 +1,48 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over candidate segments.
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004).
 
 A labelling is a set of non-overlapping segments, each with a type. Its score is the sum of the
-weights of its segments' features for their types. Tokens outside every segment score nothing.
+weights of its segments' features for their types. Tokens outside every segment score nothing. Those
+inside can only count against it, so that no run of like tokens becomes an entity by its length.
+
+Features are hashes, in one row for each template, whose number is the hash modulo ``TEMPLATES``.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
+TEMPLATES = 64
 # Rarer features are left out, so that the model learns what to do with unknown ones.
-_MIN_TEXTS_PER_FEATURE = 5
-_MINIBATCHES = 24
+_MIN_SIGHTINGS = 5
 _LEARNING_RATE = 1.0
+# The squared gradients that AdaGrad starts with. They slow down features that are seldom seen.
+_INERTIA = 1.0
+_MODEST_WEIGHT = 1.0
 
 
-@dataclass(frozen=True)
-class Segments:
-    """For each segment: its text, the tokens ``start:stop`` that it covers, and its features."""
+class TokenFeatures(NamedTuple):
+    """The features that a segment gets from its first token, from each one, and from its last."""
+
+    opening: np.ndarray
+    inside: np.ndarray
+    closing: np.ndarray
+
 
+class Lesson(NamedTuple):
+    """A minibatch: all segments ``start:stop`` of some texts, with their true ``kind`` or -1."""
+
+    tokens: TokenFeatures
     text: np.ndarray
     start: np.ndarray
     stop: np.ndarray
-    features: np.ndarray
+    whole: np.ndarray
+    kind: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -36,32 +53,60 @@ class SemiCrf:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, segments: Segments, truth: np.ndarray, epochs: int = 5) -> SemiCrf:
-        """Maximise the conditional likelihood by AdaGrad. ``truth`` marks the true types."""
-        codes, values = pd.factorize(segments.features.ravel())
-        codes = codes.reshape(segments.features.shape)
-        sightings = pd.unique((segments.text[:, None] * len(values) + codes).ravel()) % len(values)
-        features = pd.Index(values[np.bincount(sightings) >= _MIN_TEXTS_PER_FEATURE])
-        rows = features.get_indexer(values)[codes]
-        weights = np.zeros((len(features) + 1, truth.shape[1]))
-        squares = np.full_like(weights, 0.1)
-        text, lot = np.divmod(segments.text, _MINIBATCHES)
-        for chosen in [np.flatnonzero(lot == number) for number in np.unique(lot)] * epochs:
-            scores = _sum_rows(weights, rows[chosen])
-            places = (values[chosen] for values in (text, segments.start, segments.stop))
-            errors = marginals(*places, scores) - truth[chosen]
-            segment, kind = np.nonzero(np.abs(errors) > 1e-5)
-            gradient = np.zeros_like(weights)
-            np.add.at(gradient, (rows[chosen[segment]], kind[:, None]), errors[segment, kind, None])
-            gradient[-1] = 0
+    def fit(
+        cls, lessons: Sequence[Lesson], kinds: int, modest: Sequence[int], epochs: int = 4
+    ) -> SemiCrf:
+        """Maximise the conditional likelihood by AdaGrad.
+
+        Weights of the ``modest`` templates may fall freely but rise only a little, which keeps
+        their ``ceiling`` low.
+        """
+        parts = (part for lesson in lessons for part in (*lesson.tokens, lesson.whole))
+        values, counts = map(np.concatenate, zip(*map(np.unique_counts, parts)))
+        sightings = pd.Series(counts * (values > 0)).groupby(values).sum()
+        features = sightings.index[sightings >= _MIN_SIGHTINGS]
+        lessons = [_with_rows(features, lesson) for lesson in lessons]
+        weights = np.zeros((len(features) + 1, kinds), np.float32)
+        squares = np.full_like(weights, _INERTIA)
+        capped = np.flatnonzero(np.isin(features % TEMPLATES, modest))
+        for lesson in lessons * epochs:
+            gradient = likelihood_gradient(weights, lesson)
             squares += gradient**2
-            weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
+            weights[:-1] -= (_LEARNING_RATE * gradient / np.sqrt(squares))[:-1]
+            weights[capped] = weights[capped].clip(max=_MODEST_WEIGHT)
         return cls(features, weights)
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        """The score of each segment for each type."""
-        rows = self.features.get_indexer(features.ravel()).reshape(features.shape)
-        return _sum_rows(self.weights, rows)
+        """For each column of features, the sum of their weights for each type."""
+        return _sum_rows(self.weights, _rows(self.features, features))
+
+    def edge_scores(self, tokens: TokenFeatures) -> tuple[np.ndarray, np.ndarray]:
+        """All that a segment gets from tokens is one of these at its first, and one at its last."""
+        return _edges(*map(self.scores, tokens))
+
+    def ceiling(self, templates: Iterable[int]) -> np.ndarray:
+        """For each type, the most that features of these templates can add to any segment."""
+        template = self.features.to_numpy() % TEMPLATES
+        return sum(self.weights[:-1][template == n].max(axis=0, initial=0) for n in templates)
+
+
+def likelihood_gradient(weights: np.ndarray, lesson: Lesson) -> np.ndarray:
+    """By how much each weight's expected count exceeds the true one. Features are row numbers."""
+    tokens, text, start, stop, whole, kind = lesson
+    opening, inside, closing = (_sum_rows(weights, rows) for rows in tokens)
+    begins, ends = _edges(opening, inside, closing)
+    scores = begins.take(start, axis=0) + ends.take(stop - 1, axis=0) + _sum_rows(weights, whole)
+    first = start[text.searchsorted(text)]
+    errors = marginals(text, start - first, stop - first, scores)
+    errors[kind >= 0, kind[kind >= 0]] -= 1
+    matters = np.abs(errors).sum(axis=1) > 1e-5
+    errors = errors[matters]
+    opened, closed = (_scatter(at[matters], errors, len(begins)) for at in (start, stop - 1))
+    held = np.cumsum(opened - closed, axis=0) + closed
+    held[(inside > 0) & (held < 0)] = 0
+    shares = zip((*tokens, whole[:, matters]), (opened, held, closed, errors))
+    places, amounts = zip(*((row, amount) for rows, amount in shares for row in rows))
+    return _scatter(np.concatenate(places), np.concatenate(amounts), len(weights))
 
 
 def marginals(
@@ -104,5 +149,31 @@ def best_segmentation(start: np.ndarray, stop: np.ndarray, score: np.ndarray) ->
     return chosen[::-1]
 
 
+def _rows(known: pd.Index, features: np.ndarray) -> np.ndarray:
+    return known.get_indexer(features.ravel()).reshape(features.shape)
+
+
+def _with_rows(known: pd.Index, lesson: Lesson) -> Lesson:
+    parts = (lesson.whole, *lesson.tokens)
+    whole, *tokens = (_rows(known, part).astype(np.int32) for part in parts)
+    return lesson._replace(tokens=TokenFeatures(*tokens), whole=whole)
+
+
 def _sum_rows(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return sum(weights.take(column, axis=0) for column in rows.T)
+    return sum(weights.take(template, axis=0) for template in rows)
+
+
+def _edges(
+    opening: np.ndarray, inside: np.ndarray, closing: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    against = np.minimum(inside, 0)
+    through = np.cumsum(against, axis=0, dtype=np.float64)
+    return opening - (through - against), closing + through
+
+
+def _scatter(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Add each row of values at its place. Place -1 is the last."""
+    kinds = values.shape[1]
+    cells = places[:, None] % size * kinds + np.arange(kinds)
+    sums = np.bincount(cells.ravel(), values.ravel(), size * kinds)
+    return sums.astype(np.float32).reshape(size, kinds)

@@ -10,13 +10,16 @@ import re
 import numpy as np
 import pytest
 
-from quoteloom.llm.pii import find_pii, model_spans, train, train_on_corpus
+from quoteloom.llm import pii
+from quoteloom.llm.pii import KINDS, find_pii, model_spans, train, train_on_corpus
 from quoteloom.llm.pii_examples import training_examples
 from quoteloom.llm.pii_patterns import base_spans
+from quoteloom.llm.pii_segments import stretches
 from quoteloom.llm.queries import personal_data
 from quoteloom.llm.semi_crf import best_segmentation, marginals
 from tests.builders import values
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashes
+from tests.llm.marked_sentences import marked_sentences
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -83,6 +86,36 @@ def test_held_out_precision_and_recall(model):
     assert len(true & found) >= 0.97 * max(len(true), len(found))
 
 
+def test_precision_and_recall_on_sentences_marked_by_hand_in_four_languages(model):
+    texts, marked = zip(*marked_sentences())
+    true = {(n, span) for n, spans in enumerate(marked) for span in spans}
+    found = {(n, span) for n, spans in enumerate(model_spans(model, list(texts))) for span in spans}
+    assert len(true & found) >= max(0.75 * len(true), 0.85 * len(found))
+
+
+def test_bounds_and_stretches_lose_nothing_against_scoring_every_segment(model):
+    sentences = [*marked_sentences(), *training_examples([prose(7, 500)], 2500, seed=2)]
+    text = " ".join(sentence for sentence, _ in sentences)
+    [tokens] = stretches([text], size=None)
+    start, stop = tokens.segments(tokens.starts)
+    begins, ends = model.edge_scores(tokens.token_features())
+    scores = begins[start] + ends[stop - 1] + model.scores(tokens.whole_features(start, stop))
+    best = best_segmentation(start, stop, scores.max(axis=1))
+    kinds = [KINDS[kind] for kind in scores[best].argmax(axis=1)]
+
+    assert len(list(stretches([text]))) > 1
+    assert model_spans(model, [text]) == [list(zip(kinds, *tokens.places(start, stop)[1:, best]))]
+
+
+def test_training_draws_passages_from_all_of_a_text(monkeypatch):
+    drawn = []
+    monkeypatch.setattr(pii, "training_examples", lambda passages, *_: drawn.extend(passages))
+    monkeypatch.setattr(pii, "train", lambda _: None)
+    text = f"1 {prose(1, 3000)} last@example.org"
+    train_on_corpus(documents([text, None]))
+    assert sorted(drawn) == sorted(text[at : at + 400] for at in range(0, len(text), 400))
+
+
 def test_the_model_adds_what_the_patterns_miss_and_spares_look_alikes(model):
     text = (
         "🙂 My name is Zora Quillfeather, of 12 Tumbleweed Road. Ring (555) 010-0199 or write to "
@@ -103,7 +136,10 @@ def test_the_model_adds_what_the_patterns_miss_and_spares_look_alikes(model):
 
 @pytest.mark.parametrize(
     "name",
-    ["J. Quill", "J.-P. O’Quill", "ZORA QUILL", "Ji-ho d'Quill", "Zora", "Zo Ra Ann Bo Quill"],
+    [
+        *("J. Quill", "J.-P. O’Quill", "ZORA QUILL", "Ji-ho d'Quill", "Zora", "Zo Ra Ann Bo Quill"),
+        *("van Dijk", "zora quill", "山田 花子", "زورا"),
+    ],
 )
 def test_any_form_of_name_can_be_learned_from_marked_spans(name):
     marked = (f"we call them {name} here", [("person", 13, 13 + len(name))])
