@@ -23,13 +23,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import Batches, batch_udf, list_column, sliced
 from quoteloom.llm.char_grams import ANY, Grams, hash_patterns
-from quoteloom.llm.frames import unwrap, wrap
-from quoteloom.operators.joins import join_lookup, join_salted
+from quoteloom.llm.frames import long_array, unwrap, wrap
+from quoteloom.operators.joins import join_salted
 from quoteloom.sources.scratch import stage
 
 # Beneath all models lies an even distribution over the code points.
@@ -69,12 +69,7 @@ def estimate(counts: DataFrame, order: int, model_count: int) -> DataFrame:
         .withColumn("total", F.sum("count").over(context))
         .withColumn("followers", F.count("*").over(context))
     )
-
-    # Ney's estimate, with one made-up gram of either kind so that it stays between 0 and 1.
-    once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
-    discounts = grams.groupBy("model", "size").agg((once / (once + 2 * twice)).alias("discount"))
-    grams = join_lookup(grams, discounts, ["model", "size"], lookup_rows=model_count * order)
-    grams = grams.selectExpr(
+    grams = grams.withColumn("discount", _discount(grams, order, model_count)).selectExpr(
         "*", "(count - discount) / total AS own", "discount * followers / total AS backoff"
     )
 
@@ -140,6 +135,16 @@ def with_cross_entropies(docs: DataFrame, models: CharacterModels) -> DataFrame:
     return unwrap(rows, characters=characters, cross_entropies=F.when(characters > 0, entropies))
 
 
+def _discount(grams: DataFrame, order: int, model_count: int) -> Column:
+    """Ney's estimate for each model and size. Adding 1 to both counts keeps it within 0 and 1."""
+    level = F.col("model") * order + F.col("size") - 1
+    tallies = np.ones((2, model_count * order), np.int64)
+    for times, place, kinds in grams.filter("count <= 2").groupBy("count", level).count().collect():
+        tallies[times - 1, place] += kinds
+    once, twice = (long_array(row)[level] for row in tallies.tolist())
+    return once / (once + 2 * twice)
+
+
 def _find(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the wanted hashes a sorted array holds, and where."""
     places = hashes.searchsorted(wanted)
