@@ -1,7 +1,8 @@
 """From raw documents to training ids: filter, deduplicate, mask secrets, mix and tokenize.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever their names. Every stage reads texts
+of any length whole, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -21,18 +22,30 @@ from quoteloom.sources.scratch import new_workspace, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier takes for junk or toxic. Without usable labels, nothing goes."""
+    """Drop what the classifier takes for junk or toxic, judging even a very long text whole.
+
+    A null, empty or blank text is junk, and other nulls are values like any. A score that ties at
+    one half keeps its row. Repeated rows all stay or all go. Without usable labels, nothing goes.
+    """
     judged = classify(_with_row(docs), read_table(spark, sf_dir, "labels"))
     return unwrap(judged.filter("kept"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies. Texts without words are nobody's copy."""
+    """Keep one document of each group of near copies, comparing even very long texts whole.
+
+    The least id stays, and a null id comes last. Of rows that tie in their id, repeated rows among
+    them, exactly one stays. A null text, or one without words, is nobody's copy.
+    """
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and correct ``n_chars``. Rows without one, or without text, stay."""
+    """Mask every secret, up to the end of a very long text, and correct ``n_chars``.
+
+    No row goes, and repeated rows are masked alike. Findings that tie or overlap share one mask.
+    A row without a secret, such as one with a null or empty text, is unchanged.
+    """
     found = scan_secrets(_with_row(docs), f"{new_workspace(spark, 'secrets')}/ledger")
     masked = found.withColumn("text", redact(F.col("text"), F.col("secrets")))
     length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -41,7 +54,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: up to twice. Null is one more source."""
+    """Return each document as often as the mix takes it: up to twice, and whole however long.
+
+    Null is one more source, and a null or empty text has no words. Rows that tie in id and text,
+    such as repeated ones, are drawn together, so each of them is taken equally often.
+    """
     text = F.col("text")
     planned = plan_mix(
         _with_row(docs),
@@ -55,7 +72,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ids of every row, checked by decoding them. A null or empty text has none."""
+    """The ids of every row's whole text, checked by decoding them. A null or empty one has none.
+
+    Repeated rows get equal ids. Of merges that tie, the leftmost is made first. Null ids, languages
+    and sources are passed on, and further columns are not.
+    """
     return encode_pieces(docs, PIECE_MODEL).selectExpr(
         "doc_id", "lang", "source", "piece_ids", "size(piece_ids) AS n_pieces", "is_lossless"
     )

@@ -35,7 +35,8 @@ def with_token_ids(
 ) -> DataFrame:
     """Add ``token_ids``: the ids of the whole text and then ``end_id``, in 2 or 4 bytes each.
 
-    A null text counts as empty and gets the end id alone. Rows are independent of each other.
+    A null text counts as empty and gets the end id alone. Rows are independent of each other, and
+    a column named like the result is replaced.
     """
     definition = read_vocabulary(tokenizer_file).decode()
     last_id = max(end_id, Tokenizer.from_str(definition).get_vocab_size() - 1)

@@ -51,7 +51,8 @@ def plan_mix(
     Documents are taken whole, so a source misses its target by at most half a document. The draw
     depends only on ``seed`` and ``identity``, so reruns agree. Rows that tie in identity and
     quality are drawn as one document. A null or negative size counts as 0. Rows without a positive
-    quality are drawn last. An empty table gives an empty result.
+    quality are drawn last. An empty table gives an empty result, and columns named like the
+    results are replaced.
     """
     given = weights.values() if isinstance(weights, Mapping) else weights
     if not given or not all(value >= 0 for value in (*given, budget_share, max_epochs)):

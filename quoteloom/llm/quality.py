@@ -87,11 +87,16 @@ def classify(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraini
     """Add ``quality_score``, ``toxic_score`` and ``kept``, learning from those columns of labels.
 
     A document is rejected if it is more likely junk than not, or more likely toxic than not. A tie
-    or a null score rejects nothing. Odd rows are treated as by ``score_documents``.
+    or a null score rejects nothing. A null, empty or blank text is junk for certain, unless there
+    are no quality labels at all. Other odd rows are treated as by ``score_documents``.
     """
+    has_content = F.coalesce(F.col("text").rlike(r"(?U)\S").cast("int"), F.lit(0))
     is_rejected = (F.col("quality_score") < 0.5) | (F.col("toxic_score") > 0.5)
-    scored = score_documents(docs, labels, ("quality", "toxic"), training)
-    return scored.withColumn("kept", ~F.coalesce(is_rejected, F.lit(False)))
+    return (
+        score_documents(docs, labels, ("quality", "toxic"), training)
+        .withColumn("quality_score", F.col("quality_score") * has_content)
+        .withColumn("kept", ~F.coalesce(is_rejected, F.lit(False)))
+    )
 
 
 def co_train(pages: DataFrame, seed: Seed | None, training: CoTraining) -> Classifier | None:

@@ -48,7 +48,8 @@ def assign_shards(
     """Add each row's ``slot`` and ``shard``, without a shuffle. They depend on ``key`` alone.
 
     A null is a key like any other, so repeated rows, and rows without a key, share a shard. Texts
-    are not read unless they are part of the key. An empty table gives an empty result.
+    are not read unless they are part of the key. An empty table gives an empty result, and columns
+    named like the results are replaced.
     """
     owners = F.posexplode(long_array(lookup_table(shards, table_size))).alias("slot", "shard")
     table = docs.sparkSession.range(1, numPartitions=1).select(owners)

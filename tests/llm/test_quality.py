@@ -143,7 +143,8 @@ def test_odd_rows_and_labels_have_defined_results():
     kept = {row.doc_id: row.kept for row in judged}
     assert [kept[key] for key in range(200)] == [key % 4 > 1 for key in range(200)]
     assert (kept[2000], kept[2001], kept[None]) == (True, False, True)
-    assert len({row.quality_score for row in judged if row.doc_id in (1000, 1001)}) == 1
+    blank = [(row.quality_score, row.kept) for row in judged if row.doc_id in range(1000, 1004)]
+    assert blank == [(0, False)] * 4
 
 
 def test_without_labels_nothing_is_rejected():

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 
 import pytest
+import xxhash
 
 from quoteloom.llm.__main__ import main
 from quoteloom.llm.queries import SHARDS, shard_placement
@@ -11,6 +13,30 @@ from tests.builders import multiset, values
 from tests.llm.corpus import ODD_TEXTS, documents, sample_rows, with_clashes
 
 
+def plain_table(shards: list[int], size: int) -> list[int]:
+    """Write out every shard's whole permutation, and strike each claimed slot from all of them."""
+    digests = [int(hashlib.sha256(str(shard).encode()).hexdigest(), 16) for shard in shards]
+    wishes = [[(d + n * (d // size % (size - 1) + 1)) % size for n in range(size)] for d in digests]
+    table = [None] * size
+    for turn in range(size):
+        slot = wishes[turn % len(shards)][0]
+        table[slot] = shards[turn % len(shards)]
+        for wish in wishes:
+            wish.remove(slot)
+    return table
+
+
+@pytest.mark.parametrize("shards, size", [([4], 2), ([0, 1, 2], 7), ([3, 8, 20, 21, 99], 257)])
+def test_placement_equals_a_plain_version_with_another_hash_library(spark, shards, size):
+    table, expected = plain_table(shards, size), []
+    for key in range(-50, 950):
+        digest = xxhash.xxh64_digest(key.to_bytes(8, "little", signed=True), seed=42)
+        slot = int.from_bytes(digest, "big", signed=True) % size
+        expected.append((key, slot, table[slot]))
+    placed = assign_shards(spark.range(-50, 950).toDF("doc_id"), shards, table_size=size)
+    assert sorted(values(placed)) == expected
+
+
 def test_shards_own_equally_many_slots():
     owned = Counter(lookup_table(range(100)))
     assert sorted(owned) == list(range(100))
