@@ -40,8 +40,9 @@ DELIVERY_FAULTS = (
     "price_range",
 )
 
-# What identifies a response of either kind. A ticker's responses are applied in this order.
-RESPONSE = ("turn", "ticker")
+# What identifies the response of a run, a part or a file. A ticker's are applied in this order.
+RESPONSE = ("run_date", "ticker")
+PART_RESPONSE = ("turn", "ticker")
 FILE_RESPONSE = ("fetched_at", "file_id", "ticker")
 
 
@@ -160,7 +161,7 @@ def trace_fates(fates: DataFrame, ignored: DataFrame, stored: DataFrame, bound:
 def response_audit(traced: DataFrame) -> DataFrame:
     """Account for every response among traced rows, whether or not its ticker is watched."""
     newest = "max(date) FILTER (WHERE fate = 'written')"
-    return traced.groupBy(*RESPONSE, "run_date", "is_late", "asset", "outcome").agg(
+    return traced.groupBy(*PART_RESPONSE, "run_date", "is_late", "asset", "outcome").agg(
         *(count.alias(name) for name, count in fate_counts().items()),
         F.expr(f"greatest(max(mark_before), {newest}) AS mark_after"),
         F.expr("count_if(failed_rule = 'behind_mark') AS unstored_rows"),

@@ -91,8 +91,8 @@ def prepare_load(
     """
     universe = require_rows(catalog, tables.ASSET_CATALOG).count()
     parts, bars, marks = arrivals.parts, ingestion.normalise_bars(arrivals.bars), stored_marks(lake)
-    verdicts = materialize(ingestion.judge_responses(bars, catalog, marks))
-    fates = ingestion.with_fates(bars, verdicts, ingestion.RESPONSE, universe * len(parts))
+    verdicts = materialize(ingestion.judge_responses(bars, catalog, marks, ingestion.PART_RESPONSE))
+    fates = ingestion.with_fates(bars, verdicts, ingestion.PART_RESPONSE, universe * len(parts))
     accepted = fates.filter("fate = 'written'")
     accepted = accepted.select("run_date", *tables.BRONZE_PRICES.columns, "seen_by")
     runs = {part.turn: None if part.is_late else part.run_date for part in parts}

@@ -2,6 +2,7 @@
 
 Rows are cut into ranges, and the least and the greatest value of each file are recorded in a hidden
 table inside the files' own folder. That table is thus published, and retired, together with them.
+It is JSON, so that a reader who takes every Parquet file of the folder gets only the rows.
 """
 
 from __future__ import annotations
@@ -43,9 +44,10 @@ def record_ranges(spark: SparkSession, table: Table, folder: str) -> None:
         "batch": F.lit(folder.rpartition("batch=")[2]),
         "file": F.substring_index("file_path", "/", -3 if table.dated_by else -1),
     }
-    ranges.withColumns(names).drop("file_path").write.parquet(f"{folder}/{_RANGES}")
+    ranges.withColumns(names).drop("file_path").write.json(f"{folder}/{_RANGES}")
 
 
 def read_ranges(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """One row for each file of the folders, named by its ``batch`` and its path within that."""
-    return spark.read.schema(_SCHEMA).parquet(*(f"{folder}/{_RANGES}" for folder in folders))
+    paths = [f"{folder}/{_RANGES}" for folder in folders]
+    return spark.read.json(paths, _SCHEMA, mode="FAILFAST")
