@@ -44,6 +44,7 @@ def ingest(
     *,
     strict: bool = False,
     trace_all: bool = False,
+    max_folders: float = MAX_FOLDERS,
 ) -> DataFrame:
     """Apply the landed bars that were not judged yet, run by run; return the appended ones.
 
@@ -52,7 +53,8 @@ def ingest(
     so a job that dies at any point can simply be started again.
 
     With ``strict``, only the parts before the first rejected response are stored, and that response
-    is raised as an error. ``trace_all`` is as in ``prepare_load``.
+    is raised as an error. ``trace_all`` is as in ``prepare_load``. A table that then has more than
+    ``max_folders`` is compacted.
     """
     arrivals = find_arrivals(lake, provider_bars)
     load = prepare_load(lake, arrivals, catalog, trace_all)
@@ -64,6 +66,7 @@ def ingest(
             f"run {run}: the response for {first.asset} breaks {first.failed_rule}"
         )
     publish_load(lake, load)
+    compact(lake, max_folders=max_folders)
     return load.accepted.drop("seen_by")
 
 
@@ -116,7 +119,8 @@ def publish_load(lake: Lake, load: Load, *also: Write, notes: Notes | None = Non
     """Store a load and its progress, in one step with any other writes and notes."""
     if load.arrivals.parts:
         writes, progress = load.arrivals.progress(lake)
-        _publish_loaded(lake, *load.writes, *writes, *also, notes={**(notes or {}), **progress})
+        notes = {**(notes or {}), **progress, **_load_counters(lake)}
+        lake.publish(*load.writes, *writes, *also, notes=notes)
 
 
 def load_files(lake: Lake, files: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -145,6 +149,7 @@ def ingest_files(
         due = top_rows(pending, "place", ["ticker"], ingestion.FILE_RESPONSE, FILES_PER_PASS)
         opened = materialize(provider_files.open_files(due, catalog, universe))
         if opened.isEmpty():
+            compact(lake, max_folders=MAX_FOLDERS)
             return appended
         appended = appended.unionByName(_apply_files(lake, opened, catalog, strict))
 
@@ -173,12 +178,11 @@ def _trace(lake: Lake, fates: DataFrame, accepted: DataFrame) -> DataFrame:
     return ingestion.trace_fates(fates, ignored, stored, count)
 
 
-def _publish_loaded(lake: Lake, *writes: Write, notes: Notes) -> None:
+def _load_counters(lake: Lake) -> Notes:
     counters = {LOADS_APPLIED: loads_applied(lake) + 1}
     if not loads_applied(lake):
         counters[HISTORY_FOLDERS] = lake.appends(tables.BRONZE_PRICES)
-    lake.publish(*writes, notes={**notes, **counters})
-    compact(lake, max_folders=MAX_FOLDERS)
+    return counters
 
 
 def _apply_files(lake: Lake, opened: DataFrame, catalog: DataFrame, strict: bool) -> DataFrame:
@@ -195,12 +199,11 @@ def _apply_files(lake: Lake, opened: DataFrame, catalog: DataFrame, strict: bool
     fates = ingestion.with_fates(bars, verdicts, ["file_id"], verdicts.count())
     accepted = fates.filter("fate = 'written'").select(tables.FILE_BARS.columns)
     quarantined = fates.filter("fate = 'rejected'").withColumn("run_date", F.to_date("fetched_at"))
-    _publish_loaded(
-        lake,
+    lake.publish(
         append_bars(lake, accepted, row_bound=bars.count()),
         append(tables.BRONZE_QUARANTINE, quarantined),
         append(tables.FILE_OUTCOMES, provider_files.file_outcomes(opened, fates)),
         replace(tables.BRONZE_MARKS, ingestion.advance_marks(marks, verdicts)),
-        notes={},
+        notes=_load_counters(lake),
     )
     return accepted

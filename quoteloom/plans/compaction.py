@@ -36,7 +36,7 @@ MAX_FOLDERS = 16
 GROWTH = 4
 
 
-def compact(lake: Lake, *, growth: float = GROWTH, max_folders: int = 1) -> int:
+def compact(lake: Lake, *, growth: float = GROWTH, max_folders: float = 1) -> int:
     """Merge folders in size tiers, in each table that has more than ``max_folders``.
 
     A folder is rewritten only into one at least ``growth`` times its size, so a row is copied, and

@@ -251,7 +251,8 @@ class StoredMarket(Market):
         return self if newest.edition == self.edition else newest
 
     def bronze_paths(self) -> list[str]:
-        return self.lake.folders(tables.BRONZE_PRICES)
+        bronze = tables.BRONZE_PRICES
+        return self.lake.folders(bronze) if self.lake.has(bronze) else [self.path(bronze)]
 
     def has_gold(self) -> bool:
         return all(map(self.lake.has, GOLD_TABLES))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,7 +126,7 @@ def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
     lake, bars = empty_lake(market), market.read(PROVIDER_BARS)
     lay_out_by_asset(lake, market.bronze)
     for run in run_dates(bars):
-        ingest(lake, bars.filter(F.col("run_date") == run), market.catalog)
+        ingest(lake, bars.filter(F.col("run_date") == run), market.catalog, max_folders=math.inf)
 
     def describe(stage: str) -> DataFrame:
         sizes = ("lookup_files", "lookup_rows", "lookup_added_rows", "store_files")

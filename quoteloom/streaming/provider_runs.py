@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.plans.arrivals import find_arrivals, with_origin
 from quoteloom.plans.bronze import loads_applied, prepare_load, publish_load
+from quoteloom.plans.compaction import MAX_FOLDERS, compact
 from quoteloom.sources.lake import Lake
 from quoteloom.streaming.landing import read_landing, start_stream
 from quoteloom.streaming.views import LiveView
@@ -44,6 +45,7 @@ def follow_provider_runs(
         writes = [write for view in views for write in view.advance(lake, load, catalog)]
         loads = loads_applied(lake) + 1
         publish_load(lake, load, *writes, notes={view.progress: loads for view in views})
+        compact(lake, max_folders=MAX_FOLDERS)
 
     prime_views()
     bars = with_origin(read_landing(lake.spark, landing, PROVIDER_BARS), landing)

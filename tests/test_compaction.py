@@ -31,14 +31,14 @@ def test_folders_and_rewrites_grow_with_the_logarithm_of_the_loads(loads):
     assert rewritten <= sum(sizes) * math.log(loads, GROWTH)
 
 
-def test_ingestion_keeps_its_folders_few_and_silver_still_finds_the_new_bars(lake, monkeypatch):
-    monkeypatch.setattr("quoteloom.plans.bronze.MAX_FOLDERS", 3)
+def test_ingestion_keeps_its_folders_few_and_silver_still_finds_the_new_bars(lake):
     offers = [offer(number + 1, "A", number) for number in range(1, 11)]
     lake.publish(append(BRONZE_PRICES, bronze([bar("A", 0)])))
     history = lake.folders(BRONZE_PRICES)
     for row in offers:
-        job = run_daily if row is offers[1] else ingest
-        job(lake, landed([row]), catalog("A"))
+        ingest(lake, landed([row]), catalog("A"), max_folders=3)
+        if row is offers[1]:
+            run_daily(lake, landed([]), catalog("A"))
 
     assert lake.appends(BRONZE_PRICES) == 11 and lake.folders(BRONZE_PRICES)[:1] == history
     assert len(lake.parts(BRONZE_PRICES)) <= 7 and len(lake.parts(LOAD_AUDIT)) <= 4

@@ -64,6 +64,7 @@ def test_after_twenty_appends_only_files_that_can_hold_the_asset_are_opened(spar
 def test_a_look_up_sees_adopted_and_undated_rows(lake, tmp_path):
     adopted, appended = [bar("A", 0), bar("B", 0)], [bar("A", 1), bar("A", 0, date=None)]
     lake.adopt(BRONZE_PRICES, write_input(tmp_path, BRONZE_PRICES, adopted))
+    assert read_matching(lake, BRONZE_PRICES, "B").count() == 1
     lake.publish(append(BRONZE_PRICES, bronze(appended)))
     found = read_matching(lake, BRONZE_PRICES, "A")
     assert multiset(found) == multiset(bronze([adopted[0], *appended]))

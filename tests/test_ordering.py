@@ -91,3 +91,11 @@ def test_components_of_a_long_chain_a_star_and_a_cycle():
         **dict.fromkeys(range(100, 200), 100),
         **dict.fromkeys([201, 202, 203], 201),
     }
+
+
+def test_running_totals_carry_over_from_slice_to_slice(spark, either_size):
+    rows = spark.range(200).selectExpr("id div 2 AS place", "1 AS one", "id % 7 - 3 AS amount")
+    found = ordering.with_running_totals(rows, ["place"], ["one", "amount"])
+    expected = [(n, 2 * n + 2, sum(k % 7 - 3 for k in range(2 * n + 2))) for n in range(100)]
+    assert sorted(values(found)) == sorted(2 * expected)
+    assert ordering.with_running_totals(rows.limit(0), ["place"], ["one"]).isEmpty()
