@@ -28,9 +28,9 @@ class Inputs:
     @classmethod
     def fit(cls, view: View, labels: np.ndarray) -> Inputs:
         """Note which way each tag leans on the first pages of the view, which have ``labels``."""
-        is_labelled = view.pages < len(labels)
-        tag, tags = pd.factorize(view.tags[is_labelled], sort=True)
-        leans_up = np.bincount(tag, labels[view.pages[is_labelled]] - labels.mean()) > 0
+        labelled = slice(view.pages.searchsorted(len(labels)))
+        tag, tags = pd.factorize(view.tags[labelled], size_hint=len(labels))
+        leans_up = np.bincount(tag, (labels - labels.mean())[view.pages[labelled]]) > 0
         scale = view.measures.std(axis=0) + 0.02
         leanings = np.column_stack([leans_up, ~leans_up])
         return cls(view.measures.mean(axis=0), scale, pd.Index(tags), leanings)
@@ -38,11 +38,11 @@ class Inputs:
     def of(self, view: View) -> Design:
         """One row per page. Two of the dense columns count the tags that lean either way."""
         tags = self.tags.get_indexer(view.tags)
-        pages, tags = view.pages[tags >= 0], tags[tags >= 0]
         scores = ((view.measures - self.mean) / self.scale).clip(-6, 6)
-        counts = [np.bincount(pages[way[tags]], minlength=len(scores)) for way in self.leanings.T]
+        leaning = (view.pages[np.append(way, False)[tags]] for way in self.leanings.T)
+        counts = [np.bincount(pages, minlength=len(scores)) for pages in leaning]
         dense = _with_constant(scores, *3 * np.log1p(counts))
-        return Design(dense, sum(counts), tags, len(self.tags))
+        return Design(dense, sum(counts), tags[tags >= 0], len(self.tags))
 
 
 @dataclass(frozen=True)
