@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_SIZE = 2 << 20
+# For functions whose working arrays are some dozens of times as large as their input.
+SMALL_SLICE_SIZE = SLICE_SIZE // 4
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -91,12 +93,14 @@ def sliced(batches: Batches, by: str) -> Batches:
     pa.default_memory_pool().release_unused()
 
 
-def batch_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
-    """A function of one column, applied to a few megabytes of it at a time."""
+def batch_udf(
+    function: Callable[[pa.Array], pa.Array], returns: str, slice_size: int = SLICE_SIZE
+) -> Callable[..., Column]:
+    """A function of one column, applied to whole rows of about ``slice_size`` at a time."""
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            for rows in portions(sizes_of(column), SLICE_SIZE):
+            for rows in portions(sizes_of(column), slice_size):
                 yield function(column[rows])
         # Workers outlive their tasks, and an idle one should not sit on its largest batch.
         pa.default_memory_pool().release_unused()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from quoteloom.llm.batches import (
+    SMALL_SLICE_SIZE,
     batch_udf,
     binary_column,
     bounds_of,
@@ -44,7 +45,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     with the longer last piece wins. Columns named like the results are replaced.
     """
     model = _compile(read_vocabulary(model_file))
-    encode = batch_udf(model.encode, "ids array<int>, is_lossless boolean")
+    encode = batch_udf(model.encode, "ids array<int>, is_lossless boolean", SMALL_SLICE_SIZE)
     rows = wrap(docs, coded=encode("text"))
     return unwrap(rows, piece_ids=F.col("coded.ids"), is_lossless=F.col("coded.is_lossless"))
 

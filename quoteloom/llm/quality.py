@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import Batches, batch_udf, sliced
+from quoteloom.llm.batches import SMALL_SLICE_SIZE, Batches, batch_udf, sliced
 from quoteloom.llm.frames import draw_sample, long_array, unwrap, wrap
 from quoteloom.llm.page_views import VIEW_COLUMNS, VIEWS, View, describe
 from quoteloom.llm.view_models import Classifier, ViewModel
@@ -78,8 +78,8 @@ def score_documents(
 
     names = [f"{target}_score" for target in targets]
     schema = ", ".join(f"`{name}` double" for name in names)
-    score = batch_udf(partial(_scores, dict(zip(names, classifiers)), wanted), schema)
-    scored = wrap(docs, scores=score(_page()))
+    score = partial(_scores, dict(zip(names, classifiers)), wanted)
+    scored = wrap(docs, scores=batch_udf(score, schema, SMALL_SLICE_SIZE)(_page()))
     return unwrap(scored, **{name: F.col("scores")[name] for name in names})
 
 
@@ -133,7 +133,7 @@ def _page() -> Column:
 
 def _with_views(pages: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     schema = ", ".join(map(" ".join, VIEW_COLUMNS.items()))
-    views = batch_udf(partial(describe, wanted=wanted), schema)
+    views = batch_udf(partial(describe, wanted=wanted), schema, SMALL_SLICE_SIZE)
     return pages.select("key", views("page").alias("views")).select("key", "views.*")
 
 
