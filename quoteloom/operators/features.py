@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.bars import all_positive_finite
 from quoteloom.functions.choices import first_match
+from quoteloom.operators.joins import join_even
 from quoteloom.operators.rolling import TrailingStats
 from quoteloom.operators.status import with_status
 from quoteloom.tables import ASSET_FEATURES
@@ -60,6 +61,25 @@ def attach_status(prices: DataFrame) -> DataFrame:
     return with_status(prices).filter(f"if(prev_date = date, {_REPEATED.format('date')}, true)")
 
 
+def restore_status(features: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Add ``eligibility_status`` to finished features, given the ranking that was built from them.
+
+    ``feature_status`` tells it, except that an eligible row with incomplete features looks like one
+    with a short history. Only those exceptions are looked up, and no other rows are shuffled.
+    """
+    key = ["reference_date", "asset"]
+    is_unclear = F.col("feature_status") == "insufficient_history"
+    exceptions = ranking.filter("eligibility_status = 'eligible' AND NOT has_complete_features")
+    exceptions = exceptions.select(*key, "eligibility_status")
+    looked_up = join_even(features.filter(is_unclear), exceptions, key, "left")
+    implied = F.expr("if(feature_status = 'complete', 'eligible', feature_status)")
+    return (
+        features.filter(~is_unclear)
+        .unionByName(looked_up, allowMissingColumns=True)
+        .withColumn("eligibility_status", F.coalesce("eligibility_status", implied))
+    )
+
+
 def unpriced_rows(prices: DataFrame) -> DataFrame:
     """The clean rows that get no features, with the reason."""
     return prices.filter(f"NOT {IS_PRICED}").withColumn("reason", F.lit("price_not_positive"))

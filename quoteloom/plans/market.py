@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteloom import tables
 from quoteloom.operators.cleaning import clean_prices
-from quoteloom.operators.features import IS_PRICED, asset_features
+from quoteloom.operators.features import IS_PRICED, asset_features, restore_status
 from quoteloom.operators.ingestion import high_water_marks
 from quoteloom.operators.joins import join_even
 from quoteloom.operators.ranking import DELTA_HORIZONS, rank_history, rank_latest, with_deltas
@@ -271,8 +271,7 @@ class StoredMarket(Market):
 
     @cached_property
     def features_with_status(self) -> DataFrame:
-        status = self.ranking.select("reference_date", "asset", "eligibility_status")
-        return self.features.join(status.hint("merge"), ["reference_date", "asset"])
+        return restore_status(self.features, self.ranking)
 
     @cached_property
     def ranking(self) -> DataFrame:

@@ -3,10 +3,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from quoteloom.errors import QualityError
-from quoteloom.operators.features import asset_features, join_status
+from quoteloom.operators.features import asset_features, join_status, restore_status
+from quoteloom.operators.ranking import rank_history
 from quoteloom.operators.status import daily_status, with_status
 from quoteloom.plans.gold import build_features, build_ranking
-from quoteloom.tables import ASSET_FEATURES, GOLD_QUARANTINE
+from quoteloom.sources.scratch import stage
+from quoteloom.tables import ASSET_FEATURES, GOLD_QUARANTINE, RANKING_SNAPSHOT
 from tests.builders import INF, bar, clean, history, multiset, panel, random_walk, session, values
 
 
@@ -93,6 +95,22 @@ def test_only_rows_with_a_status_of_the_same_day_are_joined():
     assert values(features, "asset", "reference_date", "eligibility_status") == joined
 
 
+def test_a_restored_status_tells_a_flat_price_from_a_short_history(either_size):
+    bars = history("FLAT", [10] * 253) + history("A", random_walk(5, 253))
+    features = stage(asset_features(panel([*bars, bar("A", 253, volume=None), bar("A", 270)])))
+    ranking = stage(rank_history(features, 2).select(RANKING_SNAPSHOT.columns))
+    restored = restore_status(features.select(ASSET_FEATURES.columns), ranking)
+
+    assert multiset(restored) == multiset(features)
+    assert set(values(restored, "feature_status", "eligibility_status")) == {
+        ("complete", "eligible"),
+        ("insufficient_history", "eligible"),
+        ("insufficient_history", "insufficient_history"),
+        ("volume_missing", "volume_missing"),
+        ("calendar_gap_anomaly", "calendar_gap_anomaly"),
+    }
+
+
 def test_asking_for_some_rows_gives_exactly_their_values_in_the_whole_table():
     rows = panel(history("A", random_walk(3, 600)) + history("B", random_walk(4, 100), start=450))
     days = [session(500), session(599)]

@@ -11,7 +11,7 @@ from quoteloom.queries import bronze, gold
 from quoteloom.queries.trial import with_stored_gold
 from quoteloom.sources.lake import replace
 from quoteloom.tables import ASSET_DAILY_STATUS, PRICES_CLEAN
-from tests.builders import settings, values
+from tests.builders import multiset, settings, values
 
 
 @pytest.fixture
@@ -29,6 +29,11 @@ def market(spark, tiny):
     return open_market(spark, tiny)
 
 
+@pytest.fixture(scope="module")
+def stored(market):
+    return with_stored_gold(market)
+
+
 def shuffles(plan: str) -> list[str]:
     """The partitioning of each shuffle, in the order in which they run."""
     return re.findall(r" Exchange (SinglePartition|\w+\(.*?), ?(?:\d+\)|[A-Z])", plan)[::-1]
@@ -73,13 +78,18 @@ def test_joining_stored_silver_shares_the_shuffle_of_the_feature_windows(plan_of
     assert shuffles(plan_of(features)) == ["hashpartitioning(asset"]
 
 
-def test_the_overview_of_a_lake_joins_only_one_row_per_date(plan_of, market):
-    plan = plan_of(with_stored_gold(market).overview())
+def test_the_overview_of_a_lake_joins_only_one_row_per_date(plan_of, stored):
+    plan = plan_of(stored.overview())
     assert set(shuffles(plan)) == {"hashpartitioning(reference_date"}
     assert len(re.findall(r"Exchange hashpartitioning.*\n.*Aggregate.*partial_", plan)) == 2
     assert re.findall(r"Join (\[.*?\])", plan) == ["[reference_date]"]
 
 
+def test_stored_features_get_their_status_without_a_shuffle(plan_of, market, stored):
+    assert shuffles(plan_of(stored.features_with_status)) == []
+    assert multiset(stored.features_with_status) == multiset(market.features_with_status)
+
+
 def test_reading_some_months_prunes_the_other_folders(plan_of, market, lake):
     lake.publish(replace(PRICES_CLEAN, market.prices))
     january = lake.read(PRICES_CLEAN, [202501])
