@@ -100,3 +100,21 @@ def test_bulk_settings_end_with_the_last_block(spark):
         pack(spark.range(1))
         assert spark.conf.get(cleanup) == "true"
     assert spark.conf.getAll == before
+
+
+def test_a_large_refresh_gives_up_its_draft_lot_by_lot(lake, scratch, monkeypatch):
+    remove, stored_months = ScratchFolder.remove, []
+
+    def note_progress(folder, child=None):
+        if child:
+            stored_months.append(len(list(Path(lake.root).glob("prices_clean/*/year=*/month=*"))))
+        remove(folder, child)
+
+    monkeypatch.setattr(ScratchFolder, "remove", note_progress)
+    with settings({MAX_GROUP_ROWS: "100"}):
+        refresh_silver(lake, bronze(BARS), catalog("A", "B"))
+    assert len(stored_months) == 4 and stored_months[0] < stored_months[-1] == 13
+    assert drafts(scratch) == []
+    assert sum(values(SILVER_MONTHS.entries(lake), "bars")) == len(BARS)
+    for table in SILVER_TABLES:
+        assert multiset(lake.read(table)) == multiset(panel(BARS).select(table.columns))
