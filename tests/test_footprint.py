@@ -118,3 +118,9 @@ def test_a_large_refresh_gives_up_its_draft_lot_by_lot(lake, scratch, monkeypatc
     assert sum(values(SILVER_MONTHS.entries(lake), "bars")) == len(BARS)
     for table in SILVER_TABLES:
         assert multiset(lake.read(table)) == multiset(panel(BARS).select(table.columns))
+
+
+def test_a_stopped_job_leaves_no_draft(lake, scratch):
+    with pytest.raises(PlannedStop):
+        refresh_silver(stopping_before(lake, PRICES_CLEAN), bronze(BARS[:3]), catalog("A"))
+    assert drafts(scratch) == []
