@@ -124,3 +124,9 @@ def test_a_stopped_job_leaves_no_draft(lake, scratch):
     with pytest.raises(PlannedStop):
         refresh_silver(stopping_before(lake, PRICES_CLEAN), bronze(BARS[:3]), catalog("A"))
     assert drafts(scratch) == []
+
+
+def test_adding_a_month_to_gold_keeps_no_copy_of_the_history(spark, scratch, inputs):
+    added = QUERIES["gold_incremental_update"](spark, inputs)
+    assert drafts(scratch) == [] and checkpoint_bytes(scratch) < 20 * len(BARS)
+    assert added.count() == sum(row["date"].year == 2025 for row in BARS)
