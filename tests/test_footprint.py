@@ -130,3 +130,9 @@ def test_adding_a_month_to_gold_keeps_no_copy_of_the_history(spark, scratch, inp
     added = QUERIES["gold_incremental_update"](spark, inputs)
     assert drafts(scratch) == [] and checkpoint_bytes(scratch) < 20 * len(BARS)
     assert added.count() == sum(row["date"].year == 2025 for row in BARS)
+
+
+def test_a_gold_refresh_leaves_no_draft(lake, scratch):
+    refresh_silver(lake, bronze(BARS[:3]), catalog("A"))
+    refresh_gold(lake)
+    assert drafts(scratch) == []
