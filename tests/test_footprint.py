@@ -132,6 +132,13 @@ def test_adding_a_month_to_gold_keeps_no_copy_of_the_history(spark, scratch, inp
     assert added.count() == sum(row["date"].year == 2025 for row in BARS)
 
 
+def test_a_stream_keeps_nothing_of_its_batches_in_scratch_space(spark, scratch, inputs):
+    prices = QUERIES["stream_silver_upsert"](spark, inputs)
+    # The one that remains holds the replayed deliveries.
+    assert len(drafts(scratch)) == 1 and checkpoint_bytes(scratch) == 0
+    assert multiset(prices) == multiset(clean(BARS))
+
+
 def test_a_gold_refresh_leaves_no_draft(lake, scratch):
     refresh_silver(lake, bronze(BARS[:3]), catalog("A"))
     refresh_gold(lake)
