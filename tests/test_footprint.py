@@ -139,6 +139,19 @@ def test_a_stream_keeps_nothing_of_its_batches_in_scratch_space(spark, scratch,
     assert multiset(prices) == multiset(clean(BARS))
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_days_too_many_to_broadcast_meet_only_the_rows_in_their_reach(how):
+    schema, key = "asset string, date date", ["asset", "date"]
+    odd = [(None, session(97)), ("A", None), ("A", session(99))]
+    rows = frame(schema, [*((asset, session(n)) for asset in "ABC" for n in range(100)), *odd])
+    days = frame(schema, [("A", session(97)), ("B", session(98)), *odd])
+    with settings({MAX_BROADCAST_ROWS: "2"}):
+        near, far = joins.split_by_reach(rows, days, key, 5)
+        joined = joins.join_days(rows, days, key, how, lookup_rows=5)
+    assert near.count() <= 11 and multiset(near.union(far)) == multiset(rows)
+    assert multiset(joined) == multiset(rows.join(days, key, how))
+
+
 def test_a_gold_refresh_leaves_no_draft(lake, scratch):
     refresh_silver(lake, bronze(BARS[:3]), catalog("A"))
     refresh_gold(lake)
