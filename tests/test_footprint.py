@@ -152,6 +152,22 @@ def test_days_too_many_to_broadcast_meet_only_the_rows_in_their_reach(how):
     assert multiset(joined) == multiset(rows.join(days, key, how))
 
 
+def test_many_corrections_do_not_shuffle_the_rest_of_their_months(lake, monkeypatch):
+    join_even, joined_rows = joins.join_even, []
+
+    def count_rows(rows, *arguments, **options):
+        joined_rows.append(rows.count())
+        return join_even(rows, *arguments, **options)
+
+    monkeypatch.setattr(joins, "join_even", count_rows)
+    lake.publish(replace(PRICES_CLEAN, clean(BARS[:20])))
+    corrections = landed(offer(30, "A", day) for day in (5, 6, 7))
+    with settings({MAX_BROADCAST_ROWS: "2"}):
+        changed = apply_restatements(lake, corrections, catalog("A"))
+    assert values(changed, "action", "close") == 3 * [("updated", 10.0)]
+    assert max(joined_rows) == 3
+
+
 def test_a_gold_refresh_leaves_no_draft(lake, scratch):
     refresh_silver(lake, bronze(BARS[:3]), catalog("A"))
     refresh_gold(lake)
