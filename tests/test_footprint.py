@@ -168,6 +168,13 @@ def test_many_corrections_do_not_shuffle_the_rest_of_their_months(lake, monkeypa
     assert max(joined_rows) == 3
 
 
+def test_a_ranking_needs_only_five_of_the_figures():
+    features = pack(asset_features(panel(BARS)))
+    narrow = pack(ranking_inputs(features))
+    assert sum(kind == "double" for _, kind in narrow.dtypes) == 5
+    assert multiset(rank_history(narrow, 2)) == multiset(rank_history(features, 2))
+
+
 def test_a_gold_refresh_leaves_no_draft(lake, scratch):
     refresh_silver(lake, bronze(BARS[:3]), catalog("A"))
     refresh_gold(lake)
