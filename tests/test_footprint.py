@@ -175,6 +175,23 @@ def test_a_ranking_needs_only_five_of_the_figures():
     assert multiset(rank_history(narrow, 2)) == multiset(rank_history(features, 2))
 
 
+def test_tracing_many_ignored_rows_looks_only_at_stored_keys_in_reach(monkeypatch):
+    looked_at = []
+
+    def count_rows(rows, *arguments, **options):
+        looked_at.append(rows.count())
+        return joins.join_lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr(ingestion, "join_lookup", count_rows)
+    moments = [at(session(5)), at(session(5), 9), at(session(6))]
+    schema = "asset string, date timestamp_ntz, fate string, outcome string, failed_rule string"
+    fates = frame(schema, [("A", moment, "ignored", "nothing_new") for moment in moments])
+    with settings({MAX_BROADCAST_ROWS: "2"}):
+        traced = ingestion.trace_fates(fates, fates.select("asset", "date"), bronze(BARS[:99]), 3)
+    assert values(traced.orderBy("date"), "failed_rule") == [None, "behind_mark", None]
+    assert max(looked_at) <= 3
+
+
 def test_a_gold_refresh_leaves_no_draft(lake, scratch):
     refresh_silver(lake, bronze(BARS[:3]), catalog("A"))
     refresh_gold(lake)
