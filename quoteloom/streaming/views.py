@@ -25,7 +25,7 @@ from quoteloom.plans.bronze import Load, loads_applied, stored_marks
 from quoteloom.reports.periods import DROP_DAYS, DROP_THRESHOLD
 from quoteloom.sources.inputs import no_rows
 from quoteloom.sources.lake import Lake, Write, append, replace
-from quoteloom.sources.scratch import materialize
+from quoteloom.sources.scratch import pack, scratch_scope
 from quoteloom.tables import (
     ASSET_FEATURES,
     BOOLEAN,
@@ -60,6 +60,7 @@ class LiveView(ABC):
         """The name of the lake note that counts the loads this view has seen."""
         return f"{self.output.name}_loads"
 
+    @scratch_scope()
     def prime(self, lake: Lake, catalog: DataFrame) -> None:
         """Start from the stored history if the view is new, or if it has missed some loads."""
         loads = loads_applied(lake)
@@ -69,7 +70,7 @@ class LiveView(ABC):
             known = lake.read(self.memory)
         else:
             return
-        memory = materialize(self.condense(known, stored_marks(lake), catalog))
+        memory = pack(self.condense(known, stored_marks(lake), catalog))
         writes = [replace(self.memory, memory), *self.opening_writes(memory, catalog)]
         lake.publish(*writes, notes={self.progress: loads})
 
@@ -145,7 +146,9 @@ class LatestFeatures(_YearOfDays):
         return replace(self.output, unchanged.unionByName(self._newest_features(bars, catalog)))
 
     def _newest_features(self, bars: DataFrame, catalog: DataFrame) -> DataFrame:
-        panel = with_status(cleaning.accepted_days(cleaning.judge_days(bars, catalog)))
+        # These bars hold no copies to collapse first, so days and windows can share one shuffle.
+        days = cleaning.judge_days(bars.repartition("asset"), catalog)
+        panel = with_status(cleaning.accepted_days(days))
         is_last = F.lead("date").over(Window.partitionBy("asset").orderBy("date")).isNull()
         return asset_features(panel, wanted=is_last).select(self.output.columns)
 

@@ -192,6 +192,14 @@ def test_tracing_many_ignored_rows_looks_only_at_stored_keys_in_reach(monkeypatc
     assert max(looked_at) <= 3
 
 
+def test_the_newest_features_take_one_shuffle_of_the_memory(spark, inputs, capsys):
+    view = LatestFeatures()
+    memory = frame(view.memory, [row | {"date": row["date"].date()} for row in BARS])
+    (write,) = view.opening_writes(memory, open_market(spark, inputs).catalog)
+    write.rows.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_a_gold_refresh_leaves_no_draft(lake, scratch):
     refresh_silver(lake, bronze(BARS[:3]), catalog("A"))
     refresh_gold(lake)
