@@ -177,8 +177,8 @@ class DailyTopFive(_YearOfDays):
         version = ["since", "until"]
         bars = history_versions(self.known_bars(lake, load))
         known = [*version, "known_from"]
-        days = cleaning.judge_days(bars, catalog, known)
-        prices = materialize(cleaning.accepted_days(days, known))
+        days = cleaning.judge_days(bars.repartition("asset"), catalog, known)
+        prices = pack(cleaning.accepted_days(days, known))
 
         def sees(run: dt.date) -> Column:
             return (F.col("known_from") <= run) & (F.col("until") > run)

@@ -200,6 +200,11 @@ def test_the_newest_features_take_one_shuffle_of_the_memory(spark, inputs, capsy
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
+def test_the_streamed_top_five_keep_no_copy_of_their_memory(spark, scratch, inputs):
+    assert values(QUERIES["stream_daily_top_five"](spark, inputs), "asset") == ["A"]
+    assert drafts(scratch) == [] and checkpoint_bytes(scratch) < 20 * len(BARS)
+
+
 def test_a_gold_refresh_leaves_no_draft(lake, scratch):
     refresh_silver(lake, bronze(BARS[:3]), catalog("A"))
     refresh_gold(lake)
