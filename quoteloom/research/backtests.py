@@ -20,7 +20,7 @@ from quoteloom.operators.scoring import (
     score_factors,
 )
 from quoteloom.operators.sessions import session_calendar
-from quoteloom.sources.scratch import materialize
+from quoteloom.sources.scratch import materialize, pack
 from quoteloom.tables import ASSET_FEATURES
 
 # How many of an asset's own bars ahead an outcome is measured.
@@ -125,7 +125,7 @@ def contribution_portfolios(features: DataFrame, universe: int | None = None) ->
 def top_five_spells(ranking: DataFrame) -> DataFrame:
     """Every unbroken run of sessions that an asset spent among the top five."""
     # Every session has a first rank, so these few rows also give the whole calendar.
-    leaders = materialize(
+    leaders = pack(
         ranking.select(
             "reference_date", "asset", "rank_position", "ranking_bucket", "is_top_pick", "score"
         ).filter("rank_position <= 5")
