@@ -205,6 +205,11 @@ def test_the_streamed_top_five_keep_no_copy_of_their_memory(spark, scratch, inpu
     assert drafts(scratch) == [] and checkpoint_bytes(scratch) < 20 * len(BARS)
 
 
+def test_the_ranking_history_is_not_kept_uncompressed(spark, scratch, inputs):
+    assert QUERIES["ranking_history"](spark, inputs).count() == len(BARS)
+    assert checkpoint_bytes(scratch) == 0
+
+
 def test_a_gold_refresh_leaves_no_draft(lake, scratch):
     refresh_silver(lake, bronze(BARS[:3]), catalog("A"))
     refresh_gold(lake)
