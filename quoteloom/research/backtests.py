@@ -202,9 +202,9 @@ def predictive_power(features: DataFrame, universe: int | None = None) -> DataFr
                NULL) AS {name}"""
         for name in factors
     )
+    figures = [F.count("*").alias("assets"), *map(F.expr, correlations)]
     return (
-        ranks.groupBy("reference_date")
-        .agg(F.count("*").alias("assets"), *map(F.expr, correlations))
+        pack(ranks.groupBy("reference_date").agg(*figures))
         .filter(F.col("assets") >= MIN_CROSS_SECTION)
         .unpivot("reference_date", factors, "factor", "correlation")
         .dropna(subset="correlation")
