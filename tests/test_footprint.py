@@ -214,3 +214,19 @@ def test_a_gold_refresh_leaves_no_draft(lake, scratch):
     refresh_silver(lake, bronze(BARS[:3]), catalog("A"))
     refresh_gold(lake)
     assert drafts(scratch) == []
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_five_spells",
+        "factor_predictive_power",
+        "ranking_snapshot",
+        "score_change_attribution",
+        "asset_features",
+        "asset_history_summary",
+    ],
+)
+def test_whole_histories_are_sorted_in_tasks_sized_by_bytes(spark, inputs, name):
+    sources = QUERIES[name](spark, inputs).inputFiles()
+    assert sources and all("/packed-" in path for path in sources)
