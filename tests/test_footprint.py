@@ -210,6 +210,14 @@ def test_the_ranking_history_is_not_kept_uncompressed(spark, scratch, inputs):
     assert checkpoint_bytes(scratch) == 0
 
 
+def test_the_price_panel_is_ordered_without_shuffling_its_features(spark, inputs, capsys):
+    rows = QUERIES["price_history_panel"](spark, inputs)
+    rows.explain()
+    *later, first = re.findall(r"Exchange \w+|Window", capsys.readouterr().out)
+    assert (first, set(later)) == ("Exchange rangepartitioning", {"Window"})
+    assert values(rows, "asset", "reference_date") == [(b["asset"], b["date"].date()) for b in BARS]
+
+
 def test_a_gold_refresh_leaves_no_draft(lake, scratch):
     refresh_silver(lake, bronze(BARS[:3]), catalog("A"))
     refresh_gold(lake)
