@@ -224,14 +224,23 @@ def variant_rankings(
     """The scored rows under each other version of the score, beside their standard rank."""
     inputs = ["asset_type", "feature_status"]
     inputs += dict.fromkeys(feature for model in variants for feature in model.features)
-    standard = materialize(
-        _with_rank(score_factors(features, universe, keep=inputs), universe).selectExpr(
-            "reference_date", "asset", *inputs, "rank_position AS v1_rank_position"
+    # A version that only weighs the standard percentiles differently need not sort for them again.
+    reweighed = {model: f"score_{n}" for n, model in enumerate(variants) if _only_reweighs(model)}
+    standard = pack(
+        _with_rank(score_factors(features, universe, keep=inputs), universe).select(
+            "reference_date",
+            "asset",
+            *inputs,
+            F.col("rank_position").alias("v1_rank_position"),
+            *(model.score().alias(name) for model, name in reweighed.items()),
         )
     )
 
     def rank_under(model: ScoreModel) -> DataFrame:
-        scores = score_factors(standard, universe, model, keep=["asset_type", "v1_rank_position"])
+        if model in reweighed:
+            scores = standard.withColumn("score", F.coalesce(reweighed[model], F.lit(0.0)))
+        else:
+            scores = score_factors(standard, universe, model, ["asset_type", "v1_rank_position"])
         return _with_rank(scores, universe, model).select(
             F.lit(model.version).alias("score_version"),
             "reference_date",
@@ -245,6 +254,11 @@ def variant_rankings(
     return reduce(DataFrame.union, map(rank_under, variants))
 
 
+def _only_reweighs(model: ScoreModel) -> bool:
+    standard = set(zip(V1.features, V1.percentiles))
+    return model.peers == V1.peers and standard.issuperset(zip(model.features, model.percentiles))
+
+
 def _closing_rows(features: DataFrame) -> DataFrame:
     """Each asset's last row of each ``month``."""
     month = F.trunc("reference_date", "month").alias("month")

@@ -218,6 +218,15 @@ def test_the_price_panel_is_ordered_without_shuffling_its_features(spark, inputs
     assert values(rows, "asset", "reference_date") == [(b["asset"], b["date"].date()) for b in BARS]
 
 
+def test_a_reweighed_score_is_sorted_only_for_its_rank(capsys):
+    features = pack(asset_features(panel(BARS)))
+    ranked = variant_rankings(features, 2, [SHALLOW_DRAWDOWN])
+    ranked.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    scores = score_factors(features, 2, SHALLOW_DRAWDOWN).select("reference_date", "asset", "score")
+    assert multiset(ranked.select(scores.columns)) == multiset(scores)
+
+
 def test_a_gold_refresh_leaves_no_draft(lake, scratch):
     refresh_silver(lake, bronze(BARS[:3]), catalog("A"))
     refresh_gold(lake)
