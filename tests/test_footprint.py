@@ -233,6 +233,12 @@ def test_a_gold_refresh_leaves_no_draft(lake, scratch):
     assert drafts(scratch) == []
 
 
+def test_stored_prices_are_compressed_with_zstd(lake):
+    lake.publish(replace(PRICES_CLEAN, clean(BARS[:3])))
+    (stored,) = lake.read(PRICES_CLEAN).inputFiles()
+    assert stored.endswith(".zstd.parquet")
+
+
 @pytest.mark.parametrize(
     "name",
     [
