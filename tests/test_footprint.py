@@ -253,3 +253,11 @@ def test_stored_prices_are_compressed_with_zstd(lake):
 def test_whole_histories_are_sorted_in_tasks_sized_by_bytes(spark, inputs, name):
     sources = QUERIES[name](spark, inputs).inputFiles()
     assert sources and all("/packed-" in path for path in sources)
+
+
+def test_a_restart_does_not_keep_the_features_of_the_stopped_run(spark, scratch, inputs):
+    given = set(Path(inputs).rglob("*"))
+    summary = QUERIES["daily_run_restart"](spark, inputs)
+    assert len(list(scratch.glob("lake-*/asset_features/batch=*"))) == 1
+    assert values(summary, "row_count") == 5 * [len(BARS) + 1]
+    assert set(Path(inputs).rglob("*")) == given
