@@ -261,3 +261,18 @@ def test_a_restart_does_not_keep_the_features_of_the_stopped_run(spark, scratch,
     assert len(list(scratch.glob("lake-*/asset_features/batch=*"))) == 1
     assert values(summary, "row_count") == 5 * [len(BARS) + 1]
     assert set(Path(inputs).rglob("*")) == given
+
+
+def stored_copies(scratch: Path) -> set[int]:
+    """How often the months of the lakes' tables lie on disk."""
+    folders = scratch.glob("lake-*/*/batch=*/*year=*/*month=*")
+    months = [(path.parts[-4], *path.parts[-2:]) for path in folders]
+    return set(map(months.count, months))
+
+
+def test_editions_are_compressed_and_their_lake_keeps_only_the_newest(spark, scratch, inputs):
+    described = QUERIES["edition_publish"](spark, inputs)
+    assert stored_copies(scratch) == {1}
+    assert {path.suffixes[-2] for path in scratch.glob("editions-*/**/*.parquet")} == {".zstd"}
+    totals = dict(described.groupBy("edition").sum("row_count").collect())
+    assert totals == {1: 4 * len(BARS), 2: 4 * (len(BARS) + 1)}
