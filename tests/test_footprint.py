@@ -276,3 +276,10 @@ def test_editions_are_compressed_and_their_lake_keeps_only_the_newest(spark, scr
     assert {path.suffixes[-2] for path in scratch.glob("editions-*/**/*.parquet")} == {".zstd"}
     totals = dict(described.groupBy("edition").sum("row_count").collect())
     assert totals == {1: 4 * len(BARS), 2: 4 * (len(BARS) + 1)}
+
+
+def test_stored_answers_outlast_the_gold_that_they_came_from(spark, scratch, inputs):
+    answers = QUERIES["gold_answer_cache"](spark, inputs).filter("code = 'A'").orderBy("call_no")
+    assert stored_copies(scratch) == {1}
+    expected = [(False, session(269)), (True, session(269)), (False, session(270))]
+    assert values(answers, "is_reused", "reference_date") == expected
