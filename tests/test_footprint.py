@@ -26,6 +26,7 @@ from quoteloom.sources.scratch import ScratchFolder, pack
 from quoteloom.streaming.views import LatestFeatures
 from quoteloom.tables import (
     ASSET_CATALOG,
+    ASSET_FEATURES,
     BRONZE_PRICES,
     PRICES_CLEAN,
     PROVIDER_BARS,
@@ -283,3 +284,20 @@ def test_stored_answers_outlast_the_gold_that_they_came_from(spark, scratch, inp
     assert stored_copies(scratch) == {1}
     expected = [(False, session(269)), (True, session(269)), (False, session(270))]
     assert values(answers, "is_reused", "reference_date") == expected
+
+
+def test_features_are_staged_without_derived_columns_in_eight_lots(spark, lake, monkeypatch):
+    remove, staged = ScratchFolder.remove, []
+
+    def note_columns(folder, child=None):
+        if child:
+            staged.append(spark.read.parquet(f"{folder.path}/{child}").columns)
+        remove(folder, child)
+
+    refresh_silver(lake, bronze(BARS), catalog("A", "B"))
+    monkeypatch.setattr(ScratchFolder, "remove", note_columns)
+    with settings({MAX_GROUP_ROWS: "100"}):
+        refresh_gold(lake)
+    assert ["trend_ratio" in columns for columns in staged if "ma_20" in columns] == 8 * [False]
+    expected = asset_features(panel(BARS)).select(ASSET_FEATURES.columns)
+    assert multiset(lake.read(ASSET_FEATURES)) == multiset(expected)
