@@ -301,3 +301,14 @@ def test_features_are_staged_without_derived_columns_in_eight_lots(spark, lake,
     assert ["trend_ratio" in columns for columns in staged if "ma_20" in columns] == 8 * [False]
     expected = asset_features(panel(BARS)).select(ASSET_FEATURES.columns)
     assert multiset(lake.read(ASSET_FEATURES)) == multiset(expected)
+
+
+def test_a_repair_keeps_neither_replaced_months_nor_its_changes(spark, scratch, tmp_path):
+    write_input(tmp_path, BRONZE_PRICES, BARS[:30])
+    write_input(tmp_path, ASSET_CATALOG, map(entry, "A"))
+    write_input(tmp_path, PROVIDER_BARS, [offer(40, "A", 25)])
+    QUERIES["restatement_gold_repair"](spark, str(tmp_path)).collect()
+    assert (stored_copies(scratch), drafts(scratch)) == ({1}, [])
+    (root,) = scratch.glob("lake-*")
+    closes = values(open_market(spark, str(root)).features.orderBy("reference_date"), "close")
+    assert closes == [10.0 if day == 25 else row["close"] for day, row in enumerate(BARS[:30])]
