@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quoteloom.operators import ingestion, joins
+from quoteloom.operators import cleaning, ingestion, joins
 from quoteloom.operators.features import asset_features
 from quoteloom.operators.ranking import rank_history, ranking_inputs
 from quoteloom.operators.scoring import SHALLOW_DRAWDOWN, score_factors
@@ -34,6 +34,7 @@ from quoteloom.tables import (
 )
 from tests.builders import (
     at,
+    bar,
     bronze,
     catalog,
     clean,
@@ -312,3 +313,27 @@ def test_a_repair_keeps_neither_replaced_months_nor_its_changes(spark, scratch,
     (root,) = scratch.glob("lake-*")
     closes = values(open_market(spark, str(root)).features.orderBy("reference_date"), "close")
     assert closes == [10.0 if day == 25 else row["close"] for day, row in enumerate(BARS[:30])]
+
+
+def test_features_come_from_packed_prices_without_a_shuffle(
+    spark, scratch, inputs, either_size, capsys
+):
+    features = QUERIES["asset_features"](spark, inputs)
+    features.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    (kept,) = drafts(scratch)
+    assert spark.read.parquet(str(kept / "rows")).columns == PRICES_CLEAN.columns
+    assert not spark.catalog.listTables(pattern="quoteloom_packed_*")
+    expected = asset_features(panel(BARS)).select(ASSET_FEATURES.columns)
+    assert multiset(features) == multiset(expected)
+
+
+def test_gathering_thins_out_a_crowded_asset_and_keeps_its_verdicts():
+    rivals = [bar("A", 1, float(price)) for price in range(1, 60)]
+    odd = [bar("A", 2), bar("A", 2, volume=None), bar("A", 3) | {"date": None}, bar("B", 0)]
+    bars = cleaning.typed_bars(bronze([*(60 * [bar("A", 0)]), *rivals, *odd]))
+    with settings({MAX_GROUP_ROWS: "100"}):
+        gathered = cleaning.gather_histories(bars)
+    assert gathered.count() == 9
+    found, expected = (cleaning.judge_days(rows, catalog("A", "B")) for rows in (gathered, bars))
+    assert multiset(found) == multiset(expected)
