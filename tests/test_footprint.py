@@ -11,6 +11,7 @@ from quoteloom.operators import cleaning, ingestion, joins
 from quoteloom.operators.features import asset_features
 from quoteloom.operators.ranking import rank_history, ranking_inputs
 from quoteloom.operators.scoring import SHALLOW_DRAWDOWN, score_factors
+from quoteloom.plans.drafts import Draft
 from quoteloom.plans.drills import PlannedStop, stopping_before
 from quoteloom.plans.gold import refresh_gold
 from quoteloom.plans.market import open_market
@@ -337,3 +338,16 @@ def test_gathering_thins_out_a_crowded_asset_and_keeps_its_verdicts():
     assert gathered.count() == 9
     found, expected = (cleaning.judge_days(rows, catalog("A", "B")) for rows in (gathered, bars))
     assert multiset(found) == multiset(expected)
+
+
+def test_bars_become_both_silver_tables_in_one_shuffle(lake, monkeypatch, capsys):
+    def explain_days(rows, *tables, **options):
+        if tables == SILVER_TABLES:
+            rows.explain()
+        return Draft(rows, *tables, **options)
+
+    monkeypatch.setattr("quoteloom.plans.silver.Draft", explain_days)
+    refresh_silver(lake, bronze(2 * BARS[:3]), F.broadcast(catalog("A")))
+    plan = re.sub(r"#\d+", "", capsys.readouterr().out)
+    assert re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan) == ["asset"]
+    assert multiset(lake.read(PRICES_CLEAN)) == multiset(clean(BARS[:3]))
