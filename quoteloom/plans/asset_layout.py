@@ -67,14 +67,17 @@ def describe_layout(lake: Lake) -> DataFrame:
     """
     history, *loads = lake.parts(BRONZE_PRICES)
     old, added = (lake.read_parts(BRONZE_PRICES, parts) for parts in ([history], loads))
+    # Two plain aggregates, since collecting each asset's months would make Spark sort all bars.
     assets = (
         old.unionByName(added.withColumn("is_added", F.lit(True)), allowMissingColumns=True)
+        .groupBy("asset", month_number("date").alias("month"))
+        .agg(*map(F.expr, ["count(*) AS rows", "max(date) AS mark", "count(is_added) AS added"]))
         .groupBy("asset")
         .agg(
-            F.count("*").alias("total_rows"),
-            F.size(F.collect_set(month_number("date"))).cast("long").alias("months"),
-            F.max("date").alias("mark"),
-            F.count("is_added").alias("added_rows"),
+            F.sum("rows").alias("total_rows"),
+            F.count("month").alias("months"),
+            F.max("mark").alias("mark"),
+            F.sum("added").alias("added_rows"),
         )
     )
     # Ranges overlap. In asset order, those that hold an asset have begun and not yet ended.

@@ -11,6 +11,7 @@ from quoteloom.operators import cleaning, ingestion, joins
 from quoteloom.operators.features import asset_features
 from quoteloom.operators.ranking import rank_history, ranking_inputs
 from quoteloom.operators.scoring import SHALLOW_DRAWDOWN, score_factors
+from quoteloom.plans import asset_layout
 from quoteloom.plans.drafts import Draft
 from quoteloom.plans.drills import PlannedStop, stopping_before
 from quoteloom.plans.gold import refresh_gold
@@ -351,3 +352,18 @@ def test_bars_become_both_silver_tables_in_one_shuffle(lake, monkeypatch, capsys
     plan = re.sub(r"#\d+", "", capsys.readouterr().out)
     assert re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan) == ["asset"]
     assert multiset(lake.read(PRICES_CLEAN)) == multiset(clean(BARS[:3]))
+
+
+def test_describing_a_store_collects_no_sets_from_its_bars(lake, monkeypatch, capsys):
+    with_running_totals = asset_layout.with_running_totals
+
+    def explain_events(rows, *arguments):
+        rows.explain()
+        return with_running_totals(rows, *arguments)
+
+    monkeypatch.setattr(asset_layout, "with_running_totals", explain_events)
+    undated = [bar(asset, 0) | {"date": None} for asset in "AB"]
+    asset_layout.lay_out_by_asset(lake, bronze([*BARS[:30], *undated]))
+    described = asset_layout.describe_layout(lake).orderBy("asset")
+    assert "ObjectHashAggregate" not in capsys.readouterr().out
+    assert values(described, "total_rows", "months", "added_rows") == [(31, 2, 0), (1, 0, 0)]
