@@ -367,3 +367,18 @@ def test_describing_a_store_collects_no_sets_from_its_bars(lake, monkeypatch, ca
     described = asset_layout.describe_layout(lake).orderBy("asset")
     assert "ObjectHashAggregate" not in capsys.readouterr().out
     assert values(described, "total_rows", "months", "added_rows") == [(31, 2, 0), (1, 0, 0)]
+
+
+def test_the_latest_ranking_shuffles_only_the_dates_that_it_ranks(
+    spark, inputs, monkeypatch, capsys
+):
+    monkeypatch.setattr("quoteloom.plans.market.materialize", lambda rows: rows)
+    latest = open_market(spark, inputs).latest
+    latest.explain()
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out)
+    assert keys == ["asset", "reference_date"]
+    features = asset_features(panel(BARS))
+    ranked = rank_history(features, 2, keep=features.columns)
+    expected = ranked.filter(F.col("reference_date") == session(269))
+    assert sorted(latest.columns) == sorted(expected.columns)
+    assert multiset(latest.select(expected.columns)) == multiset(expected)
