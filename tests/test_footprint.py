@@ -354,6 +354,16 @@ def test_bars_become_both_silver_tables_in_one_shuffle(lake, monkeypatch, capsys
     assert multiset(lake.read(PRICES_CLEAN)) == multiset(clean(BARS[:3]))
 
 
+def test_packing_reads_a_large_file_in_several_tasks_however_few_cores_there_are(spark, tmp_path):
+    noise = spark.range(0, 5_000_000, numPartitions=1).select(F.xxhash64("id").alias("value"))
+    noise.write.option("parquet.block.size", 2**20).parquet(str(tmp_path / "noise"))
+    with settings({"spark.sql.files.minPartitionNum": "1"}):
+        rows = spark.read.parquet(str(tmp_path / "noise"))
+        tasks = pack(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count())
+    sizes = values(tasks, "count")
+    assert (len(sizes), sum(sizes)) == (2, 5_000_000)
+
+
 def test_describing_a_store_collects_no_sets_from_its_bars(lake, monkeypatch, capsys):
     with_running_totals = asset_layout.with_running_totals
 
@@ -382,3 +392,12 @@ def test_the_latest_ranking_shuffles_only_the_dates_that_it_ranks(
     expected = ranked.filter(F.col("reference_date") == session(269))
     assert sorted(latest.columns) == sorted(expected.columns)
     assert multiset(latest.select(expected.columns)) == multiset(expected)
+
+
+def test_a_ranking_in_bulk_deals_out_its_dates_in_ranges(spark, inputs, capsys):
+    market = open_market(spark, inputs)
+    ranking = market.ranking_in_bulk()
+    ranking.explain()
+    shuffles = re.findall(r"Exchange (\w+)partitioning\((\w+)", capsys.readouterr().out)
+    assert shuffles == [("hash", "asset"), ("range", "reference_date")]
+    assert multiset(ranking) == multiset(market.ranking)
