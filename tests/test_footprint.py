@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators import cleaning, ingestion, joins
 from quoteloom.operators.features import asset_features
-from quoteloom.operators.ranking import rank_history, ranking_inputs
+from quoteloom.operators.ranking import rank_history, ranking_inputs, with_ranks
 from quoteloom.operators.scoring import SHALLOW_DRAWDOWN, score_factors
 from quoteloom.plans import asset_layout
 from quoteloom.plans.drafts import Draft
@@ -23,6 +23,7 @@ from quoteloom.queries.index import QUERIES
 from quoteloom.queries.trial import with_stored_gold
 from quoteloom.research.backtests import variant_rankings
 from quoteloom.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, bulk_shuffles
+from quoteloom.sources.file_ranges import in_ranges
 from quoteloom.sources.lake import replace
 from quoteloom.sources.scratch import ScratchFolder, pack
 from quoteloom.streaming.views import LatestFeatures
@@ -32,6 +33,7 @@ from quoteloom.tables import (
     BRONZE_PRICES,
     PRICES_CLEAN,
     PROVIDER_BARS,
+    RANKING_SNAPSHOT,
     SILVER_TABLES,
 )
 from tests.builders import (
@@ -306,6 +308,52 @@ def test_features_are_staged_without_derived_columns_in_eight_lots(spark, lake,
     assert multiset(lake.read(ASSET_FEATURES)) == multiset(expected)
 
 
+def test_features_are_shuffled_half_a_lot_at_a_time_and_stored_whole(spark, lake, monkeypatch):
+    turns = []
+
+    def note_turn(rows, order):
+        if "ma_20" in rows.columns:
+            turns.append((rows.count(), "trend_ratio" in rows.columns))
+        return in_ranges(rows, order)
+
+    # January and September 2024 share a lot. The one day of August is a lot by itself.
+    bars = [*BARS[:20], BARS[160], *BARS[175:190]]
+    refresh_silver(lake, bronze(bars), catalog("A"))
+    monkeypatch.setattr("quoteloom.sources.lake.in_ranges", note_turn)
+    with settings({MAX_GROUP_ROWS: "5"}):
+        refresh_gold(lake)
+    assert turns == [(20, False), (15, False), (1, False)]
+    stored = spark.read.parquet(*lake.read(ASSET_FEATURES).inputFiles())
+    assert stored.schema == ASSET_FEATURES.schema
+    assert multiset(stored) == multiset(asset_features(panel(bars)).select(stored.columns))
+
+
+def test_a_large_ranking_is_never_shuffled_whole(lake, monkeypatch, capsys):
+    ranked, drafted = [], []
+
+    def note_ranked(rows, universe):
+        ranked.append(rows.count())
+        return with_ranks(rows, universe)
+
+    def note_drafted(rows, *tables, **options):
+        for portion in rows if tables == (RANKING_SNAPSHOT,) and len(ranked) > 1 else ():
+            portion.explain()
+            below_shuffle = capsys.readouterr().out.partition("Exchange")[2]
+            drafted.append("xxhash64(asset" in below_shuffle)
+        return Draft(rows, *tables, **options)
+
+    bars = [*BARS, *(bar(asset, day) for asset in "CDEF" for day in range(255, 270))]
+    refresh_silver(lake, bronze(bars), catalog(*"ABCDEF"))
+    monkeypatch.setattr("quoteloom.plans.gold.with_ranks", note_ranked)
+    monkeypatch.setattr("quoteloom.plans.gold.Draft", note_drafted)
+    with settings({MAX_GROUP_ROWS: "100"}):
+        refresh_gold(lake)
+    assert sum(ranked) == len(bars) and max(ranked) < 0.6 * len(bars)
+    assert drafted == [True, True]
+    expected = rank_history(asset_features(panel(bars)), 6).select(RANKING_SNAPSHOT.columns)
+    assert multiset(lake.read(RANKING_SNAPSHOT)) == multiset(expected)
+
+
 def test_a_repair_keeps_neither_replaced_months_nor_its_changes(spark, scratch, tmp_path):
     write_input(tmp_path, BRONZE_PRICES, BARS[:30])
     write_input(tmp_path, ASSET_CATALOG, map(entry, "A"))

@@ -118,6 +118,13 @@ def test_a_draft_fails_as_the_full_check_does(lake, damage):
     assert str(found.value) == str(expected.value)
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_draft_checks_each_of_its_portions(lake, order):
+    sound, unsound = clean([bar("A", 0)]), clean([bar("B", 0)]).withColumn("close", F.lit(NAN))
+    with pytest.raises(QualityError):
+        Draft([sound, unsound][::order], PRICES_CLEAN).writes(lake)
+
+
 @pytest.mark.parametrize("incremental", [False, True])
 def test_a_repair_outlasts_the_next_daily_run(lake, incremental):
     stored = [bar("A", 0), bar("A", 2), bar("A", 2, 99.0), bar("A", 3)]
