@@ -3,11 +3,15 @@
 Such files hold ``date`` in nanoseconds, and ``volume`` as an integer or, if one was ever missing,
 as a double. Spark's Parquet reader needs one physical type per column, so here each task opens its
 share of the files with Arrow and converts every file by its own schema. A file must be under 2 GB.
+
+Shuffled one by one, bars take twice the room of the new store. So they are gathered in *bundles*:
+a file's bars of one month and of neighbouring assets, compressed together as columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,12 +21,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quoteloom.errors import MissingInputError
 from quoteloom.sources import files
+from quoteloom.sources.file_ranges import in_ranges
 from quoteloom.tables import BRONZE_PRICES
 
+# Larger bundles compress better, but make the asset ranges of neighbouring files overlap more.
+ROWS_PER_BUNDLE = 500
+
+_BUNDLES = "month long, asset string, size long, bars binary"
+
+
+def read_legacy_bronze(spark: SparkSession, folder: str, ranges: int | None = None) -> DataFrame:
+    """All rows of the Parquet files below ``folder``, with the Bronze columns and types.
 
-def read_legacy_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows of the Parquet files below ``folder``, with the Bronze columns and types."""
+    They come in ``ranges`` partitions by month and asset, or in as many as Spark sees fit. A bundle
+    stays whole, in the range of its first asset.
+    """
     target = to_arrow_schema(BRONZE_PRICES.schema)
+    order = [(name, "ascending") for name in ("month", *BRONZE_PRICES.key)]
 
     def convert(values: pa.Array, field: pa.Field) -> pa.Array:
         if pa.types.is_timestamp(field.type):
@@ -32,15 +47,37 @@ def read_legacy_bronze(spark: SparkSession, folder: str) -> DataFrame:
             values = pc.if_else(pc.is_finite(values), pc.round(values), None)
         return values.cast(field.type)
 
+    def bundle(rows: pa.RecordBatch) -> pa.RecordBatch:
+        months = pc.add(pc.multiply(pc.year(rows["date"]), 100), pc.month(rows["date"]))
+        rows = rows.append_column("month", months.fill_null(0)).sort_by(order)
+        spans = pairwise([0, *pc.run_end_encode(rows["month"]).run_ends.to_pylist()])
+        starts = [start for first, end in spans for start in range(first, end, ROWS_PER_BUNDLE)]
+        bars = rows.select(target.names)
+        plain = [bars[start:end].serialize() for start, end in pairwise([*starts, len(rows)])]
+        packed = [pa.compress(each, "zstd", asbytes=True) for each in plain]
+        return (
+            rows.select(["month", "asset"])
+            .take(pa.array(starts, pa.int64()))
+            .append_column("size", pa.array(map(len, plain), pa.int64()))
+            .append_column("bars", pa.array(packed, pa.binary()))
+        )
+
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
                 for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
                     columns = [convert(rows[field.name], field) for field in target]
-                    yield pa.RecordBatch.from_arrays(columns, schema=target)
+                    yield bundle(pa.RecordBatch.from_arrays(columns, schema=target))
+
+    def unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, packed in zip(batch["size"].to_pylist(), batch["bars"]):
+                plain = pa.decompress(packed.as_buffer(), size, "zstd")
+                yield pa.ipc.read_record_batch(plain, target)
 
     contents = _reader(spark, folder).load(folder, format="binaryFile").select("content")
-    return contents.mapInArrow(read_files, BRONZE_PRICES.schema)
+    bundles = in_ranges(contents.mapInArrow(read_files, _BUNDLES), ["month", "asset"], ranges)
+    return bundles.mapInArrow(unbundle, BRONZE_PRICES.schema)
 
 
 def count_legacy_rows(spark: SparkSession, folder: str) -> int:
